@@ -1,0 +1,37 @@
+"""Joins that stay balanced when one key holds a large part of the rows."""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a few numbers each: some tens of megabytes on every executor.
+BROADCAST_ROW_LIMIT = 500_000
+
+# How many ways the rows of one key are split.
+SALTS = 1024
+
+
+def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
+    """Hint a broadcast for narrow rows whose counted number allows it; else leave it to Spark."""
+    return F.broadcast(rows) if row_count <= BROADCAST_ROW_LIMIT else rows
+
+
+def salt(row_key: str) -> Column:
+    """A column ``salt`` that spreads rows evenly and comes out the same when a task is retried."""
+    return F.expr(f"pmod(hash({row_key}), {SALTS}) AS salt")
+
+
+def salts_in_use() -> Column:
+    """Aggregate the :func:`salt` values of a group into ``salts``: at most ``SALTS`` of them."""
+    return F.expr("collect_set(salt) AS salts")
+
+
+def salted_join(rows: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
+    """Inner join of salted ``rows`` with per-key ``summaries`` that carry :func:`salts_in_use`.
+
+    A summary is copied only to the salts its key really has, so a hot key is spread over many
+    tasks while an ordinary key costs no more copies than it has rows.
+    """
+    copies = summaries.withColumn("salt", F.explode("salts")).drop("salts")
+    return rows.join(copies, [key, "salt"]).drop("salt")
