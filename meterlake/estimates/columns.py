@@ -42,6 +42,7 @@ def estimate_daily_quantiles(trips: DataFrame) -> DataFrame:
         trips.groupBy("pickup_date")
         .agg(F.array(*summaries).alias("summaries"))
         .selectExpr("pickup_date", "inline(summaries)")
+        .where("value_count > 0")
         .selectExpr(
             "* EXCEPT (quantiles)", *(f"quantiles[{at}] AS {name}" for at, name in enumerate(QUANTILES))
         )

@@ -12,6 +12,7 @@ from meterlake.marts.traffic import monthly_routes
 from meterlake.sources.lake import Lake
 from meterlake.sources.storage import checkpointed
 
+SUMMARIES = "daily_route_summaries"
 GRAINS = ("day", "week", "month", "year")
 
 # A route is notable when it carries at least one in this many of its month's trips.
@@ -20,13 +21,17 @@ NOTABLE_ONE_IN = 500
 
 def build_route_summaries(lake: Lake, trips: DataFrame) -> DataFrame:
     """Replace the lake's table of one trip count and one route sketch per day, and return it."""
-    table = lake.mart("daily_route_summaries")
-    table.overwrite(
+    lake.mart(SUMMARIES).overwrite(
         trips.groupBy("pickup_date").agg(
             F.expr("count(*) AS trips"), distinct_sketch(*ROUTE).alias("routes")
         )
     )
-    return table.read()
+    return stored_summaries(lake)
+
+
+def stored_summaries(lake: Lake) -> DataFrame:
+    """The table that :func:`build_route_summaries` wrote."""
+    return lake.mart(SUMMARIES).read()
 
 
 def estimate_routes(summaries: DataFrame) -> DataFrame:

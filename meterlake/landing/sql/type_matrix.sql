@@ -1,7 +1,7 @@
 WITH types AS (
     SELECT month, column_name,
            CASE column_type WHEN 'INTEGER' THEN 'int' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
-                ELSE lower(column_type) END AS dtype
+                WHEN 'VARCHAR' THEN 'string' ELSE lower(column_type) END AS dtype
     FROM (SELECT 1 AS month, * FROM (DESCRIBE yellow_tripdata_2023_01)
           UNION ALL SELECT 2, * FROM (DESCRIBE yellow_tripdata_2023_02)
           UNION ALL SELECT 3, * FROM (DESCRIBE yellow_tripdata_2023_03))

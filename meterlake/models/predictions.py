@@ -58,6 +58,11 @@ def ordinary_trips(silver: DataFrame) -> DataFrame:
     )
 
 
+def split_at_month(silver: DataFrame, month: int) -> tuple[DataFrame, DataFrame]:
+    """The rows of the files before ``month``, to learn from, and those of its own file."""
+    return silver.where(f"month < '{month:02d}'"), silver.where(f"month = '{month:02d}'")
+
+
 def predict_durations(history: DataFrame, new: DataFrame) -> DataFrame:
     """The actual and the expected minutes of each ordinary trip in ``new``.
 
@@ -127,8 +132,7 @@ def cash_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def _earlier_and_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     deliveries = require_deliveries(spark, data_dir)
     latest = max(delivery.month for delivery in deliveries)
-    silver = delivered_trips(spark, deliveries)
-    return silver.where(f"month < '{latest}'"), silver.where(f"month = '{latest}'")
+    return split_at_month(delivered_trips(spark, deliveries), int(latest))
 
 
 def _with_time_and_length(trips: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ resumed safely: every stage replaces its output, and finished stages are recorde
 from __future__ import annotations
 
 import logging
-import time
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -139,5 +139,5 @@ def _attempt(name: str, stage: Callable[[], object], retry_delay_seconds: float)
             if attempt > RETRIES:
                 raise StageFailed(f"Stage {name} failed {attempt} times: {error}") from error
             log.warning("Stage %s failed; retrying in %g s: %s", name, retry_delay_seconds, error)
-        time.sleep(retry_delay_seconds)
+        sleep(retry_delay_seconds)
         attempt += 1

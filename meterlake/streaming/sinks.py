@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import logging
-import time
 from collections.abc import Callable, Mapping, Sequence
+from time import sleep
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -55,4 +55,4 @@ def keep_running(job: Callable[[], object], pause_seconds: float) -> None:
             job()
         except NothingLanded as nothing:
             log.info("%s", nothing)
-        time.sleep(pause_seconds)
+        sleep(pause_seconds)
