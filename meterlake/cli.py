@@ -10,7 +10,6 @@ from collections.abc import Callable, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from meterlake.estimates import routes
 from meterlake.landing import completeness, transfers
@@ -21,12 +20,12 @@ from meterlake.operators.expectations import ExpectationsFailed
 from meterlake.plans import refresh
 from meterlake.quality import lineage, table_tests, validity
 from meterlake.reports import REPORTS, Inputs, MissingOption
-from meterlake.serving import export
+from meterlake.serving import export, views
 from meterlake.session import build_session
 from meterlake.sources import deliveries
 from meterlake.sources.deliveries import Delivery
 from meterlake.sources.jdbc import Database
-from meterlake.sources.schemas import SchemaError, union_all
+from meterlake.sources.schemas import SchemaError
 from meterlake.streaming import arrivals, figures, rows, sinks
 
 log = logging.getLogger("meterlake")
@@ -34,7 +33,13 @@ log = logging.getLogger("meterlake")
 PASSWORD_VARIABLE = "METERLAKE_EXPORT_PASSWORD"
 
 # Failures that the message alone explains; anything else keeps its traceback.
-EXPECTED_FAILURES = (ExpectationsFailed, FileNotFoundError, MissingOption, SchemaError, refresh.StageFailed)
+EXPECTED_FAILURES = (
+    ExpectationsFailed,
+    FileNotFoundError,
+    MissingOption,
+    SchemaError,
+    refresh.StageFailed,
+)
 
 STREAMS: dict[str, Callable[[Inputs, DataFrame], DataFrame]] = {
     "bronze": lambda on, landed: rows.feed_bronze(on.lake, landed),
@@ -66,9 +71,7 @@ def _fetch_plan(on: Inputs, args: Namespace) -> DataFrame:
     """Decide for every landing folder which monthly files to skip, fetch or fetch again."""
     listing = on.listing
     if listing.isEmpty():
-        # A listing knows folders by their files, so a new landing folder is named by itself.
-        folder = on.spark.range(1).select(F.lit(f"{on.landing}/").alias("file_path"))
-        listing = union_all([listing, folder])
+        listing = transfers.with_folder(listing, on.landing)
     return completeness.plan_fetches(listing, on.service, on.year, on.months)
 
 
@@ -76,11 +79,7 @@ def _fetch_plan(on: Inputs, args: Namespace) -> DataFrame:
 def _fetch(on: Inputs, args: Namespace) -> DataFrame:
     """Download the monthly files that are missing or empty."""
     outcomes = transfers.fetch_files(_fetch_plan(on, args), args.from_url)
-    failed = outcomes.where("error IS NOT NULL")
-    if example := failed.first():
-        raise FileNotFoundError(
-            f"{failed.count()} downloads failed, such as {example.file_name}: {example.error}"
-        )
+    transfers.require_fetched(outcomes)
     return outcomes
 
 
@@ -125,13 +124,16 @@ def _test_mart(on: Inputs, args: Namespace) -> DataFrame:
 @_job(
     "refresh",
     {
+        "--from-url": {"help": "download missing monthly files from here first"},
         "--run-id": {"help": "give the id of a stopped run to resume it"},
         "--retry-delay": {"type": float, "default": refresh.RETRY_DELAY_SECONDS, "help": "seconds"},
     },
 )
 def _refresh(on: Inputs, args: Namespace) -> None:
     """Run the monthly job: check landing, then bronze, silver, publish and test-mart."""
-    stages = refresh.monthly_stages(on.lake, on.landing, on.service, on.year, on.months)
+    stages = refresh.monthly_stages(
+        on.lake, on.landing, on.service, on.year, on.months, args.from_url
+    )
     refresh.run_stages(on.lake, stages, args.run_id, args.retry_delay)
 
 
@@ -236,6 +238,12 @@ def _stream(on: Inputs, args: Namespace) -> None:
         sinks.keep_running(feed, args.every)
 
 
+@_job("sql", {"statement": {"help": "Spark SQL"}})
+def _sql(on: Inputs, args: Namespace) -> DataFrame:
+    """Query the views bronze_trips, staging_trips and gold_daily_revenue."""
+    return views.run_sql(on.lake, args.statement)
+
+
 @_job("report", {"name": {"choices": REPORTS, "metavar": "NAME", "help": "one of %(choices)s"}})
 def _report(on: Inputs, args: Namespace) -> DataFrame:
     """Compute a report from stored silver or, without --lake, straight from landing."""

@@ -30,11 +30,12 @@ def estimate_daily_quantiles(trips: DataFrame) -> DataFrame:
         "trip_distance": finite_or_null("trip_distance"),
         "seconds": trip_seconds().cast("double"),
     }
+    shares = list(QUANTILES.values())
     summaries = (
         F.struct(
             F.lit(name).alias("measure"),
             F.count(value).alias("value_count"),
-            F.percentile_approx(value, list(QUANTILES.values()), QUANTILE_ACCURACY).alias("quantiles"),
+            F.percentile_approx(value, shares, QUANTILE_ACCURACY).alias("quantiles"),
         )
         for name, value in measures.items()
     )
@@ -43,9 +44,8 @@ def estimate_daily_quantiles(trips: DataFrame) -> DataFrame:
         .agg(F.array(*summaries).alias("summaries"))
         .selectExpr("pickup_date", "inline(summaries)")
         .where("value_count > 0")
-        .selectExpr(
-            "* EXCEPT (quantiles)", *(f"quantiles[{at}] AS {name}" for at, name in enumerate(QUANTILES))
-        )
+        .withColumns({name: F.col("quantiles")[index] for index, name in enumerate(QUANTILES)})
+        .drop("quantiles")
     )
 
 
@@ -71,15 +71,16 @@ def estimate_cardinalities(landed: Mapping[Delivery, DataFrame]) -> DataFrame:
         for delivery, rows in zip(landed, frames)
     ).selectExpr("explode(months) AS month", "inline(columns)")
     return sketches.groupBy("month", "column_name").agg(
-        F.expr("sum(filled) AS non_null_count"), distinct_estimate("sketch").alias("distinct_estimate")
+        F.sum("filled").alias("non_null_count"),
+        distinct_estimate("sketch").alias("distinct_estimate"),
     )
 
 
 def approx_daily_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`estimate_daily_quantiles` for the reporting year's valid trips in ``data_dir``."""
+    """Each day's typical and extreme fares, distances and durations, unmoved by faulty meters."""
     return estimate_daily_quantiles(reported_trips(spark, data_dir))
 
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`estimate_cardinalities` for the monthly files in ``data_dir``."""
+    """About how many different values each landing column has, to tell codes from measures."""
     return estimate_cardinalities(read_deliveries(spark, require_deliveries(spark, data_dir)))

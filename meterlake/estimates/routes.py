@@ -23,7 +23,7 @@ def build_route_summaries(lake: Lake, trips: DataFrame) -> DataFrame:
     """Replace the lake's table of one trip count and one route sketch per day, and return it."""
     lake.mart(SUMMARIES).overwrite(
         trips.groupBy("pickup_date").agg(
-            F.expr("count(*) AS trips"), distinct_sketch(*ROUTE).alias("routes")
+            F.count("*").alias("trips"), distinct_sketch(*ROUTE).alias("routes")
         )
     )
     return stored_summaries(lake)
@@ -42,7 +42,7 @@ def estimate_routes(summaries: DataFrame) -> DataFrame:
     return (
         summaries.select("trips", "routes", enclosing_periods("pickup_date", GRAINS))
         .groupBy("grain", "period_start")
-        .agg(F.expr("sum(trips) AS trips"), distinct_estimate("routes").alias("routes_estimate"))
+        .agg(F.sum("trips").alias("trips"), distinct_estimate("routes").alias("routes_estimate"))
     )
 
 
@@ -53,7 +53,7 @@ def notable_routes(trips: DataFrame, one_in: int = NOTABLE_ONE_IN) -> DataFrame:
     routes beside the trips, so a count per route shuffles no more than a frequency sketch would.
     """
     routes = checkpointed(monthly_routes(trips).drop("revenue"))
-    months = routes.groupBy("pickup_month").agg(F.expr("sum(trips) AS month_trips"))
+    months = routes.groupBy("pickup_month").agg(F.sum("trips").alias("month_trips"))
     return (
         routes.join(months, "pickup_month")
         .where(f"trips * {one_in:d} >= month_trips")
@@ -62,10 +62,11 @@ def notable_routes(trips: DataFrame, one_in: int = NOTABLE_ONE_IN) -> DataFrame:
 
 
 def approx_distinct_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily summaries of the reporting year's trips in ``data_dir``; :func:`estimate_routes`."""
-    return estimate_routes(build_route_summaries(Lake.scratch(spark), reported_trips(spark, data_dir)))
+    """Store a sketch of each day's routes and estimate from them how many each period served."""
+    summaries = build_route_summaries(Lake.scratch(spark), reported_trips(spark, data_dir))
+    return estimate_routes(summaries)
 
 
 def approx_heavy_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`notable_routes` for the reporting year's valid trips in ``data_dir``."""
+    """The few routes that matter in each month of the reporting year."""
     return notable_routes(reported_trips(spark, data_dir))

@@ -11,6 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Late deliveries are weeks old. A time farther than this from its file's month is a wrong clock.
+BELIEVABLE_DAYS = 120
+
+# The middle of the month that a row's file is named for, as SQL; null if the name gives none.
+MID_FILE_MONTH = "try_cast(concat(year, '-', month, '-15') AS DATE)"
+
 
 def _whole_seconds(time: str) -> str:
     # unix_timestamp cuts towards 1970, which leaves earlier times with a fraction one too high.
@@ -41,7 +47,17 @@ def trip_minutes() -> Column:
 
 def picked_up_in(year: int) -> Column:
     """Whether the pickup date lies in ``year``, as a range that Parquet statistics can prune."""
-    return F.expr(f"pickup_date >= DATE '{year:04d}-01-01' AND pickup_date <= DATE '{year:04d}-12-31'")
+    return F.expr(f"pickup_date >= DATE '{year:04d}' AND pickup_date < DATE '{year + 1:04d}'")
+
+
+def file_month_start() -> Column:
+    """The first day of the month that a row's file is named for; null if the name gives none."""
+    return F.expr("try_cast(concat(year, '-', month, '-01') AS DATE)")
+
+
+def is_believable(time: str) -> Column:
+    """Whether the column ``time`` is near enough to its file's month for a working clock."""
+    return F.expr(f"abs(datediff(CAST({time} AS DATE), {MID_FILE_MONTH})) <= {BELIEVABLE_DAYS}")
 
 
 def month_label(date: str) -> Column:
@@ -51,11 +67,12 @@ def month_label(date: str) -> Column:
 
 def start_of_hour(time: str) -> Column:
     """The column ``time`` cut to the hour; ``date_trunc`` would pass through the session's zone."""
-    return F.expr(f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time}))")
+    midnight = f"CAST(CAST({time} AS DATE) AS TIMESTAMP_NTZ)"
+    return F.expr(f"{midnight} + make_dt_interval(0, hour({time}))")
 
 
 def enclosing_periods(date: str, grains: Sequence[str]) -> Column:
     """Generate one ``(grain, period_start)`` per grain for a date. Weeks start on Monday."""
     starts = {grain: date if grain == "day" else f"trunc({date}, '{grain}')" for grain in grains}
-    periods = (f"struct('{grain}' AS grain, {start} AS period_start)" for grain, start in starts.items())
+    periods = (f"struct('{grain}' AS grain, {starts[grain]} AS period_start)" for grain in grains)
     return F.expr(f"inline(array({', '.join(periods)}))")

@@ -49,11 +49,17 @@ def monthly_period() -> Column:
 
 def schema_entries() -> Column:
     """The file's columns in order, without entries that lack a name or a type."""
-    return F.expr("filter(file_schema, entry -> entry.name IS NOT NULL AND entry.dtype IS NOT NULL)")
+    complete = "entry.name IS NOT NULL AND entry.dtype IS NOT NULL"
+    return F.expr(f"filter(file_schema, entry -> {complete})")
+
+
+def lower_names(entries: str) -> Column:
+    """The names in a column of :func:`schema_entries` in lower case, as bronze matches them."""
+    return F.expr(f"transform({entries}, entry -> lower(entry.name))")
 
 
 def types_by_name(entries: str) -> Column:
-    """A map from column name to type for a column of :func:`schema_entries`; the first name counts."""
+    """A map from name to type for a column of :func:`schema_entries`; the first name counts."""
     names = f"{entries}.name"
     firsts = f"filter({entries}, (entry, at) -> array_position({names}, entry.name) = at + 1)"
     all_differ = f"size(array_distinct({names})) = size({names})"

@@ -12,7 +12,8 @@ REGISTER_BITS = 14
 def distinct_sketch(*columns: str) -> Column:
     """Aggregate the distinct combinations of ``columns``, of any type, that hold no null."""
     filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    return F.expr(f"hll_sketch_agg(IF({filled}, xxhash64({', '.join(columns)}), NULL), {REGISTER_BITS})")
+    hashed = f"IF({filled}, xxhash64({', '.join(columns)}), NULL)"
+    return F.expr(f"hll_sketch_agg({hashed}, {REGISTER_BITS})")
 
 
 def distinct_estimate(sketch: str) -> Column:

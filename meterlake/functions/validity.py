@@ -20,9 +20,14 @@ RULES = {
 }
 
 
-def is_valid_trip() -> Column:
-    """Whether the trip meets every rule; never null."""
-    return F.expr(f"IF({' AND '.join(RULES.values())}, true, false)")
+def is_valid_trip(ignoring: str | None = None) -> Column:
+    """Whether the trip meets every rule, or every rule but the one named; never null.
+
+    Filter on this and not on the bare rules. Those would be pushed down to Parquet, whose
+    statistics leave NaN out, and a row group of negative and NaN fares would be skipped whole.
+    """
+    rules = (rule for name, rule in RULES.items() if name != ignoring)
+    return F.expr(f"IF({' AND '.join(rules)}, true, false)")
 
 
 def failure_bits() -> Column:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions import files
+from meterlake.functions.clock import month_label
 from meterlake.sources.deliveries import (
     DEFAULT_MONTHS,
     DEFAULT_SERVICE,
@@ -38,6 +39,9 @@ REQUIRED_COLUMNS = (
 )
 TIME_TYPES = ("timestamp", "timestamp_ntz")
 
+# A file written more than this many days after its month has missed the next monthly run.
+LATE_AFTER_DAYS = 31
+
 
 def plan_fetches(
     listing: DataFrame,
@@ -111,14 +115,16 @@ def find_gaps(
         .where(f"number <= {last}")
         .groupBy("folder", "service_type")
         .agg(
-            F.expr("min(number) AS earliest"),
+            F.min("number").alias("earliest"),
             F.expr(f"collect_set(IF(size_bytes > {EMPTY_FILE_BYTES}, number, NULL)) AS delivered"),
         )
     )
     # Gaps are what lies between delivered months, once both ends of the history are closed off.
-    between = f"""inline(zip_with(array_prepend(sort_array(delivered), earliest - 1),
-                                  array_append(sort_array(delivered), {last + 1}),
-                                  (before, after) -> struct(before + 1 AS start, after - 1 AS stop)))"""
+    between = f"""inline(zip_with(
+        array_prepend(sort_array(delivered), earliest - 1),
+        array_append(sort_array(delivered), {last + 1}),
+        (before, after) -> struct(before + 1 AS start, after - 1 AS stop)
+    ))"""
     return (
         histories.selectExpr("folder", "service_type", between)
         .where("start <= stop")
@@ -138,51 +144,78 @@ def admit_files(listing: DataFrame) -> DataFrame:
     The reasons, in order, are 'too_small', 'unreadable', 'duplicate_column', 'missing_column' and
     'wrong_type'. ``missing_columns`` is filled whatever the verdict, if the schema is known.
     """
-    required = F.array(*map(F.lit, REQUIRED_COLUMNS))
-    inspected = (
-        listing.where(files.is_named("yellow_tripdata_"))
-        .withColumn("entries", files.schema_entries())
-        .withColumn("names", F.expr("transform(entries, entry -> lower(entry.name))"))
-        .withColumn("missing", F.filter(required, lambda name: ~F.array_contains("names", F.lower(name))))
+    absent = ", ".join(
+        f"IF(array_contains(names, '{name.lower()}'), NULL, '{name}')" for name in REQUIRED_COLUMNS
     )
-    mistyped_time = F.exists(
-        "entries",
-        lambda entry: F.lower(entry["name"]).isin(*REQUIRED_TIMES) & ~entry["dtype"].isin(*TIME_TYPES),
+    mistyped_time = " OR ".join(
+        f"get(dtypes, int(array_position(names, '{time}')) - 1) NOT IN {TIME_TYPES}"
+        for time in REQUIRED_TIMES
     )
     verdict = (
-        F.when(F.expr(f"size_bytes <= {EMPTY_FILE_BYTES}"), "too_small")
-        .when(F.expr("entries IS NULL"), "unreadable")
-        .when(F.expr("size(array_distinct(names)) < size(names)"), "duplicate_column")
-        .when(F.expr("size(missing) > 0"), "missing_column")
-        .when(mistyped_time, "wrong_type")
+        F.when(F.col("size_bytes") <= EMPTY_FILE_BYTES, "too_small")
+        .when(F.isnull("names"), "unreadable")
+        .when(F.size(F.array_distinct("names")) < F.size("names"), "duplicate_column")
+        .when(F.col("missing_columns") != "", "missing_column")
+        .when(F.expr(mistyped_time), "wrong_type")
         .otherwise("ok")
     )
-    return inspected.select(
-        "file_path",
-        verdict.alias("verdict"),
-        F.expr("IF(entries IS NULL, NULL, array_join(missing, ',')) AS missing_columns"),
+    return (
+        listing.where(files.is_named("yellow_tripdata_"))
+        .withColumn("entries", files.schema_entries())
+        .withColumns({"names": files.lower_names("entries"), "dtypes": F.col("entries.dtype")})
+        .withColumn("missing_columns", F.expr(f"IF(names IS NULL, NULL, concat_ws(',', {absent}))"))
+        .select("file_path", verdict.alias("verdict"), "missing_columns")
+    )
+
+
+def measure_timeliness(listing: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per folder and service, how many days after the end of its month each file was written.
+
+    Only monthly files that are large enough count. A premature file was last written before its
+    month was over, so it cannot be complete although nothing else is wrong with it.
+    """
+    month_end = F.last_day(files.monthly_period().try_cast("date"))
+    delay = F.col("delay")
+    return (
+        listing.where(files.is_monthly() & (F.col("size_bytes") > EMPTY_FILE_BYTES))
+        .withColumn("month_end", month_end)
+        .withColumn("delay", F.datediff(F.col("modified_at").cast("date"), "month_end"))
+        .groupBy(files.folder().alias("folder"), files.monthly_service().alias("service_type"))
+        .agg(
+            F.count("*").alias("files"),
+            month_label("max(month_end)").alias("latest_month"),
+            F.avg(delay).alias("avg_delay_days"),
+            F.max(delay).alias("max_delay_days"),
+            F.count_if(delay > late_after_days).alias("late_files"),
+            F.count_if(delay <= 0).alias("premature_files"),
+        )
     )
 
 
 def landing_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`plan_fetches` for the listing in ``data_dir``."""
+    """The downloads that each listed folder still needs, so that no file is fetched twice."""
     return plan_fetches(read_listing(spark, data_dir))
 
 
 def landing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`classify_files` for the listing in ``data_dir``."""
+    """Every listed file as ingestion would see it, to spot strays before they are loaded."""
     return classify_files(read_listing(spark, data_dir))
 
 
 def landing_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`find_gaps` for the listing in ``data_dir``."""
+    """The stretches of months that each listed folder never received, as a backfill list."""
     return find_gaps(read_listing(spark, data_dir))
 
 
 def landing_admission(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`admit_files` for the listing in ``data_dir``."""
+    """A verdict on every listed yellow file, so that a bad one is caught before it fails a load."""
     return admit_files(read_listing(spark, data_dir))
 
 
+def landing_timeliness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How promptly each listed folder delivers, to know which ones the monthly run waits for."""
+    return measure_timeliness(read_listing(spark, data_dir))
+
+
 def _month_text(number: str) -> Column:
     return F.expr(f"concat({number} DIV 12, '-', lpad({number} % 12 + 1, 2, '0'))")

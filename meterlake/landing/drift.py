@@ -6,11 +6,11 @@ where they are set beside each file again the join is salted by file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions import files
-from meterlake.operators.joins import salt, salted_join, salts_in_use
+from meterlake.operators.skew import salt, salted_join, salts_in_use
 from meterlake.sources.deliveries import DEFAULT_SERVICE, DEFAULT_YEAR
 from meterlake.sources.listing import read_listing
 from meterlake.sources.schemas import WIDENED_TYPES
@@ -32,7 +32,7 @@ def drifting_types_by_file(
     """The type of each of a folder's :func:`drifting_columns` in each file; null where absent."""
     schemas = _selected_schemas(listing, service, year)
     drifting = _drift(schemas).select("folder", "column_name", "salts")
-    typed = schemas.select("folder", "salt", "file_path", files.types_by_name("entries").alias("types"))
+    typed = schemas.withColumn("types", files.types_by_name("entries"))
     return salted_join(typed, drifting, "folder").selectExpr(
         "folder", "file_path", "column_name", "try_element_at(types, column_name) AS dtype"
     )
@@ -48,9 +48,9 @@ def respelled_columns(
     schemas = _selected_schemas(listing, service, year).selectExpr(
         "folder", "salt", "file_path", "array_distinct(entries.name) AS names"
     )
+    spellings = schemas.selectExpr("*", "posexplode(names) AS (place, name)")
     contested = (
-        schemas.selectExpr("folder", "salt", "file_path", "posexplode(names) AS (place, name)")
-        .groupBy("folder", F.lower("name").alias("lower_name"))
+        _by_bronze_column(spellings.withColumn("lower_name", F.lower("name")))
         .agg(
             F.expr("min_by(name, struct(file_path, place)) AS bronze_name"),
             F.expr("min(name) <> max(name) AS contested"),
@@ -73,7 +73,7 @@ def merge_schemas(
     """
     entries = (
         _selected_schemas(listing, service, year)
-        .withColumn("names", F.expr("transform(entries, entry -> lower(entry.name))"))
+        .withColumn("names", files.lower_names("entries"))
         .selectExpr("folder", "file_path", "names", "posexplode(entries) AS (place, entry)")
         .selectExpr(
             "folder",
@@ -85,16 +85,16 @@ def merge_schemas(
             "array_position(names, names[place]) = place + 1 AS first_in_file",
         )
     )
-    columns = entries.groupBy("folder", "lower_name").agg(
+    columns = _by_bronze_column(entries).agg(
         F.expr("min(struct(file_path, place, name, dtype)) AS earliest"),
-        F.expr("count_if(first_in_file) AS files_with_column"),
+        F.count_if("first_in_file").alias("files_with_column"),
         F.expr("min(dtype) <> max(dtype) AS conflict"),
     )
     return columns.select(
         "folder",
-        F.expr("earliest.name AS column_name"),
+        F.col("earliest.name").alias("column_name"),
         F.row_number().over(Window.partitionBy("folder").orderBy("earliest")).alias("position"),
-        F.expr("earliest.dtype AS bronze_dtype"),
+        F.col("earliest.dtype").alias("bronze_dtype"),
         "files_with_column",
         "conflict",
     )
@@ -116,15 +116,15 @@ def trace_schema_changes(listing: DataFrame) -> DataFrame:
             files.monthly_period().alias("period"),
             files.schema_entries().alias("entries"),
         )
-        .withColumns(
-            {"previous_month": F.lag("period").over(history), "previous": F.lag("entries").over(history)}
-        )
+        .withColumn("previous_month", F.lag("period").over(history))
+        .withColumn("previous", F.lag("entries").over(history))
         .where("entries <> previous")
-        .withColumns({"old": files.types_by_name("previous"), "new": files.types_by_name("entries")})
+        .withColumn("old", files.types_by_name("previous"))
+        .withColumn("new", files.types_by_name("entries"))
     )
     side_by_side = "map_zip_with(old, new, (name, was, now) -> struct(was AS was, now AS now))"
     return (
-        changed.selectExpr("file_path", "previous_month", f"explode({side_by_side}) AS (name, types)")
+        changed.selectExpr("*", f"explode({side_by_side}) AS (name, types)")
         .where("types.was IS DISTINCT FROM types.now")
         .selectExpr(
             "file_path",
@@ -140,27 +140,27 @@ def trace_schema_changes(listing: DataFrame) -> DataFrame:
 
 
 def schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`drifting_columns` for the listing in ``data_dir``."""
+    """The columns that a listed folder's files disagree on, which one scan would fail on."""
     return drifting_columns(read_listing(spark, data_dir))
 
 
 def schema_drift_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`drifting_types_by_file` for the listing in ``data_dir``."""
+    """The drifting columns file by file, to see which delivery departs from the others."""
     return drifting_types_by_file(read_listing(spark, data_dir))
 
 
 def case_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`respelled_columns` for the listing in ``data_dir``."""
+    """The landing columns that change letter case in bronze, for readers to whom case matters."""
     return respelled_columns(read_listing(spark, data_dir))
 
 
 def bronze_merged_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`merge_schemas` for the listing in ``data_dir``."""
+    """Each listed folder's future bronze schema, to learn of type conflicts without a load."""
     return merge_schemas(read_listing(spark, data_dir))
 
 
 def schema_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`trace_schema_changes` for the listing in ``data_dir``."""
+    """The history of each listed folder's columns, to date a change on the publisher's side."""
     return trace_schema_changes(read_listing(spark, data_dir))
 
 
@@ -173,12 +173,19 @@ def _selected_schemas(listing: DataFrame, service: str, year: int) -> DataFrame:
     )
 
 
+def _by_bronze_column(entries: DataFrame) -> GroupedData:
+    # Aggregates of text sort their input, and folders share long prefixes. A hash in front of the
+    # key settles nearly every comparison at once.
+    return entries.groupBy(F.xxhash64("folder", "lower_name"), "folder", "lower_name")
+
+
 def _drift(schemas: DataFrame) -> DataFrame:
-    folders = schemas.groupBy("folder").agg(F.expr("count(*) AS files"), salts_in_use())
+    folders = schemas.groupBy("folder").agg(F.count("*").alias("files"), salts_in_use())
+    typed_columns = F.explode(files.types_by_name("entries")).alias("column_name", "dtype")
     columns = (
-        schemas.select("folder", F.explode(files.types_by_name("entries")).alias("column_name", "dtype"))
+        schemas.select("folder", typed_columns)
         .groupBy("folder", "column_name")
-        .agg(F.expr("count(*) AS files_with_column"), F.expr("count(DISTINCT dtype) AS dtypes"))
+        .agg(F.count("*").alias("files_with_column"), F.count_distinct("dtype").alias("dtypes"))
     )
     return (
         columns.join(folders, "folder")

@@ -6,9 +6,10 @@ import logging
 from collections.abc import Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.session import concurrently
 from meterlake.sources.deliveries import Delivery, read_deliveries, require_deliveries
 from meterlake.sources.schemas import aligned, quoted, union_all
 
@@ -25,7 +26,7 @@ def measure_shapes(landed: Landed) -> DataFrame:
     return union_all(
         rows.select(
             F.lit(delivery.table_name).alias("table_name"),
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.lit(len(rows.columns)).alias("column_count"),
         )
         for delivery, rows in landed.items()
@@ -56,10 +57,7 @@ def compare_types(landed: Landed) -> DataFrame:
 
     Names compare exactly, so a change of letter case shows as two columns that each differ.
     """
-    labels = {
-        "dtype_" + delivery.table_name.partition("_tripdata_")[2].replace("-", "_"): dict(rows.dtypes)
-        for delivery, rows in landed.items()
-    }
+    labels = {_type_label(delivery): dict(rows.dtypes) for delivery, rows in landed.items()}
     first, *others = labels.values()
     if all(types == first for types in others):
         log.info("All %d files have the same columns with the same types", len(landed))
@@ -68,7 +66,7 @@ def compare_types(landed: Landed) -> DataFrame:
         for label, types in labels.items()
         for name, dtype in types.items()
     ]
-    spark = next(iter(landed.values())).sparkSession
+    spark = _session_of(landed)
     return (
         spark.createDataFrame(pa.Table.from_pylist(entries))
         .groupBy("column_name")
@@ -83,38 +81,55 @@ def draw_sample(landed: Landed, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED
 
     Every row gets a lot from its position in its file, and the lowest lots win. Unlike ``rand``,
     that does not depend on how the scan is split; unlike a hash of the values, it gives each copy
-    of a repeated row a chance of its own. A task passes on only its best few rows.
+    of a repeated row a chance of its own. The lots are drawn without reading a column, and only
+    the parts of a file that hold a winner are then opened.
     """
-    lot = F.expr(f"xxhash64({seed:d}, _metadata.file_name, _metadata.row_index)")
-    frames = aligned([rows.withColumn("_lot", lot) for rows in landed.values()])
-    drawn = union_all(
-        rows.orderBy("_lot").limit(size).withColumn("_month", F.lit(delivery.month))
-        for delivery, rows in zip(landed, frames)
+    part = F.col("_metadata.file_name")
+    lot = F.xxhash64(F.lit(seed), part, "_metadata.row_index")
+
+    def winning_rows(rows: DataFrame) -> DataFrame:
+        winners = rows.select(lot.alias("lot"), part.alias("part")).orderBy("lot").take(size)
+        lots = [winner.lot for winner in winners]
+        draw = F.array_position(F.lit(lots).cast("array<bigint>"), lot).cast("int")
+        in_winning_part = part.isin([winner.part for winner in winners])
+        return rows.where(in_winning_part & lot.isin(lots)).select(draw.alias("draw"), "*")
+
+    samples = aligned(concurrently(_session_of(landed), winning_rows, landed.values()))
+    return union_all(
+        sample.select(F.lit(delivery.month).alias("month"), "*")
+        for delivery, sample in zip(landed, samples)
     )
-    draw = F.row_number().over(Window.partitionBy("_month").orderBy("_lot"))
-    return drawn.select(F.expr("_month AS month"), draw.alias("draw"), "*").drop("_month", "_lot")
 
 
 def landing_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`measure_shapes` for the files of every service in ``data_dir``, reissues included."""
+    """Rows and columns of every trip file, reissues included, to notice a truncated delivery."""
     return measure_shapes(_all_trip_files(spark, data_dir))
 
 
 def non_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`count_filled` for the files of every service in ``data_dir``, reissues included."""
+    """How full each column of every trip file is, to see which columns can be relied on."""
     return count_filled(_all_trip_files(spark, data_dir))
 
 
 def dtype_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`compare_types` for the monthly files in ``data_dir``."""
+    """The monthly files' column types side by side, to see what bronze has to reconcile."""
     return compare_types(read_deliveries(spark, require_deliveries(spark, data_dir)))
 
 
 def landing_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`draw_sample` for the monthly files in ``data_dir``."""
+    """The same five random rows of each monthly file every time, for a look at real values."""
     return draw_sample(read_deliveries(spark, require_deliveries(spark, data_dir)))
 
 
 def _all_trip_files(spark: SparkSession, data_dir: str) -> Landed:
     deliveries = require_deliveries(spark, data_dir, service="*", kind="{tripdata,reissue}")
     return read_deliveries(spark, deliveries)
+
+
+def _session_of(landed: Landed) -> SparkSession:
+    return next(iter(landed.values())).sparkSession
+
+
+def _type_label(delivery: Delivery) -> str:
+    period = delivery.table_name.partition("_tripdata_")[2]
+    return "dtype_" + period.replace("-", "_")

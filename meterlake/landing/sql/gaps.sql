@@ -1,7 +1,7 @@
 WITH expected AS (
     SELECT folder, service_type,
-           unnest(generate_series((min(period) || '-01')::DATE, DATE '2023-03-01', INTERVAL 1 MONTH))
-               AS first_day
+           unnest(generate_series((min(period) || '-01')::DATE, DATE '2023-03-01',
+                                  INTERVAL 1 MONTH)) AS first_day
     FROM monthly
     GROUP BY folder, service_type
 ),

@@ -17,7 +17,8 @@ selected AS (
 ),
 entries AS (
     SELECT file_path, place, entry.name AS name, entry.dtype AS dtype
-    FROM (SELECT file_path, unnest(file_schema) AS entry, generate_subscripts(file_schema, 1) AS place
+    FROM (SELECT file_path, unnest(file_schema) AS entry,
+                 generate_subscripts(file_schema, 1) AS place
           FROM landing_files)
     WHERE entry.name IS NOT NULL AND entry.dtype IS NOT NULL
 ),

@@ -56,6 +56,12 @@ def take_inventory(spark: SparkSession, root: str) -> DataFrame:
     return files.repartition(tasks, "path").mapInArrow(_describe, _spark_schema(_LISTING))
 
 
+def with_folder(listing: DataFrame, folder: str) -> DataFrame:
+    """Make a folder known to a listing, which otherwise knows folders only by their files."""
+    named = listing.sparkSession.range(1).select(F.lit(f"{folder}/").alias("file_path"))
+    return union_all([listing, named])
+
+
 def fetch_files(plan: DataFrame, base_url: str) -> DataFrame:
     """Download what a fetch plan does not skip from ``<base_url>/<file_name>``, right away.
 
@@ -77,6 +83,15 @@ def fetch_files(plan: DataFrame, base_url: str) -> DataFrame:
     return checkpointed(wanted.mapInArrow(fetch, _spark_schema(_OUTCOMES)))
 
 
+def require_fetched(outcomes: DataFrame) -> None:
+    """Raise if any download of :func:`fetch_files` has failed."""
+    failed = outcomes.where("error IS NOT NULL")
+    if example := failed.first():
+        raise FileNotFoundError(
+            f"{failed.count()} downloads failed, such as {example.file_name}: {example.error}"
+        )
+
+
 def _spark_schema(schema: pa.Schema) -> StructType:
     return from_arrow_schema(schema, prefer_timestamp_ntz=True)
 
@@ -93,18 +108,20 @@ def _list(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             file_system, location = _open(folder)
             found = file_system.get_file_info(fs.FileSelector(location, allow_not_found=True))
             entries = [
-                {
-                    "path": f"{folder}/{entry.base_name}",
-                    "is_folder": entry.type == fs.FileType.Directory and entry.extension != "parquet",
-                }
+                {"path": f"{folder}/{entry.base_name}", "is_folder": _is_folder(entry)}
                 for entry in found
             ]
             yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
 
 
+def _is_folder(entry: fs.FileInfo) -> bool:
+    return entry.type == fs.FileType.Directory and entry.extension != "parquet"
+
+
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([*map(_describe_file, batch["path"].to_pylist())], _LISTING)
+        files = [_describe_file(path) for path in batch["path"].to_pylist()]
+        yield pa.RecordBatch.from_pylist(files, _LISTING)
 
 
 def _describe_file(path: str) -> dict[str, object]:

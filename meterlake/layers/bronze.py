@@ -16,7 +16,14 @@ from meterlake.sources.schemas import aligned, union_all
 
 log = logging.getLogger(__name__)
 
-LINEAGE_COLUMNS = ("source_file", "ingestion_timestamp", "service_type", "year", "month", "batch_id")
+LINEAGE_COLUMNS = (
+    "source_file",
+    "ingestion_timestamp",
+    "service_type",
+    "year",
+    "month",
+    "batch_id",
+)
 
 
 def bronze_batches(landed: Mapping[Delivery, DataFrame]) -> dict[Delivery, DataFrame]:
@@ -50,13 +57,13 @@ def append_bronze(lake: Lake, deliveries: Sequence[Delivery]) -> dict[Delivery,
     A file counts as loaded once its receipt is written, after its rows. A load that stopped before
     then is done again, into the same partition, and so doubles nothing.
     """
-    new = [one for one in deliveries if not storage.exists(lake.spark, _receipt_path(lake, one))]
+    new = [file for file in deliveries if not storage.exists(lake.spark, _receipt_path(lake, file))]
     log.info("%d of %d landing files are new to bronze", len(new), len(deliveries))
     return _load(lake, new, lake.bronze.replace_partitions) if new else {}
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the monthly files of ``data_dir`` into a scratch lake and return stored bronze."""
+    """Load the monthly files into a scratch lake and return bronze as it was stored."""
     lake = Lake.scratch(spark)
     load_bronze(lake, find_deliveries(spark, data_dir))
     return lake.bronze.read()
@@ -83,7 +90,7 @@ def _load(
     counters = {delivery: Observation() for delivery in deliveries}
     write(
         union_all(
-            rows.observe(counters[delivery], F.expr("count(*) AS rows")).withColumn(
+            rows.observe(counters[delivery], F.count("*").alias("rows")).withColumn(
                 "delivery", F.lit(delivery.name)
             )
             for delivery, rows in batches.items()

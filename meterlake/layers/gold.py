@@ -38,17 +38,17 @@ def daily_totals(trips: DataFrame, keys: Sequence[str] = DAY) -> DataFrame:
     Each task reduces its rows to one per day before the shuffle, so a busy day costs nothing extra.
     """
     return trips.groupBy(*keys).agg(
-        F.expr("count(*) AS total_trips"),
-        F.expr("count(tip_amount) AS known_tips"),
-        F.expr(f"count_if(payment_type = {CARD}) AS card_trips"),
-        F.expr(f"count_if(payment_type = {CASH}) AS cash_trips"),
+        F.count("*").alias("total_trips"),
+        F.count("tip_amount").alias("known_tips"),
+        F.count_if(F.col("payment_type") == CARD).alias("card_trips"),
+        F.count_if(F.col("payment_type") == CASH).alias("cash_trips"),
         *(part for amount in _SUMMED for part in exact_sum(amount)),
     )
 
 
 def add_up(totals: DataFrame, keys: Sequence[str] = DAY) -> DataFrame:
     """Merge rows of :func:`daily_totals` that share a key."""
-    sums = (F.expr(f"sum({name}) AS {name}") for name in totals.columns if name not in keys)
+    sums = (F.sum(name).alias(name) for name in totals.columns if name not in keys)
     return totals.groupBy(*keys).agg(*sums)
 
 
@@ -123,10 +123,17 @@ def scratch_lake_with_mart(spark: SparkSession, landing_dir: str) -> Lake:
 
 
 def gold_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver for the monthly files and return the daily mart of all pickup years."""
+    """Store silver and return the daily mart of all pickup years, wrong clocks included."""
     return build_daily_revenue(scratch_lake_with_silver(spark, data_dir))
 
 
-def gold_daily_revenue_year(spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Store silver for the monthly files and return the published mart of one pickup year."""
+def gold_daily_revenue_year(
+    spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
+) -> DataFrame:
+    """Store silver and return the mart that consumers see: the trips picked up in ``year``."""
     return publish_daily_revenue(scratch_lake_with_silver(spark, data_dir), year)
+
+
+def mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the published mart and return its first ten days, for a check by eye."""
+    return first_days(scratch_lake_with_mart(spark, data_dir).published_mart.read())

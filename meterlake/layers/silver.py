@@ -34,6 +34,9 @@ STANDARD_NAMES = {
 TIMES = ("pickup_datetime", "dropoff_datetime")
 ROUTE = ("pickup_location_id", "dropoff_location_id")
 
+# Trips have no id; this is what comes closest.
+NATURAL_KEY = ("VendorID", *TIMES, *ROUTE)
+
 # What the validity rules and the daily mart read.
 REQUIRED_COLUMNS = (
     *TIMES,
@@ -49,7 +52,25 @@ REQUIRED_COLUMNS = (
 
 def to_silver(bronze: DataFrame) -> DataFrame:
     """One silver row per bronze row of one service. Works on batches and on streams."""
-    return with_derived_columns(_standardized(bronze))
+    return with_derived_columns(with_standard_names(bronze))
+
+
+def with_standard_names(bronze: DataFrame) -> DataFrame:
+    """Rename the times and location ids; raises if a column that later layers read is missing."""
+    names = {STANDARD_NAMES.get(name.lower(), name): name for name in bronze.columns}
+    if len(names) < len(bronze.columns):
+        raise SchemaError("Bronze mixes the time columns of two services; convert each by itself")
+    missing = [name for name in REQUIRED_COLUMNS if name not in map(str.lower, names)]
+    if missing:
+        raise SchemaError(f"Trips lack required columns: {', '.join(missing)}")
+    return bronze.selectExpr(
+        *(
+            f"CAST({quoted(landed)} AS TIMESTAMP_NTZ) AS {name}"
+            if name in TIMES
+            else f"{quoted(landed)} AS {quoted(name)}"
+            for name, landed in names.items()
+        )
+    )
 
 
 def with_derived_columns(trips: DataFrame) -> DataFrame:
@@ -77,9 +98,9 @@ def quality_figures() -> list[Column]:
     """Aggregates for the total, valid and invalid rows and the invalid percentage; 0 if empty."""
     invalid_rate = rounded_percent("count_if(NOT is_valid_trip)", "count(*)")
     return [
-        F.expr("count(*) AS total_rows"),
-        F.expr("count_if(is_valid_trip) AS valid_rows"),
-        F.expr("count_if(NOT is_valid_trip) AS invalid_rows"),
+        F.count("*").alias("total_rows"),
+        F.count_if("is_valid_trip").alias("valid_rows"),
+        F.count_if(~F.col("is_valid_trip")).alias("invalid_rows"),
         F.coalesce(invalid_rate, F.lit(0.0)).alias("invalid_rate"),
     ]
 
@@ -123,20 +144,3 @@ def silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
     load_bronze(lake, require_deliveries(spark, data_dir))
     build_silver(lake)
     return lake.silver.read()
-
-
-def _standardized(bronze: DataFrame) -> DataFrame:
-    names = {STANDARD_NAMES.get(name.lower(), name): name for name in bronze.columns}
-    if len(names) < len(bronze.columns):
-        raise SchemaError("Bronze mixes the time columns of two services; convert each by itself")
-    missing = [name for name in REQUIRED_COLUMNS if name not in map(str.lower, names)]
-    if missing:
-        raise SchemaError(f"Trips lack required columns: {', '.join(missing)}")
-    return bronze.selectExpr(
-        *(
-            f"CAST({quoted(landed)} AS TIMESTAMP_NTZ) AS {name}"
-            if name in TIMES
-            else f"{quoted(landed)} AS {quoted(name)}"
-            for name, landed in names.items()
-        )
-    )

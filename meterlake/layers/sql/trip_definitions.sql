@@ -114,5 +114,7 @@ daily_marts AS (
     GROUP BY edition, pickup_date
 ),
 published_mart AS (
-    SELECT * EXCLUDE (edition) FROM daily_marts WHERE edition = 'yellow' AND year(pickup_date) = 2023
+    SELECT * EXCLUDE (edition)
+    FROM daily_marts
+    WHERE edition = 'yellow' AND year(pickup_date) = 2023
 )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.layers.silver import ROUTE, TIMES, landed_trips
+from meterlake.layers.silver import NATURAL_KEY, ROUTE, TIMES, landed_trips
 from meterlake.sources.lake import FILE_MONTH, Lake
 from meterlake.sources.schemas import quoted
 
 # Rows equal in these columns are one trip. The total keeps reversals and corrections apart.
-SAME_TRIP = ("VendorID", *TIMES, *ROUTE, "total_amount")
+SAME_TRIP = (*NATURAL_KEY, "total_amount")
 
 
 def first_copies(silver: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def first_copies(silver: DataFrame) -> DataFrame:
         silver.groupBy(*TIMES, *(name for name in SAME_TRIP if name not in TIMES))
         .agg(
             F.expr(f"min(struct({', '.join([*FILE_MONTH, *others])})) AS kept"),
-            F.expr("count(*) AS copies"),
+            F.count("*").alias("copies"),
         )
         .selectExpr("*", "kept.*")
         .selectExpr(*map(quoted, silver.columns), "copies")
@@ -41,6 +41,6 @@ def build_deduplicated(lake: Lake, silver: DataFrame) -> DataFrame:
 
 
 def silver_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store deduplicated silver for ``data_dir``; return each trip's key, month and copies."""
+    """Store silver with each trip once, and return the trips with their numbers of copies."""
     stored = build_deduplicated(Lake.scratch(spark), landed_trips(spark, data_dir))
     return stored.select("VendorID", "month", *TIMES, *ROUTE, "total_amount", "copies")

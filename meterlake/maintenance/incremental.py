@@ -25,7 +25,7 @@ def describe_append(
     added: Mapping[Delivery, int],
     watched: Sequence[str] = WATCHED_COLUMNS,
 ) -> DataFrame:
-    """Per file that an append has ``seen``: what it did, and what bronze now holds for its month."""
+    """Per file that an append has ``seen``: what it did, and what bronze holds for its month."""
     stored = {name.lower() for name in bronze.columns}
     return union_all(
         bronze.where(f"year = '{delivery.year}' AND month = '{delivery.month}'").selectExpr(
@@ -50,7 +50,7 @@ def apply_deliveries(lake: Lake, deliveries: Sequence[Delivery]) -> int:
     """
     ledger = lake.mart("daily_totals_by_file")
     keys = (*FILE_MONTH, *DAY)
-    arrived = F.concat(*FILE_MONTH).isin([one.year + one.month for one in deliveries])
+    arrived = F.concat(*FILE_MONTH).isin([file.year + file.month for file in deliveries])
 
     totals = daily_totals(valid_trips(delivered_trips(lake.spark, deliveries)), keys)
     if ledger.exists():
@@ -65,7 +65,7 @@ def apply_deliveries(lake: Lake, deliveries: Sequence[Delivery]) -> int:
 
 
 def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append to an empty bronze as a recurring job would, and :func:`describe_append` each time.
+    """Append to bronze three times as a recurring job would, and show that nothing is doubled.
 
     The first run comes before the latest file of ``data_dir`` has landed, the second after it, and
     the third finds nothing new.
@@ -82,7 +82,7 @@ def bronze_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply the monthly files of ``data_dir`` one by one, then its reissues; return the mart."""
+    """Build the mart one arrival at a time, reissues last, never reading a file twice."""
     lake = Lake.scratch(spark)
     for kind in ("tripdata", "reissue"):
         for delivery in require_deliveries(spark, data_dir, kind=kind):

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import picked_up_in
 from meterlake.layers.silver import landed_trips
+from meterlake.operators.skew import gathered_for_writing
+from meterlake.session import temporary_defaults
 from meterlake.sources.deliveries import DEFAULT_YEAR
 from meterlake.sources.lake import FILE_MONTH, Lake
 from meterlake.sources.schemas import union_all
@@ -19,6 +21,9 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
+# Spark would otherwise merge all the months that need only one file into a single task.
+_SEPARATE_UNION_INPUTS = {"spark.sql.unionOutputPartitioning": "false"}
+
 _MOVED = "concat(year, '-', month) <> pickup_month"
 
 
@@ -43,7 +48,7 @@ def build_by_pickup_month(lake: Lake, silver: DataFrame, year: int = DEFAULT_YEA
     """
     placed = silver.withColumn("pickup_month", pickup_month(year))
     staying = placed.where(f"NOT {_MOVED}")
-    moving = placed.where(_MOVED).hint("rebalance", "pickup_month")
+    moving = gathered_for_writing(placed.where(_MOVED), ["pickup_month"])
     table = lake.silver_table("by_pickup_month", partition_by=("pickup_month",))
     table.overwrite(staying.union(moving))
     return table.read()
@@ -52,11 +57,11 @@ def build_by_pickup_month(lake: Lake, silver: DataFrame, year: int = DEFAULT_YEA
 def measure_pickup_months(placed: DataFrame) -> DataFrame:
     """Per pickup month: its rows, how many are valid or came in another month, and their span."""
     return placed.groupBy("pickup_month").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(is_valid_trip) AS valid_rows"),
+        F.count("*").alias("row_count"),
+        F.count_if("is_valid_trip").alias("valid_rows"),
         F.expr(f"count_if({_MOVED}) AS moved_rows"),
-        F.expr("min(pickup_datetime) AS first_pickup"),
-        F.expr("max(pickup_datetime) AS last_pickup"),
+        F.min("pickup_datetime").alias("first_pickup"),
+        F.max("pickup_datetime").alias("last_pickup"),
     )
 
 
@@ -70,38 +75,45 @@ def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFr
     Returns the rows, valid rows and dollars of each month afterwards, and its number of files
     before and after.
     """
-    before = table.read()
-    # A row's place in its file breaks ties, so even one very frequent pickup time is split evenly.
-    placed = before.withColumn("_place", F.expr("xxhash64(_metadata.file_path, _metadata.row_index)"))
+    stored = table.read()
+    months = _measure_months(stored).select(*FILE_MONTH, "row_count", "files").toArrow()
     ranges = [
-        placed.where((F.col("year") == year) & (F.col("month") == month)).repartitionByRange(
-            math.ceil(rows / rows_per_file), "pickup_datetime", "_place"
+        _time_ranges(
+            stored.where((F.col("year") == month["year"]) & (F.col("month") == month["month"])),
+            math.ceil(month["row_count"] / rows_per_file),
         )
-        for year, month, rows in before.groupBy(*FILE_MONTH).count().collect()
+        for month in months.to_pylist()
     ]
     if ranges:
-        ordered = union_all(ranges).drop("_place").sortWithinPartitions(*FILE_MONTH, "pickup_datetime")
-        table.overwrite(ordered, max_rows_per_file=rows_per_file)
+        ordered = union_all(ranges).sortWithinPartitions("pickup_datetime")
+        with temporary_defaults(table.spark, _SEPARATE_UNION_INPUTS):
+            table.overwrite(ordered, max_rows_per_file=rows_per_file)
     log.info("Compacted %d months of %s", len(ranges), table.path)
 
-    files_before = _measure_months(before).selectExpr(*FILE_MONTH, "files AS files_before")
+    before = table.spark.createDataFrame(months).selectExpr(*FILE_MONTH, "files AS files_before")
     return (
         _measure_months(table.read())
-        .join(files_before, list(FILE_MONTH))
+        .join(before, list(FILE_MONTH))
         .selectExpr("* EXCEPT (files)", "files AS files_after")
     )
 
 
 def silver_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips of ``data_dir`` by pickup month and :func:`measure_pickup_months`."""
+    """Store silver by the month of the pickup, so date filters prune it; return its sizes."""
     stored = build_by_pickup_month(Lake.scratch(spark), landed_trips(spark, data_dir))
     return measure_pickup_months(stored)
 
 
+def _time_ranges(stored: DataFrame, count: int) -> DataFrame:
+    # A row's place in its file breaks ties, so even one very frequent pickup time is split evenly.
+    placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    return placed.repartitionByRange(count, "pickup_datetime", "_place").drop("_place")
+
+
 def _measure_months(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*FILE_MONTH).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count_if(is_valid_trip) AS valid_rows"),
-        F.expr("coalesce(sum(total_amount), 0) AS amount"),
-        F.expr("count(DISTINCT _metadata.file_name) AS files"),
+        F.count("*").alias("row_count"),
+        F.count_if("is_valid_trip").alias("valid_rows"),
+        F.zeroifnull(F.sum("total_amount")).alias("amount"),
+        F.count_distinct("_metadata.file_name").alias("files"),
     )

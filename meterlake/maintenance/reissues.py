@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.layers.gold import scratch_lake_with_silver
-from meterlake.layers.silver import ROUTE, TIMES, delivered_trips
+from meterlake.layers.silver import NATURAL_KEY, ROUTE, TIMES, delivered_trips, with_standard_names
 from meterlake.maintenance.incremental import apply_deliveries
 from meterlake.sources.deliveries import Delivery, read_deliveries, require_deliveries
 from meterlake.sources.lake import Lake
@@ -32,11 +32,44 @@ def diff_rows(old: DataFrame, new: DataFrame) -> DataFrame:
         old.withColumn("_is_new", F.lit(False))
         .union(new.withColumn("_is_new", F.lit(True)))
         .groupBy(*map(quoted, old.columns))
-        .agg(F.expr("count_if(NOT _is_new) AS old_copies"), F.expr("count_if(_is_new) AS new_copies"))
+        .agg(
+            F.count_if(~F.col("_is_new")).alias("old_copies"),
+            F.count_if("_is_new").alias("new_copies"),
+        )
         .where("old_copies <> new_copies")
     )
 
 
+def explain_differences(differences: DataFrame) -> DataFrame:
+    """The rows of :func:`diff_rows` brought together per trip, and what was done to each trip.
+
+    ``change`` is 'corrected' where some rows of the trip went and others came, and then
+    ``changed_columns`` names what they disagree in. Otherwise it is 'withdrawn' or 'added', which
+    includes losing or gaining a copy. ``total_change`` is the effect on the billed totals.
+    """
+    rows = with_standard_names(differences)
+    values = rows.drop(*NATURAL_KEY, "old_copies", "new_copies").columns
+    # Inside a struct, null is a value like any other.
+    disputed = (
+        F.when(F.expr(f"min(struct({quoted(name)})) <> max(struct({quoted(name)}))"), name)
+        for name in values
+    )
+    gained = F.col("new_copies") - F.col("old_copies")
+    change = F.when(F.col("added_rows") == 0, "withdrawn")
+    change = change.when(F.col("withdrawn_rows") == 0, "added").otherwise("corrected")
+    return (
+        rows.groupBy(*NATURAL_KEY)
+        .agg(
+            F.sum(F.greatest(-gained, F.lit(0))).alias("withdrawn_rows"),
+            F.sum(F.greatest(gained, F.lit(0))).alias("added_rows"),
+            F.zeroifnull(F.sum(gained * F.col("total_amount"))).alias("total_change"),
+            F.concat_ws(",", *disputed).alias("changed_columns"),
+        )
+        .withColumn("change", change)
+        .withColumn("changed_columns", F.expr("IF(change = 'corrected', changed_columns, NULL)"))
+    )
+
+
 def replace_month(lake: Lake, reissue: Delivery) -> None:
     """Replace all silver rows of one file month with those of its reissue, whatever their dates.
 
@@ -74,7 +107,7 @@ def compare_marts(old: DataFrame, new: DataFrame) -> DataFrame:
 
 
 def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`diff_rows` between the latest reissue in ``data_dir`` and the file it replaces."""
+    """The rows that the latest reissue would add or take away, to review before accepting it."""
     reissue = require_deliveries(spark, data_dir, kind="reissue")[-1]
     originals = {delivery.month: delivery for delivery in require_deliveries(spark, data_dir)}
     if reissue.month not in originals:
@@ -82,8 +115,13 @@ def reissue_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     return diff_rows(*read_deliveries(spark, [originals[reissue.month], reissue]).values())
 
 
+def reissue_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the latest reissue does to each trip it touches, and in which columns."""
+    return explain_differences(reissue_diff(spark, data_dir))
+
+
 def silver_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store silver for ``data_dir``, :func:`replace_month` for each reissue and read it back."""
+    """Store silver, put each reissue in the place of its month and return the trips."""
     lake = scratch_lake_with_silver(spark, data_dir)
     for reissue in require_deliveries(spark, data_dir, kind="reissue"):
         replace_month(lake, reissue)
@@ -92,7 +130,7 @@ def silver_month_replace(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_version_compare(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the mart before and after the reissues in ``data_dir`` and :func:`compare_marts`."""
+    """Publish the mart before and after the reissues, and show consumers which days moved."""
     lake = Lake.scratch(spark)
     before = apply_deliveries(lake, require_deliveries(spark, data_dir))
     after = apply_deliveries(lake, require_deliveries(spark, data_dir, kind="reissue"))

@@ -29,9 +29,9 @@ def revenue_by_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     return (
         trips.groupBy("pickup_date", as_id("pickup_location_id"))
         .agg(
-            F.expr("count(*) AS total_trips"),
-            F.expr("sum(total_amount) AS total_revenue"),
-            F.expr("avg(fare_amount) AS avg_fare"),
+            F.count("*").alias("total_trips"),
+            F.sum("total_amount").alias("total_revenue"),
+            F.avg("fare_amount").alias("avg_fare"),
         )
         .join(names, "pickup_location_id", "left")
         .selectExpr(
@@ -53,9 +53,9 @@ def revenue_by_payment(trips: DataFrame) -> DataFrame:
     method = f"CASE payment_type WHEN {CARD} THEN 'card' WHEN {CASH} THEN 'cash' ELSE 'other' END"
     fares = "sum(fare_amount) FILTER (WHERE tip_amount IS NOT NULL)"
     return trips.groupBy("pickup_date", F.expr(method).alias("method")).agg(
-        F.expr("count(*) AS trips"),
+        F.count("*").alias("trips"),
         F.expr("count_if(tip_amount > 0 AND tip_amount < double('inf')) AS tipped_trips"),
-        F.expr("sum(total_amount) AS revenue"),
+        F.sum("total_amount").alias("revenue"),
         F.expr(f"try_divide(100 * sum(tip_amount), {fares}) AS tip_pct"),
     )
 
@@ -96,16 +96,16 @@ def build_service_mart(
 
 
 def zone_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`build_zone_mart` in a scratch lake from the files in ``data_dir``."""
+    """Store and return the mart that says where each day's revenue was picked up."""
     trips, zones = reported_trips(spark, data_dir), read_zones(spark, data_dir)
     return build_zone_mart(Lake.scratch(spark), trips, zones)
 
 
 def payment_tip_mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`build_payment_mart` in a scratch lake from the files in ``data_dir``."""
+    """Store and return the mart that says how each day's trips were paid and tipped."""
     return build_payment_mart(Lake.scratch(spark), reported_trips(spark, data_dir))
 
 
 def multi_service_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`build_service_mart` in a scratch lake from the yellow and green files in ``data_dir``."""
+    """Store yellow and green trips in one silver table and return a daily mart for each."""
     return build_service_mart(Lake.scratch(spark), data_dir)

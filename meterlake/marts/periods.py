@@ -1,15 +1,14 @@
-"""Revenue over time: longer periods, trends, and days restated for refunds."""
+"""Revenue over time: longer periods and trends."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import enclosing_periods, picked_up_in
+from meterlake.functions.clock import enclosing_periods
 from meterlake.functions.money import plain_total
 from meterlake.layers.gold import add_up, daily_totals
-from meterlake.layers.silver import ROUTE, TIMES, landed_trips, reported_trips
-from meterlake.sources.deliveries import DEFAULT_YEAR
+from meterlake.layers.silver import reported_trips
 
 GRAINS = ("week", "month", "quarter", "year")
 
@@ -44,13 +43,13 @@ def trend(trips: DataFrame) -> DataFrame:
     """
     series = Window.partitionBy("year").orderBy("pickup_date")
     days = trips.groupBy("pickup_date").agg(
-        F.expr("year(pickup_date) AS year"),
-        F.expr("count(*) AS total_trips"),
-        F.expr("sum(total_amount) AS revenue"),
+        F.year("pickup_date").alias("year"),
+        F.count("*").alias("total_trips"),
+        F.sum("total_amount").alias("revenue"),
     )
     filled = (
-        days.withColumn("next_date", F.lead("pickup_date").over(series))
-        .selectExpr("*", "explode(sequence(0, nvl(datediff(next_date, pickup_date), 1) - 1)) AS later")
+        days.withColumn("gap", F.datediff(F.lead("pickup_date").over(series), "pickup_date"))
+        .selectExpr("*", "explode(sequence(0, nvl(gap, 1) - 1)) AS later")
         .selectExpr(
             "year",
             "date_add(pickup_date, later) AS pickup_date",
@@ -70,41 +69,11 @@ def trend(trips: DataFrame) -> DataFrame:
     )
 
 
-def net_of_reversals(silver: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Daily trips and revenue before and after taking out the trips that were refunded.
-
-    A reversal repeats a trip's provider, times and route with the opposite total. It is invalid, so
-    the daily mart drops it and keeps the trip. Here trips and reversals are counted per key, and
-    *n* trips with *m* reversals cancel the smaller number; no pairs are formed.
-    """
-    matched = (
-        silver.where(picked_up_in(year))
-        .where("is_valid_trip OR total_amount < 0")
-        .groupBy(*TIMES, *ROUTE, "VendorID", F.abs("total_amount").alias("amount"))
-        .agg(
-            F.expr("count_if(is_valid_trip) AS trips"),
-            F.expr("least(count_if(is_valid_trip), count_if(NOT is_valid_trip)) AS cancelled"),
-        )
-        .where("trips > 0")
-    )
-    return matched.groupBy(F.expr("CAST(pickup_datetime AS DATE) AS pickup_date")).agg(
-        F.expr("sum(trips) AS gross_trips"),
-        F.expr("sum(cancelled) AS cancelled_trips"),
-        F.expr("sum(trips * amount) AS gross_revenue"),
-        F.expr("sum(IF(trips > cancelled, (trips - cancelled) * amount, 0)) AS net_revenue"),
-    )
-
-
 def kpi_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`roll_up` for the reporting year's valid trips in ``data_dir``."""
+    """The reporting year's headline figures for longer periods, with every trip weighing alike."""
     return roll_up(reported_trips(spark, data_dir))
 
 
 def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`trend` for the reporting year's valid trips in ``data_dir``."""
+    """The reporting year's daily revenue with the weekly rhythm smoothed out, to see growth."""
     return trend(reported_trips(spark, data_dir))
-
-
-def reversal_netting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`net_of_reversals` for the monthly files in ``data_dir``."""
-    return net_of_reversals(landed_trips(spark, data_dir))

@@ -4,7 +4,8 @@ WITH calendar AS (
     FROM reported
 ),
 days AS (
-    SELECT pickup_date, count(is_valid_trip) AS total_trips, coalesce(sum(total_amount), 0) AS revenue
+    SELECT pickup_date, count(is_valid_trip) AS total_trips,
+           coalesce(sum(total_amount), 0) AS revenue
     FROM calendar LEFT JOIN reported USING (pickup_date)
     GROUP BY pickup_date
 )

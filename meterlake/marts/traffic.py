@@ -1,9 +1,9 @@
-"""Where and when the fleet is busy: top routes, typical speeds and occupied cabs."""
+"""Where and when the fleet is busy: top routes, typical speeds, occupied and spare cabs."""
 
 from __future__ import annotations
 
 import calendar
-from datetime import datetime
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from meterlake.functions.clock import epoch_seconds, from_epoch_seconds, month_l
 from meterlake.functions.numbers import as_id
 from meterlake.layers.silver import ROUTE, landed_trips, reported_trips, valid_trips
 from meterlake.operators.medians import middle_values
-from meterlake.sources.deliveries import DEFAULT_YEAR
+from meterlake.sources.deliveries import reporting_period
 from meterlake.sources.zones import read_zones, with_pickup_borough
 
 TOP_ROUTES = 10
@@ -23,7 +23,7 @@ def monthly_routes(trips: DataFrame) -> DataFrame:
     """Trips and revenue per pickup month and ordered pair of zones."""
     return (
         trips.groupBy(F.trunc("pickup_date", "month").alias("pickup_month"), *map(as_id, ROUTE))
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(total_amount) AS revenue"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
         .withColumn("pickup_month", month_label("pickup_month"))
     )
 
@@ -72,7 +72,7 @@ def profile_speeds(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def count_active(
-    trips: DataFrame, start: datetime, end: datetime, step_seconds: int = MARK_SECONDS
+    trips: DataFrame, start: date, end: date, step_seconds: int = MARK_SECONDS
 ) -> DataFrame:
     """The trips in progress at every mark from ``start`` up to, but not including, ``end``.
 
@@ -97,7 +97,7 @@ def count_active(
     return (
         changes.union(trips.sparkSession.range(marks).selectExpr("id", "0"))
         .groupBy("mark")
-        .agg(F.expr("sum(change) AS change"))
+        .agg(F.sum("change").alias("change"))
         .select(
             from_epoch_seconds(F.col("mark") * step_seconds + origin).alias("instant"),
             F.expr("sum(change) OVER (ORDER BY mark) AS active_trips"),
@@ -105,17 +105,43 @@ def count_active(
     )
 
 
+def balance_flows(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Pickups, dropoffs and their difference per zone and hour of day.
+
+    Where ``spare_cabs`` is positive, more cabs are freed than find a fare and must leave empty;
+    where it is negative, cabs must come in empty. Over all rows it adds up to zero.
+    """
+    ends = """stack(2, pickup_location_id, hour(pickup_datetime), true,
+                       dropoff_location_id, hour(dropoff_datetime), false)
+              AS (location_id, hour, is_pickup)"""
+    return (
+        trips.selectExpr(ends)
+        .groupBy(as_id("location_id"), "hour")
+        .agg(
+            F.count_if("is_pickup").alias("pickups"),
+            F.count_if(~F.col("is_pickup")).alias("dropoffs"),
+        )
+        .join(zones, "location_id", "left")
+        .select("location_id", "borough", "zone_name", "hour", "pickups", "dropoffs")
+        .withColumn("spare_cabs", F.col("dropoffs") - F.col("pickups"))
+    )
+
+
 def top_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`rank_routes` for the reporting year's valid trips in ``data_dir``."""
+    """Each borough's ten most travelled routes per month of the reporting year."""
     return rank_routes(reported_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def hourly_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`profile_speeds` for the reporting year's valid trips in ``data_dir``."""
+    """How busy and how slow each borough is in each hour of the week."""
     return profile_speeds(reported_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def trips_in_progress(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`count_active` over the reporting year's first quarter, for valid trips of any year."""
-    quarter = datetime(DEFAULT_YEAR, 1, 1), datetime(DEFAULT_YEAR, 4, 1)
-    return count_active(valid_trips(landed_trips(spark, data_dir)), *quarter)
+    """The cabs with a fare every five minutes of the quarter, to size the fleet by."""
+    return count_active(valid_trips(landed_trips(spark, data_dir)), *reporting_period())
+
+
+def zone_flow_imbalance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where cabs pile up or run short in each hour of the day, to direct the empty ones."""
+    return balance_flows(reported_trips(spark, data_dir), read_zones(spark, data_dir))

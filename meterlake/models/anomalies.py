@@ -13,7 +13,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.functions.clock import MID_FILE_MONTH
 from meterlake.functions.numbers import is_finite
+from meterlake.layers.gold import CARD
 from meterlake.layers.silver import ROUTE, TIMES, landed_trips, valid_trips
 
 ANOMALY_THRESHOLD = 6.0
@@ -43,14 +45,15 @@ class Aspect:
 
 _TARIFF = "IF(RatecodeID IN (1, 2, 3, 4, 5), int(RatecodeID), 0)"
 _DISTANCE_BAND = "nvl2(trip_distance, int(least(greatest(5 * asinh(trip_distance), 0), 30)), 31)"
-_DAYS_OFF = "datediff(pickup_date, try_cast(concat(year, '-', month, '-15') AS DATE))"
+_PAID_BY_CARD = f"int(payment_type <=> {CARD})"
+_DAYS_OFF = f"datediff(pickup_date, {MID_FILE_MONTH})"
 
 # asinh is a logarithm that also takes zero and negative values.
 ASPECTS = {
     "distance": Aspect("asinh(trip_distance)", _TARIFF, least_spread=0.3),
     "duration": Aspect("asinh(trip_duration_minutes)", _DISTANCE_BAND, least_spread=0.2),
     "fare": Aspect("asinh(fare_amount)", f"6 * {_DISTANCE_BAND} + {_TARIFF}", least_spread=0.15),
-    "tip": Aspect("tip_amount / (abs(fare_amount) + 5)", "int(payment_type <=> 1)", least_spread=0.1),
+    "tip": Aspect("tip_amount / (abs(fare_amount) + 5)", _PAID_BY_CARD, least_spread=0.1),
     "surcharges": Aspect("total_amount - fare_amount - tip_amount", _TARIFF, least_spread=4.0),
     "date": Aspect(f"asinh({_DAYS_OFF} / 15)", "0", least_spread=0.5),
 }
@@ -73,7 +76,7 @@ def learn_norms(silver: DataFrame) -> Norms:
         .groupBy("aspect", "peers", F.expr("least(greatest(step, -1000), 1000) AS step"))
         .count()
         .groupBy("aspect", "peers")
-        .agg(F.expr("percentile(step, array(0.25, 0.5, 0.75), count)"), F.expr("sum(count) AS trips"))
+        .agg(F.percentile("step", [0.25, 0.5, 0.75], F.col("count")), F.sum("count").alias("trips"))
         .where(f"trips >= {MIN_PEERS}")
     )
     norms: Norms = {name: {} for name in ASPECTS}
@@ -105,7 +108,7 @@ def score_trips(silver: DataFrame, norms: Norms) -> DataFrame:
 
 
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the norms of the monthly files in ``data_dir`` and score each of their trips."""
+    """How strange each landed trip is among its peers, to find faults that no rule foresaw."""
     silver = landed_trips(spark, data_dir)
     shown = ("trip_distance", "fare_amount", "tip_amount", "total_amount", "is_valid_trip")
     verdict = ("anomaly_score", "strangest_aspect", "is_anomaly")

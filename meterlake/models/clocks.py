@@ -9,21 +9,24 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import epoch_seconds, from_epoch_seconds, picked_up_in, trip_seconds
+from meterlake.functions.clock import (
+    MID_FILE_MONTH,
+    epoch_seconds,
+    from_epoch_seconds,
+    is_believable,
+    trip_seconds,
+)
 from meterlake.functions.money import exact_sum, rounded_total
 from meterlake.layers.bronze import bronze_batches
 from meterlake.layers.silver import ROUTE, TIMES, to_silver, valid_trips, with_derived_columns
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.skew import broadcast_if_small
 from meterlake.sources.deliveries import DEFAULT_YEAR, Delivery, read_deliveries, require_deliveries
 from meterlake.sources.schemas import union_all
 from meterlake.sources.storage import checkpointed
 
-# Late deliveries are weeks old. A time farther than this from its file's month is a wrong clock.
-BELIEVABLE_DAYS = 120
-
 # How many records on each side of a faulty one are asked for the time.
 NEIGHBOURS = 4
 
@@ -32,7 +35,6 @@ TYPICAL_SECONDS_PER_MILE = 300
 SHORTEST_ESTIMATE = 60
 LONGEST_ESTIMATE = 3 * 3600
 
-_MID_MONTH = "try_cast(concat(year, '-', month, '-15') AS DATE)"
 _POSITION = ["part", "row_in_part"]
 
 
@@ -53,10 +55,10 @@ def repair_clocks(trips: DataFrame) -> DataFrame:
     - 'neighbours': both times move by the whole days that bring them nearest the records around;
     - 'file_month': no record around has a believable time, so they move to the middle of the month.
     """
-    faulty = checkpointed(trips.where(~_believable("pickup_datetime")))
+    faulty = checkpointed(trips.where(~is_believable("pickup_datetime")))
     days_off = F.coalesce(
         F.rint((F.col("arrival") - epoch_seconds("pickup_datetime")) / 86400).cast("int"),
-        F.expr(f"datediff({_MID_MONTH}, pickup_date)"),
+        F.expr(f"datediff({MID_FILE_MONTH}, pickup_date)"),
     )
     shift = F.make_dt_interval(days_off)
     likely_seconds = f"""least(greatest(rint(trip_distance * nvl(pace, {TYPICAL_SECONDS_PER_MILE})),
@@ -64,7 +66,7 @@ def repair_clocks(trips: DataFrame) -> DataFrame:
     before_dropoff = from_epoch_seconds(
         epoch_seconds("dropoff_datetime") - F.expr(f"bigint({likely_seconds})")
     )
-    recovered = _believable("dropoff_datetime")
+    recovered = is_believable("dropoff_datetime")
     pickup, dropoff = map(F.col, TIMES)
     return (
         faulty.join(_surroundings(trips, faulty), _POSITION, "left")
@@ -86,19 +88,20 @@ def repair_clocks(trips: DataFrame) -> DataFrame:
 
 def restate_revenue(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per day of ``year``: trips and revenue with believable times, those recovered, and both."""
-    believed = trips.where(F.coalesce(_believable("pickup_datetime"), F.lit(True)))
+    believed = trips.where(F.coalesce(is_believable("pickup_datetime"), F.lit(True)))
     both = union_all(
         [
-            valid_trips(believed, year).selectExpr("pickup_date", "total_amount", "false AS recovered"),
-            valid_trips(repair_clocks(trips), year).selectExpr("pickup_date", "total_amount", "true AS recovered"),
+            believed.withColumn("recovered", F.lit(False)),
+            repair_clocks(trips).withColumn("recovered", F.lit(True)),
         ]
     )
     return (
-        both.withColumn("recovered_amount", F.expr("IF(recovered, total_amount, 0)"))
+        valid_trips(both, year)
+        .withColumn("recovered_amount", F.expr("IF(recovered, total_amount, 0)"))
         .groupBy("pickup_date")
         .agg(
-            F.expr("count(*) AS total_trips"),
-            F.expr("count_if(recovered) AS recovered_trips"),
+            F.count("*").alias("total_trips"),
+            F.count_if("recovered").alias("recovered_trips"),
             *exact_sum("total_amount"),
             *exact_sum("recovered_amount"),
         )
@@ -113,21 +116,17 @@ def restate_revenue(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
 
 
 def clock_reset_repair(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`repair_clocks` for the monthly files in ``data_dir``."""
+    """The trips that reset meters dated to other years, with their likely true times."""
     repaired = repair_clocks(positioned_trips(spark, require_deliveries(spark, data_dir)))
     trip = ("month", "VendorID", *ROUTE, "total_amount", "stamped_pickup", "stamped_dropoff")
     return repaired.select(*trip, *TIMES, "pickup_date", "is_valid_trip", "evidence")
 
 
 def clock_repaired_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`restate_revenue` for the monthly files in ``data_dir``."""
+    """Daily revenue with the trips of reset meters returned to the days they belong to."""
     return restate_revenue(positioned_trips(spark, require_deliveries(spark, data_dir)))
 
 
-def _believable(time: str) -> Column:
-    return F.expr(f"abs(datediff(CAST({time} AS DATE), {_MID_MONTH})) <= {BELIEVABLE_DAYS}")
-
-
 def _surroundings(trips: DataFrame, faulty: DataFrame) -> DataFrame:
     """For each faulty record, the median pickup (``arrival``) and ``pace`` of the records around.
 
@@ -138,7 +137,7 @@ def _surroundings(trips: DataFrame, faulty: DataFrame) -> DataFrame:
         "row_in_part AS faulty_row",
         f"explode(sequence(row_in_part - {NEIGHBOURS}, row_in_part + {NEIGHBOURS})) AS row_in_part",
     )
-    witnesses = trips.where(_believable("pickup_datetime")).select(
+    witnesses = trips.where(is_believable("pickup_datetime")).select(
         *_POSITION,
         epoch_seconds("pickup_datetime").alias("arrival"),
         F.when(F.col("is_valid_trip"), F.try_divide(trip_seconds(), "trip_distance")).alias("pace"),
@@ -146,5 +145,5 @@ def _surroundings(trips: DataFrame, faulty: DataFrame) -> DataFrame:
     return (
         witnesses.join(broadcast_if_small(around, faulty.count() * (2 * NEIGHBOURS + 1)), _POSITION)
         .groupBy("part", F.col("faulty_row").alias("row_in_part"))
-        .agg(F.expr("median(arrival) AS arrival"), F.expr("median(pace) AS pace"))
+        .agg(F.median("arrival").alias("arrival"), F.median("pace").alias("pace"))
     )

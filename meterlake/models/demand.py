@@ -49,7 +49,7 @@ def cluster_zones(trips: DataFrame, kinds: int = KINDS_OF_ZONE) -> DataFrame:
         trips.groupBy(as_id("pickup_location_id"), F.hour("pickup_datetime").alias("hour"))
         .count()
         .groupBy("pickup_location_id")
-        .agg(F.expr("sum(count) AS trips"), F.expr(f"array({by_hour}) AS by_hour"))
+        .agg(F.sum("count").alias("trips"), F.expr(f"array({by_hour}) AS by_hour"))
         .where(f"trips >= {MIN_PROFILE_TRIPS}")
         .selectExpr(
             "pickup_location_id",
@@ -93,7 +93,7 @@ def forecast_pickups(
 
     by_weekday = ", ".join(f"sum(IF(weekday(pickup_date) = {day}, count, 0))" for day in range(7))
     zone_history = history.groupBy("location_id").agg(
-        F.expr("sum(count) AS trips"), F.expr(f"array({by_weekday}) AS by_weekday")
+        F.sum("count").alias("trips"), F.expr(f"array({by_weekday}) AS by_weekday")
     )
     tilt = f"""(by_weekday[weekday(pickup_date)] + {WEEKDAY_PRIOR_TRIPS})
                / (trips * weekday_share + {WEEKDAY_PRIOR_TRIPS})"""
@@ -112,12 +112,12 @@ def forecast_pickups(
 
 
 def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`cluster_zones` for the reporting year's valid trips in ``data_dir``."""
+    """Four kinds of pickup zone, such as commuter or nightlife districts, to plan shifts by."""
     return cluster_zones(reported_trips(spark, data_dir))
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`forecast_pickups` for the last two weeks of the quarter in ``data_dir``."""
+    """A forecast of the quarter's last two weeks per zone, beside the real counts to judge it."""
     return forecast_pickups(reported_trips(spark, data_dir), read_zones(spark, data_dir))
 
 

@@ -1,8 +1,10 @@
-"""What trips really cost: the tariff behind each monthly file, and mean fares without faults."""
+"""What trips really cost: the tariff, when it changed, and means without faults."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from itertools import combinations_with_replacement
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import as_id
@@ -13,9 +15,26 @@ from meterlake.operators.trimming import trim_outliers
 STANDARD_TARIFF = 1
 MAX_ORDINARY_FARE = 500
 
-# Miles and minutes count as proportional when less than this share of their variance sets them apart.
+# Miles and minutes count as proportional when under this share of their variance sets them apart.
 COLLINEAR_BELOW = 1e-12
 
+# A smaller variance is the rounding noise of a constant.
+CONSTANT_BELOW = 1e-20
+
+# A tariff change is a step of at least this many percent between two weeks of this many trips each.
+MIN_TARIFF_STEP_PCT = 2.0
+MIN_WEEK_TRIPS = 100
+
+_VARIABLES = ("miles", "minutes", "fare")
+_PAIRS = tuple(combinations_with_replacement(_VARIABLES, 2))
+
+# All that a least-squares fit needs to know about a group of trips.
+_MOMENTS = {
+    "trips": "count(*)",
+    **{f"mean_{name}": f"avg({name})" for name in _VARIABLES},
+    **{f"{first}_{second}": f"covar_pop({first}, {second})" for first, second in _PAIRS},
+}
+
 
 def fit_tariffs(silver: DataFrame) -> DataFrame:
     """Per file month, the least-squares base fare, price per mile and price per minute.
@@ -25,41 +44,58 @@ def fit_tariffs(silver: DataFrame) -> DataFrame:
     or minutes do not vary, or only in step with each other.
     """
     moments = (
-        ordinary_trips(silver)
-        .where(f"RatecodeID = {STANDARD_TARIFF} AND fare_amount <= {MAX_ORDINARY_FARE}")
-        .selectExpr("month", "fare_amount AS fare", "trip_distance AS miles", "minutes")
+        _metered_trips(silver)
         .groupBy("month")
-        .agg(
-            F.expr("count(*) AS trips"),
-            F.expr("min(miles) < max(miles) AND min(minutes) < max(minutes) AS both_vary"),
-            *(F.expr(f"avg({name}) AS mean_{name}") for name in ("fare", "miles", "minutes")),
-            *(F.expr(f"var_pop({name}) AS var_{name}") for name in ("fare", "miles", "minutes")),
-            F.expr("covar_pop(miles, minutes) AS miles_minutes"),
-            F.expr("covar_pop(miles, fare) AS miles_fare"),
-            F.expr("covar_pop(minutes, fare) AS minutes_fare"),
-        )
+        .agg(*(F.expr(f"{figure} AS {name}") for name, figure in _MOMENTS.items()))
     )
-    determinant = "var_miles * var_minutes - miles_minutes * miles_minutes"
-    unique = f"both_vary AND {determinant} > {COLLINEAR_BELOW} * var_miles * var_minutes"
-    unexplained = "var_fare - per_mile * miles_fare - per_minute * minutes_fare"
-    return (
-        moments.selectExpr("*", f"IF({unique}, {determinant}, NULL) AS determinant")
-        .selectExpr(
-            "*",
-            "(miles_fare * var_minutes - minutes_fare * miles_minutes) / determinant AS per_mile",
-            "(minutes_fare * var_miles - miles_fare * miles_minutes) / determinant AS per_minute",
-        )
-        .selectExpr(
-            "month",
-            "trips",
-            "mean_fare - per_mile * mean_miles - per_minute * mean_minutes AS base_fare",
-            "per_mile",
-            "per_minute",
-            f"sqrt(IF({unexplained} < 0, 0, {unexplained})) AS rmse",
-        )
+    unexplained = "fare_fare - per_mile * miles_fare - per_minute * minutes_fare"
+    return _with_tariff(moments).selectExpr(
+        "month",
+        "trips",
+        "base_fare",
+        "per_mile",
+        "per_minute",
+        f"sqrt(IF({unexplained} < 0, 0, {unexplained})) AS rmse",
     )
 
 
+def index_fares(trips: DataFrame) -> DataFrame:
+    """A daily price level of metered fares, and the days on which the tariff changed.
+
+    The mean fare moves with the length of trips and with traffic. ``fare_index`` does not: it is
+    the day's fares as a percentage of what its miles and minutes cost under one tariff fitted to
+    the whole year. ``step_pct`` compares the week that starts on a day with the week before it,
+    and the day of the largest step around is a tariff change if that step is large enough.
+
+    Trips are read once. The year's fit is pooled from the days' moments, 366 rows at most.
+    """
+    days = (
+        _metered_trips(trips)
+        .groupBy("pickup_date")
+        .agg(*(F.expr(f"{figure} AS day_{name}") for name, figure in _MOMENTS.items()))
+    )
+    expected = "base_fare + per_mile * day_mean_miles + per_minute * day_mean_minutes"
+    indexed = _with_tariff(_pooled_per_year(days)).selectExpr(
+        "pickup_date",
+        "day_trips AS trips",
+        f"try_divide(100 * day_mean_fare, {expected}) AS fare_index",
+    )
+    series = Window.partitionBy(F.year("pickup_date")).orderBy(F.unix_date("pickup_date"))
+
+    def level(first_day: int, last_day: int) -> Column:
+        week = series.rangeBetween(first_day, last_day)
+        weight = F.sum("trips").over(week)
+        weighted = F.sum(F.col("trips") * F.col("fare_index")).over(week)
+        complete = (F.count("*").over(week) == 7) & (weight >= MIN_WEEK_TRIPS)
+        return F.when(complete, weighted / weight)
+
+    step = 100 * F.try_divide(level(0, 6), level(-7, -1)) - 100
+    size = F.zeroifnull(F.abs("step_pct"))
+    largest_around = F.max(size).over(series.rangeBetween(-7, 7))
+    is_change = (size >= MIN_TARIFF_STEP_PCT) & (size == largest_around)
+    return indexed.withColumn("step_pct", step).withColumn("is_tariff_change", is_change)
+
+
 def trim_fares(trips: DataFrame) -> DataFrame:
     """Each pickup zone's mean and highest fare once no fare lies three deviations from the mean.
 
@@ -70,17 +106,60 @@ def trim_fares(trips: DataFrame) -> DataFrame:
         "pickup_location_id",
         "value_count AS trips",
         "kept_count AS kept_trips",
-        "rounds",
+        "passes AS rounds",
         "kept_mean AS trimmed_avg_fare",
         "kept_max AS max_kept_fare",
     )
 
 
 def fare_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`fit_tariffs` for the monthly files in ``data_dir``."""
+    """The tariff that each monthly file's fares imply, to check against the official one."""
     return fit_tariffs(landed_trips(spark, data_dir))
 
 
 def fare_outlier_trimming(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`trim_fares` for the reporting year's valid trips in ``data_dir``."""
+    """Each pickup zone's mean fare in the reporting year, cleared of meter faults."""
     return trim_fares(reported_trips(spark, data_dir))
+
+
+def daily_fare_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reporting year's price level day by day, to date changes of the tariff."""
+    return index_fares(reported_trips(spark, data_dir))
+
+
+def _metered_trips(silver: DataFrame) -> DataFrame:
+    return (
+        ordinary_trips(silver)
+        .where(f"RatecodeID = {STANDARD_TARIFF} AND fare_amount <= {MAX_ORDINARY_FARE}")
+        .withColumnsRenamed({"fare_amount": "fare", "trip_distance": "miles"})
+    )
+
+
+def _pooled_per_year(days: DataFrame) -> DataFrame:
+    """Add the year's moments to each day's: a covariance is that within days plus that between."""
+
+    def pooled(figure: str) -> Column:
+        year = "OVER (PARTITION BY year(pickup_date))"
+        return F.expr(f"sum(day_trips * ({figure})) {year} / sum(day_trips) {year}")
+
+    means = {f"mean_{name}": pooled(f"day_mean_{name}") for name in _VARIABLES}
+    covariances = {
+        f"{x}_{y}": pooled(f"day_{x}_{y} + (day_mean_{x} - mean_{x}) * (day_mean_{y} - mean_{y})")
+        for x, y in _PAIRS
+    }
+    return days.withColumns(means).withColumns(covariances)
+
+
+def _with_tariff(moments: DataFrame) -> DataFrame:
+    """Solve for ``per_mile``, ``per_minute`` and ``base_fare``; null unless they are unique."""
+    determinant = "miles_miles * minutes_minutes - miles_minutes * miles_minutes"
+    unique = f"""least(miles_miles, minutes_minutes) > {CONSTANT_BELOW}
+                 AND {determinant} > {COLLINEAR_BELOW} * miles_miles * minutes_minutes"""
+    per_mile = "(miles_fare * minutes_minutes - minutes_fare * miles_minutes) / determinant"
+    per_minute = "(minutes_fare * miles_miles - miles_fare * miles_minutes) / determinant"
+    base_fare = "mean_fare - per_mile * mean_miles - per_minute * mean_minutes"
+    return (
+        moments.selectExpr("*", f"IF({unique}, {determinant}, NULL) AS determinant")
+        .selectExpr("*", f"{per_mile} AS per_mile", f"{per_minute} AS per_minute")
+        .selectExpr("*", f"{base_fare} AS base_fare")
+    )

@@ -25,7 +25,7 @@ def rank_zones(trips: DataFrame) -> DataFrame:
     A cab that keeps taking a random fare from where it is, and now and then cruises to any zone,
     spends this share of its stops there.
     """
-    flows = checkpointed(_legs(trips).groupBy(*_ENDS).agg(F.expr("count(*) AS weight")))
+    flows = checkpointed(_legs(trips).groupBy(*_ENDS).agg(F.count("*").alias("weight")))
     traffic = (
         flows.selectExpr("stack(2, origin, weight, 0L, destination, 0L, weight) AS (node, out, in)")
         .groupBy("node")
@@ -59,12 +59,12 @@ def travel_times(trips: DataFrame, zones: DataFrame) -> DataFrame:
 
 
 def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`rank_zones` for the reporting year's valid trips in ``data_dir``."""
+    """The zones that passenger flows draw the fleet towards over time."""
     return rank_zones(reported_trips(spark, data_dir))
 
 
 def zone_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`travel_times` for the reporting year's valid trips in ``data_dir``."""
+    """How long it takes from any zone to any other, also where few trips go directly."""
     return travel_times(reported_trips(spark, data_dir), read_zones(spark, data_dir))
 
 

@@ -76,7 +76,9 @@ def predict_durations(history: DataFrame, new: DataFrame) -> DataFrame:
         )
 
     cells = _cells(described(history), ["same_zone"], label="ln(minutes)", steps_per_log_mile=10)
-    log_minutes = fit_linear_predictor(cells, DURATION_FEATURES, "gaussian", math.log(TYPICAL_MINUTES))
+    log_minutes = fit_linear_predictor(
+        cells, DURATION_FEATURES, "gaussian", without_data=math.log(TYPICAL_MINUTES)
+    )
     predicted = F.least(
         F.greatest(F.exp(log_minutes), F.lit(MIN_ORDINARY_MINUTES)), F.lit(MAX_ORDINARY_MINUTES)
     )
@@ -103,12 +105,14 @@ def predict_cash(history: DataFrame, new: DataFrame, zones: DataFrame) -> DataFr
             f"CASE payment_type WHEN {CASH} THEN true WHEN {CARD} THEN false END AS is_cash",
         )
         for end in ("pickup", "dropoff"):
-            areas = zones.selectExpr(f"location_id AS {end}_location_id", f"service_zone AS {end}_area")
-            trips = trips.join(areas, f"{end}_location_id", "left")
+            location = f"{end}_location_id"
+            areas = zones.selectExpr(f"location_id AS {location}", f"service_zone AS {end}_area")
+            trips = trips.join(areas, location, "left")
         return trips
 
     known = described(history).where("is_cash IS NOT NULL")
-    cells = _cells(known, ["party", "pickup_area", "dropoff_area"], "int(is_cash)", steps_per_log_mile=2)
+    traits = ["party", "pickup_area", "dropoff_area"]
+    cells = _cells(known, traits, label="int(is_cash)", steps_per_log_mile=2)
     log_odds = fit_linear_predictor(cells, CASH_FEATURES, "binomial", without_data=0.0)
     return described(new).select(
         "pickup_datetime",
@@ -120,12 +124,12 @@ def predict_cash(history: DataFrame, new: DataFrame, zones: DataFrame) -> DataFr
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`predict_durations` for the latest monthly file in ``data_dir`` from the earlier ones."""
+    """How long each trip of the latest file should have taken, judging by the earlier files."""
     return predict_durations(*_earlier_and_latest(spark, data_dir))
 
 
 def cash_payment_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`predict_cash` for the latest monthly file in ``data_dir`` from the earlier ones."""
+    """How likely each trip of the latest file was paid in cash, judging by the earlier files."""
     return predict_cash(*_earlier_and_latest(spark, data_dir), read_zones(spark, data_dir))
 
 
@@ -145,7 +149,7 @@ def _cells(trips: DataFrame, traits: list[str], label: str, steps_per_log_mile:
     """Merge trips that share hour, weekend, ``traits`` and a band of distances."""
     band = F.expr(f"rint({steps_per_log_mile} * log_miles) AS band")
     return trips.groupBy("hour", "weekend", *traits, band).agg(
-        F.expr("avg(log_miles) AS log_miles"),
+        F.avg("log_miles").alias("log_miles"),
         F.expr(f"avg({label}) AS label"),
         F.expr("double(count(*)) AS weight"),
     )

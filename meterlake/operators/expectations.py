@@ -76,11 +76,13 @@ def evaluate(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
 
 def enforce(results: DataFrame) -> None:
     """Raise :class:`ExpectationsFailed` unless every row of :func:`evaluate` has passed."""
-    failed = [result for result in results.collect() if not result.passed]
-    if failed:
-        raise ExpectationsFailed(
-            "; ".join(f"{one.test_name}({one.column_name}): {one.failures} failures" for one in failed)
-        )
+    failures = [
+        f"{result.test_name}({result.column_name}): {result.failures} failures"
+        for result in results.collect()
+        if not result.passed
+    ]
+    if failures:
+        raise ExpectationsFailed("; ".join(failures))
 
 
 def _repeated_values(rows: DataFrame, test: Unique) -> DataFrame:
@@ -88,34 +90,33 @@ def _repeated_values(rows: DataFrame, test: Unique) -> DataFrame:
     return tally.select(
         F.lit(test.name).alias("test_name"),
         F.lit(test.column).alias("column_name"),
-        F.expr("coalesce(sum(count), 0) AS rows_tested"),
+        F.zeroifnull(F.sum("count")).alias("rows_tested"),
         F.expr("count_if(value IS NOT NULL AND count > 1) AS failures"),
     )
 
 
 def _failing_rows(rows: DataFrame, tests: Sequence[Expectation]) -> DataFrame:
     """Count per combination of foreign keys first, so lookups meet a hot key only once."""
-    lookups = {at: test for at, test in enumerate(tests) if isinstance(test, Relationship)}
-    tally = rows.groupBy(*(F.col(test.column).alias(f"key_{at}") for at, test in lookups.items())).agg(
-        F.expr("count(*) AS rows"),
-        *(
-            F.count_if(test.violation()).alias(f"failures_{at}")
-            for at, test in enumerate(tests)
-            if at not in lookups
-        ),
-    )
-    for at, test in lookups.items():
-        known = test.parent.select(F.col(test.parent_column).alias(f"known_{at}")).distinct()
-        tally = tally.join(known, F.expr(f"key_{at} = known_{at}"), "left").withColumn(
-            f"failures_{at}", F.expr(f"IF(key_{at} IS NOT NULL AND known_{at} IS NULL, rows, 0)")
+    lookups = {i: test for i, test in enumerate(tests) if isinstance(test, Relationship)}
+    foreign_keys = [F.col(test.column).alias(f"key_{i}") for i, test in lookups.items()]
+    violations = [
+        F.count_if(test.violation()).alias(f"failures_{i}")
+        for i, test in enumerate(tests)
+        if i not in lookups
+    ]
+    tally = rows.groupBy(*foreign_keys).agg(F.count("*").alias("rows"), *violations)
+    for i, test in lookups.items():
+        known = test.parent.select(F.col(test.parent_column).alias(f"known_{i}")).distinct()
+        tally = tally.join(known, F.expr(f"key_{i} = known_{i}"), "left").withColumn(
+            f"failures_{i}", F.expr(f"IF(key_{i} IS NOT NULL AND known_{i} IS NULL, rows, 0)")
         )
     outcomes = (
         F.struct(
             F.lit(test.name).alias("test_name"),
             F.lit(test.column).alias("column_name"),
-            F.expr("coalesce(sum(rows), 0)").alias("rows_tested"),
-            F.expr(f"coalesce(sum(failures_{at}), 0)").alias("failures"),
+            F.zeroifnull(F.sum("rows")).alias("rows_tested"),
+            F.zeroifnull(F.sum(f"failures_{i}")).alias("failures"),
         )
-        for at, test in enumerate(tests)
+        for i, test in enumerate(tests)
     )
     return tally.agg(F.array(*outcomes).alias("outcomes")).select(F.inline("outcomes"))

@@ -1,8 +1,6 @@
 """PageRank and shortest paths over directed links from ``origin`` to ``destination``.
 
-Both take dozens of steps, and as joins each step costs a few shuffles however small the graph is.
-So the links are counted first. Up to ``TASK_LINK_LIMIT`` of them are iterated in memory by the
-tasks that receive them; a larger graph is iterated with joins and gives the same result.
+Nodes are whole numbers and not null. Both operators read ``links`` several times.
 """
 
 from __future__ import annotations
@@ -10,50 +8,60 @@ from __future__ import annotations
 import itertools
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from meterlake.operators.skew import broadcast_if_small
 from meterlake.sources.storage import checkpointed
 
-# A few megabytes of links, and more than every pair of 400 nodes.
+DAMPING = 0.85
+TOLERANCE = 1e-12
+
+# How many steps of PageRank go into one plan before its lineage is cut and convergence is tested.
+STEPS_PER_CHECKPOINT = 10
+
+# The most links that a task is given a copy of: a few megabytes, and every pair of 400 nodes.
 TASK_LINK_LIMIT = 200_000
 
 # How many tasks share the origins of a graph that is small enough to be copied to each of them.
 ORIGIN_GROUPS = 8
 
-DAMPING = 0.85
-TOLERANCE = 1e-12
-
 
 def page_rank(
-    links: DataFrame,
-    damping: float = DAMPING,
-    tolerance: float = TOLERANCE,
-    task_link_limit: int = TASK_LINK_LIMIT,
+    links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
 ) -> DataFrame:
     """The long-run share of steps, ``score``, that a random walker spends at each ``node``.
 
     With probability ``damping`` the walker follows a link chosen by its positive ``weight``;
-    otherwise, and always where there is none, it jumps to any node. Iteration ends when the scores
-    move by less than ``tolerance`` in total. ``links`` is read several times.
+    otherwise, and always where there is none, it jumps to any node. Each step is a join and a sum,
+    and iteration ends when one more would move the scores by less than ``tolerance`` in total.
     """
-    if links.count() > task_link_limit:
-        return _page_rank_by_joins(links, damping, tolerance)
-
-    def iterate(graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["origin", "destination"]], return_inverse=True)
-        origin, destination = ends.reshape(-1, 2).T
-        weight = graph["weight"].to_numpy(float)
-        chance = damping * weight / np.bincount(origin, weight)[origin]
-        score, moved = np.full(len(nodes), 1 / len(nodes)), np.inf
-        while moved >= tolerance:
-            arriving = np.bincount(destination, score[origin] * chance, len(nodes))
-            arriving += (1 - arriving.sum()) / len(nodes)
-            score, moved = arriving, np.abs(arriving - score).sum()
-        return pd.DataFrame({"node": nodes, "score": score})
+    nodes = checkpointed(
+        links.selectExpr("stack(2, origin, double(weight), destination, 0D) AS (node, weight)")
+        .groupBy("node")
+        .agg(F.sum("weight").alias("leaving"))
+    )
+    node_count = max(nodes.count(), 1)
+    moves = checkpointed(_moves(links, nodes, node_count, damping))
+    moves = broadcast_if_small(moves, moves.count())
+
+    def step(scores: DataFrame) -> DataFrame:
+        return (
+            scores.join(moves, F.expr("node <=> origin"))
+            .groupBy(F.expr("destination AS node"))
+            .agg(F.expr("sum(score * chance) AS score"))
+        )
 
-    return links.groupBy().applyInPandas(iterate, "node BIGINT, score DOUBLE")
+    scores = nodes.select("node", F.lit(1 / node_count).alias("score"))
+    while True:
+        for _ in range(STEPS_PER_CHECKPOINT):
+            scores = step(scores)
+        scores = checkpointed(scores)
+        if _total_difference(scores, step(scores)) < tolerance:
+            break
+    scores = scores.where("node IS NOT NULL")
+    return scores.withColumn("score", F.col("score") / _total(scores, "score"))
 
 
 def cheapest_paths(links: DataFrame, task_link_limit: int = TASK_LINK_LIMIT) -> DataFrame:
@@ -61,17 +69,21 @@ def cheapest_paths(links: DataFrame, task_link_limit: int = TASK_LINK_LIMIT) ->
 
     Costs are whole numbers and not negative. This is Bellman-Ford: step *k* finds the cheapest
     chains of at most *k* links, so the last step that lowers a cost gives its fewest links.
-    ``links`` is read several times.
+
+    Searches from different origins are independent. Up to ``task_link_limit`` counted links, the
+    origins are therefore shared out between tasks that each get a copy of the links. A larger
+    graph is searched with one join per step, which gives the same result.
     """
     if links.count() > task_link_limit:
         return _cheapest_paths_by_joins(links)
 
-    def search(key: tuple[int], graph: pd.DataFrame) -> pd.DataFrame:
-        nodes, ends = np.unique(graph[["origin", "destination"]], return_inverse=True)
-        origin, destination = ends.reshape(-1, 2).T
-        link_cost = graph["cost"].to_numpy(np.int64)
+    def search(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
+        ends = [graph["origin"].to_numpy(), graph["destination"].to_numpy()]
+        nodes = np.unique(ends)
+        origin, destination = np.searchsorted(nodes, ends)
+        link_cost = graph["cost"].to_numpy()
         found = [np.empty((0, 4), np.int64)]
-        for start in np.unique(origin)[key[0] :: ORIGIN_GROUPS]:
+        for start in np.unique(origin)[key[0].as_py() :: ORIGIN_GROUPS]:
             cost = np.full(len(nodes), np.iinfo(np.int64).max)
             steps = np.full(len(nodes), -1)
             cost[start] = steps[start] = step = 0
@@ -82,39 +94,40 @@ def cheapest_paths(links: DataFrame, task_link_limit: int = TASK_LINK_LIMIT) ->
                 steps[cost < before] = step
             paths = np.column_stack([np.full_like(nodes, nodes[start]), nodes, cost, steps])
             found.append(paths[steps > 0])
-        return pd.DataFrame(np.vstack(found), columns=["origin", "destination", "cost", "links"])
+        return pa.table(list(np.vstack(found).T), names=["origin", "destination", "cost", "links"])
 
     return (
         links.withColumn("origin_group", F.expr(f"explode(sequence(0, {ORIGIN_GROUPS - 1}))"))
         .groupBy("origin_group")
-        .applyInPandas(search, "origin BIGINT, destination BIGINT, cost BIGINT, links INT")
+        .applyInArrow(search, "origin BIGINT, destination BIGINT, cost BIGINT, links BIGINT")
+        .withColumn("links", F.col("links").cast("int"))
     )
 
 
-def _page_rank_by_joins(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    leaving = links.groupBy("origin").agg(F.expr("sum(weight) AS leaving"))
-    chances = checkpointed(
-        links.join(leaving, "origin").select(
-            F.col("origin").alias("node"),
-            "destination",
-            (damping * F.col("weight") / F.col("leaving")).alias("chance"),
-        )
+def _moves(links: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
+    """The ``chance`` of each of the walker's moves.
+
+    Jumps pass through one extra node, null, so they take two rows per node and not one per pair.
+    Leaving out the time spent there changes no other node's share. The walker may linger there,
+    which keeps a graph of mostly dead ends from swinging to and fro.
+    """
+    following = links.join(nodes, F.col("origin") == F.col("node")).select(
+        "origin", "destination", (damping * F.col("weight") / F.col("leaving")).alias("chance")
     )
-    nodes = links.selectExpr("explode(array(origin, destination)) AS node").distinct()
-    node_count = nodes.count()
-    scores, moved = nodes.withColumn("score", F.lit(1 / node_count)), np.inf
-    while moved >= tolerance:
-        sent = scores.join(chances, "node").selectExpr("destination", "0D", "score * chance")
-        step = checkpointed(
-            scores.selectExpr("node", "score AS before", "0D AS arriving")
-            .union(sent)
-            .groupBy("node")
-            .agg(F.expr("sum(before) AS before"), F.expr("sum(arriving) AS arriving"))
-        )
-        jumping = (1 - step.selectExpr("sum(arriving)").first()[0]) / node_count
-        scores = step.withColumn("score", F.col("arriving") + jumping)
-        moved = scores.selectExpr("sum(abs(score - before))").first()[0]
-    return scores.select("node", "score")
+    extra = F.lit(None).cast("bigint")
+    jumping = nodes.select("node", extra, F.when(F.col("leaving") > 0, 1 - damping).otherwise(1.0))
+    landing = nodes.select(extra, "node", F.lit(damping / node_count))
+    lingering = links.sparkSession.range(0, 1, 1, 1).select(extra, extra, F.lit(1 - damping))
+    return following.union(jumping).union(landing).union(lingering)
+
+
+def _total(rows: DataFrame, column: str) -> float | None:
+    return rows.agg(F.sum(column)).first()[0]
+
+
+def _total_difference(before: DataFrame, after: DataFrame) -> float:
+    changes = after.union(before.select("node", -F.col("score")))
+    return _total(changes.groupBy("node").agg(F.abs(F.sum("score")).alias("moved")), "moved") or 0.0
 
 
 def _cheapest_paths_by_joins(links: DataFrame) -> DataFrame:
@@ -124,12 +137,16 @@ def _cheapest_paths_by_joins(links: DataFrame) -> DataFrame:
         fresh = best.where(f"links = {step}")
         if fresh.isEmpty():
             break
-        longer = fresh.join(onward, "destination").selectExpr("origin", "further", "cost + extra", "links + 1")
+        longer = (
+            fresh.join(onward, "destination")
+            .groupBy("origin", "further")
+            .agg(F.min(F.col("cost") + F.col("extra")), F.lit(step + 1))
+        )
         best = checkpointed(
             best.union(longer)
             .where("origin <> destination")
             .groupBy("origin", "destination")
-            .agg(F.expr("min(struct(cost, links)) AS best"))
+            .agg(F.min(F.struct("cost", "links")).alias("best"))
             .select("origin", "destination", "best.*")
         )
     return best

@@ -3,7 +3,8 @@
 Spark's ``median`` gathers a group's values in one task. This operator finds them by histogram
 instead: one pass counts each group's values in narrow buckets and learns which bucket holds the
 middle, and a second pass looks only at that bucket. Both passes aggregate before they shuffle. If
-a middle bucket is still too full to sort, it is split again until it is not.
+a middle bucket is still too full to sort, it is split again until it is not. Small whole numbers
+have a bucket each, so their medians need no second pass.
 """
 
 from __future__ import annotations
@@ -13,14 +14,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.skew import broadcast_if_small
 from meterlake.sources.storage import checkpointed
 
 # The most distinct values of one group that a task is given to sort.
 SORT_LIMIT = 1_000_000
 
-# Three ways to bucket a value, all of which keep the order of values.
-_BY_MAGNITUDE = "floor(128 * signum(value) * log1p(abs(value)))"
+# Three ways to bucket a value, all of which keep the order of values. The first starts a bucket
+# every 0.8% and at every whole number up to 20,000: about 200,000 buckets for all doubles.
+_BY_MAGNITUDE = """floor(128 * signum(value) * log1p(abs(value)))
+                   + floor(least(greatest(value, 0), 20000))"""
 _BY_PLACE_IN_RANGE = "floor(1024 * ((value - low) / (high - low)))"
 _BY_VALUE = "value"
 
@@ -48,7 +51,7 @@ def middle_values(
             .join(bounds, list(keys))
             .where("value BETWEEN low AND high")
             .groupBy(*keys, "value_count", "below", "low", "high", "value")
-            .agg(F.expr("sum(weight) AS weight"))
+            .agg(F.sum("weight").alias("weight"))
         )
         if fullest <= sort_limit:
             ranges = _narrowed(ranges, candidates, keys, _BY_VALUE)
@@ -60,10 +63,10 @@ def middle_values(
 
 def _histogram(candidates: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
     return candidates.groupBy(*keys, F.expr(bucket).alias("bucket")).agg(
-        F.expr("sum(weight) AS weight"),
-        F.expr("count(*) AS candidates"),
-        F.expr("min(value) AS smallest"),
-        F.expr("max(value) AS largest"),
+        F.sum("weight").alias("weight"),
+        F.count("*").alias("candidates"),
+        F.min("value").alias("smallest"),
+        F.max("value").alias("largest"),
     )
 
 
@@ -73,13 +76,15 @@ def _first_histogram(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _narrowed(ranges: DataFrame, candidates: DataFrame, keys: Sequence[str], bucket: str) -> DataFrame:
+def _narrowed(
+    ranges: DataFrame, candidates: DataFrame, keys: Sequence[str], bucket: str
+) -> DataFrame:
     histogram = _histogram(candidates, [*keys, "value_count", "below"], bucket)
     return ranges.where("NOT undecided").unionByName(_middle_ranges(histogram, keys))
 
 
 def _middle_ranges(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per group, the range from ``low`` to ``high`` that holds its middle, with the count ``below``.
+    """Per group, the range ``low`` to ``high`` that holds its middle, and the count ``below`` it.
 
     A range is decided, and its ends are the two middles, when it holds a single value or when the
     middle falls exactly between two buckets.
@@ -93,7 +98,7 @@ def _middle_ranges(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
             F.expr("min(through - weight) AS below"),
             F.expr("least(min(largest), max(smallest)) AS low"),
             F.expr("greatest(min(largest), max(smallest)) AS high"),
-            F.expr("max(candidates) AS candidates"),
+            F.max("candidates").alias("candidates"),
             F.expr("max(smallest) < min(largest) AS undecided"),
         )
     )

@@ -24,10 +24,12 @@ def fit_linear_predictor(
     ``weight``. The examples are thus scanned once, however many iterations the fit takes. The
     result can be selected from any frame that has the columns which ``features`` read.
     """
-    vector = array_to_vector(F.expr(f"array({', '.join(f'double({one})' for one in features)})"))
+    values = [f"double({feature})" for feature in features]
+    vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
     examples = checkpointed(cells.select(vector.alias("features"), "label", "weight"))
     if examples.isEmpty():
         return F.lit(without_data)
-    model = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE).fit(examples)
-    terms = (f"{weight:.17e} * double({one})" for weight, one in zip(model.coefficients, features))
+    estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE)
+    model = estimator.fit(examples)
+    terms = (f"{weight:.17e} * {value}" for weight, value in zip(model.coefficients, values))
     return F.expr(" + ".join(terms)) + model.intercept

@@ -1,16 +1,21 @@
-"""Joins that stay balanced when one key holds a large part of the rows."""
+"""Joins and writes that stay balanced when one key holds a large part of the rows."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Rows of a few numbers each: some tens of megabytes on every executor.
 BROADCAST_ROW_LIMIT = 500_000
 
-# How many ways the rows of one key are split.
+# How many ways the rows of one key are split for a join.
 SALTS = 1024
 
+# How many ways the rows of one partition are split for a write, before Spark splits them by size.
+WRITE_SALTS = 8
+
 
 def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
     """Hint a broadcast for narrow rows whose counted number allows it; else leave it to Spark."""
@@ -24,7 +29,7 @@ def salt(row_key: str) -> Column:
 
 def salts_in_use() -> Column:
     """Aggregate the :func:`salt` values of a group into ``salts``: at most ``SALTS`` of them."""
-    return F.expr("collect_set(salt) AS salts")
+    return F.collect_set("salt").alias("salts")
 
 
 def salted_join(rows: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
@@ -35,3 +40,12 @@ def salted_join(rows: DataFrame, summaries: DataFrame, key: str) -> DataFrame:
     """
     copies = summaries.withColumn("salt", F.explode("salts")).drop("salts")
     return rows.join(copies, [key, "salt"]).drop("salt")
+
+
+def gathered_for_writing(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring scattered ``rows`` together by partition, so that tasks do not each leave a tiny file.
+
+    Adaptive execution merges the salts of a small partition again and splits those of a large one.
+    """
+    salted = rows.withColumn("_salt", F.spark_partition_id() % WRITE_SALTS)
+    return salted.hint("rebalance", *partition_by, "_salt").drop("_salt")

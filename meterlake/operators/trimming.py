@@ -10,12 +10,12 @@ the task stops and Spark builds a new histogram from the values on the right sid
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import is_finite
-from meterlake.operators.joins import broadcast_if_small
+from meterlake.operators.skew import broadcast_if_small
 from meterlake.sources.storage import checkpointed
 
 DEVIATIONS = 3.0
@@ -27,64 +27,76 @@ SLACK = 1e-6
 _CELL = """IF(abs(value) <= 1000,
               rint(100 * value),
               signum(value) * (100000 + floor(128 * ln(abs(value)))))"""
+_CELL_FIGURES = ("count", "smallest", "largest", "mean", "variance")
 
 
 def trim_outliers(
     rows: DataFrame, key: str, value: str, deviations: float = DEVIATIONS, slack: float = SLACK
 ) -> DataFrame:
-    """Per ``key``: ``value_count``, ``kept_count``, ``rounds``, ``kept_mean`` and ``kept_max``.
+    """Per ``key``: ``value_count``, ``kept_count``, ``passes``, ``kept_mean`` and ``kept_max``.
 
-    Each round drops together all finite values that lie farther from the mean of the remaining ones
-    than ``deviations`` sample standard deviations plus ``slack``. ``rounds`` counts those that
+    Each pass drops together all finite values that lie farther from the mean of the remaining ones
+    than ``deviations`` sample standard deviations plus ``slack``. ``passes`` counts those that
     dropped something, and there is no limit to them. Keys must not be null.
     """
     values = rows.selectExpr(key, f"double({value}) AS value").where(is_finite("value"))
-    untouched = values.selectExpr("*", "0 AS rounds", "0L AS value_count")
+    untouched = values.selectExpr("*", "0 AS passes", "0L AS value_count")
     groups = checkpointed(_clip(untouched, key, deviations, slack))
     while waiting := groups.where("NOT finished").count():
         cuts = broadcast_if_small(groups.where("NOT finished"), waiting)
         remaining = values.join(cuts, key).where("value BETWEEN low AND high")
-        groups = checkpointed(groups.where("finished").union(_clip(remaining, key, deviations, slack)))
-    return groups.select(key, "value_count", "kept_count", "rounds", "kept_mean", "kept_max")
+        continued = _clip(remaining, key, deviations, slack)
+        groups = checkpointed(groups.where("finished").union(continued))
+    return groups.select(key, "value_count", "kept_count", "passes", "kept_mean", "kept_max")
 
 
 def _clip(values: DataFrame, key: str, deviations: float, slack: float) -> DataFrame:
     """Clip each group until it is ``finished``, or until ``low`` or ``high`` splits a cell."""
 
-    def clip_histogram(cells: pd.DataFrame) -> pd.DataFrame:
-        rounds = cells["rounds"].iloc[0]
-        value_count = cells["value_count"].iloc[0] or cells["count"].sum()
-        kept = cells.sort_values("cell")[["count", "smallest", "largest", "mean", "variance"]].to_numpy()
+    def clip_histogram(cells: pa.Table) -> pa.Table:
+        cells = cells.sort_by("cell")
+        [group] = cells.slice(0, 1).to_pylist()
+        passes = group["passes"]
+        kept = np.column_stack([cells[figure].to_numpy() for figure in _CELL_FIGURES])
+        value_count = group["value_count"] or int(kept[:, 0].sum())
         while True:
             count, smallest, largest, means, variances = kept.T
             mean = np.average(means, weights=count)
             squares = np.dot(count, variances + (means - mean) ** 2)
             reach = deviations * np.sqrt(squares / max(count.sum() - 1, 1)) + slack
-            low, high = max(smallest[0], mean - reach), min(largest[-1], mean + reach)
+            low, high = max(smallest.min(), mean - reach), min(largest.max(), mean + reach)
             inside = (smallest >= low) & (largest <= high)
             if inside.all():
                 break
-            rounds += 1
+            passes += 1
             if not (inside | (largest < low) | (smallest > high)).all():
                 break
             kept = kept[inside]
-        group = cells[key].iloc[0]
-        return pd.DataFrame(
-            [(group, value_count, int(count.sum()), rounds, mean, largest[-1], low, high, inside.all())]
-        )
+        outcome = {
+            key: cells[key].slice(0, 1),
+            "value_count": [value_count],
+            "kept_count": [int(count.sum())],
+            "passes": pa.array([passes], pa.int32()),
+            "kept_mean": [mean],
+            "kept_max": [largest.max()],
+            "low": [low],
+            "high": [high],
+            "finished": [inside.all()],
+        }
+        return pa.table(outcome)
 
     schema = f"""{key} {values.schema[key].dataType.simpleString()}, value_count BIGINT,
-                 kept_count BIGINT, rounds INT, kept_mean DOUBLE, kept_max DOUBLE,
+                 kept_count BIGINT, passes INT, kept_mean DOUBLE, kept_max DOUBLE,
                  low DOUBLE, high DOUBLE, finished BOOLEAN"""
     return (
-        values.groupBy(key, "rounds", "value_count", F.expr(_CELL).alias("cell"))
+        values.groupBy(key, "passes", "value_count", F.expr(_CELL).alias("cell"))
         .agg(
-            F.expr("count(*) AS count"),
-            F.expr("min(value) AS smallest"),
-            F.expr("max(value) AS largest"),
+            F.count("*").alias("count"),
+            F.min("value").alias("smallest"),
+            F.max("value").alias("largest"),
             F.expr("least(greatest(avg(value), min(value)), max(value)) AS mean"),
-            F.expr("var_pop(value) AS variance"),
+            F.var_pop("value").alias("variance"),
         )
         .groupBy(key)
-        .applyInPandas(clip_histogram, schema)
+        .applyInArrow(clip_histogram, schema)
     )

@@ -12,7 +12,10 @@ from collections.abc import Callable, Mapping, Sequence
 from time import sleep
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from meterlake.landing import transfers
+from meterlake.landing.completeness import plan_fetches
 from meterlake.layers.bronze import load_bronze
 from meterlake.layers.gold import publish_daily_revenue
 from meterlake.layers.silver import build_silver
@@ -42,6 +45,20 @@ class StageFailed(RuntimeError):
     """A stage failed on its last attempt, and the stages after it were not started."""
 
 
+def fill_landing(
+    spark: SparkSession,
+    landing_dir: str,
+    source_url: str,
+    service: str,
+    year: int,
+    months: Sequence[int],
+) -> None:
+    """Download the expected files that ``landing_dir`` lacks or holds only an empty shell of."""
+    listing = transfers.with_folder(transfers.take_inventory(spark, landing_dir), landing_dir)
+    plan = plan_fetches(listing, service, year, months).where(F.col("folder") == f"{landing_dir}/")
+    transfers.require_fetched(transfers.fetch_files(plan, source_url))
+
+
 def check_landing(
     spark: SparkSession, landing_dir: str, service: str, year: int, months: Sequence[int]
 ) -> None:
@@ -51,7 +68,9 @@ def check_landing(
         for delivery in find_deliveries(spark, landing_dir, service, year)
         if storage.size_bytes(spark, delivery.path) > EMPTY_FILE_BYTES
     }
-    lacking = [monthly_file_name(service, year, month) for month in months if f"{month:02d}" not in usable]
+    lacking = [
+        monthly_file_name(service, year, month) for month in months if f"{month:02d}" not in usable
+    ]
     if lacking:
         raise FileNotFoundError(f"Missing or empty in {landing_dir}: {', '.join(lacking)}")
 
@@ -62,11 +81,21 @@ def monthly_stages(
     service: str = DEFAULT_SERVICE,
     year: int = DEFAULT_YEAR,
     months: Sequence[int] = DEFAULT_MONTHS,
+    source_url: str | None = None,
 ) -> Stages:
-    """The stages of the monthly job by name, in the order they must run."""
+    """The stages of the monthly job by name, in the order they must run.
+
+    With a ``source_url`` the first stage downloads what has not landed; without, it only checks.
+    """
     spark = lake.spark
+
+    def landing() -> None:
+        if source_url:
+            fill_landing(spark, landing_dir.rstrip("/"), source_url, service, year, months)
+        check_landing(spark, landing_dir, service, year, months)
+
     return {
-        "landing": lambda: check_landing(spark, landing_dir, service, year, months),
+        "landing": landing,
         "bronze": lambda: load_bronze(lake, require_deliveries(spark, landing_dir, service, year)),
         "silver": lambda: build_silver(lake),
         "gold": lambda: publish_daily_revenue(lake, year),

@@ -18,7 +18,7 @@ MEASURES = ("fare_amount", "tip_amount", "total_amount", "trip_distance")
 def measure_shifts(
     silver: DataFrame, months: Sequence[str], measures: Sequence[str] = MEASURES
 ) -> DataFrame:
-    """The exact Kolmogorov-Smirnov distance of each file month from the one before it in ``months``.
+    """The exact Kolmogorov-Smirnov distance of each file of ``months`` from the one before it.
 
     ``max_gap`` is the largest difference between the two files' shares of valid trips at or below
     any value, and null when either has no finite values. Trips are first reduced to a count per
@@ -39,9 +39,10 @@ def measure_shifts(
         tally.selectExpr("measure", "value", both_roles)
         .where(f"place BETWEEN 2 AND {len(months)}")
         .groupBy("place", "measure", "value")
-        .agg(F.expr("sum(current) AS current"), F.expr("sum(previous) AS previous"))
+        .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
     )
-    gaps = running_totals(compared, ["place", "measure"], "value", ["current", "previous"]).selectExpr(
+    cumulated = running_totals(compared, ["place", "measure"], "value", ["current", "previous"])
+    gaps = cumulated.selectExpr(
         "place",
         "measure",
         "current_total",
@@ -50,21 +51,21 @@ def measure_shifts(
                - try_divide(previous_so_far, previous_total)) AS gap""",
     )
     every_comparison = silver.sparkSession.range(2, len(months) + 1, numPartitions=1).select(
-        F.expr("id AS place"), F.explode(F.lit(list(measures))).alias("measure")
+        F.col("id").alias("place"), F.explode(F.lit(list(measures))).alias("measure")
     )
     return (
         gaps.unionByName(every_comparison, allowMissingColumns=True)
         .groupBy(F.element_at(calendar, F.expr("int(place)")).alias("month"), "measure")
         .agg(
-            F.expr("coalesce(max(current_total), 0) AS value_count"),
-            F.expr("coalesce(max(previous_total), 0) AS previous_count"),
-            F.expr("max(gap) AS max_gap"),
+            F.zeroifnull(F.max("current_total")).alias("value_count"),
+            F.zeroifnull(F.max("previous_total")).alias("previous_count"),
+            F.max("gap").alias("max_gap"),
         )
     )
 
 
 def fare_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`measure_shifts` for the monthly files in ``data_dir``."""
+    """How unlike the month before each file's amounts are, to catch a new tariff or unit."""
     deliveries = require_deliveries(spark, data_dir)
     months = sorted({delivery.month for delivery in deliveries if delivery.month})
     return measure_shifts(delivered_trips(spark, deliveries), months)

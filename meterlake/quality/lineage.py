@@ -43,7 +43,7 @@ def audit_loads(bronze: DataFrame) -> DataFrame:
         for name in LINEAGE_COLUMNS
     )
     batches = bronze.groupBy("year", "month", "batch_id").agg(
-        F.expr("count(*) AS rows"), F.expr(f"count_if({lacking}) AS lacking")
+        F.count("*").alias("rows"), F.expr(f"count_if({lacking}) AS lacking")
     )
     # Grouping sets give no total for an empty table, so an empty batch is added to the total.
     nothing = bronze.sparkSession.sql("SELECT 'all', 'all', string(NULL), 0L, 0L")
@@ -53,9 +53,9 @@ def audit_loads(bronze: DataFrame) -> DataFrame:
         .union(nothing)
         .groupBy("year", "month")
         .agg(
-            F.expr("sum(rows) AS row_count"),
-            F.expr("count(DISTINCT batch_id) AS batches"),
-            F.expr("sum(lacking) AS rows_without_lineage"),
+            F.sum("rows").alias("row_count"),
+            F.count_distinct("batch_id").alias("batches"),
+            F.sum("lacking").alias("rows_without_lineage"),
         )
         .orderBy("year", "month")
     )
@@ -76,20 +76,20 @@ def compare_columns(raw: DataFrame, bronze: DataFrame, only_differences: bool =
     ``other_spelling`` pairs up the names that are one column in different letter case.
     """
     in_raw = list_columns(raw).selectExpr("column_name AS raw_name")
-    in_bronze = list_columns(bronze).selectExpr("column_name AS bronze_name", "dtype AS bronze_dtype")
+    in_bronze = list_columns(bronze).selectExpr("column_name AS bronze_name", "dtype")
     same_letters = Window.partitionBy(F.expr("lower(coalesce(raw_name, bronze_name))"))
     other_spelling = F.when(F.isnull("raw_name"), F.max("raw_name").over(same_letters)).when(
         F.isnull("bronze_name"), F.max("bronze_name").over(same_letters)
     )
     status = in_raw.join(in_bronze, F.expr("raw_name = bronze_name"), "full").select(
         F.expr("coalesce(raw_name, bronze_name) AS columna"),
-        F.expr("raw_name IS NOT NULL AS en_raw"),
-        F.expr("bronze_name IS NOT NULL AS en_bronze"),
+        F.isnotnull("raw_name").alias("en_raw"),
+        F.isnotnull("bronze_name").alias("en_bronze"),
         F.when(F.isnull("bronze_name"), ONLY_RAW)
         .when(F.isnull("raw_name"), ONLY_BRONZE)
         .otherwise(IN_BOTH)
         .alias("estado"),
-        "bronze_dtype",
+        F.col("dtype").alias("bronze_dtype"),
         other_spelling.alias("other_spelling"),
     )
     if only_differences:
@@ -100,17 +100,27 @@ def compare_columns(raw: DataFrame, bronze: DataFrame, only_differences: bool =
 def bronze_month_slice(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR, month: int = 1
 ) -> DataFrame:
-    """Load bronze from ``data_dir`` and read one :func:`file_month` back with its lineage."""
+    """Store bronze and read back what one monthly file brought, to trace rows to their source."""
     rows = file_month(bronze_ingest(spark, data_dir), year, month)
     return rows.select(*IDENTIFYING_COLUMNS, *LINEAGE_COLUMNS)
 
 
 def bronze_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load bronze from ``data_dir`` and :func:`audit_loads` on what was stored."""
+    """Store bronze and count its rows and batches, to confirm that each file was loaded once."""
     return audit_loads(bronze_ingest(spark, data_dir))
 
 
+def bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze and list its columns and types, as those who query it will find them."""
+    return list_columns(bronze_ingest(spark, data_dir))
+
+
 def column_status(spark: SparkSession, data_dir: str, only_differences: bool = False) -> DataFrame:
-    """Load bronze from ``data_dir`` and :func:`compare_columns` with the latest monthly file."""
+    """Store bronze and set its columns beside the latest file's, to see what loading changed."""
     latest = spark.read.parquet(require_deliveries(spark, data_dir)[-1].path)
     return compare_columns(latest, bronze_ingest(spark, data_dir), only_differences)
+
+
+def column_status_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store bronze and list only the column names that it and the latest file do not share."""
+    return column_status(spark, data_dir, only_differences=True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import month_label, trip_seconds
 from meterlake.functions.money import whole_cents
 from meterlake.functions.numbers import as_id, finite_or_null
-from meterlake.layers.silver import ROUTE, TIMES, landed_trips, valid_trips
+from meterlake.layers.silver import NATURAL_KEY, ROUTE, TIMES, landed_trips, valid_trips
 from meterlake.sources.deliveries import DEFAULT_YEAR
 
 # What no real trip does: cost 100 without moving, pass 100 miles an hour, last over twelve hours.
@@ -31,15 +31,13 @@ CHARGES = (
     "cbd_fee",
 )
 
-# Trips have no id; this is what comes closest.
-NATURAL_KEY = ("VendorID", *TIMES, *ROUTE)
-
 
 def flag_implausible(silver: DataFrame) -> DataFrame:
     """The valid trips that are physically implausible, with a flag for each way of being so."""
     return (
         valid_trips(silver)
-        .select("month", *TIMES, *ROUTE, "trip_distance", "fare_amount", trip_seconds().alias("seconds"))
+        .select("month", *TIMES, *ROUTE, "trip_distance", "fare_amount")
+        .withColumn("seconds", trip_seconds())
         .selectExpr("*", *(f"{condition} AS {flag}" for flag, condition in IMPLAUSIBLE.items()))
         .where(" OR ".join(IMPLAUSIBLE))
     )
@@ -54,8 +52,8 @@ def measure_contamination(silver: DataFrame, year: int = DEFAULT_YEAR) -> DataFr
         silver.where(f"year = '{year:04d}'")
         .groupBy("month", F.trunc("pickup_date", "month").alias("first_day"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count_if(is_valid_trip) AS valid_rows"),
+            F.count("*").alias("row_count"),
+            F.count_if("is_valid_trip").alias("valid_rows"),
             F.expr("sum(IF(is_valid_trip, total_amount, 0)) AS valid_revenue"),
         )
         .withColumn("pickup_month", month_label("first_day"))
@@ -90,10 +88,10 @@ def check_totals(silver: DataFrame) -> DataFrame:
         .select("month", as_id("VendorID", "vendor_id"), finite_or_null("gap").alias("gap"))
         .groupBy("month", "vendor_id")
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(gap) AS checked_rows"),
-            F.expr("count_if(gap > 0) AS over_rows"),
-            F.expr("count_if(gap < 0) AS under_rows"),
+            F.count("*").alias("row_count"),
+            F.count("gap").alias("checked_rows"),
+            F.count_if(F.col("gap") > 0).alias("over_rows"),
+            F.count_if(F.col("gap") < 0).alias("under_rows"),
             F.expr("coalesce(sum(bigint(gap)), 0) AS net_gap_cents"),
         )
     )
@@ -110,34 +108,34 @@ def find_repeated_keys(silver: DataFrame) -> DataFrame:
         silver.where(" AND ".join(f"{part} IS NOT NULL" for part in NATURAL_KEY))
         .groupBy(*NATURAL_KEY, "total_amount")
         .agg(
-            F.expr("count(*) AS rows"),
+            F.count("*").alias("rows"),
             F.expr("bit_or(shiftleft(1L, coalesce(try_cast(month AS INT), 0))) AS months"),
         )
         .groupBy(as_id("VendorID", "vendor_id"), *TIMES, *map(as_id, ROUTE))
         .agg(
-            F.expr("sum(rows) AS row_count"),
+            F.sum("rows").alias("row_count"),
             F.expr("bigint(bit_count(bit_or(months))) AS file_count"),
-            F.expr("count(total_amount) AS distinct_totals"),
+            F.count("total_amount").alias("distinct_totals"),
         )
         .where("row_count > 1")
     )
 
 
 def implausible_valid_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`flag_implausible` for the monthly files in ``data_dir``."""
+    """The trips that reach the mart although they cannot have happened as recorded."""
     return flag_implausible(landed_trips(spark, data_dir))
 
 
 def partition_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`measure_contamination` for the monthly files in ``data_dir``."""
+    """Where in time each file's trips really lie, which shows why a partition is no date filter."""
     return measure_contamination(landed_trips(spark, data_dir))
 
 
 def fare_total_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`check_totals` for the monthly files in ``data_dir``."""
+    """How often each provider's totals differ from their charges, and by how much in all."""
     return check_totals(landed_trips(spark, data_dir))
 
 
 def trip_key_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`find_repeated_keys` for the monthly files in ``data_dir``."""
+    """The trips that were recorded more than once, as repeats, corrections or reversals."""
     return find_repeated_keys(landed_trips(spark, data_dir))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import picked_up_in
@@ -64,43 +65,52 @@ def reconcile_layers(landing: DataFrame, lake: Lake, year: int = DEFAULT_YEAR) -
     Silver's trips are then accounted for as 'invalid', 'other_year' or in the 'mart'. Amounts are
     summed exactly, so layers that hold the same rows show the same figure to the last digit.
     """
-
-    def measured(item: str, rows: DataFrame, trips: str = "count(*)") -> DataFrame:
-        return rows.agg(F.expr(f"{trips} AS trips"), *exact_sum("total_amount")).select(
-            F.lit(item).alias("item"),
-            F.zeroifnull("trips").alias("trips"),
-            F.zeroifnull(plain_total("total_amount")).alias("amount"),
-        )
-
-    silver = lake.silver.read()
+    every_row, valid = F.lit(True), F.col("is_valid_trip")
+    in_silver = {"silver": every_row, "invalid": ~valid, "other_year": valid & ~picked_up_in(year)}
     mart = lake.published_mart.read().withColumnRenamed("total_revenue", "total_amount")
     return union_all(
         [
-            measured("landing", landing),
-            measured("bronze", lake.bronze.read()),
-            measured("silver", silver),
-            measured("invalid", silver.where("NOT is_valid_trip")),
-            measured("other_year", silver.where("is_valid_trip").where(~picked_up_in(year))),
-            measured("mart", mart, trips="sum(total_trips)"),
+            _measure_items(landing, {"landing": every_row}),
+            _measure_items(lake.bronze.read(), {"bronze": every_row}),
+            _measure_items(lake.silver.read(), in_silver),
+            _measure_items(mart, {"mart": every_row}, trips_per_row=F.col("total_trips")),
         ]
     )
 
 
 def gold_mart_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart of the files in ``data_dir`` and :func:`check_published_mart`."""
+    """Store the published mart and test its key and trip counts; raises if a test fails."""
     return check_published_mart(scratch_lake_with_mart(spark, data_dir))
 
 
 def silver_column_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`check_silver_columns` for the monthly files and the zones in ``data_dir``."""
+    """How many trips have gaps, unknown codes or unlisted zones in each guarded column."""
     return check_silver_columns(landed_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store all three layers for the files in ``data_dir`` and :func:`reconcile_layers`."""
+    """Store all three layers and show that no trip or dollar is lost or doubled between them."""
     lake = Lake.scratch(spark)
     deliveries = require_deliveries(spark, data_dir)
     load_bronze(lake, deliveries)
     build_silver(lake)
     publish_daily_revenue(lake)
     return reconcile_layers(to_bronze(spark, deliveries), lake)
+
+
+def _measure_items(
+    rows: DataFrame, items: Mapping[str, Column], trips_per_row: Column | int = 1
+) -> DataFrame:
+    """The trips and dollars of the rows that meet each item's condition, from one scan."""
+    amounts = {item: F.when(belongs, F.col("total_amount")) for item, belongs in items.items()}
+    sums, measured = [], []
+    for item, belongs in items.items():
+        sums += [F.sum(F.when(belongs, trips_per_row)).alias(f"{item}_trips"), *exact_sum(item)]
+        measured.append(
+            F.struct(
+                F.lit(item).alias("item"),
+                F.zeroifnull(f"{item}_trips").alias("trips"),
+                F.zeroifnull(plain_total(item)).alias("amount"),
+            )
+        )
+    return rows.withColumns(amounts).agg(*sums).select(F.inline(F.array(*measured)))

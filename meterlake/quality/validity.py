@@ -11,10 +11,11 @@ from meterlake.functions.clock import picked_up_in, trip_seconds
 from meterlake.functions.numbers import as_id
 from meterlake.functions.validity import RULES, failed_rules, failure_bits
 from meterlake.layers.silver import ROUTE, TIMES, delivered_trips, landed_trips, quality_figures
+from meterlake.operators.skew import gathered_for_writing
 from meterlake.sources.deliveries import DEFAULT_YEAR, require_deliveries
 from meterlake.sources.lake import Lake
 
-# A provider is flagged on a day with this many invalid rows and over this multiple of the fleet's rate.
+# A provider's day is flagged with this many invalid rows, above this multiple of the fleet's rate.
 FLAG_MIN_INVALID_ROWS = 5
 FLAG_RATE_MULTIPLE = 2
 
@@ -53,7 +54,7 @@ def quarantined(silver: DataFrame) -> DataFrame:
 def build_quarantine(lake: Lake, silver: DataFrame) -> DataFrame:
     """Replace the lake's audit table of invalid trips and return it."""
     table = lake.silver_table("quarantine")
-    table.overwrite(quarantined(silver).hint("rebalance", *table.partition_by))
+    table.overwrite(gathered_for_writing(quarantined(silver), table.partition_by))
     return table.read()
 
 
@@ -71,9 +72,9 @@ def measure_anomaly_impact(silver: DataFrame, year: int = DEFAULT_YEAR) -> DataF
         .withColumn("seconds", trip_seconds())
         .groupBy("pickup_date")
         .agg(
-            F.expr("count(*) AS all_trips"),
-            F.expr("count_if(is_valid_trip) AS valid_trips"),
-            F.expr("avg(fare_amount) AS all_avg_fare"),
+            F.count("*").alias("all_trips"),
+            F.count_if("is_valid_trip").alias("valid_trips"),
+            F.avg("fare_amount").alias("all_avg_fare"),
             F.expr("avg(fare_amount) FILTER (WHERE is_valid_trip) AS valid_avg_fare"),
             speed("true").alias("all_mph"),
             speed("is_valid_trip").alias("valid_mph"),
@@ -82,13 +83,16 @@ def measure_anomaly_impact(silver: DataFrame, year: int = DEFAULT_YEAR) -> DataF
 
 
 def rate_vendors(silver: DataFrame) -> DataFrame:
-    """Each meter provider's invalid percentage per day, beside the fleet's, flagged if far worse."""
+    """Each provider's invalid percentage per day, beside the fleet's, flagged if far worse."""
     # The rates are compared cross-multiplied, as decimals: exactly, and beyond the range of bigint.
     far_worse = f"""CAST(invalid_rows AS DECIMAL(18)) * fleet_rows
                     > CAST({FLAG_RATE_MULTIPLE} * fleet_invalid AS DECIMAL(18)) * total_rows"""
     return (
         silver.groupBy(as_id("VendorID", "vendor_id"), "pickup_date")
-        .agg(F.expr("count(*) AS total_rows"), F.expr("count_if(NOT is_valid_trip) AS invalid_rows"))
+        .agg(
+            F.count("*").alias("total_rows"),
+            F.count_if(~F.col("is_valid_trip")).alias("invalid_rows"),
+        )
         .selectExpr(
             "*",
             "sum(total_rows) OVER (PARTITION BY pickup_date) AS fleet_rows",
@@ -104,29 +108,29 @@ def rate_vendors(silver: DataFrame) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`summarize_quality` for the monthly files in ``data_dir``."""
+    """The share of landed trips that is invalid: the one figure to watch from load to load."""
     return summarize_quality(landed_trips(spark, data_dir))
 
 
 def invalid_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`count_rule_failures` for the monthly files in ``data_dir``."""
+    """Which validity rules each monthly file breaks, to explain a rise in the invalid share."""
     deliveries = require_deliveries(spark, data_dir)
     months = [delivery.month for delivery in deliveries]
     return count_rule_failures(delivered_trips(spark, deliveries), months)
 
 
 def invalid_trip_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the quarantine of the files in ``data_dir``; return the columns the rules look at."""
+    """Store the invalid trips for auditors and return the columns that the rules look at."""
     quarantine = build_quarantine(Lake.scratch(spark), landed_trips(spark, data_dir))
     measured = ("passenger_count", "trip_distance", "fare_amount", "total_amount")
     return quarantine.select("month", *TIMES, *ROUTE, *measured, "failed_rules")
 
 
 def anomaly_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`measure_anomaly_impact` for the monthly files in ``data_dir``."""
+    """Daily mean fare and speed with and without invalid trips: what the filter is worth."""
     return measure_anomaly_impact(landed_trips(spark, data_dir))
 
 
 def vendor_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`rate_vendors` for the monthly files in ``data_dir``."""
+    """Invalid rates by meter provider and day, to know whom to take a fault up with."""
     return rate_vendors(landed_trips(spark, data_dir))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import date, timedelta
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,12 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.estimates import columns, routes
 from meterlake.landing import completeness, drift, inspection, transfers
 from meterlake.layers.bronze import to_bronze
+from meterlake.layers.gold import first_days
 from meterlake.layers.silver import delivered_trips, valid_trips
-from meterlake.marts import breakdowns, periods, traffic
+from meterlake.marts import breakdowns, periods, restatements, traffic
 from meterlake.models import anomalies, clocks, demand, fares, flows, predictions
-from meterlake.quality import distributions, lineage, plausibility, table_tests, validity
+from meterlake.quality import distributions, lineage, plausibility, table_tests, validity, volumes
 from meterlake.serving import dashboard
-from meterlake.sources.deliveries import Delivery, read_deliveries, require_deliveries
+from meterlake.sources.deliveries import (
+    Delivery,
+    read_deliveries,
+    reporting_period,
+    require_deliveries,
+)
 from meterlake.sources.lake import Lake
 from meterlake.sources.zones import read_zones
 
@@ -53,10 +59,9 @@ class Inputs:
         return Lake(self.spark, self.lake_root)
 
     @property
-    def period(self) -> tuple[datetime, datetime]:
-        """The start of the first of ``months`` and the end of the last."""
-        years, month = divmod(max(self.months), 12)
-        return datetime(self.year, min(self.months), 1), datetime(self.year + years, month + 1, 1)
+    def period(self) -> tuple[date, date]:
+        """The first day of ``months`` and the first day after them."""
+        return reporting_period(self.year, self.months)
 
     @cached_property
     def deliveries(self) -> list[Delivery]:
@@ -123,7 +128,7 @@ def _duration_model(on: Inputs) -> DataFrame:
 
 
 def _forecast(on: Inputs) -> DataFrame:
-    start = on.period[1].date() - timedelta(demand.FORECAST_DAYS)
+    start = on.period[1] - timedelta(demand.FORECAST_DAYS)
     return demand.forecast_pickups(on.trips, on.zones, start)
 
 
@@ -140,6 +145,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "landing_manifest": lambda on: completeness.classify_files(on.listing, on.service, on.year),
     "landing_gaps": lambda on: completeness.find_gaps(on.listing, on.year, max(on.months)),
     "landing_admission": lambda on: completeness.admit_files(on.listing),
+    "landing_timeliness": lambda on: completeness.measure_timeliness(on.listing),
     "schema_drift": lambda on: drift.drifting_columns(on.listing, on.service, on.year),
     "schema_drift_detail": lambda on: drift.drifting_types_by_file(on.listing, on.service, on.year),
     "case_collisions": lambda on: drift.respelled_columns(on.listing, on.service, on.year),
@@ -152,7 +158,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "bronze_schema": lambda on: lineage.list_columns(on.lake.bronze.read()),
     "bronze_load_audit": lambda on: lineage.audit_loads(on.lake.bronze.read()),
     "column_status": _column_status,
-    "column_differences": lambda on: _column_status(on, only_differences=True),
+    "column_status_diff": lambda on: _column_status(on, only_differences=True),
     "quality_report": lambda on: validity.summarize_quality(on.silver),
     "invalid_reasons": lambda on: validity.count_rule_failures(on.silver),
     "anomaly_impact": lambda on: validity.measure_anomaly_impact(on.silver, on.year),
@@ -164,24 +170,30 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "silver_column_tests": lambda on: table_tests.check_silver_columns(on.silver, on.zones),
     "layer_reconciliation": _reconciliation,
     "fare_distribution_shift": _distribution_shift,
+    "late_arrival_profile": lambda on: volumes.profile_lateness(on.silver),
+    "daily_volume_alerts": lambda on: volumes.watch_volumes(on.trips, *on.period),
+    "mart_preview": lambda on: first_days(on.mart),
     "dashboard_kpis": lambda on: dashboard.headline_figures(on.mart),
     "dashboard_revenue_series": lambda on: dashboard.revenue_series(on.mart),
     "dashboard_payment_shares": lambda on: dashboard.payment_shares(on.mart),
     "dashboard_detail_table": lambda on: dashboard.detail_table(on.mart),
     "kpi_rollup": lambda on: periods.roll_up(on.trips),
     "revenue_trend": lambda on: periods.trend(on.trips),
-    "reversal_netting": lambda on: periods.net_of_reversals(on.silver, on.year),
+    "reversal_netting": lambda on: restatements.net_of_reversals(on.silver, on.year),
+    "revenue_bridge": lambda on: restatements.bridge_revenue(on.silver, on.year),
     "zone_daily_revenue": lambda on: breakdowns.revenue_by_zone(on.trips, on.zones),
     "payment_tip_mart": lambda on: breakdowns.revenue_by_payment(on.trips),
     "top_routes": lambda on: traffic.rank_routes(on.trips, on.zones),
     "hourly_speed_profile": lambda on: traffic.profile_speeds(on.trips, on.zones),
     "trips_in_progress": lambda on: traffic.count_active(valid_trips(on.silver), *on.period),
+    "zone_flow_imbalance": lambda on: traffic.balance_flows(on.trips, on.zones),
     "approx_daily_quantiles": lambda on: columns.estimate_daily_quantiles(on.trips),
     "approx_column_cardinality": lambda on: columns.estimate_cardinalities(on.files),
     "approx_distinct_routes": lambda on: routes.estimate_routes(routes.stored_summaries(on.lake)),
     "approx_heavy_routes": lambda on: routes.notable_routes(on.trips),
     "fare_outlier_trimming": lambda on: fares.trim_fares(on.trips),
     "fare_model": lambda on: fares.fit_tariffs(on.silver),
+    "daily_fare_index": lambda on: fares.index_fares(on.trips),
     "zone_flow_rank": lambda on: flows.rank_zones(on.trips),
     "zone_travel_times": lambda on: flows.travel_times(on.trips, on.zones),
     "trip_duration_model": _duration_model,

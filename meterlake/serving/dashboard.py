@@ -26,8 +26,8 @@ def headline_figures(mart: DataFrame) -> DataFrame:
     The means are plain means of the daily means, so every day weighs the same.
     """
     totals = mart.agg(
-        F.expr("count(*) AS days"),
-        F.expr("sum(total_trips) AS total_trips"),
+        F.count("*").alias("days"),
+        F.sum("total_trips").alias("total_trips"),
         *exact_sum("total_revenue"),
         *exact_sum("avg_fare"),
         *exact_sum("avg_trip_distance"),
@@ -55,7 +55,8 @@ def revenue_series(mart: DataFrame) -> DataFrame:
 def payment_shares(mart: DataFrame) -> DataFrame:
     """The daily card and cash percentages in long form: one labelled line each."""
     shares = (f"{column} AS {label}" for column, label in PAYMENT_LABELS.items())
-    return mart.selectExpr(_MIDNIGHT, *shares).unpivot("pickup_date", None, "Metodo_Pago", "Porcentaje")
+    wide = mart.selectExpr(_MIDNIGHT, *shares)
+    return wide.unpivot("pickup_date", None, "Metodo_Pago", "Porcentaje")
 
 
 def detail_table(mart: DataFrame) -> DataFrame:
@@ -65,22 +66,22 @@ def detail_table(mart: DataFrame) -> DataFrame:
 
 
 def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart of the files in ``data_dir`` and serve its :func:`headline_figures`."""
+    """Store the published mart and serve the four figures at the top of the dashboard."""
     return headline_figures(_stored_mart(spark, data_dir))
 
 
 def dashboard_revenue_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart of the files in ``data_dir`` and serve its :func:`revenue_series`."""
+    """Store the published mart and serve the points of the dashboard's revenue chart."""
     return revenue_series(_stored_mart(spark, data_dir))
 
 
 def dashboard_payment_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart of the files in ``data_dir`` and serve its :func:`payment_shares`."""
+    """Store the published mart and serve the lines of the dashboard's card and cash chart."""
     return payment_shares(_stored_mart(spark, data_dir))
 
 
 def dashboard_detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the mart of the files in ``data_dir`` and serve its :func:`detail_table`."""
+    """Store the published mart and serve the dashboard's table of days, newest first."""
     return detail_table(_stored_mart(spark, data_dir))
 
 

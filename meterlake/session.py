@@ -1,9 +1,10 @@
-"""Starting a Spark session and sharing it between threads."""
+"""Starting a Spark session, adjusting it for one job and sharing it between threads."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -14,19 +15,41 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_JOBS = 12
 
+# Settings that make the jobs cheaper on a cluster. No result depends on them.
+RECOMMENDED_SETTINGS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.compression.codec": "zstd",
+}
 
-def build_session(app_name: str = "meterlake") -> SparkSession:
-    """Return a session for the command line; master and sizing are left to ``spark-submit``.
 
-    No job depends on these settings for its result, so any other session will do as well.
-    """
-    return (
+def build_session(app_name: str = "meterlake") -> SparkSession:
+    """Return a session for the command line; master and sizing are left to ``spark-submit``."""
+    spark = (
         SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .config("spark.sql.adaptive.skewJoin.enabled", "true")
-        .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
+    apply_defaults(spark, RECOMMENDED_SETTINGS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those of ``settings`` that the session has not chosen itself; return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like :func:`apply_defaults`, but only for the duration of a ``with`` block."""
+    applied = apply_defaults(spark, settings)
+    try:
+        yield
+    finally:
+        for name in applied:
+            spark.conf.unset(name)
 
 
 def concurrently(

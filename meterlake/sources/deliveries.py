@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -56,6 +57,14 @@ def monthly_file_name(service: str, year: int, month: int) -> str:
     return f"{service}_tripdata_{year:04d}-{month:02d}.parquet"
 
 
+def reporting_period(
+    year: int = DEFAULT_YEAR, months: Sequence[int] = DEFAULT_MONTHS
+) -> tuple[date, date]:
+    """The first day of the earliest of ``months``, and the first day after the latest."""
+    years_on, months_on = divmod(max(months), 12)
+    return date(year, min(months), 1), date(year + years_on, months_on + 1, 1)
+
+
 def find_deliveries(
     spark: SparkSession,
     landing_dir: str,
@@ -86,7 +95,9 @@ def require_deliveries(
     return deliveries
 
 
-def read_deliveries(spark: SparkSession, deliveries: Sequence[Delivery]) -> dict[Delivery, DataFrame]:
+def read_deliveries(
+    spark: SparkSession, deliveries: Sequence[Delivery]
+) -> dict[Delivery, DataFrame]:
     """Open each delivery with its own schema.
 
     One scan cannot serve them all, as Spark will not read a bigint column as a double. Separate

@@ -55,7 +55,8 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
         found = present.get(wanted.name.lower())
         if found and found.dataType == wanted.dataType:
             return quoted(found.name)
-        return f"CAST({quoted(found.name) if found else 'NULL'} AS {wanted.dataType.simpleString()})"
+        source = quoted(found.name) if found else "NULL"
+        return f"CAST({source} AS {wanted.dataType.simpleString()})"
 
     return rows.selectExpr(*(f"{value(field)} AS {quoted(field.name)}" for field in schema))
 

@@ -12,9 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from meterlake.session import temporary_defaults
 from meterlake.sources import storage
 from meterlake.sources.schemas import conform, merged, quoted
 
+# By default a partitioned write sorts each task's rows, which spills a full input split to disk.
+# A task here meets a year's months at most, so it can keep one file open for each instead.
+UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 
 class TableNotFound(FileNotFoundError):
     """The table was never written, or its first write did not finish."""
@@ -89,7 +94,8 @@ class Table:
 
     def _write(self, rows: DataFrame, **options: str | int) -> None:
         writer = rows.write.mode("overwrite").options(**options)
-        writer.partitionBy(*self.partition_by).parquet(self.path)
+        with temporary_defaults(rows.sparkSession, UNSORTED_WRITES):
+            writer.partitionBy(*self.partition_by).parquet(self.path)
         storage.write_record(self.spark, self._schema_path, rows.schema.jsonValue())
 
     @property

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import start_of_hour
+from meterlake.functions.clock import file_month_start, start_of_hour
 from meterlake.functions.numbers import as_id
 from meterlake.layers.gold import DAY, daily_revenue
 from meterlake.layers.silver import valid_trips
@@ -40,7 +40,7 @@ def feed_daily_revenue(lake: Lake, trips: DataFrame, year: int = DEFAULT_YEAR) -
 def feed_hourly_quality(lake: Lake, trips: DataFrame) -> DataFrame:
     """Bring the invalid rate per pickup hour up to date, with an ``alert`` on the bad hours."""
     hours = trips.groupBy(start_of_hour("pickup_datetime").alias("pickup_hour")).agg(
-        F.expr("count(*) AS total_rows"), F.expr("count_if(NOT is_valid_trip) AS invalid_rows")
+        F.count("*").alias("total_rows"), F.count_if(~F.col("is_valid_trip")).alias("invalid_rows")
     )
     rated = hours.selectExpr(
         "*",
@@ -61,7 +61,7 @@ def feed_zone_demand(lake: Lake, trips: DataFrame, year: int = DEFAULT_YEAR) ->
             "total_amount",
         )
         .groupBy("window_start", "pickup_location_id")
-        .agg(F.expr("count(*) AS trips"), F.expr("sum(total_amount) AS revenue"))
+        .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
     return _maintain(lake, "zone_demand", windows, ["window_start", "pickup_location_id"])
 
@@ -73,44 +73,40 @@ def feed_closed_books(lake: Lake, trips: DataFrame, grace_days: int = GRACE_DAYS
     file closes the books and not the newest pickup seen, so neither the order of arrival nor a
     clock in the future changes what is late.
     """
-    month_start = "try_cast(concat(year, '-', month) AS DATE)"
-    sorted_out = valid_trips(trips).withColumn(
-        "is_late", F.expr(f"pickup_date < date_sub({month_start}, {grace_days:d})")
-    )
+    is_late = F.datediff(file_month_start(), "pickup_date") > grace_days
+    sorted_out = valid_trips(trips).withColumn("is_late", is_late)
     days = sorted_out.groupBy(*DAY).agg(
-        F.expr("count_if(NOT is_late) AS on_time_trips"),
-        F.expr("count_if(is_late) AS late_trips"),
+        F.count_if(~F.col("is_late")).alias("on_time_trips"),
+        F.count_if("is_late").alias("late_trips"),
         F.expr("sum(IF(is_late, 0, total_amount)) AS on_time_revenue"),
         F.expr("sum(IF(is_late, total_amount, 0)) AS late_revenue"),
     )
     books, late_trips = lake.streamed_figures("closed_books"), lake.streamed_rows("late_trips")
-    catch_up(
-        lake,
-        {
-            "closed_books": upsert_stream(books, days, DAY),
-            "late_trips": late_trips.append_stream(sorted_out.where("is_late").drop("is_late")),
-        },
-    )
+    writers = {
+        "closed_books": upsert_stream(books, days, DAY),
+        "late_trips": late_trips.append_stream(sorted_out.where("is_late").drop("is_late")),
+    }
+    catch_up(lake, writers)
     return books.read()
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`feed_daily_revenue` in a scratch lake from the monthly files in ``data_dir``."""
+    """Stream the landed files into a daily mart that ends up equal to the published one."""
     return feed_daily_revenue(Lake.scratch(spark), arriving_trips(spark, data_dir))
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`feed_hourly_quality` in a scratch lake from the monthly files in ``data_dir``."""
+    """Stream the landed files into hourly invalid rates, to hear of a fault as it arrives."""
     return feed_hourly_quality(Lake.scratch(spark), arriving_trips(spark, data_dir))
 
 
 def stream_zone_demand(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`feed_zone_demand` in a scratch lake from the monthly files in ``data_dir``."""
+    """Stream the landed files into each zone's demand over the past hour, every quarter hour."""
     return feed_zone_demand(Lake.scratch(spark), arriving_trips(spark, data_dir))
 
 
 def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`feed_closed_books` in a scratch lake from the monthly files in ``data_dir``."""
+    """Stream the landed files into daily totals that late trips are kept out of."""
     return feed_closed_books(Lake.scratch(spark), arriving_trips(spark, data_dir))
 
 

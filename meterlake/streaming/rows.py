@@ -29,10 +29,11 @@ def feed_silver(lake: Lake, trips: DataFrame) -> DataFrame:
     Each table has a checkpoint of its own, so a stop between their commits harms neither.
     """
     silver, quarantine = lake.streamed_rows("silver"), lake.streamed_rows("quarantine")
-    catch_up(
-        lake,
-        {"silver": silver.append_stream(trips), "quarantine": quarantine.append_stream(quarantined(trips))},
-    )
+    writers = {
+        "silver": silver.append_stream(trips),
+        "quarantine": quarantine.append_stream(quarantined(trips)),
+    }
+    catch_up(lake, writers)
     return silver.read()
 
 
@@ -68,17 +69,18 @@ def append_unseen(table: Table, batch: DataFrame, number: int, year: int) -> Non
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`feed_bronze` in a scratch lake from the monthly files in ``data_dir``."""
+    """Stream the landed files into a scratch lake, each row once, and return stored bronze."""
     return feed_bronze(Lake.scratch(spark), arriving_bronze(spark, data_dir))
 
 
 def stream_silver_transform(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`feed_silver` in a scratch lake; return each trip's key and derived columns."""
+    """Stream the landed files into silver and its quarantine; return what silver derived."""
     silver = feed_silver(Lake.scratch(spark), arriving_trips(spark, data_dir))
     derived = ("pickup_date", "trip_duration_minutes", "is_valid_trip")
     return silver.select("month", *TIMES, *ROUTE, "total_amount", *derived)
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`feed_distinct_trips` in a scratch lake; return the columns that tell trips apart."""
-    return feed_distinct_trips(Lake.scratch(spark), arriving_trips(spark, data_dir)).select(*SAME_TRIP)
+    """Stream the landed files into a table without repeats; return what tells trips apart."""
+    distinct = feed_distinct_trips(Lake.scratch(spark), arriving_trips(spark, data_dir))
+    return distinct.select(*SAME_TRIP)

@@ -10,14 +10,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.operators.upsert import merge_into
+from meterlake.session import temporary_defaults
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import VersionedTable
+from meterlake.sources.tables import UNSORTED_WRITES, VersionedTable
 from meterlake.streaming.arrivals import NothingLanded
 
 log = logging.getLogger(__name__)
 
 
-def upsert_stream(table: VersionedTable, figures: DataFrame, keys: Sequence[str]) -> DataStreamWriter:
+def upsert_stream(
+    table: VersionedTable, figures: DataFrame, keys: Sequence[str]
+) -> DataStreamWriter:
     """A writer that merges the changed rows of a streaming aggregate into ``table``.
 
     Each row carries its key's complete figures and not an increment, so a micro-batch that is
@@ -37,7 +40,9 @@ def catch_up(lake: Lake, writers: Mapping[str, DataStreamWriter]) -> None:
     try:
         for name, writer in writers.items():
             resuming = writer.option("checkpointLocation", lake.stream_checkpoint(name))
-            queries.append(resuming.trigger(availableNow=True).start())
+            # A stream keeps the settings it was started with.
+            with temporary_defaults(lake.spark, UNSORTED_WRITES):
+                queries.append(resuming.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()
     finally:

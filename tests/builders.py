@@ -232,7 +232,8 @@ def _awkward_listing(chance: random.Random) -> list[tuple]:
     folders = ["", "a/", "A/", "a/b c/", "cañada/", "x_2021-07.parquet/", "line\nbreak/", "/"]
     names = [
         *(f"yellow_tripdata_2022-{month:02d}.parquet" for month in (9, 10, 11, 12)),
-        *(f"yellow_tripdata_2023-{month}.parquet" for month in ("01", "02", "03", "04", "13", "1", "")),
+        *(f"yellow_tripdata_2023-{month}.parquet" for month in ("01", "02", "03", "04")),
+        *(f"yellow_tripdata_2023-{month}.parquet" for month in ("13", "1", "")),
         *(f"green_tripdata_{period}.parquet" for period in ("1999-12", "2022-11", "2023-02")),
         "fhv_tripdata_2024-01.parquet",
         "yellow_tripdata_2023-01 (1).parquet",
@@ -244,7 +245,10 @@ def _awkward_listing(chance: random.Random) -> list[tuple]:
         "_SUCCESS",
         "",
     ]
-    usual = [(name, "timestamp_ntz" if kind == TIME else "double") for name, kind in JANUARY_TYPES.items()]
+    usual = [
+        (name, "timestamp_ntz" if kind == TIME else "double")
+        for name, kind in JANUARY_TYPES.items()
+    ]
     unusual = [
         ("VENDORID", "int"),
         ("VendorID", "smallint"),

@@ -19,7 +19,8 @@ def duckdb_result(data_dir: str, statement: str) -> pa.Table:
     """Run a complete statement over the input tables of ``data_dir``."""
     with duckdb.connect() as connection:
         for name in (*TRIP_TABLES, "landing_files", "taxi_zones"):
-            connection.from_arrow(ds.dataset(Path(data_dir, f"{name}.parquet")).to_table()).create(name)
+            table = ds.dataset(Path(data_dir, f"{name}.parquet")).to_table()
+            connection.from_arrow(table).create(name)
         return connection.sql(statement).to_arrow_table()
 
 

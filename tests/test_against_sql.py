@@ -7,9 +7,9 @@ from meterlake.estimates import routes
 from meterlake.landing import completeness, drift, inspection
 from meterlake.layers import bronze, gold, silver
 from meterlake.maintenance import duplicates, incremental, layout, reissues
-from meterlake.marts import breakdowns, periods, traffic
+from meterlake.marts import breakdowns, periods, restatements, traffic
 from meterlake.plans import refresh
-from meterlake.quality import distributions, lineage, plausibility, table_tests, validity
+from meterlake.quality import distributions, lineage, plausibility, table_tests, validity, volumes
 from meterlake.serving import dashboard, export
 from meterlake.streaming import figures, rows
 from tests.comparing import assert_same_table, duckdb_result
@@ -20,6 +20,7 @@ STATEMENTS = {
     completeness.landing_manifest: "landing/manifest",
     completeness.landing_gaps: "landing/gaps",
     completeness.landing_admission: "landing/admission",
+    completeness.landing_timeliness: "landing/timeliness",
     drift.schema_drift: "landing/drifting_columns",
     drift.schema_drift_detail: "landing/drifting_types_by_file",
     drift.case_collisions: "landing/respelled_columns",
@@ -32,6 +33,7 @@ STATEMENTS = {
     figures.stream_daily_revenue: "layers/published_daily_revenue",
     gold.gold_daily_revenue: "layers/daily_revenue",
     gold.gold_daily_revenue_year: "layers/published_daily_revenue",
+    gold.mart_preview: "layers/first_days",
     refresh.monthly_refresh: "layers/published_daily_revenue",
     duplicates.silver_deduplicate: "maintenance/trip_copies",
     incremental.bronze_incremental_append: "maintenance/append_runs",
@@ -40,12 +42,15 @@ STATEMENTS = {
     reissues.silver_month_replace: "maintenance/reissued_rows",
     reissues.gold_version_compare: "maintenance/restated_days",
     reissues.reissue_diff: "maintenance/reissue_differences",
+    reissues.reissue_corrections: "maintenance/trip_corrections",
     breakdowns.multi_service_revenue: "marts/service_revenue",
     breakdowns.zone_daily_revenue: "marts/zone_revenue",
     breakdowns.payment_tip_mart: "marts/payment_revenue",
     periods.kpi_rollup: "marts/period_figures",
     periods.revenue_trend: "marts/revenue_trend",
-    periods.reversal_netting: "marts/net_revenue",
+    restatements.reversal_netting: "marts/net_revenue",
+    restatements.revenue_bridge: "marts/revenue_bridge",
+    traffic.zone_flow_imbalance: "marts/flow_balance",
     traffic.top_routes: "marts/top_routes",
     traffic.hourly_speed_profile: "marts/speed_profile",
     traffic.trips_in_progress: "marts/active_trips",
@@ -63,6 +68,8 @@ STATEMENTS = {
     validity.invalid_trip_quarantine: "quality/quarantine",
     validity.anomaly_impact: "quality/anomaly_impact",
     validity.vendor_daily_quality: "quality/vendor_rates",
+    volumes.late_arrival_profile: "quality/lateness",
+    volumes.daily_volume_alerts: "quality/volume_alerts",
     dashboard.dashboard_kpis: "serving/headline_figures",
     dashboard.dashboard_revenue_series: "serving/revenue_series",
     dashboard.dashboard_payment_shares: "serving/payment_shares",

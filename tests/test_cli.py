@@ -70,6 +70,11 @@ def test_a_reissue_from_diff_to_restated_days(run, sample_dir, capsys):
     assert "restated" in capsys.readouterr().out
 
 
+def test_sql_reads_the_stored_layers(run, capsys):
+    assert run("sql", "SELECT max(service_type) FROM bronze_trips") == 0
+    assert "yellow" in capsys.readouterr().out
+
+
 def test_from_nothing_to_an_exported_mart(spark, tmp_path):
     published = tmp_path / "published"
     write_trips(published / "yellow_tripdata_2024-07.parquet", [trip("2024-07-01")], JANUARY_TYPES)

@@ -15,7 +15,9 @@ from tests.builders import INF, NAN
 from tests.comparing import assert_same_rows
 
 AMOUNTS = st.one_of(
-    st.decimals(-3, 3, places=2), st.decimals(-3, 3, places=3), st.decimals(-(10**9), 10**9, places=2)
+    st.decimals(-3, 3, places=2),
+    st.decimals(-3, 3, places=3),
+    st.decimals(-(10**9), 10**9, places=2),
 )
 TIMES = st.datetimes(datetime(1900, 1, 1), datetime(2100, 1, 1))
 
@@ -31,8 +33,9 @@ def totals_and_means(spark, groups):
             "x": pa.array([amount for amounts in groups for amount in amounts], pa.float64()),
         }
     )
-    sums = spark.createDataFrame(rows).groupBy("group").agg(F.count("x").alias("n"), *money.exact_sum("x"))
-    return sums.orderBy("group").select(money.rounded_total("x"), money.rounded_mean("x", "n")).collect()
+    by_group = spark.createDataFrame(rows).groupBy("group")
+    sums = by_group.agg(F.count("x").alias("n"), *money.exact_sum("x")).orderBy("group")
+    return sums.select(money.rounded_total("x"), money.rounded_mean("x", "n")).collect()
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
@@ -78,7 +81,8 @@ def test_clock_functions_ignore_the_session_time_zone(spark, spans):
     skipped_hour = (datetime(2023, 3, 12, 2, 30, 0, 900000), datetime(2023, 3, 12, 3, 0, 0, 1))
     spans = [*spans, skipped_hour]
     times = pa.table(dict(zip(["pickup_datetime", "dropoff_datetime"], zip(*spans))))
-    actual = spark.createDataFrame(times, "pickup_datetime TIMESTAMP_NTZ, dropoff_datetime TIMESTAMP_NTZ").select(
+    schema = "pickup_datetime TIMESTAMP_NTZ, dropoff_datetime TIMESTAMP_NTZ"
+    actual = spark.createDataFrame(times, schema).select(
         clock.trip_seconds(),
         clock.trip_minutes(),
         clock.start_of_hour("pickup_datetime"),

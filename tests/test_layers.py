@@ -45,7 +45,8 @@ def test_an_empty_landing_folder_writes_nothing(loaded, caplog):
 
 
 def test_a_stray_name_is_loaded_and_shows_up_in_the_audit(spark, landing, loaded):
-    write_trips(Path(landing, "yellow_tripdata_2023-01 (1).parquet"), [trip()], TRIP_TABLES[JANUARY])
+    stray = Path(landing, "yellow_tripdata_2023-01 (1).parquet")
+    write_trips(stray, [trip()], TRIP_TABLES[JANUARY])
     bronze.load_bronze(loaded, find_deliveries(spark, landing))
     assert lineage.audit_loads(loaded.bronze.read()).collect() == [
         ("", "", 1, 1, 1),
@@ -92,7 +93,8 @@ def test_a_broken_mart_fails_its_tests(spark, lake):
     lake.published_mart.overwrite(spark.sql(f"VALUES {days} AS (pickup_date, total_trips)"))
     with pytest.raises(ExpectationsFailed) as failure:
         check_published_mart(lake)
-    assert str(failure.value) == "unique(pickup_date): 1 failures; not_null(pickup_date): 2 failures"
+    message = "unique(pickup_date): 1 failures; not_null(pickup_date): 2 failures"
+    assert str(failure.value) == message
 
 
 def test_the_quarantine_keeps_all_columns_and_is_replaced_by_a_rerun(loaded):
@@ -137,4 +139,11 @@ def test_column_status_pairs_up_spellings(spark, sample_dir):
         ("Airport_fee", True, False, "solo_en_raw", None, "airport_fee"),
     ]
     assert status[len(common) :] == differences
-    assert lineage.column_status(spark, sample_dir, only_differences=True).collect() == differences
+    assert lineage.column_status_diff(spark, sample_dir).collect() == differences
+
+
+def test_the_bronze_schema_lists_landed_columns_first_and_lineage_last(spark, sample_dir):
+    columns = sorted(lineage.bronze_schema(spark, sample_dir).collect())
+    names = [*TRIP_TABLES[JANUARY], "cbd_fee", *bronze.LINEAGE_COLUMNS]
+    assert [column[:2] for column in columns] == list(enumerate(names, start=1))
+    assert {row.dtype for row in columns} == {"double", "string", "timestamp", "timestamp_ntz"}

@@ -1,4 +1,4 @@
-"""Models against brute force where they are exact, and against held-out trips where they are not."""
+"""Models against brute force where they are exact, and otherwise against held-out trips."""
 
 import random
 import statistics
@@ -18,7 +18,9 @@ from tests.brute_force import grouped
 from tests.builders import FEBRUARY, JANUARY, MARCH, NAN, land, trip
 from tests.comparing import assert_same_rows, select
 
-ORDINARY = "is_valid_trip AND trip_distance > 0 AND trip_distance <= 100 AND seconds BETWEEN 60 AND 10800"
+ORDINARY = (
+    "is_valid_trip AND trip_distance > 0 AND trip_distance <= 100 AND seconds BETWEEN 60 AND 10800"
+)
 ENDS = "pickup_location_id::BIGINT, dropoff_location_id::BIGINT"
 
 
@@ -28,7 +30,8 @@ def realistic_trips(data_dir):
 
 def test_tariffs_are_the_least_squares_fit(spark, data_dir):
     kept = f"FROM silver WHERE {ORDINARY} AND RatecodeID = 1 AND fare_amount <= 500"
-    months = grouped(select(data_dir, f"SELECT month, [1, trip_distance, seconds / 60, fare_amount] {kept}"))
+    figures = "[1, trip_distance, seconds / 60, fare_amount]"
+    months = grouped(select(data_dir, f"SELECT month, {figures} {kept}"))
     expected = []
     for (month,), rows in months.items():
         terms, paid = np.array(rows)[:, :3], np.array(rows)[:, 3]
@@ -42,12 +45,44 @@ def test_a_tariff_that_is_not_unique_is_null(spark, landing):
     land(landing, FEBRUARY, [trip(minutes=3 * n + 1, trip_distance=0.7 * n) for n in range(1, 9)])
     land(landing, MARCH, [trip(minutes=5), trip(minutes=9, trip_distance=3.3)])
     fits = sorted(fares.fare_model(spark, landing).collect())
-    assert fits == [(month, trips, *[None] * 4) for month, trips in [("01", 7), ("02", 8), ("03", 2)]]
+    assert fits == [(*month, None, None, None, None) for month in [("01", 7), ("02", 8), ("03", 2)]]
+
+
+def test_the_fare_index_prices_each_day_by_the_fit_of_the_year(spark, data_dir):
+    kept = f"FROM reported WHERE {ORDINARY} AND RatecodeID = 1 AND fare_amount <= 500"
+    figures = "[1, trip_distance, seconds / 60, fare_amount]"
+    days = grouped(select(data_dir, f"SELECT pickup_date, {figures} {kept}"))
+    year = np.array([row for rows in days.values() for row in rows]).reshape(-1, 4)
+    prices = np.linalg.lstsq(year[:, :3], year[:, 3])[0]
+    expected = []
+    for (day,), rows in days.items():
+        *terms, paid = np.sum(rows, axis=0)
+        expected.append((day, len(rows), 100 * paid / (terms @ prices)))
+    indexed = fares.daily_fare_index(spark, data_dir).collect()
+    assert_same_rows([row[:3] for row in indexed], expected)
+
+
+def test_tariff_changes_are_dated_and_longer_trips_are_not_taken_for_one(spark, landing):
+    chance = random.Random(6)
+    trips = []
+    for day in range(60):
+        level = 1.0 if day < 20 else 1.1 if day < 45 else 1.045
+        for _ in range(20):
+            miles, minutes = chance.uniform(1, 3 if day < 32 else 6), chance.randint(5, 30)
+            fare = level * (3 + 2.5 * miles + 0.5 * minutes)
+            pickup = datetime(2023, 1, 1, 9) + timedelta(day)
+            trips.append(trip(pickup, minutes, trip_distance=miles, fare_amount=fare))
+    land(landing, JANUARY, trips)
+    changes = fares.daily_fare_index(spark, landing).where("is_tariff_change")
+    assert dict(changes.select("pickup_date", "step_pct").collect()) == pytest.approx(
+        {date(2023, 1, 21): 10, date(2023, 2, 15): -5}, abs=0.3
+    )
 
 
 def test_trimmed_fares_match_brute_force(spark, data_dir):
-    paid = "SELECT pickup_location_id::BIGINT, fare_amount FROM reported WHERE isfinite(fare_amount)"
-    expected = [(*zone, *brute_force.trimmed(values)) for zone, values in grouped(select(data_dir, paid)).items()]
+    finite = "FROM reported WHERE isfinite(fare_amount)"
+    paid = grouped(select(data_dir, f"SELECT pickup_location_id::BIGINT, fare_amount {finite}"))
+    expected = [(*zone, *brute_force.trimmed(values)) for zone, values in paid.items()]
     assert_same_rows(fares.fare_outlier_trimming(spark, data_dir).collect(), expected)
 
 
@@ -62,9 +97,10 @@ def test_zone_ranks_match_brute_force(spark, data_dir):
 
 def test_travel_times_match_brute_force(spark, data_dir):
     listed = {zone for (zone,) in select(data_dir, "SELECT location_id FROM taxi_zones")}
+    routes = grouped(select(data_dir, f"SELECT {ENDS}, seconds FROM reported"))
     direct = {
         ends: statistics.median_low(seconds)
-        for ends, seconds in grouped(select(data_dir, f"SELECT {ENDS}, seconds FROM reported")).items()
+        for ends, seconds in routes.items()
         if len(seconds) >= 3 and len(listed.intersection(ends)) == 2
     }
     paths = brute_force.shortest_paths([(*ends, cost) for ends, cost in direct.items()])
@@ -83,7 +119,8 @@ def test_every_ordinary_march_trip_gets_a_usable_duration(spark, data_dir):
 @pytest.mark.parametrize("tables", ["sample_dir", "larger_dir"])
 def test_durations_halve_the_error_of_the_mean(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
-    [(mean,)] = select(data_dir, f"SELECT avg(seconds / 60) FROM silver WHERE month < '03' AND {ORDINARY}")
+    learned_from = f"FROM silver WHERE month < '03' AND {ORDINARY}"
+    [(mean,)] = select(data_dir, f"SELECT avg(seconds / 60) {learned_from}")
     march = predictions.trip_duration_model(spark, data_dir).toPandas()
     error = (march.predicted_minutes - march.actual_minutes).abs().mean()
     assert error <= 0.5 * (mean - march.actual_minutes).abs().mean()
@@ -91,7 +128,8 @@ def test_durations_halve_the_error_of_the_mean(spark, tables, request):
 
 def test_every_valid_march_trip_gets_a_cash_probability(spark, data_dir):
     scored = predictions.cash_payment_model(spark, data_dir).collect()
-    own = f"pickup_datetime, {ENDS}, trip_distance, CASE payment_type WHEN 2 THEN true WHEN 1 THEN false END"
+    is_cash = "CASE payment_type WHEN 2 THEN true WHEN 1 THEN false END"
+    own = f"pickup_datetime, {ENDS}, trip_distance, {is_cash}"
     expected = select(data_dir, f"SELECT {own} FROM silver WHERE month = '03' AND is_valid_trip")
     assert_same_rows([row[:-1] for row in scored], expected)
     assert all(0 <= row.cash_probability <= 1 for row in scored)
@@ -102,10 +140,13 @@ def test_cash_trips_score_above_card_trips(spark, tables, request):
     scored = predictions.cash_payment_model(spark, request.getfixturevalue(tables))
     known = scored.where("is_cash IS NOT NULL").toPandas()
     ranks, cash = known.cash_probability.rank(), known.is_cash.sum()
-    assert (ranks[known.is_cash].sum() - cash * (cash + 1) / 2) / (cash * (len(known) - cash)) >= 0.6
+    pairs_in_order = ranks[known.is_cash].sum() - cash * (cash + 1) / 2
+    assert pairs_in_order / (cash * (len(known) - cash)) >= 0.6
 
 
-@pytest.mark.parametrize("history", [[], [trip()], [trip(payment_type=2), trip(minutes=30, payment_type=2)]])
+@pytest.mark.parametrize(
+    "history", [[], [trip()], [trip(payment_type=2), trip(minutes=30, payment_type=2)]]
+)
 def test_predictions_survive_a_history_with_nothing_to_learn(spark, landing, sample_dir, history):
     land(landing, JANUARY, history)
     land(landing, MARCH, [trip(PULocationID=12345)])
@@ -118,8 +159,12 @@ def test_predictions_survive_a_history_with_nothing_to_learn(spark, landing, sam
 @pytest.mark.parametrize("tables", ["sample_dir", "larger_dir", "awkward_dir"])
 def test_clusters_are_a_tight_fixed_point_of_k_means(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
-    hours = grouped(select(data_dir, "SELECT pickup_location_id::BIGINT, hour(pickup_datetime) FROM reported"))
-    counts = {zone: np.bincount(seen, minlength=24) for (zone,), seen in sorted(hours.items()) if len(seen) >= 20}
+    pickups = "SELECT pickup_location_id::BIGINT, hour(pickup_datetime) FROM reported"
+    counts = {
+        zone: np.bincount(hours, minlength=24)
+        for (zone,), hours in sorted(grouped(select(data_dir, pickups)).items())
+        if len(hours) >= 20
+    }
     zones = sorted(demand.zone_demand_clusters(spark, data_dir).collect())
     assert [row[:3] for row in zones] == [(zone, n.sum(), n.argmax()) for zone, n in counts.items()]
 
@@ -135,12 +180,18 @@ def test_clusters_are_a_tight_fixed_point_of_k_means(spark, tables, request):
 
 @pytest.mark.parametrize(
     ("hours", "clusters"),
-    [([], []), ([8, 8], [1, 1]), ([9, 8, 9, 7], [1, 2, 1, 3]), ([8] * 30 + [1, 2, 3], [1] * 30 + [2, 3, 4])],
+    [
+        ([], []),
+        ([8, 8], [1, 1]),
+        ([9, 8, 9, 7], [1, 2, 1, 3]),
+        ([8] * 30 + [1, 2, 3], [1] * 30 + [2, 3, 4]),
+    ],
 )
 def test_there_are_as_many_clusters_as_the_profiles_allow(spark, landing, hours, clusters):
     trips = [trip(datetime(2023, 1, 2, hour), PULocationID=zone) for zone, hour in enumerate(hours)]
     land(landing, JANUARY, trips * 20)
-    assert [row.cluster for row in sorted(demand.zone_demand_clusters(spark, landing).collect())] == clusters
+    zones = sorted(demand.zone_demand_clusters(spark, landing).collect())
+    assert [zone.cluster for zone in zones] == clusters
 
 
 def test_the_forecast_beats_repeating_last_week(spark, data_dir):
@@ -157,7 +208,8 @@ def test_the_forecast_beats_repeating_last_week(spark, data_dir):
     assert all(0 <= row.forecast_trips < 1e6 for row in rows)
 
     if len(grid) > 1000:
-        repeated = [counts.get((zone, start + timedelta((day - start).days % 7 - 7)), 0) for zone, day in grid]
+        last_week = [(zone, start + timedelta((day - start).days % 7 - 7)) for zone, day in grid]
+        repeated = [counts.get(cell, 0) for cell in last_week]
         actual, forecast = np.array([row[2:] for row in rows]).T
         assert ((forecast - actual) ** 2).sum() <= 0.9 * ((repeated - actual) ** 2).sum()
 
@@ -240,4 +292,5 @@ def test_repairs_cover_exactly_the_unbelievable_pickups(spark, data_dir):
     repaired = clocks.clock_reset_repair(spark, data_dir).collect()
     expected = select(data_dir, f"SELECT month, pickup_datetime FROM silver WHERE {far}")
     assert_same_rows([(row.month, row.stamped_pickup) for row in repaired], expected)
-    assert all(abs(row.pickup_date - date(2023, int(row.month), 15)).days <= 121 for row in repaired)
+    for row in repaired:
+        assert abs(row.pickup_date - date(2023, int(row.month), 15)).days <= 121

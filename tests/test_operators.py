@@ -7,12 +7,14 @@ import statistics
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from meterlake.operators import expectations, graphs, joins
+from meterlake.operators import expectations, graphs, skew
 from meterlake.operators.medians import middle_values
 from meterlake.operators.running import running_totals
 from meterlake.operators.trimming import trim_outliers
 from meterlake.operators.upsert import upsert
+from meterlake.session import temporary_defaults
 from tests import brute_force
 from tests.builders import INF, NAN
 from tests.comparing import assert_same_rows
@@ -55,11 +57,8 @@ def test_middle_values_are_exact(spark, sort_limit):
 
 def test_running_totals_carry_over_between_ranges(spark):
     rows = [("hot", step, step % 7) for step in range(900)] + [("cold", 5, 2), ("cold", 1, 3)]
-    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
+    with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         actual = running_totals(frame(spark, rows, "key", "step", "n"), ["key"], "step", ["n"])
-    finally:
-        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     sums = list(itertools.accumulate(step % 7 for step in range(900)))
     expected = [("hot", step, so_far, sums[-1]) for step, so_far in enumerate(sums)]
     expected += [("cold", 1, 3, 5), ("cold", 5, 5, 5)]
@@ -79,12 +78,14 @@ def test_trimming_matches_one_pass_at_a_time(spark):
         "nothing finite": [NAN],
     }
     expected = [
-        (name, *brute_force.trimmed(finite(values))) for name, values in groups.items() if finite(values)
+        (name, *brute_force.trimmed(kept))
+        for name, values in groups.items()
+        if (kept := finite(values))
     ]
     assert_same_rows(trim_outliers(values_frame(spark, groups), "name", "x").collect(), expected)
 
 
-def test_page_rank_in_a_task_solves_the_linear_system(spark):
+def test_page_rank_solves_the_linear_system(spark):
     chance = random.Random(3)
     links = [(chance.randrange(12), chance.randrange(15), chance.randint(1, 9)) for _ in range(40)]
     links += [(20, 21, 1), (21, 20, 5), (22, 22, 10**12)]
@@ -92,10 +93,17 @@ def test_page_rank_in_a_task_solves_the_linear_system(spark):
     assert dict(scores.collect()) == pytest.approx(brute_force.stationary_scores(links), abs=1e-11)
 
 
-def test_page_rank_by_joins_solves_the_linear_system(spark):
+def test_page_rank_settles_on_a_graph_of_mostly_dead_ends(spark):
+    links = [(0, node, node) for node in range(1, 60)]
+    scores = graphs.page_rank(frame(spark, links, "origin", "destination", "weight"))
+    assert dict(scores.collect()) == pytest.approx(brute_force.stationary_scores(links), abs=1e-11)
+
+
+def test_page_rank_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROW_LIMIT", 0)
     links = [(1, 1, 2), (1, 2, 3), (1, 3, 1), (2, 1, 4), (2, 2, 4), (2, 3, 1)]
-    graph = frame(spark, links, "origin", "destination", "weight")
-    scores = graphs.page_rank(graph, task_link_limit=0)
+    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        scores = graphs.page_rank(frame(spark, links, "origin", "destination", "weight"))
     assert dict(scores.collect()) == pytest.approx(brute_force.stationary_scores(links), abs=1e-11)
 
 
@@ -104,7 +112,8 @@ def test_cheapest_paths_match_dijkstra(spark, task_link_limit):
     chance = random.Random(4)
     pairs = chance.sample(list(itertools.permutations(range(12), 2)), 40)
     links = [(*pair, chance.choice([0, 1, 1, 2, 9])) for pair in pairs] + [(20, 21, 10**12)]
-    paths = graphs.cheapest_paths(frame(spark, links, "origin", "destination", "cost"), task_link_limit)
+    graph = frame(spark, links, "origin", "destination", "cost")
+    paths = graphs.cheapest_paths(graph, task_link_limit)
     assert sorted(paths.collect()) == sorted(brute_force.shortest_paths(links))
 
 
@@ -133,13 +142,13 @@ def test_expectations_count_failures(spark):
 
 
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
-    rows = spark.range(6000).selectExpr("id", "IF(id < 5000, -1, id) AS key").select("*", joins.salt("id"))
-    summaries = rows.groupBy("key").agg(joins.salts_in_use())
-    assert sorted(row.id for row in joins.salted_join(rows, summaries, "key").collect()) == [*range(6000)]
+    rows = spark.range(6000).select("id", F.expr("IF(id < 5000, -1, id) AS key"), skew.salt("id"))
+    joined = skew.salted_join(rows, rows.groupBy("key").agg(skew.salts_in_use()), "key")
+    assert sorted(row.id for row in joined.collect()) == list(range(6000))
     assert rows.groupBy("key", "salt").count().where("count > 25").isEmpty()
 
 
 def test_only_a_counted_small_side_is_broadcast(spark):
     rows = spark.range(3)
-    assert joins.broadcast_if_small(rows, joins.BROADCAST_ROW_LIMIT + 1) is rows
-    assert joins.broadcast_if_small(rows, 3) is not rows
+    assert skew.broadcast_if_small(rows, skew.BROADCAST_ROW_LIMIT + 1) is rows
+    assert skew.broadcast_if_small(rows, 3) is not rows

@@ -8,7 +8,7 @@ from meterlake.layers.bronze import to_bronze
 from meterlake.layers.silver import to_silver
 from meterlake.plans import refresh
 from meterlake.sources.deliveries import find_deliveries
-from tests.builders import FEBRUARY, JANUARY, MARCH, land, trip
+from tests.builders import FEBRUARY, JANUARY, JANUARY_TYPES, MARCH, land, trip, write_trips
 
 
 @pytest.fixture
@@ -86,3 +86,15 @@ def test_half_written_silver_is_never_read_and_leaves_no_rows(spark, lake, quart
         ("gold", 4, 1, 1, 3),
         ("tests", 5, 1, 1, 3),
     ]
+
+
+def test_a_run_with_a_source_first_downloads_what_is_missing(lake, landing, tmp_path):
+    published = tmp_path / "published"
+    names = [f"yellow_tripdata_2023-0{month}.parquet" for month in (1, 2, 3)]
+    for name in names:
+        write_trips(published / name, [trip(total_amount=10.0)], JANUARY_TYPES)
+    write_trips(Path(landing, names[0]), [trip(total_amount=1.0)], JANUARY_TYPES)
+    Path(landing, names[1]).touch()
+    stages = refresh.monthly_stages(lake, landing, source_url=published.as_uri())
+    refresh.run_stages(lake, stages, retry_delay_seconds=0)
+    assert lake.published_mart.read().first().total_revenue == 21.0

@@ -1,14 +1,15 @@
-"""The dashboard's texts and the relational export."""
+"""The dashboard's texts, the SQL views and the relational export."""
 
 import pytest
 
-from meterlake.layers.gold import daily_revenue
+from meterlake.layers.gold import daily_revenue, scratch_lake_with_silver
 from meterlake.layers.silver import reported_trips
-from meterlake.serving import dashboard
+from meterlake.serving import dashboard, views
 from meterlake.serving.export import export_mart
 from meterlake.sources.jdbc import Database
 from meterlake.sources.tables import TableNotFound
 from tests.builders import JANUARY, land, trip
+from tests.comparing import assert_same_rows, select
 
 
 @pytest.fixture
@@ -47,3 +48,14 @@ def test_a_database_does_not_print_its_secrets():
     database = Database("jdbc:postgresql://db.invalid/marts?password=made-up", "analyst", "made-up")
     assert "made-up" not in repr(database)
     assert not database.holds_only_finite_numbers
+
+
+def test_sql_over_the_views_rebuilds_the_mart(spark, sample_dir):
+    statement = """SELECT pickup_date, count(*), round(sum(total_amount), 2)
+                   FROM staging_trips
+                   WHERE is_valid_trip AND year(pickup_date) = 2023
+                   GROUP BY pickup_date"""
+    days = views.run_sql(scratch_lake_with_silver(spark, sample_dir), statement)
+    published = "SELECT pickup_date, total_trips, total_revenue FROM published_mart"
+    assert_same_rows(days.collect(), select(sample_dir, published))
+    assert not spark.catalog.tableExists("staging_trips")

@@ -3,9 +3,10 @@
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
+from meterlake.session import temporary_defaults
 from meterlake.sources import storage
 from meterlake.sources.deliveries import find_deliveries, require_deliveries
 from meterlake.sources.schemas import SchemaError, aligned
@@ -98,3 +99,11 @@ def test_a_record_can_be_replaced(spark, tmp_path):
     storage.write_record(spark, path, {"year": "año"})
     storage.write_record(spark, path, {"year": 2023})
     assert storage.read_record(spark, path) == {"year": 2023}
+
+
+def test_temporary_defaults_yield_to_the_session_and_are_taken_back(spark):
+    settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "7"}
+    with pytest.raises(OSError), temporary_defaults(spark, settings):
+        assert [spark.conf.get(name) for name in settings] == ["8", "7"]
+        raise OSError
+    assert [spark.conf.get(name, None) for name in settings] == ["8", None]

@@ -68,7 +68,8 @@ def test_late_trips_get_a_table_of_their_own(spark, awkward_dir, lake):
     figures.feed_closed_books(lake, arriving_trips(spark, awkward_dir))
     late = lake.streamed_rows("late_trips").read().where("month = '03'")
     condition = "is_valid_trip AND month = '03' AND pickup_date < DATE '2023-02-26'"
-    assert [(late.count(),)] == select(awkward_dir, f"SELECT count(*) FROM silver WHERE {condition}")
+    [(expected,)] = select(awkward_dir, f"SELECT count(*) FROM silver WHERE {condition}")
+    assert late.count() == expected
 
 
 def test_a_running_feed_waits_for_files_and_takes_in_new_months(spark, landing, lake, monkeypatch):
