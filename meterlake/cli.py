@@ -129,12 +129,14 @@ def _test_mart(on: Inputs, args: Namespace) -> DataFrame:
         "--retry-delay": {"type": float, "default": refresh.RETRY_DELAY_SECONDS, "help": "seconds"},
     },
 )
-def _refresh(on: Inputs, args: Namespace) -> None:
+def _refresh(on: Inputs, args: Namespace) -> DataFrame:
     """Run the monthly job: check landing, then bronze, silver, publish and test-mart."""
     stages = refresh.monthly_stages(
         on.lake, on.landing, on.service, on.year, on.months, args.from_url
     )
-    refresh.run_stages(on.lake, stages, args.run_id, args.retry_delay)
+    attempts = refresh.run_stages(on.lake, stages, args.run_id, args.retry_delay)
+    landed = bronze.to_bronze(on.spark, on.deliveries)
+    return refresh.summarize_run(on.lake, landed, attempts).orderBy("position")
 
 
 @_job(

@@ -9,16 +9,19 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.clock import trip_seconds
 from meterlake.functions.numbers import finite_or_null
-from meterlake.functions.sketches import distinct_estimate, distinct_sketch
+from meterlake.functions.sketches import distinct_estimate, distinct_sketch, fingerprint
 from meterlake.layers.silver import reported_trips
 from meterlake.sources.deliveries import Delivery, read_deliveries, require_deliveries
-from meterlake.sources.schemas import aligned, quoted, union_all
+from meterlake.sources.schemas import aligned, one_row, quoted, union_all
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # An estimated quantile's rank is off by at most the number of values over this.
 QUANTILE_ACCURACY = 2000
 
+# The sketches of a file's tasks are first merged in this many groups, so no task receives them all.
+MERGE_GROUPS = 256
+
 
 def estimate_daily_quantiles(trips: DataFrame) -> DataFrame:
     """The median and tail quantiles of each day's finite fares, distances and seconds.
@@ -56,23 +59,31 @@ def estimate_cardinalities(landed: Mapping[Delivery, DataFrame]) -> DataFrame:
     are widened first, so 1 in one file and 1.0 in the next are the same value.
     """
     frames = aligned(list(landed.values()))
-    columns = F.array(
-        *(
-            F.struct(
-                F.lit(name.lower()).alias("column_name"),
-                F.expr(f"count({quoted(name)}) AS filled"),
-                distinct_sketch(quoted(name)).alias("sketch"),
-            )
-            for name in frames[0].columns
+    names = frames[0].columns
+    months = [F.lit(delivery.month) for delivery in landed]
+    # One row of nulls per month makes a file without rows show up with zeros.
+    blanks = one_row(frames[0].sparkSession).select(F.explode(F.array(*months)).alias("_month"))
+    labelled = [rows.withColumn("_month", month) for rows, month in zip(frames, months)]
+    summaries = (
+        F.struct(
+            F.lit(name.lower()).alias("column_name"),
+            F.count(quoted(name)).alias("filled"),
+            distinct_sketch(quoted(name)).alias("sketch"),
         )
+        for name in names
     )
-    sketches = union_all(
-        rows.agg(F.lit([delivery.month, "all"]).alias("months"), columns.alias("columns"))
-        for delivery, rows in zip(landed, frames)
-    ).selectExpr("explode(months) AS month", "inline(columns)")
-    return sketches.groupBy("month", "column_name").agg(
-        F.sum("filled").alias("non_null_count"),
-        distinct_estimate("sketch").alias("distinct_estimate"),
+    return (
+        union_all([*labelled, blanks])
+        .withColumns({name: fingerprint(quoted(name)) for name in names})
+        .withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS)
+        .groupBy("_month", "_merge_group")
+        .agg(F.array(*summaries).alias("summaries"))
+        .selectExpr("explode(array(_month, 'all')) AS month", "inline(summaries)")
+        .groupBy("month", "column_name")
+        .agg(
+            F.sum("filled").alias("non_null_count"),
+            distinct_estimate("sketch").alias("distinct_estimate"),
+        )
     )
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import enclosing_periods
-from meterlake.functions.sketches import distinct_estimate, distinct_sketch
+from meterlake.functions.sketches import distinct_estimate, distinct_sketch, fingerprint
 from meterlake.layers.silver import ROUTE, reported_trips
 from meterlake.marts.traffic import monthly_routes
 from meterlake.sources.lake import Lake
@@ -22,9 +22,9 @@ NOTABLE_ONE_IN = 500
 def build_route_summaries(lake: Lake, trips: DataFrame) -> DataFrame:
     """Replace the lake's table of one trip count and one route sketch per day, and return it."""
     lake.mart(SUMMARIES).overwrite(
-        trips.groupBy("pickup_date").agg(
-            F.count("*").alias("trips"), distinct_sketch(*ROUTE).alias("routes")
-        )
+        trips.withColumn("route", fingerprint(*ROUTE))
+        .groupBy("pickup_date")
+        .agg(F.count("*").alias("trips"), distinct_sketch("route").alias("routes"))
     )
     return stored_summaries(lake)
 

@@ -9,11 +9,18 @@ from pyspark.sql import functions as F
 REGISTER_BITS = 14
 
 
-def distinct_sketch(*columns: str) -> Column:
-    """Aggregate the distinct combinations of ``columns``, of any type, that hold no null."""
+def fingerprint(*columns: str) -> Column:
+    """A number that stands for the values of ``columns``, of any type; null if one of them is.
+
+    Select it before aggregating: the arguments of a sketch are not run as generated code.
+    """
     filled = " AND ".join(f"{column} IS NOT NULL" for column in columns)
-    hashed = f"IF({filled}, xxhash64({', '.join(columns)}), NULL)"
-    return F.expr(f"hll_sketch_agg({hashed}, {REGISTER_BITS})")
+    return F.expr(f"IF({filled}, xxhash64({', '.join(columns)}), NULL)")
+
+
+def distinct_sketch(fingerprints: str) -> Column:
+    """Aggregate a column of :func:`fingerprint` values into a sketch."""
+    return F.expr(f"hll_sketch_agg({fingerprints}, {REGISTER_BITS})")
 
 
 def distinct_estimate(sketch: str) -> Column:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from meterlake.sources.schemas import union_all
+from meterlake.sources.schemas import one_row, union_all
 from meterlake.sources.storage import checkpointed
 
 # How many downloads may run at once, out of regard for the publisher.
@@ -46,7 +46,7 @@ def take_inventory(spark: SparkSession, root: str) -> DataFrame:
     footers read. A folder named ``*.parquet`` counts as one file.
     """
     tasks = spark.sparkContext.defaultParallelism
-    folders = spark.range(1).select(F.lit(root.rstrip("/")).alias("path"))
+    folders = one_row(spark).select(F.lit(root.rstrip("/")).alias("path"))
     levels = []
     while not folders.isEmpty():
         entries = folders.repartition(tasks, "path").mapInArrow(_list, _spark_schema(_ENTRIES))
@@ -58,7 +58,7 @@ def take_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 def with_folder(listing: DataFrame, folder: str) -> DataFrame:
     """Make a folder known to a listing, which otherwise knows folders only by their files."""
-    named = listing.sparkSession.range(1).select(F.lit(f"{folder}/").alias("file_path"))
+    named = one_row(listing.sparkSession).select(F.lit(f"{folder}/").alias("file_path"))
     return union_all([listing, named])
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from meterlake.functions.clock import picked_up_in
 from meterlake.layers.silver import landed_trips
 from meterlake.operators.skew import gathered_for_writing
-from meterlake.session import temporary_defaults
+from meterlake.session import temporary_settings
 from meterlake.sources.deliveries import DEFAULT_YEAR
 from meterlake.sources.lake import FILE_MONTH, Lake
 from meterlake.sources.schemas import union_all
@@ -86,7 +86,7 @@ def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFr
     ]
     if ranges:
         ordered = union_all(ranges).sortWithinPartitions("pickup_datetime")
-        with temporary_defaults(table.spark, _SEPARATE_UNION_INPUTS):
+        with temporary_settings(table.spark, _SEPARATE_UNION_INPUTS):
             table.overwrite(ordered, max_rows_per_file=rows_per_file)
     log.info("Compacted %d months of %s", len(ranges), table.path)
 

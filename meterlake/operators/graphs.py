@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlake.operators.skew import broadcast_if_small
+from meterlake.sources.schemas import one_row
 from meterlake.sources.storage import checkpointed
 
 DAMPING = 0.85
@@ -117,7 +118,7 @@ def _moves(links: DataFrame, nodes: DataFrame, node_count: int, damping: float)
     extra = F.lit(None).cast("bigint")
     jumping = nodes.select("node", extra, F.when(F.col("leaving") > 0, 1 - damping).otherwise(1.0))
     landing = nodes.select(extra, "node", F.lit(damping / node_count))
-    lingering = links.sparkSession.range(0, 1, 1, 1).select(extra, extra, F.lit(1 - damping))
+    lingering = one_row(links.sparkSession).select(extra, extra, F.lit(1 - damping))
     return following.union(jumping).union(landing).union(lingering)
 
 

@@ -14,6 +14,7 @@ from meterlake.layers.silver import ROUTE, TIMES, delivered_trips, landed_trips,
 from meterlake.operators.skew import gathered_for_writing
 from meterlake.sources.deliveries import DEFAULT_YEAR, require_deliveries
 from meterlake.sources.lake import Lake
+from meterlake.sources.schemas import one_row
 
 # A provider's day is flagged with this many invalid rows, above this multiple of the fleet's rate.
 FLAG_MIN_INVALID_ROWS = 5
@@ -32,7 +33,7 @@ def count_rule_failures(silver: DataFrame, months: Sequence[str] = ()) -> DataFr
     rules. ``months`` are reported, with zeros, even if they have no rows.
     """
     tally = silver.groupBy("month", failure_bits().alias("failed")).count()
-    expected = silver.sparkSession.range(1).select(
+    expected = one_row(silver.sparkSession).select(
         F.explode(F.lit(list(months)).cast("array<string>")), F.lit(0), F.lit(0)
     )
     return (

@@ -29,27 +29,30 @@ def build_session(app_name: str = "meterlake") -> SparkSession:
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         .getOrCreate()
     )
-    apply_defaults(spark, RECOMMENDED_SETTINGS)
+    for name, value in unless_chosen(spark, RECOMMENDED_SETTINGS).items():
+        spark.conf.set(name, value)
     return spark
 
 
-def apply_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those of ``settings`` that the session has not chosen itself; return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
+def unless_chosen(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    """Those of ``settings`` for which the session has not been given a value of its own."""
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
 
 
 @contextmanager
-def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Like :func:`apply_defaults`, but only for the duration of a ``with`` block."""
-    applied = apply_defaults(spark, settings)
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` to the session for the duration of a ``with`` block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
         yield
     finally:
-        for name in applied:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def concurrently(

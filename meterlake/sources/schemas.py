@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 # The number types that publishers switch between from month to month. All are stored as double.
@@ -70,3 +70,8 @@ def aligned(frames: Sequence[DataFrame]) -> list[DataFrame]:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of one or more frames, matched by column name; absent columns are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
+
+
+def one_row(spark: SparkSession) -> DataFrame:
+    """A single row without columns, from which to select constants."""
+    return spark.range(1, numPartitions=1).select()

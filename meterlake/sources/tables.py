@@ -6,19 +6,28 @@ presence means that the data is complete.
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from meterlake.session import temporary_defaults
+from meterlake.session import temporary_settings, unless_chosen
 from meterlake.sources import storage
 from meterlake.sources.schemas import conform, merged, quoted
 
-# By default a partitioned write sorts each task's rows, which spills a full input split to disk.
-# A task here meets a year's months at most, so it can keep one file open for each instead.
-UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+# More than the partitions of one year, which is all that a task meets.
+OPEN_FILES_PER_TASK = 16
+
+
+def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let partitioned writes keep one file open per partition.
+
+    By default each task sorts its rows by partition first, which spills a full input split to disk.
+    """
+    open_files = {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_FILES_PER_TASK)}
+    return temporary_settings(spark, unless_chosen(spark, open_files))
 
 
 class TableNotFound(FileNotFoundError):
@@ -94,7 +103,7 @@ class Table:
 
     def _write(self, rows: DataFrame, **options: str | int) -> None:
         writer = rows.write.mode("overwrite").options(**options)
-        with temporary_defaults(rows.sparkSession, UNSORTED_WRITES):
+        with unsorted_writes(rows.sparkSession):
             writer.partitionBy(*self.partition_by).parquet(self.path)
         storage.write_record(self.spark, self._schema_path, rows.schema.jsonValue())
 

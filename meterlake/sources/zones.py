@@ -5,17 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from meterlake.sources import storage
+
 UNKNOWN_BOROUGH = "unknown"
 
+# Room for some tens of thousands of zones, where a city has a few hundred.
+BROADCAST_BYTES_LIMIT = 1024 * 1024
+
 
 def read_zones(spark: SparkSession, data_dir: str) -> DataFrame:
     """``taxi_zones``: borough, zone name and service zone for each unique ``location_id``.
 
-    Joins to it carry no hint. Spark knows the file's size, broadcasts it while it is below the
-    session's threshold and shuffles beyond that.
+    It is marked for broadcast if its size allows, so that joining it never shuffles the trips of a
+    busy zone to one task. A larger lookup is left to Spark's shuffle join and its skew handling.
     """
+    path = f"{data_dir}/taxi_zones.parquet"
     schema = "location_id BIGINT, borough STRING, zone_name STRING, service_zone STRING"
-    return spark.read.schema(schema).parquet(f"{data_dir}/taxi_zones.parquet")
+    zones = spark.read.schema(schema).parquet(path)
+    return F.broadcast(zones) if storage.size_bytes(spark, path) <= BROADCAST_BYTES_LIMIT else zones
 
 
 def with_pickup_borough(rows: DataFrame, zones: DataFrame) -> DataFrame:

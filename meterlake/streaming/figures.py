@@ -31,6 +31,10 @@ DEMAND_STEP = "15 minutes"
 # For how many days back a monthly file may still deliver trips.
 GRACE_DAYS = 3
 
+# Enough state partitions for a year's days or hours, and for its quarter hours in every zone.
+CALENDAR_PARTITIONS = 4
+ZONE_WINDOW_PARTITIONS = 64
+
 
 def feed_daily_revenue(lake: Lake, trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Bring the streamed daily mart of ``year`` up to date; late trips revise earlier days."""
@@ -53,6 +57,7 @@ def feed_hourly_quality(lake: Lake, trips: DataFrame) -> DataFrame:
 
 def feed_zone_demand(lake: Lake, trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Bring pickups and revenue per zone and sliding one-hour window up to date."""
+    keys = ["window_start", "pickup_location_id"]
     windows = (
         valid_trips(trips, year)
         .select(
@@ -60,10 +65,10 @@ def feed_zone_demand(lake: Lake, trips: DataFrame, year: int = DEFAULT_YEAR) ->
             as_id("pickup_location_id"),
             "total_amount",
         )
-        .groupBy("window_start", "pickup_location_id")
+        .groupBy(*keys)
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
-    return _maintain(lake, "zone_demand", windows, ["window_start", "pickup_location_id"])
+    return _maintain(lake, "zone_demand", windows, keys, ZONE_WINDOW_PARTITIONS)
 
 
 def feed_closed_books(lake: Lake, trips: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -86,7 +91,7 @@ def feed_closed_books(lake: Lake, trips: DataFrame, grace_days: int = GRACE_DAYS
         "closed_books": upsert_stream(books, days, DAY),
         "late_trips": late_trips.append_stream(sorted_out.where("is_late").drop("is_late")),
     }
-    catch_up(lake, writers)
+    catch_up(lake, writers, CALENDAR_PARTITIONS)
     return books.read()
 
 
@@ -110,7 +115,13 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_closed_books(Lake.scratch(spark), arriving_trips(spark, data_dir))
 
 
-def _maintain(lake: Lake, name: str, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _maintain(
+    lake: Lake,
+    name: str,
+    figures: DataFrame,
+    keys: Sequence[str],
+    state_partitions: int = CALENDAR_PARTITIONS,
+) -> DataFrame:
     table = lake.streamed_figures(name)
-    catch_up(lake, {name: upsert_stream(table, figures, keys)})
+    catch_up(lake, {name: upsert_stream(table, figures, keys)}, state_partitions)
     return table.read()

@@ -10,13 +10,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlake.operators.upsert import merge_into
-from meterlake.session import temporary_defaults
+from meterlake.session import temporary_settings
 from meterlake.sources.lake import Lake
-from meterlake.sources.tables import UNSORTED_WRITES, VersionedTable
+from meterlake.sources.tables import VersionedTable, unsorted_writes
 from meterlake.streaming.arrivals import NothingLanded
 
 log = logging.getLogger(__name__)
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def upsert_stream(
     table: VersionedTable, figures: DataFrame, keys: Sequence[str]
@@ -34,14 +36,24 @@ def upsert_stream(
     return figures.writeStream.outputMode("update").foreachBatch(merge)
 
 
-def catch_up(lake: Lake, writers: Mapping[str, DataStreamWriter]) -> None:
-    """Run named streams side by side from their checkpoints until all landed input is consumed."""
+def catch_up(
+    lake: Lake, writers: Mapping[str, DataStreamWriter], state_partitions: int | None = None
+) -> None:
+    """Run named streams side by side from their checkpoints until all landed input is consumed.
+
+    State is partitioned once and for all at the first start, and every partition commits a file per
+    batch. ``state_partitions`` keeps a small state from getting the thousands of partitions that a
+    large cluster uses for its shuffles.
+    """
+    settings = {}
+    if state_partitions and state_partitions < int(lake.spark.conf.get(_SHUFFLE_PARTITIONS)):
+        settings[_SHUFFLE_PARTITIONS] = str(state_partitions)
     queries = []
     try:
         for name, writer in writers.items():
             resuming = writer.option("checkpointLocation", lake.stream_checkpoint(name))
             # A stream keeps the settings it was started with.
-            with temporary_defaults(lake.spark, UNSORTED_WRITES):
+            with temporary_settings(lake.spark, settings), unsorted_writes(lake.spark):
                 queries.append(resuming.trigger(availableNow=True).start())
         for query in queries:
             query.awaitTermination()

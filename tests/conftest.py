@@ -13,8 +13,15 @@ from tests.builders import write_awkward_tables, write_empty_tables
 
 pytest.register_assert_rewrite("tests.comparing")
 
-# Test jobs are too short for the JVM's optimizing compiler to pay for the cores it takes.
-QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tests run thousands of tiny jobs. These settings cut the fixed cost of each and change no plan.
+SMALL_JOB_SETTINGS = {
+    "spark.buffer.pageSize": "2m",
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
 
 
 @pytest.fixture(scope="session")
@@ -24,7 +31,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", QUICK_START_JVM)
+        .config(map=SMALL_JOB_SETTINGS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/New_York")

@@ -14,7 +14,7 @@ from meterlake.operators.medians import middle_values
 from meterlake.operators.running import running_totals
 from meterlake.operators.trimming import trim_outliers
 from meterlake.operators.upsert import upsert
-from meterlake.session import temporary_defaults
+from meterlake.session import temporary_settings
 from tests import brute_force
 from tests.builders import INF, NAN
 from tests.comparing import assert_same_rows
@@ -57,7 +57,7 @@ def test_middle_values_are_exact(spark, sort_limit):
 
 def test_running_totals_carry_over_between_ranges(spark):
     rows = [("hot", step, step % 7) for step in range(900)] + [("cold", 5, 2), ("cold", 1, 3)]
-    with temporary_defaults(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         actual = running_totals(frame(spark, rows, "key", "step", "n"), ["key"], "step", ["n"])
     sums = list(itertools.accumulate(step % 7 for step in range(900)))
     expected = [("hot", step, so_far, sums[-1]) for step, so_far in enumerate(sums)]
@@ -102,7 +102,7 @@ def test_page_rank_settles_on_a_graph_of_mostly_dead_ends(spark):
 def test_page_rank_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_ROW_LIMIT", 0)
     links = [(1, 1, 2), (1, 2, 3), (1, 3, 1), (2, 1, 4), (2, 2, 4), (2, 3, 1)]
-    with temporary_defaults(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         scores = graphs.page_rank(frame(spark, links, "origin", "destination", "weight"))
     assert dict(scores.collect()) == pytest.approx(brute_force.stationary_scores(links), abs=1e-11)
 

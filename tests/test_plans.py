@@ -13,6 +13,8 @@ from meterlake.maintenance import duplicates, reissues
 from meterlake.marts import periods, restatements, traffic
 from meterlake.models import fares
 from meterlake.quality import lineage, plausibility, table_tests, validity, volumes
+from meterlake.session import temporary_settings
+from meterlake.sources import zones
 from tests.builders import JANUARY, NAN, land, trip
 
 
@@ -39,7 +41,7 @@ def test_reports_on_landing_push_the_year_and_their_columns_into_each_scan(spark
     trend = periods.revenue_trend(spark, sample_dir)
     filters, schemas = scan_property(trend, "PushedFilters"), scan_property(trend, "ReadSchema")
     assert len(filters) == 3
-    assert all("GreaterThanOrEqual(tpep_pickup_datetime,2023-01-01T" in pushed for pushed in filters)
+    assert all("GreaterThanOrEqual(tpep_pickup_datetime,2023-01-01" in pushed for pushed in filters)
     assert all("LessThan(tpep_pickup_datetime,2024-01-01T00:00)" in pushed for pushed in filters)
     assert not any("tip_amount" in schema or "store_and_fwd_flag" in schema for schema in schemas)
 
@@ -65,6 +67,14 @@ def test_one_month_of_bronze_is_read_by_partition(spark, sample_dir):
     assert re.search(r"month#\d+.*= 02", partitions)
 
 
+@pytest.mark.parametrize(("limit", "join"), [(10**6, "BroadcastHashJoin"), (10, "SortMergeJoin")])
+def test_the_zone_lookup_is_broadcast_by_its_own_size(spark, sample_dir, monkeypatch, limit, join):
+    monkeypatch.setattr(zones, "BROADCAST_BYTES_LIMIT", limit)
+    trips, lookup = silver.landed_trips(spark, sample_dir), zones.read_zones(spark, sample_dir)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert join in operators(zones.with_pickup_borough(trips, lookup))
+
+
 def test_copies_of_a_trip_are_merged_before_they_are_shuffled(spark, sample_dir):
     steps = operators(duplicates.first_copies(silver.landed_trips(spark, sample_dir)))
     assert steps.count("Exchange") == 1

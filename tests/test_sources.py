@@ -6,7 +6,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
-from meterlake.session import temporary_defaults
+from meterlake.session import temporary_settings, unless_chosen
 from meterlake.sources import storage
 from meterlake.sources.deliveries import find_deliveries, require_deliveries
 from meterlake.sources.schemas import SchemaError, aligned
@@ -101,9 +101,10 @@ def test_a_record_can_be_replaced(spark, tmp_path):
     assert storage.read_record(spark, path) == {"year": 2023}
 
 
-def test_temporary_defaults_yield_to_the_session_and_are_taken_back(spark):
+def test_temporary_settings_are_taken_back_after_a_failure(spark):
     settings = {"spark.sql.shuffle.partitions": "3", "spark.sql.files.maxRecordsPerFile": "7"}
-    with pytest.raises(OSError), temporary_defaults(spark, settings):
-        assert [spark.conf.get(name) for name in settings] == ["8", "7"]
+    assert unless_chosen(spark, settings) == {"spark.sql.files.maxRecordsPerFile": "7"}
+    with pytest.raises(OSError), temporary_settings(spark, settings):
+        assert [spark.conf.get(name) for name in settings] == ["3", "7"]
         raise OSError
     assert [spark.conf.get(name, None) for name in settings] == ["8", None]

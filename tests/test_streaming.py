@@ -87,3 +87,10 @@ def test_a_running_feed_waits_for_files_and_takes_in_new_months(spark, landing,
         sinks.keep_running(lambda: rows.feed_bronze(lake, arriving_bronze(spark, landing)), 60)
     stored = lake.streamed_rows("bronze").read().select("month", "cbd_fee")
     assert sorted(stored.collect()) == [("01", None), ("03", 1.0)]
+
+
+def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, sample_dir, lake):
+    figures.feed_daily_revenue(lake, arriving_trips(spark, sample_dir))
+    partitions = Path(lake.stream_checkpoint("daily_revenue")).glob("state/0/[0-9]*")
+    assert len(list(partitions)) == figures.CALENDAR_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
