@@ -17,7 +17,7 @@ from meterlake.layers import bronze, gold, silver
 from meterlake.maintenance import duplicates, incremental, layout, reissues
 from meterlake.marts import breakdowns
 from meterlake.operators.expectations import ExpectationsFailed
-from meterlake.plans import refresh
+from meterlake.plans import increments, refresh
 from meterlake.quality import lineage, table_tests, validity
 from meterlake.reports import REPORTS, Inputs, MissingOption
 from meterlake.serving import export, views
@@ -125,15 +125,15 @@ def _test_mart(on: Inputs, args: Namespace) -> DataFrame:
     "refresh",
     {
         "--from-url": {"help": "download missing monthly files from here first"},
+        "--incremental": {"action": "store_true", "help": "work only on files not loaded yet"},
         "--run-id": {"help": "give the id of a stopped run to resume it"},
         "--retry-delay": {"type": float, "default": refresh.RETRY_DELAY_SECONDS, "help": "seconds"},
     },
 )
 def _refresh(on: Inputs, args: Namespace) -> DataFrame:
     """Run the monthly job: check landing, then bronze, silver, publish and test-mart."""
-    stages = refresh.monthly_stages(
-        on.lake, on.landing, on.service, on.year, on.months, args.from_url
-    )
+    plan = increments.incremental_stages if args.incremental else refresh.monthly_stages
+    stages = plan(on.lake, on.landing, on.service, on.year, on.months, args.from_url)
     attempts = refresh.run_stages(on.lake, stages, args.run_id, args.retry_delay)
     landed = bronze.to_bronze(on.spark, on.deliveries)
     return refresh.summarize_run(on.lake, landed, attempts).orderBy("position")

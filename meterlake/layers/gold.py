@@ -98,13 +98,19 @@ def publish_daily_revenue(
     SQL users find stored silver as the temporary view ``staging_trips``, and the mart built from
     that view in the session's catalog as ``table_name``.
     """
-    spark = lake.spark
     lake.silver.read().createOrReplaceTempView(STAGING_VIEW)
-    lake.published_mart.overwrite(daily_revenue(valid_trips(spark.table(STAGING_VIEW), year)))
+    mart = daily_revenue(valid_trips(lake.spark.table(STAGING_VIEW), year))
+    return publish_mart(lake, mart, table_name)
+
+
+def publish_mart(lake: Lake, mart: DataFrame, table_name: str = PUBLISHED_TABLE) -> DataFrame:
+    """Store ``mart`` as the published mart's next version and point ``table_name`` at it."""
+    spark = lake.spark
+    version = lake.published_mart.overwrite(mart)
     published = lake.published_mart.current()
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table_name})
     table = spark.catalog.createTable(table_name, published.path, "parquet", published.schema())
-    log.info("Published the mart of %d as %s", year, table_name)
+    log.info("Published version %d of the mart as %s", version, table_name)
     return table.orderBy("pickup_date")
 
 

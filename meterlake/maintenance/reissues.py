@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.layers.gold import scratch_lake_with_silver
@@ -49,14 +49,13 @@ def explain_differences(differences: DataFrame) -> DataFrame:
     """
     rows = with_standard_names(differences)
     values = rows.drop(*NATURAL_KEY, "old_copies", "new_copies").columns
-    # Inside a struct, null is a value like any other.
-    disputed = (
-        F.when(F.expr(f"min(struct({quoted(name)})) <> max(struct({quoted(name)}))"), name)
-        for name in values
-    )
+    disputed = (F.when(_varies(quoted(name)), name) for name in values)
     gained = F.col("new_copies") - F.col("old_copies")
-    change = F.when(F.col("added_rows") == 0, "withdrawn")
-    change = change.when(F.col("withdrawn_rows") == 0, "added").otherwise("corrected")
+    change = (
+        F.when(F.col("added_rows") == 0, "withdrawn")
+        .when(F.col("withdrawn_rows") == 0, "added")
+        .otherwise("corrected")
+    )
     return (
         rows.groupBy(*NATURAL_KEY)
         .agg(
@@ -135,3 +134,8 @@ def gold_version_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     before = apply_deliveries(lake, require_deliveries(spark, data_dir))
     after = apply_deliveries(lake, require_deliveries(spark, data_dir, kind="reissue"))
     return compare_marts(lake.incremental_mart.read(before), lake.incremental_mart.read(after))
+
+
+def _varies(column: str) -> Column:
+    """Aggregate whether ``column`` has more than one value, null being one."""
+    return F.expr(f"min({column}) <> max({column}) OR count({column}) NOT IN (0, count(*))")

@@ -8,7 +8,7 @@ from meterlake.landing import completeness, drift, inspection
 from meterlake.layers import bronze, gold, silver
 from meterlake.maintenance import duplicates, incremental, layout, reissues
 from meterlake.marts import breakdowns, periods, restatements, traffic
-from meterlake.plans import refresh
+from meterlake.plans import increments, refresh
 from meterlake.quality import distributions, lineage, plausibility, table_tests, validity, volumes
 from meterlake.serving import dashboard, export
 from meterlake.streaming import figures, rows
@@ -35,6 +35,7 @@ STATEMENTS = {
     gold.gold_daily_revenue_year: "layers/published_daily_revenue",
     gold.mart_preview: "layers/first_days",
     refresh.monthly_refresh: "layers/published_daily_revenue",
+    increments.monthly_refresh_incremental: "layers/published_daily_revenue",
     duplicates.silver_deduplicate: "maintenance/trip_copies",
     incremental.bronze_incremental_append: "maintenance/append_runs",
     incremental.gold_incremental_upsert: "maintenance/reissued_daily_revenue",

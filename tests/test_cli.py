@@ -39,6 +39,7 @@ def run(spark, sample_dir, tmp_path_factory):
         "gold",
         "publish",
         "test-mart",
+        "refresh --incremental --retry-delay 0",
         "marts",
         "service-mart",
         "quarantine",

@@ -6,9 +6,11 @@ import pytest
 
 from meterlake.layers.bronze import to_bronze
 from meterlake.layers.silver import to_silver
-from meterlake.plans import refresh
-from meterlake.sources.deliveries import find_deliveries
-from tests.builders import FEBRUARY, JANUARY, JANUARY_TYPES, MARCH, land, trip, write_trips
+from meterlake.maintenance.layout import compact
+from meterlake.maintenance.reissues import replace_month
+from meterlake.plans import increments, refresh
+from meterlake.sources.deliveries import Delivery, find_deliveries
+from tests.builders import FEBRUARY, JANUARY, JANUARY_TYPES, MARCH, REISSUE, land, trip, write_trips
 
 
 @pytest.fixture
@@ -98,3 +100,42 @@ def test_a_run_with_a_source_first_downloads_what_is_missing(lake, landing, tmp_
     stages = refresh.monthly_stages(lake, landing, source_url=published.as_uri())
     refresh.run_stages(lake, stages, retry_delay_seconds=0)
     assert lake.published_mart.read().first().total_revenue == 21.0
+
+
+def incremental_revenue(lake, landing):
+    stages = increments.incremental_stages(lake, landing, months=[1])
+    assert set(refresh.run_stages(lake, stages, retry_delay_seconds=0).values()) == {1}
+    return {row.pickup_date.day: row.total_revenue for row in lake.published_mart.read().collect()}
+
+
+def test_an_incremental_run_neither_rewrites_nor_sums_earlier_months(lake, landing):
+    land(landing, JANUARY, [trip("2023-01-10 08:00", total_amount=1.0)])
+    assert incremental_revenue(lake, landing) == {10: 1.0}
+    # A made-up change behind the job's back, which only summing January again would notice.
+    lake.silver.overwrite(lake.silver.read().replace(1.0, 5000.0, "total_amount"))
+    january = set(lake.silver.read().inputFiles())
+
+    land(landing, MARCH, [trip("2023-01-10 09:00", total_amount=20.0, cbd_fee=1)])
+    assert incremental_revenue(lake, landing) == {10: 21.0}
+    assert january < set(lake.silver.read().inputFiles())
+    assert {row.cbd_fee for row in lake.silver.read().collect()} == {None, 1.0}
+
+
+def test_an_incremental_run_follows_a_reissue_and_keeps_a_compaction(lake, landing):
+    land(landing, JANUARY, [trip("2023-01-10 08:00", total_amount=1.0)])
+    land(landing, FEBRUARY, [trip("2023-02-11 08:00", total_amount=20.0)])
+    assert incremental_revenue(lake, landing) == {10: 1.0, 11: 20.0}
+
+    reissue = land(landing, REISSUE, [trip("2023-02-12 08:00", total_amount=300.0)])
+    replace_month(lake, Delivery.at(str(reissue)))
+    compact(lake.silver)
+    compacted = set(lake.silver.read().inputFiles())
+    assert incremental_revenue(lake, landing) == {10: 1.0, 12: 300.0}
+    assert set(lake.silver.read().inputFiles()) == compacted
+
+
+def test_a_month_that_reached_silver_only_in_part_is_brought_again(lake, quarter):
+    refresh.monthly_stages(lake, quarter)["bronze"]()
+    lake.silver.overwrite(to_silver(lake.bronze.read()).where("is_valid_trip OR month <> '02'"))
+    increments.extend_silver(lake)
+    assert lake.silver.read().count() == 6
