@@ -17,6 +17,11 @@ def finite_or_null(value: str) -> Column:
     return F.when(is_finite(value), F.expr(value))
 
 
+def clamped(value: Column, low: float, high: float) -> Column:
+    """``value`` brought within two limits. Null becomes the lower one and NaN the upper."""
+    return F.least(F.greatest(value, F.lit(low)), F.lit(high))
+
+
 def as_id(column: str, name: str | None = None) -> Column:
     """An identifier that was widened to a double, as a ``bigint`` again."""
     return F.expr(f"try_cast({column} AS BIGINT) AS {name or column}")

@@ -10,14 +10,16 @@ from __future__ import annotations
 import shutil
 import uuid
 from collections.abc import Iterator
+from http.client import HTTPException
 from urllib.request import urlopen
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from pyspark.sql.types import StructType
 
 from meterlake.sources.schemas import one_row, union_all
@@ -75,7 +77,7 @@ def fetch_files(plan: DataFrame, base_url: str) -> DataFrame:
             for file in files:
                 try:
                     _download(f"{base_url}/{file['file_name']}", file["folder"] + file["file_name"])
-                except OSError as error:
+                except (OSError, HTTPException) as error:
                     file["error"] = str(error)
             yield pa.RecordBatch.from_pylist(files, _OUTCOMES)
 
@@ -121,12 +123,15 @@ def _is_folder(entry: fs.FileInfo) -> bool:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         files = [_describe_file(path) for path in batch["path"].to_pylist()]
-        yield pa.RecordBatch.from_pylist(files, _LISTING)
+        yield pa.RecordBatch.from_pylist([file for file in files if file], _LISTING)
 
 
-def _describe_file(path: str) -> dict[str, object]:
+def _describe_file(path: str) -> dict[str, object] | None:
+    """A row of the listing; none for a file that has gone since its folder was listed."""
     file_system, location = _open(path)
     entry = file_system.get_file_info(location)
+    if entry.type == fs.FileType.NotFound:
+        return None
     parts = [entry]
     if entry.type == fs.FileType.Directory:
         inside = file_system.get_file_info(fs.FileSelector(location, recursive=True))
@@ -144,7 +149,15 @@ def _read_columns(file_system: fs.FileSystem, location: str) -> list[tuple[str,
         schema = pq.read_schema(location, filesystem=file_system)
     except (pa.ArrowInvalid, OSError):
         return None
-    return [(field.name, field.dataType.simpleString()) for field in _spark_schema(schema)]
+    return [(field.name, _type_name(field.type)) for field in schema]
+
+
+def _type_name(arrow_type: pa.DataType) -> str:
+    """Spark's name for a type, or Arrow's where Spark has no counterpart."""
+    try:
+        return from_arrow_type(arrow_type, prefer_timestamp_ntz=True).simpleString()
+    except PySparkTypeError:
+        return str(arrow_type)
 
 
 def _download(url: str, path: str) -> None:

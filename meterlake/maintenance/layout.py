@@ -21,8 +21,12 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
-# Spark would otherwise merge all the months that need only one file into a single task.
-_SEPARATE_UNION_INPUTS = {"spark.sql.unionOutputPartitioning": "false"}
+_COMPACTION_SETTINGS = {
+    # Keeps Spark from merging all the months that need only one file into a single task.
+    "spark.sql.unionOutputPartitioning": "false",
+    # Keeps the writer from replacing the sort by time with one by month, of which a task has one.
+    "spark.sql.maxConcurrentOutputFileWriters": "2",
+}
 
 _MOVED = "concat(year, '-', month) <> pickup_month"
 
@@ -86,7 +90,7 @@ def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFr
     ]
     if ranges:
         ordered = union_all(ranges).sortWithinPartitions("pickup_datetime")
-        with temporary_settings(table.spark, _SEPARATE_UNION_INPUTS):
+        with temporary_settings(table.spark, _COMPACTION_SETTINGS):
             table.overwrite(ordered, max_rows_per_file=rows_per_file)
     log.info("Compacted %d months of %s", len(ranges), table.path)
 

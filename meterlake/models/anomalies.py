@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import MID_FILE_MONTH
-from meterlake.functions.numbers import is_finite
+from meterlake.functions.numbers import clamped, is_finite
 from meterlake.layers.gold import CARD
 from meterlake.layers.silver import ROUTE, TIMES, landed_trips, valid_trips
 
@@ -29,6 +29,9 @@ MIN_PEERS = 20
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
 
+# A histogram has this many buckets on each side of zero, and its outermost take all that is beyond.
+_MAX_STEPS = 1000
+
 
 @dataclass(frozen=True)
 class Aspect:
@@ -42,6 +45,11 @@ class Aspect:
     peers: str
     least_spread: float
 
+    @property
+    def step(self) -> float:
+        """The width of a bucket in the histograms that quartiles are read from."""
+        return self.least_spread / 10
+
 
 _TARIFF = "IF(RatecodeID IN (1, 2, 3, 4, 5), int(RatecodeID), 0)"
 _DISTANCE_BAND = "nvl2(trip_distance, int(least(greatest(5 * asinh(trip_distance), 0), 30)), 31)"
@@ -66,14 +74,15 @@ def learn_norms(silver: DataFrame) -> Norms:
     """The norms of every aspect among the valid trips, from one pass of histogram counts."""
     measurements = ", ".join(
         f"""struct({number} AS aspect, {aspect.peers} AS peers,
-                   rint(({aspect.value}) / {aspect.least_spread / 10}) AS step)"""
+                   rint(({aspect.value}) / {aspect.step}) AS step)"""
         for number, aspect in enumerate(ASPECTS.values())
     )
     quartiles = (
         valid_trips(silver)
         .selectExpr(f"inline(array({measurements}))")
         .where(is_finite("step"))
-        .groupBy("aspect", "peers", F.expr("least(greatest(step, -1000), 1000) AS step"))
+        .withColumn("step", clamped(F.col("step"), -_MAX_STEPS, _MAX_STEPS))
+        .groupBy("aspect", "peers", "step")
         .count()
         .groupBy("aspect", "peers")
         .agg(F.percentile("step", [0.25, 0.5, 0.75], F.col("count")), F.sum("count").alias("trips"))
@@ -82,7 +91,7 @@ def learn_norms(silver: DataFrame) -> Norms:
     norms: Norms = {name: {} for name in ASPECTS}
     for number, peers, steps, _ in quartiles.collect():
         name, aspect = list(ASPECTS.items())[number]
-        lower, median, upper = (step * aspect.least_spread / 10 for step in steps)
+        lower, median, upper = (step * aspect.step for step in steps)
         norms[name][peers] = median, max((upper - lower) / _QUARTILE_DISTANCE, aspect.least_spread)
     return norms
 

@@ -20,6 +20,7 @@ from meterlake.functions.clock import (
     trip_seconds,
 )
 from meterlake.functions.money import exact_sum, rounded_total
+from meterlake.functions.numbers import clamped
 from meterlake.layers.bronze import bronze_batches
 from meterlake.layers.silver import ROUTE, TIMES, to_silver, valid_trips, with_derived_columns
 from meterlake.operators.skew import broadcast_if_small
@@ -61,11 +62,9 @@ def repair_clocks(trips: DataFrame) -> DataFrame:
         F.expr(f"datediff({MID_FILE_MONTH}, pickup_date)"),
     )
     shift = F.make_dt_interval(days_off)
-    likely_seconds = f"""least(greatest(rint(trip_distance * nvl(pace, {TYPICAL_SECONDS_PER_MILE})),
-                                        {SHORTEST_ESTIMATE}), {LONGEST_ESTIMATE})"""
-    before_dropoff = from_epoch_seconds(
-        epoch_seconds("dropoff_datetime") - F.expr(f"bigint({likely_seconds})")
-    )
+    pace = F.coalesce("pace", F.lit(TYPICAL_SECONDS_PER_MILE))
+    duration = clamped(F.rint(F.col("trip_distance") * pace), SHORTEST_ESTIMATE, LONGEST_ESTIMATE)
+    before_dropoff = from_epoch_seconds(epoch_seconds("dropoff_datetime") - duration.cast("bigint"))
     recovered = is_believable("dropoff_datetime")
     pickup, dropoff = map(F.col, TIMES)
     return (

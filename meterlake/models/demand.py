@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from datetime import date, timedelta
 
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import as_id
@@ -44,12 +45,11 @@ def cluster_zones(trips: DataFrame, kinds: int = KINDS_OF_ZONE) -> DataFrame:
     are numbered from 1 by their smallest zone id; there are fewer than ``kinds`` only when there
     are fewer different profiles.
     """
-    by_hour = ", ".join(f"sum(IF(hour = {hour}, count, 0))" for hour in range(24))
     profiles = checkpointed(
         trips.groupBy(as_id("pickup_location_id"), F.hour("pickup_datetime").alias("hour"))
         .count()
         .groupBy("pickup_location_id")
-        .agg(F.sum("count").alias("trips"), F.expr(f"array({by_hour}) AS by_hour"))
+        .agg(F.sum("count").alias("trips"), _counts_by("hour", 24).alias("by_hour"))
         .where(f"trips >= {MIN_PROFILE_TRIPS}")
         .selectExpr(
             "pickup_location_id",
@@ -86,27 +86,22 @@ def forecast_pickups(
     fleet = dict(history.groupBy("pickup_date").sum("count").collect())
     fleet_trips = max(sum(fleet.values()), 1)
 
-    def outlook(day: date, fleet_forecast: float) -> str:
-        on_weekday = sum(count for past, count in fleet.items() if past.weekday() == day.weekday())
-        return f"""struct(DATE '{day}' AS pickup_date, {fleet_forecast:.17e} AS fleet_forecast,
-                          {on_weekday} / {fleet_trips} AS weekday_share)"""
-
-    by_weekday = ", ".join(f"sum(IF(weekday(pickup_date) = {day}, count, 0))" for day in range(7))
     zone_history = history.groupBy("location_id").agg(
-        F.sum("count").alias("trips"), F.expr(f"array({by_weekday}) AS by_weekday")
+        F.sum("count").alias("trips"), _counts_by("weekday(pickup_date)", 7).alias("by_weekday")
     )
-    tilt = f"""(by_weekday[weekday(pickup_date)] + {WEEKDAY_PRIOR_TRIPS})
-               / (trips * weekday_share + {WEEKDAY_PRIOR_TRIPS})"""
-    outlooks = ", ".join(map(outlook, horizon, _project_fleet(fleet, horizon)))
+    on_weekday = F.col("by_weekday")[F.weekday("pickup_date")]
+    if_like_the_fleet = F.col("trips") * (F.col("fleet_on_weekday") / fleet_trips)
+    tilt = (on_weekday + WEEKDAY_PRIOR_TRIPS) / (if_like_the_fleet + WEEKDAY_PRIOR_TRIPS)
+    forecast = F.col("fleet_forecast") * F.col("trips") / fleet_trips * tilt
     return (
         zones.join(zone_history, "location_id", "left")
-        .selectExpr("location_id", "trips", "by_weekday", f"inline(array({outlooks}))")
+        .select("location_id", "trips", "by_weekday", _fleet_outlook(fleet, horizon))
         .join(counts, ["location_id", "pickup_date"], "left")
-        .selectExpr(
+        .select(
             "location_id",
             "pickup_date",
-            "coalesce(count, 0) AS actual_trips",
-            f"coalesce(fleet_forecast * trips / {fleet_trips} * {tilt}, 0) AS forecast_trips",
+            F.zeroifnull("count").alias("actual_trips"),
+            F.zeroifnull(forecast).alias("forecast_trips"),
         )
     )
 
@@ -121,6 +116,12 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_pickups(reported_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
+def _counts_by(slot: str, slots: int) -> Column:
+    """Aggregate the column ``count`` into an array with one total per value of ``slot``, from 0."""
+    totals = (f"sum(IF({slot} = {number}, count, 0))" for number in range(slots))
+    return F.expr(f"array({', '.join(totals)})")
+
+
 def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     if clusters < 2:
         return profiles.withColumn("prediction", F.lit(0))
@@ -131,6 +132,19 @@ def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     raise RuntimeError(f"k-means left a cluster empty from each of {CLUSTER_SEEDS} starts")
 
 
+def _fleet_outlook(daily_trips: Mapping[date, int], horizon: Sequence[date]) -> Column:
+    """Generate each day ahead with the fleet's forecast and its past trips on that weekday."""
+    on_weekday = Counter()
+    for day, trips in daily_trips.items():
+        on_weekday[day.weekday()] += trips
+    days = (
+        f"""struct(DATE '{day}' AS pickup_date, {forecast:.17e} AS fleet_forecast,
+                   {on_weekday[day.weekday()]}L AS fleet_on_weekday)"""
+        for day, forecast in zip(horizon, _project_fleet(daily_trips, horizon))
+    )
+    return F.expr(f"inline(array({', '.join(days)}))")
+
+
 def _project_fleet(daily_trips: Mapping[date, int], horizon: Sequence[date]) -> np.ndarray:
     """The usual total of each weekday, times the recent level and a damped trend."""
     if not daily_trips:

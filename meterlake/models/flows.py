@@ -26,10 +26,11 @@ def rank_zones(trips: DataFrame) -> DataFrame:
     spends this share of its stops there.
     """
     flows = checkpointed(_legs(trips).groupBy(*_ENDS).agg(F.count("*").alias("weight")))
+    ends = "stack(2, origin, weight, 0L, destination, 0L, weight) AS (node, pickups, dropoffs)"
     traffic = (
-        flows.selectExpr("stack(2, origin, weight, 0L, destination, 0L, weight) AS (node, out, in)")
+        flows.selectExpr(ends)
         .groupBy("node")
-        .agg(F.sum("out").alias("pickups"), F.sum("in").alias("dropoffs"))
+        .agg(F.sum("pickups").alias("pickups"), F.sum("dropoffs").alias("dropoffs"))
     )
     return traffic.join(page_rank(flows), "node").withColumnRenamed("node", "location_id")
 

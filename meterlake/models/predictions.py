@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import trip_seconds
-from meterlake.functions.numbers import as_id
+from meterlake.functions.numbers import as_id, clamped
 from meterlake.layers.gold import CARD, CASH
 from meterlake.layers.silver import ROUTE, delivered_trips, valid_trips
 from meterlake.operators.regression import fit_linear_predictor
@@ -79,9 +79,7 @@ def predict_durations(history: DataFrame, new: DataFrame) -> DataFrame:
     log_minutes = fit_linear_predictor(
         cells, DURATION_FEATURES, "gaussian", without_data=math.log(TYPICAL_MINUTES)
     )
-    predicted = F.least(
-        F.greatest(F.exp(log_minutes), F.lit(MIN_ORDINARY_MINUTES)), F.lit(MAX_ORDINARY_MINUTES)
-    )
+    predicted = clamped(F.exp(log_minutes), MIN_ORDINARY_MINUTES, MAX_ORDINARY_MINUTES)
     return described(new).select(
         "pickup_datetime",
         *map(as_id, ROUTE),

@@ -11,6 +11,7 @@ from meterlake.functions.numbers import is_finite
 from meterlake.layers.silver import delivered_trips, valid_trips
 from meterlake.operators.running import running_totals
 from meterlake.sources.deliveries import require_deliveries
+from meterlake.sources.schemas import union_all
 
 MEASURES = ("fare_amount", "tip_amount", "total_amount", "trip_distance")
 
@@ -24,42 +25,22 @@ def measure_shifts(
     any value, and null when either has no finite values. Trips are first reduced to a count per
     distinct value, so a flat fare that a third of all trips pay is a single row.
     """
-    calendar = F.lit(list(months))
-    tally = (
-        valid_trips(silver)
-        .withColumn("place", F.array_position(calendar, F.col("month")))
-        .unpivot("place", list(measures), "measure", "value")
-        .where(is_finite("value"))
-        .groupBy("place", "measure", "value")
-        .count()
-    )
-    # A file takes part in two comparisons: its own, and the next file's as the previous one.
-    both_roles = "stack(2, place, count, 0L, place + 1, 0L, count) AS (place, current, previous)"
-    compared = (
-        tally.selectExpr("measure", "value", both_roles)
-        .where(f"place BETWEEN 2 AND {len(months)}")
-        .groupBy("place", "measure", "value")
-        .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
-    )
-    cumulated = running_totals(compared, ["place", "measure"], "value", ["current", "previous"])
-    gaps = cumulated.selectExpr(
-        "place",
-        "measure",
-        "current_total",
-        "previous_total",
-        """abs(try_divide(current_so_far, current_total)
-               - try_divide(previous_so_far, previous_total)) AS gap""",
-    )
+    month_list = F.lit(list(months)).cast("array<string>")
+    trips = valid_trips(silver).withColumn("place", F.array_position(month_list, F.col("month")))
+    counts = _counts_side_by_side(trips, measures).where(F.col("place").between(2, len(months)))
+    cumulated = running_totals(counts, ["place", "measure"], "value", ["current", "previous"])
+    current_share = F.try_divide("current_so_far", "current_total")
+    previous_share = F.try_divide("previous_so_far", "previous_total")
     every_comparison = silver.sparkSession.range(2, len(months) + 1, numPartitions=1).select(
         F.col("id").alias("place"), F.explode(F.lit(list(measures))).alias("measure")
     )
     return (
-        gaps.unionByName(every_comparison, allowMissingColumns=True)
-        .groupBy(F.element_at(calendar, F.expr("int(place)")).alias("month"), "measure")
+        union_all([cumulated, every_comparison])
+        .groupBy(F.element_at(month_list, F.col("place").cast("int")).alias("month"), "measure")
         .agg(
             F.zeroifnull(F.max("current_total")).alias("value_count"),
             F.zeroifnull(F.max("previous_total")).alias("previous_count"),
-            F.max("gap").alias("max_gap"),
+            F.max(F.abs(current_share - previous_share)).alias("max_gap"),
         )
     )
 
@@ -69,3 +50,18 @@ def fare_distribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     deliveries = require_deliveries(spark, data_dir)
     months = sorted({delivery.month for delivery in deliveries if delivery.month})
     return measure_shifts(delivered_trips(spark, deliveries), months)
+
+
+def _counts_side_by_side(trips: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """How often each value occurs in the ``current`` file at ``place`` and the ``previous`` one."""
+    # A file takes part in two comparisons: its own, and the next file's as the previous one.
+    both_roles = "stack(2, place, count, 0L, place + 1, 0L, count) AS (place, current, previous)"
+    return (
+        trips.unpivot("place", list(measures), "measure", "value")
+        .where(is_finite("value"))
+        .groupBy("place", "measure", "value")
+        .count()
+        .selectExpr("measure", "value", both_roles)
+        .groupBy("place", "measure", "value")
+        .agg(F.sum("current").alias("current"), F.sum("previous").alias("previous"))
+    )

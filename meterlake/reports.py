@@ -92,6 +92,11 @@ class Inputs:
             return self.lake.silver.read()
         return delivered_trips(self.spark, self.deliveries)
 
+    @cached_property
+    def silver_of_year(self) -> DataFrame:
+        """The silver rows that came in the year's files, for reports that go by file month."""
+        return self.silver.where(f"year = '{self.year:04d}'")
+
     @cached_property
     def trips(self) -> DataFrame:
         """The valid trips picked up in the year."""
@@ -114,16 +119,16 @@ def _reconciliation(on: Inputs) -> DataFrame:
 
 
 def _distribution_shift(on: Inputs) -> DataFrame:
-    return distributions.measure_shifts(on.silver, [f"{month:02d}" for month in on.months])
+    return distributions.measure_shifts(on.silver_of_year, [f"{month:02d}" for month in on.months])
 
 
 def _cash_model(on: Inputs) -> DataFrame:
-    split = predictions.split_at_month(on.silver, max(on.months))
+    split = predictions.split_at_month(on.silver_of_year, max(on.months))
     return predictions.predict_cash(*split, on.zones)
 
 
 def _duration_model(on: Inputs) -> DataFrame:
-    split = predictions.split_at_month(on.silver, max(on.months))
+    split = predictions.split_at_month(on.silver_of_year, max(on.months))
     return predictions.predict_durations(*split)
 
 
@@ -160,13 +165,13 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "column_status": _column_status,
     "column_status_diff": lambda on: _column_status(on, only_differences=True),
     "quality_report": lambda on: validity.summarize_quality(on.silver),
-    "invalid_reasons": lambda on: validity.count_rule_failures(on.silver),
+    "invalid_reasons": lambda on: validity.count_rule_failures(on.silver_of_year),
     "anomaly_impact": lambda on: validity.measure_anomaly_impact(on.silver, on.year),
     "vendor_daily_quality": lambda on: validity.rate_vendors(on.silver),
-    "implausible_valid_trips": lambda on: plausibility.flag_implausible(on.silver),
+    "implausible_valid_trips": lambda on: plausibility.flag_implausible(on.silver_of_year),
     "partition_contamination": lambda on: plausibility.measure_contamination(on.silver, on.year),
-    "fare_total_mismatch": lambda on: plausibility.check_totals(on.silver),
-    "trip_key_duplicates": lambda on: plausibility.find_repeated_keys(on.silver),
+    "fare_total_mismatch": lambda on: plausibility.check_totals(on.silver_of_year),
+    "trip_key_duplicates": lambda on: plausibility.find_repeated_keys(on.silver_of_year),
     "silver_column_tests": lambda on: table_tests.check_silver_columns(on.silver, on.zones),
     "layer_reconciliation": _reconciliation,
     "fare_distribution_shift": _distribution_shift,
@@ -192,7 +197,7 @@ REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
     "approx_distinct_routes": lambda on: routes.estimate_routes(routes.stored_summaries(on.lake)),
     "approx_heavy_routes": lambda on: routes.notable_routes(on.trips),
     "fare_outlier_trimming": lambda on: fares.trim_fares(on.trips),
-    "fare_model": lambda on: fares.fit_tariffs(on.silver),
+    "fare_model": lambda on: fares.fit_tariffs(on.silver_of_year),
     "daily_fare_index": lambda on: fares.index_fares(on.trips),
     "zone_flow_rank": lambda on: flows.rank_zones(on.trips),
     "zone_travel_times": lambda on: flows.travel_times(on.trips, on.zones),

@@ -73,13 +73,17 @@ class Table:
         """Replace the whole table. It does not exist for readers until the write has finished."""
         file_size = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
         self._write(rows, partitionOverwriteMode="static", **file_size)
+        self._record_schema(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
         """Replace or add the partitions that ``rows`` fall into, and accept their new columns.
 
         Other partitions are not touched, and doing it twice is the same as doing it once.
         """
-        self._write(self._with_stored_columns(rows), partitionOverwriteMode="dynamic")
+        if self.exists():
+            self._write(self._admit_columns(rows), partitionOverwriteMode="dynamic")
+        else:
+            self.overwrite(rows)
 
     def empty_partition(self, **partition: str) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot express."""
@@ -93,18 +97,22 @@ class Table:
         Spark's file sink keeps its own list of committed files, which :meth:`read` follows. A table
         that is fed this way must not be written to in any other.
         """
-        rows = self._with_stored_columns(rows)
-        storage.write_record(self.spark, self._schema_path, rows.schema.jsonValue())
-        writer = rows.writeStream.format("parquet").option("path", self.path)
+        writer = self._admit_columns(rows).writeStream.format("parquet").option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 
-    def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
-        return conform(rows, merged([self.schema(), rows.schema])) if self.exists() else rows
+    def _admit_columns(self, rows: DataFrame) -> DataFrame:
+        """Record new columns before their values are written, so that no stop can hide those."""
+        if self.exists():
+            rows = conform(rows, merged([self.schema(), rows.schema]))
+        self._record_schema(rows)
+        return rows
 
     def _write(self, rows: DataFrame, **options: str | int) -> None:
         writer = rows.write.mode("overwrite").options(**options)
         with unsorted_writes(rows.sparkSession):
             writer.partitionBy(*self.partition_by).parquet(self.path)
+
+    def _record_schema(self, rows: DataFrame) -> None:
         storage.write_record(self.spark, self._schema_path, rows.schema.jsonValue())
 
     @property

@@ -4,6 +4,9 @@ import logging
 from collections import Counter
 from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
 from meterlake.landing import completeness, inspection, transfers
 from meterlake.sources.deliveries import find_deliveries, read_deliveries
 from tests.builders import FEBRUARY, JANUARY, JANUARY_TYPES, land, trip, write_trips
@@ -57,6 +60,14 @@ def test_the_inventory_lists_good_empty_broken_and_split_files(spark, landing):
     assert described == spark.read.parquet(str(good)).dtypes
 
 
+def test_the_inventory_survives_foreign_types_and_vanishing_files(spark, landing):
+    pq.write_table(pa.table({"seats": pa.array([4], pa.uint64())}), Path(landing, "cabs.parquet"))
+    Path(landing, "upload.tmp").touch()
+    listing = transfers.take_inventory(spark, landing)
+    Path(landing, "upload.tmp").unlink()
+    assert [row.file_schema for row in listing.collect()] == [[("seats", "uint64")]]
+
+
 def test_fetching_follows_the_plan_and_reports_failures(spark, landing, tmp_path):
     names = [f"green_tripdata_2024-{month:02d}.parquet" for month in (5, 6, 7, 8)]
     published = tmp_path / "published"

@@ -42,9 +42,15 @@ def test_append_leaves_stored_months_untouched_and_evolves_the_schema(spark, lan
 def test_an_append_that_stops_after_its_rows_is_redone_without_doubling(landing, lake, monkeypatch):
     deliveries = [deliver(landing, table, [trip(), trip()]) for table in (JANUARY, FEBRUARY)]
     append_bronze(lake, deliveries[:1])
+    write_record = storage.write_record
+
+    def stop_at_the_receipt(spark, path, record):
+        (stop if "/_receipts/" in path else write_record)(spark, path, record)
+
     with monkeypatch.context() as patched, pytest.raises(OSError, match="stopped"):
-        patched.setattr(storage, "write_record", stop)
+        patched.setattr(storage, "write_record", stop_at_the_receipt)
         append_bronze(lake, deliveries)
+    assert lake.bronze.read().count() == 4
     assert append_bronze(lake, deliveries) == {deliveries[1]: 2}
     assert lake.bronze.read().count() == 4
 
