@@ -9,6 +9,7 @@ from argparse import Namespace
 from collections.abc import Callable, Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.estimates import routes
@@ -25,6 +26,7 @@ from meterlake.session import build_session
 from meterlake.sources import deliveries
 from meterlake.sources.deliveries import Delivery
 from meterlake.sources.jdbc import Database
+from meterlake.sources.lake import Lake
 from meterlake.sources.schemas import SchemaError
 from meterlake.streaming import arrivals, figures, rows, sinks
 
@@ -34,6 +36,7 @@ PASSWORD_VARIABLE = "METERLAKE_EXPORT_PASSWORD"
 
 # Failures that the message alone explains; anything else keeps its traceback.
 EXPECTED_FAILURES = (
+    AnalysisException,
     ExpectationsFailed,
     FileNotFoundError,
     MissingOption,
@@ -41,14 +44,15 @@ EXPECTED_FAILURES = (
     refresh.StageFailed,
 )
 
-STREAMS: dict[str, Callable[[Inputs, DataFrame], DataFrame]] = {
-    "bronze": lambda on, landed: rows.feed_bronze(on.lake, landed),
-    "silver": lambda on, trips: rows.feed_silver(on.lake, trips),
-    "distinct-trips": lambda on, trips: rows.feed_distinct_trips(on.lake, trips, on.year),
-    "daily-revenue": lambda on, trips: figures.feed_daily_revenue(on.lake, trips, on.year),
-    "hourly-quality": lambda on, trips: figures.feed_hourly_quality(on.lake, trips),
-    "zone-demand": lambda on, trips: figures.feed_zone_demand(on.lake, trips, on.year),
-    "closed-books": lambda on, trips: figures.feed_closed_books(on.lake, trips),
+# How each stream is fed, given the lake, the arriving rows and the reporting year.
+STREAMS: dict[str, Callable[[Lake, DataFrame, int], DataFrame]] = {
+    "bronze": lambda lake, landed, _: rows.feed_bronze(lake, landed),
+    "silver": lambda lake, trips, _: rows.feed_silver(lake, trips),
+    "distinct-trips": rows.feed_distinct_trips,
+    "daily-revenue": figures.feed_daily_revenue,
+    "hourly-quality": lambda lake, trips, _: figures.feed_hourly_quality(lake, trips),
+    "zone-demand": figures.feed_zone_demand,
+    "closed-books": lambda lake, trips, _: figures.feed_closed_books(lake, trips),
 }
 
 Job = Callable[[Inputs, Namespace], DataFrame | None]
@@ -67,58 +71,58 @@ def _job(name: str, arguments: dict[str, dict[str, Any]] | None = None) -> Calla
 
 
 @_job("fetch-plan")
-def _fetch_plan(on: Inputs, args: Namespace) -> DataFrame:
+def _fetch_plan(inputs: Inputs, args: Namespace) -> DataFrame:
     """Decide for every landing folder which monthly files to skip, fetch or fetch again."""
-    listing = on.listing
+    listing = inputs.listing
     if listing.isEmpty():
-        listing = transfers.with_folder(listing, on.landing)
-    return completeness.plan_fetches(listing, on.service, on.year, on.months)
+        listing = transfers.with_folder(listing, inputs.landing)
+    return completeness.plan_fetches(listing, inputs.service, inputs.year, inputs.months)
 
 
 @_job("fetch", {"--from-url": {"required": True, "help": "where the monthly files are published"}})
-def _fetch(on: Inputs, args: Namespace) -> DataFrame:
+def _fetch(inputs: Inputs, args: Namespace) -> DataFrame:
     """Download the monthly files that are missing or empty."""
-    outcomes = transfers.fetch_files(_fetch_plan(on, args), args.from_url)
+    outcomes = transfers.fetch_files(_fetch_plan(inputs, args), args.from_url)
     transfers.require_fetched(outcomes)
     return outcomes
 
 
 @_job("bronze", {"--append": {"action": "store_true", "help": "add only files not loaded yet"}})
-def _bronze(on: Inputs, args: Namespace) -> None:
+def _bronze(inputs: Inputs, args: Namespace) -> None:
     """Load the landed monthly files into bronze, replacing it."""
     load = bronze.append_bronze if args.append else bronze.load_bronze
-    load(on.lake, deliveries.find_deliveries(on.spark, on.landing, on.service, on.year))
+    load(inputs.lake, deliveries.find_deliveries(inputs.spark, *inputs.selection))
 
 
 @_job("bronze-month", {"month": {"type": int}})
-def _bronze_month(on: Inputs, args: Namespace) -> DataFrame:
+def _bronze_month(inputs: Inputs, args: Namespace) -> DataFrame:
     """Preview one file month of bronze, or write all of it to --output."""
-    month = lineage.file_month(on.lake.bronze.read(), on.year, args.month)
+    month = lineage.file_month(inputs.lake.bronze.read(), inputs.year, args.month)
     return month if args.output else lineage.preview(month)
 
 
 @_job("silver")
-def _silver(on: Inputs, args: Namespace) -> None:
+def _silver(inputs: Inputs, args: Namespace) -> None:
     """Rebuild silver from bronze."""
-    silver.build_silver(on.lake)
+    silver.build_silver(inputs.lake)
 
 
 @_job("gold")
-def _gold(on: Inputs, args: Namespace) -> None:
+def _gold(inputs: Inputs, args: Namespace) -> None:
     """Rebuild the daily mart of all pickup years from silver."""
-    gold.build_daily_revenue(on.lake)
+    gold.build_daily_revenue(inputs.lake)
 
 
 @_job("publish", {"--table": {"default": gold.PUBLISHED_TABLE, "help": "name in the catalog"}})
-def _publish(on: Inputs, args: Namespace) -> None:
+def _publish(inputs: Inputs, args: Namespace) -> None:
     """Rebuild the published daily mart of one pickup year from silver."""
-    gold.publish_daily_revenue(on.lake, on.year, args.table)
+    gold.publish_daily_revenue(inputs.lake, inputs.year, args.table)
 
 
 @_job("test-mart")
-def _test_mart(on: Inputs, args: Namespace) -> DataFrame:
+def _test_mart(inputs: Inputs, args: Namespace) -> DataFrame:
     """Test the published mart, and fail if any test does."""
-    return table_tests.check_published_mart(on.lake)
+    return table_tests.check_published_mart(inputs.lake)
 
 
 @_job(
@@ -130,13 +134,13 @@ def _test_mart(on: Inputs, args: Namespace) -> DataFrame:
         "--retry-delay": {"type": float, "default": refresh.RETRY_DELAY_SECONDS, "help": "seconds"},
     },
 )
-def _refresh(on: Inputs, args: Namespace) -> DataFrame:
+def _refresh(inputs: Inputs, args: Namespace) -> DataFrame:
     """Run the monthly job: check landing, then bronze, silver, publish and test-mart."""
     plan = increments.incremental_stages if args.incremental else refresh.monthly_stages
-    stages = plan(on.lake, on.landing, on.service, on.year, on.months, args.from_url)
-    attempts = refresh.run_stages(on.lake, stages, args.run_id, args.retry_delay)
-    landed = bronze.to_bronze(on.spark, on.deliveries)
-    return refresh.summarize_run(on.lake, landed, attempts).orderBy("position")
+    stages = plan(inputs.lake, *inputs.selection, inputs.months, args.from_url)
+    attempts = refresh.run_stages(inputs.lake, stages, args.run_id, args.retry_delay)
+    landed = bronze.to_bronze(inputs.spark, inputs.deliveries)
+    return refresh.summarize_run(inputs.lake, landed, attempts).orderBy("position")
 
 
 @_job(
@@ -147,75 +151,84 @@ def _refresh(on: Inputs, args: Namespace) -> DataFrame:
         "--table": {"default": gold.PUBLISHED_TABLE},
     },
 )
-def _export(on: Inputs, args: Namespace) -> None:
+def _export(inputs: Inputs, args: Namespace) -> None:
     """Replace a table in a relational database with the published mart."""
     database = Database(args.url, args.user, os.environ.get(PASSWORD_VARIABLE))
-    export.export_mart(on.lake, database, args.table)
+    export.export_mart(inputs.lake, database, args.table)
 
 
 @_job("marts")
-def _marts(on: Inputs, args: Namespace) -> None:
+def _marts(inputs: Inputs, args: Namespace) -> None:
     """Rebuild the zone mart, the payment mart and the daily route summaries from silver."""
-    breakdowns.build_zone_mart(on.lake, on.trips, on.zones)
-    breakdowns.build_payment_mart(on.lake, on.trips)
-    routes.build_route_summaries(on.lake, on.trips)
+    breakdowns.build_zone_mart(inputs.lake, inputs.trips, inputs.zones)
+    breakdowns.build_payment_mart(inputs.lake, inputs.trips)
+    routes.build_route_summaries(inputs.lake, inputs.trips)
 
 
 @_job("service-mart", {"--services": {"nargs": "+", "default": breakdowns.SERVICES}})
-def _service_mart(on: Inputs, args: Namespace) -> DataFrame:
+def _service_mart(inputs: Inputs, args: Namespace) -> DataFrame:
     """Store one silver table for several services and their daily mart."""
-    return breakdowns.build_service_mart(on.lake, on.landing, args.services, on.year)
+    return breakdowns.build_service_mart(inputs.lake, inputs.landing, args.services, inputs.year)
 
 
-@_job("diff", {"original": {"help": "a monthly file"}, "reissue": {"help": "its replacement"}})
-def _diff(on: Inputs, args: Namespace) -> DataFrame:
+@_job(
+    "diff",
+    {
+        "original": {"help": "a monthly file"},
+        "reissue": {"help": "its replacement"},
+        "--by-trip": {"action": "store_true", "help": "pair the old and new rows of each trip"},
+    },
+)
+def _diff(inputs: Inputs, args: Namespace) -> DataFrame:
     """List the rows that a republished file adds or withdraws."""
-    return reissues.diff_rows(*map(on.spark.read.parquet, (args.original, args.reissue)))
+    differences = reissues.diff_rows(*map(inputs.spark.read.parquet, (args.original, args.reissue)))
+    return reissues.explain_differences(differences) if args.by_trip else differences
 
 
 @_job("replace-month", {"reissue": {"help": "a file whose name gives the month it replaces"}})
-def _replace_month(on: Inputs, args: Namespace) -> None:
+def _replace_month(inputs: Inputs, args: Namespace) -> None:
     """Replace one month of silver with its republished file."""
-    reissues.replace_month(on.lake, Delivery.at(args.reissue))
+    reissues.replace_month(inputs.lake, Delivery.at(args.reissue))
 
 
 @_job("upsert", {"files": {"nargs": "+", "help": "new or republished monthly files"}})
-def _upsert(on: Inputs, args: Namespace) -> None:
+def _upsert(inputs: Inputs, args: Namespace) -> None:
     """Merge monthly files into the incremental mart, one version each."""
     for path in args.files:
-        version = incremental.apply_deliveries(on.lake, [Delivery.at(path)])
+        version = incremental.apply_deliveries(inputs.lake, [Delivery.at(path)])
         log.info("The incremental mart is at version %d after %s", version, path)
 
 
 @_job("compare-versions", {"old": {"type": int}, "new": {"type": int, "nargs": "?"}})
-def _compare_versions(on: Inputs, args: Namespace) -> DataFrame:
+def _compare_versions(inputs: Inputs, args: Namespace) -> DataFrame:
     """Show which days differ between a version of the incremental mart and a later or the last."""
-    mart = on.lake.incremental_mart
+    mart = inputs.lake.incremental_mart
     return reissues.compare_marts(mart.read(args.old), mart.read(args.new))
 
 
 @_job("quarantine")
-def _quarantine(on: Inputs, args: Namespace) -> None:
+def _quarantine(inputs: Inputs, args: Namespace) -> None:
     """Rebuild the audit table of invalid trips from silver."""
-    validity.build_quarantine(on.lake, on.silver)
+    validity.build_quarantine(inputs.lake, inputs.silver)
 
 
 @_job("deduplicate")
-def _deduplicate(on: Inputs, args: Namespace) -> None:
+def _deduplicate(inputs: Inputs, args: Namespace) -> None:
     """Rebuild the copy of silver that holds each trip once."""
-    duplicates.build_deduplicated(on.lake, on.silver)
+    duplicates.build_deduplicated(inputs.lake, inputs.silver)
 
 
 @_job("by-pickup-month")
-def _by_pickup_month(on: Inputs, args: Namespace) -> DataFrame:
+def _by_pickup_month(inputs: Inputs, args: Namespace) -> DataFrame:
     """Rebuild the copy of silver that is partitioned by true pickup month."""
-    return layout.measure_pickup_months(layout.build_by_pickup_month(on.lake, on.silver, on.year))
+    stored = layout.build_by_pickup_month(inputs.lake, inputs.silver, inputs.year)
+    return layout.measure_pickup_months(stored)
 
 
 @_job("compact", {"--rows-per-file": {"type": int, "default": layout.ROWS_PER_FILE}})
-def _compact(on: Inputs, args: Namespace) -> DataFrame:
+def _compact(inputs: Inputs, args: Namespace) -> DataFrame:
     """Rewrite silver as few files ordered by pickup time."""
-    return layout.compact(on.lake.silver, args.rows_per_file)
+    return layout.compact(inputs.lake.silver, args.rows_per_file)
 
 
 @_job(
@@ -226,13 +239,13 @@ def _compact(on: Inputs, args: Namespace) -> DataFrame:
         "--files-per-batch": {"type": int},
     },
 )
-def _stream(on: Inputs, args: Namespace) -> None:
+def _stream(inputs: Inputs, args: Namespace) -> None:
     """Feed a streamed table with whatever has landed since its last run."""
     source = arrivals.arriving_bronze if args.name == "bronze" else arrivals.arriving_trips
 
     def feed() -> None:
-        arriving = source(on.spark, on.landing, on.service, on.year, args.files_per_batch)
-        STREAMS[args.name](on, arriving)
+        arriving = source(inputs.spark, *inputs.selection, args.files_per_batch)
+        STREAMS[args.name](inputs.lake, arriving, inputs.year)
 
     if args.every is None:
         feed()
@@ -241,15 +254,15 @@ def _stream(on: Inputs, args: Namespace) -> None:
 
 
 @_job("sql", {"statement": {"help": "Spark SQL"}})
-def _sql(on: Inputs, args: Namespace) -> DataFrame:
+def _sql(inputs: Inputs, args: Namespace) -> DataFrame:
     """Query the views bronze_trips, staging_trips and gold_daily_revenue."""
-    return views.run_sql(on.lake, args.statement)
+    return views.run_sql(inputs.lake, args.statement)
 
 
 @_job("report", {"name": {"choices": REPORTS, "metavar": "NAME", "help": "one of %(choices)s"}})
-def _report(on: Inputs, args: Namespace) -> DataFrame:
+def _report(inputs: Inputs, args: Namespace) -> DataFrame:
     """Compute a report from stored silver or, without --lake, straight from landing."""
-    return REPORTS[args.name](on)
+    return REPORTS[args.name](inputs)
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -258,17 +271,22 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = spark or build_session(f"meterlake {args.job}")
-    on = Inputs(spark, args.service, args.year, args.months, args.landing, args.lake, args.listing)
+    inputs = Inputs(
+        spark, args.service, args.year, args.months, args.landing, args.lake, args.listing
+    )
     try:
-        result = args.run(on, args)
+        _deliver(args.run(inputs, args), args)
     except EXPECTED_FAILURES as failure:
         log.error("%s", failure)
         return 1
+    return 0
+
+
+def _deliver(result: DataFrame | None, args: Namespace) -> None:
     if result is not None and args.output:
         result.write.parquet(args.output)
     elif result is not None:
         result.show(args.show, truncate=False)
-    return 0
 
 
 def _location(path: str) -> str:

@@ -6,12 +6,14 @@ by counting each kind per such key, so no pairs are formed however often a trip
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import month_label, picked_up_in
+from meterlake.functions.numbers import is_finite
 from meterlake.functions.validity import is_valid_trip
-from meterlake.layers.silver import ROUTE, TIMES, landed_trips
+from meterlake.layers.gold import CARD, CASH
+from meterlake.layers.silver import ROUTE, TIMES, landed_trips, reported_trips
 from meterlake.sources.deliveries import DEFAULT_YEAR
 
 # The steps from published to settled revenue, and the trips that one key's records add to each.
@@ -23,6 +25,10 @@ BRIDGE_STEPS = {
     "settled": "1 - least(reversals, 1)",
 }
 
+# Tips are compared within bands of fares this many dollars wide; the last band is open-ended.
+FARE_BAND_WIDTH = 5
+TOP_FARE_BAND = 100
+
 
 def net_of_reversals(silver: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Daily trips and revenue before and after taking out the trips that were refunded.
@@ -68,6 +74,44 @@ def bridge_revenue(silver: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     )
 
 
+def estimate_cash_tips(trips: DataFrame) -> DataFrame:
+    """Each day's mean tip as recorded, and with the tips of cash trips estimated.
+
+    Meters do not see cash tips, so the mart's ``avg_tip`` falls whenever more people pay cash. Here
+    a cash trip is credited with the mean tip of that month's card trips in the same band of fares,
+    and keeps its recorded tip if there are none. Trips without a finite fare and tip stay out.
+    """
+    band = F.floor(F.least("fare_amount", F.lit(TOP_FARE_BAND)) / FARE_BAND_WIDTH)
+    by_card, in_cash = F.col("payment_type") == CARD, F.col("payment_type") == CASH
+    tip = F.col("tip_amount")
+    bands = (
+        trips.where(is_finite("fare_amount") & is_finite("tip_amount"))
+        .groupBy("pickup_date", band.alias("band"))
+        .agg(
+            F.count("*").alias("trips"),
+            F.sum(tip).alias("tips"),
+            F.count_if(by_card).alias("card_trips"),
+            F.sum(F.when(by_card, tip)).alias("card_tips"),
+            F.count_if(in_cash).alias("cash_trips"),
+            F.sum(F.when(in_cash, tip)).alias("cash_tips"),
+        )
+    )
+    alike = Window.partitionBy(F.trunc("pickup_date", "month"), "band")
+    card_tip = F.try_divide(F.sum("card_tips").over(alike), F.sum("card_trips").over(alike))
+    unrecorded = F.zeroifnull(F.col("cash_trips") * card_tip - F.col("cash_tips"))
+    return (
+        bands.withColumn("unrecorded", unrecorded)
+        .groupBy("pickup_date")
+        .agg(
+            F.sum("trips").alias("trips"),
+            F.sum("cash_trips").alias("cash_trips"),
+            F.sum("unrecorded").alias("unrecorded_tips"),
+            (F.sum("tips") / F.sum("trips")).alias("recorded_avg_tip"),
+            ((F.sum("tips") + F.sum("unrecorded")) / F.sum("trips")).alias("estimated_avg_tip"),
+        )
+    )
+
+
 def reversal_netting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily revenue without the refunded trips, which the published mart still counts."""
     return net_of_reversals(landed_trips(spark, data_dir))
@@ -78,6 +122,11 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     return bridge_revenue(landed_trips(spark, data_dir))
 
 
+def cash_tip_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mean tips with unrecorded cash tips put back, so payment habits do not skew them."""
+    return estimate_cash_tips(reported_trips(spark, data_dir))
+
+
 def _count_records(silver: DataFrame, year: int, **kinds: Column) -> DataFrame:
     """Per trip of ``year`` that has records of ``kinds``: their numbers, and its ``reversals``."""
     flags = {**kinds, "reversals": F.col("total_amount") < 0}

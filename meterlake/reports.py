@@ -15,7 +15,7 @@ from meterlake.layers.bronze import to_bronze
 from meterlake.layers.gold import first_days
 from meterlake.layers.silver import delivered_trips, valid_trips
 from meterlake.marts import breakdowns, periods, restatements, traffic
-from meterlake.models import anomalies, clocks, demand, fares, flows, predictions
+from meterlake.models import anomalies, clocks, demand, detours, fares, flows, predictions
 from meterlake.quality import distributions, lineage, plausibility, table_tests, validity, volumes
 from meterlake.serving import dashboard
 from meterlake.sources.deliveries import (
@@ -58,6 +58,16 @@ class Inputs:
             raise MissingOption("This job needs --lake")
         return Lake(self.spark, self.lake_root)
 
+    @property
+    def selection(self) -> tuple[str, str, int]:
+        """The landing folder, service and year that together select the monthly files."""
+        return self.landing, self.service, self.year
+
+    @property
+    def last_month(self) -> int:
+        """The latest month that is expected to have landed."""
+        return max(self.months)
+
     @property
     def period(self) -> tuple[date, date]:
         """The first day of ``months`` and the first day after them."""
@@ -66,7 +76,7 @@ class Inputs:
     @cached_property
     def deliveries(self) -> list[Delivery]:
         """The service's monthly files of the year."""
-        return require_deliveries(self.spark, self.landing, self.service, self.year)
+        return require_deliveries(self.spark, *self.selection)
 
     @cached_property
     def files(self) -> dict[Delivery, DataFrame]:
@@ -102,110 +112,130 @@ class Inputs:
         """The valid trips picked up in the year."""
         return valid_trips(self.silver, self.year)
 
+    @cached_property
+    def positioned(self) -> DataFrame:
+        """Silver rows straight from landing, with their places in their files."""
+        return clocks.positioned_trips(self.spark, self.deliveries)
+
     @cached_property
     def mart(self) -> DataFrame:
         """The published daily mart."""
         return self.lake.published_mart.read()
 
 
-def _column_status(on: Inputs, only_differences: bool = False) -> DataFrame:
-    latest = on.files[on.deliveries[-1]]
-    return lineage.compare_columns(latest, on.lake.bronze.read(), only_differences)
+Report = Callable[[Inputs], DataFrame]
 
 
-def _reconciliation(on: Inputs) -> DataFrame:
-    landing = to_bronze(on.spark, on.deliveries)
-    return table_tests.reconcile_layers(landing, on.lake, on.year)
+def _given(function: Callable[..., DataFrame], *input_names: str) -> Report:
+    """The report that calls ``function`` with the attributes of :class:`Inputs` of these names."""
+    return lambda inputs: function(*(getattr(inputs, name) for name in input_names))
 
 
-def _distribution_shift(on: Inputs) -> DataFrame:
-    return distributions.measure_shifts(on.silver_of_year, [f"{month:02d}" for month in on.months])
+def _column_status(inputs: Inputs, only_differences: bool = False) -> DataFrame:
+    latest = inputs.files[inputs.deliveries[-1]]
+    return lineage.compare_columns(latest, inputs.lake.bronze.read(), only_differences)
 
 
-def _cash_model(on: Inputs) -> DataFrame:
-    split = predictions.split_at_month(on.silver_of_year, max(on.months))
-    return predictions.predict_cash(*split, on.zones)
+def _reconciliation(inputs: Inputs) -> DataFrame:
+    landing = to_bronze(inputs.spark, inputs.deliveries)
+    return table_tests.reconcile_layers(landing, inputs.lake, inputs.year)
 
 
-def _duration_model(on: Inputs) -> DataFrame:
-    split = predictions.split_at_month(on.silver_of_year, max(on.months))
-    return predictions.predict_durations(*split)
+def _distribution_shift(inputs: Inputs) -> DataFrame:
+    months = [f"{month:02d}" for month in inputs.months]
+    return distributions.measure_shifts(inputs.silver_of_year, months)
+
 
+def _trips_in_progress(inputs: Inputs) -> DataFrame:
+    return traffic.count_active(valid_trips(inputs.silver), *inputs.period)
 
-def _forecast(on: Inputs) -> DataFrame:
-    start = on.period[1] - timedelta(demand.FORECAST_DAYS)
-    return demand.forecast_pickups(on.trips, on.zones, start)
 
+def _distinct_routes(inputs: Inputs) -> DataFrame:
+    return routes.estimate_routes(routes.stored_summaries(inputs.lake))
 
-def _anomaly_scores(on: Inputs) -> DataFrame:
-    return anomalies.score_trips(on.silver, anomalies.learn_norms(on.silver))
 
+def _cash_model(inputs: Inputs) -> DataFrame:
+    split = predictions.split_at_month(inputs.silver_of_year, inputs.last_month)
+    return predictions.predict_cash(*split, inputs.zones)
 
-def _positioned(on: Inputs) -> DataFrame:
-    return clocks.positioned_trips(on.spark, on.deliveries)
+
+def _duration_model(inputs: Inputs) -> DataFrame:
+    split = predictions.split_at_month(inputs.silver_of_year, inputs.last_month)
+    return predictions.predict_durations(*split)
 
 
-REPORTS: dict[str, Callable[[Inputs], DataFrame]] = {
-    "landing_inventory": lambda on: on.listing,
-    "landing_manifest": lambda on: completeness.classify_files(on.listing, on.service, on.year),
-    "landing_gaps": lambda on: completeness.find_gaps(on.listing, on.year, max(on.months)),
-    "landing_admission": lambda on: completeness.admit_files(on.listing),
-    "landing_timeliness": lambda on: completeness.measure_timeliness(on.listing),
-    "schema_drift": lambda on: drift.drifting_columns(on.listing, on.service, on.year),
-    "schema_drift_detail": lambda on: drift.drifting_types_by_file(on.listing, on.service, on.year),
-    "case_collisions": lambda on: drift.respelled_columns(on.listing, on.service, on.year),
-    "bronze_merged_schema": lambda on: drift.merge_schemas(on.listing, on.service, on.year),
-    "schema_change_log": lambda on: drift.trace_schema_changes(on.listing),
-    "landing_shape": lambda on: inspection.measure_shapes(on.files),
-    "landing_sample": lambda on: inspection.draw_sample(on.files),
-    "non_null_profile": lambda on: inspection.count_filled(on.files),
-    "dtype_matrix": lambda on: inspection.compare_types(on.files),
-    "bronze_schema": lambda on: lineage.list_columns(on.lake.bronze.read()),
-    "bronze_load_audit": lambda on: lineage.audit_loads(on.lake.bronze.read()),
+def _forecast(inputs: Inputs) -> DataFrame:
+    start = inputs.period[1] - timedelta(demand.FORECAST_DAYS)
+    return demand.forecast_pickups(inputs.trips, inputs.zones, start)
+
+
+def _anomaly_scores(inputs: Inputs) -> DataFrame:
+    return anomalies.score_trips(inputs.silver, anomalies.learn_norms(inputs.silver))
+
+
+REPORTS: dict[str, Report] = {
+    "landing_inventory": lambda inputs: inputs.listing,
+    "landing_manifest": _given(completeness.classify_files, "listing", "service", "year"),
+    "landing_gaps": _given(completeness.find_gaps, "listing", "year", "last_month"),
+    "landing_admission": _given(completeness.admit_files, "listing"),
+    "landing_timeliness": _given(completeness.measure_timeliness, "listing"),
+    "schema_drift": _given(drift.drifting_columns, "listing", "service", "year"),
+    "schema_drift_detail": _given(drift.drifting_types_by_file, "listing", "service", "year"),
+    "case_collisions": _given(drift.respelled_columns, "listing", "service", "year"),
+    "bronze_merged_schema": _given(drift.merge_schemas, "listing", "service", "year"),
+    "schema_change_log": _given(drift.trace_schema_changes, "listing"),
+    "landing_shape": _given(inspection.measure_shapes, "files"),
+    "landing_sample": _given(inspection.draw_sample, "files"),
+    "non_null_profile": _given(inspection.count_filled, "files"),
+    "dtype_matrix": _given(inspection.compare_types, "files"),
+    "bronze_schema": lambda inputs: lineage.list_columns(inputs.lake.bronze.read()),
+    "bronze_load_audit": lambda inputs: lineage.audit_loads(inputs.lake.bronze.read()),
     "column_status": _column_status,
-    "column_status_diff": lambda on: _column_status(on, only_differences=True),
-    "quality_report": lambda on: validity.summarize_quality(on.silver),
-    "invalid_reasons": lambda on: validity.count_rule_failures(on.silver_of_year),
-    "anomaly_impact": lambda on: validity.measure_anomaly_impact(on.silver, on.year),
-    "vendor_daily_quality": lambda on: validity.rate_vendors(on.silver),
-    "implausible_valid_trips": lambda on: plausibility.flag_implausible(on.silver_of_year),
-    "partition_contamination": lambda on: plausibility.measure_contamination(on.silver, on.year),
-    "fare_total_mismatch": lambda on: plausibility.check_totals(on.silver_of_year),
-    "trip_key_duplicates": lambda on: plausibility.find_repeated_keys(on.silver_of_year),
-    "silver_column_tests": lambda on: table_tests.check_silver_columns(on.silver, on.zones),
+    "column_status_diff": lambda inputs: _column_status(inputs, only_differences=True),
+    "quality_report": _given(validity.summarize_quality, "silver"),
+    "invalid_reasons": _given(validity.count_rule_failures, "silver_of_year"),
+    "anomaly_impact": _given(validity.measure_anomaly_impact, "silver", "year"),
+    "vendor_daily_quality": _given(validity.rate_vendors, "silver"),
+    "implausible_valid_trips": _given(plausibility.flag_implausible, "silver_of_year"),
+    "partition_contamination": _given(plausibility.measure_contamination, "silver", "year"),
+    "fare_total_mismatch": _given(plausibility.check_totals, "silver_of_year"),
+    "trip_key_duplicates": _given(plausibility.find_repeated_keys, "silver_of_year"),
+    "silver_column_tests": _given(table_tests.check_silver_columns, "silver", "zones"),
     "layer_reconciliation": _reconciliation,
     "fare_distribution_shift": _distribution_shift,
-    "late_arrival_profile": lambda on: volumes.profile_lateness(on.silver),
-    "daily_volume_alerts": lambda on: volumes.watch_volumes(on.trips, *on.period),
-    "mart_preview": lambda on: first_days(on.mart),
-    "dashboard_kpis": lambda on: dashboard.headline_figures(on.mart),
-    "dashboard_revenue_series": lambda on: dashboard.revenue_series(on.mart),
-    "dashboard_payment_shares": lambda on: dashboard.payment_shares(on.mart),
-    "dashboard_detail_table": lambda on: dashboard.detail_table(on.mart),
-    "kpi_rollup": lambda on: periods.roll_up(on.trips),
-    "revenue_trend": lambda on: periods.trend(on.trips),
-    "reversal_netting": lambda on: restatements.net_of_reversals(on.silver, on.year),
-    "revenue_bridge": lambda on: restatements.bridge_revenue(on.silver, on.year),
-    "zone_daily_revenue": lambda on: breakdowns.revenue_by_zone(on.trips, on.zones),
-    "payment_tip_mart": lambda on: breakdowns.revenue_by_payment(on.trips),
-    "top_routes": lambda on: traffic.rank_routes(on.trips, on.zones),
-    "hourly_speed_profile": lambda on: traffic.profile_speeds(on.trips, on.zones),
-    "trips_in_progress": lambda on: traffic.count_active(valid_trips(on.silver), *on.period),
-    "zone_flow_imbalance": lambda on: traffic.balance_flows(on.trips, on.zones),
-    "approx_daily_quantiles": lambda on: columns.estimate_daily_quantiles(on.trips),
-    "approx_column_cardinality": lambda on: columns.estimate_cardinalities(on.files),
-    "approx_distinct_routes": lambda on: routes.estimate_routes(routes.stored_summaries(on.lake)),
-    "approx_heavy_routes": lambda on: routes.notable_routes(on.trips),
-    "fare_outlier_trimming": lambda on: fares.trim_fares(on.trips),
-    "fare_model": lambda on: fares.fit_tariffs(on.silver_of_year),
-    "daily_fare_index": lambda on: fares.index_fares(on.trips),
-    "zone_flow_rank": lambda on: flows.rank_zones(on.trips),
-    "zone_travel_times": lambda on: flows.travel_times(on.trips, on.zones),
+    "late_arrival_profile": _given(volumes.profile_lateness, "silver"),
+    "daily_volume_alerts": lambda inputs: volumes.watch_volumes(inputs.trips, *inputs.period),
+    "mart_preview": _given(first_days, "mart"),
+    "dashboard_kpis": _given(dashboard.headline_figures, "mart"),
+    "dashboard_revenue_series": _given(dashboard.revenue_series, "mart"),
+    "dashboard_payment_shares": _given(dashboard.payment_shares, "mart"),
+    "dashboard_detail_table": _given(dashboard.detail_table, "mart"),
+    "kpi_rollup": _given(periods.roll_up, "trips"),
+    "revenue_trend": _given(periods.trend, "trips"),
+    "reversal_netting": _given(restatements.net_of_reversals, "silver", "year"),
+    "revenue_bridge": _given(restatements.bridge_revenue, "silver", "year"),
+    "cash_tip_estimate": _given(restatements.estimate_cash_tips, "trips"),
+    "zone_daily_revenue": _given(breakdowns.revenue_by_zone, "trips", "zones"),
+    "payment_tip_mart": _given(breakdowns.revenue_by_payment, "trips"),
+    "top_routes": _given(traffic.rank_routes, "trips", "zones"),
+    "hourly_speed_profile": _given(traffic.profile_speeds, "trips", "zones"),
+    "trips_in_progress": _trips_in_progress,
+    "zone_flow_imbalance": _given(traffic.balance_flows, "trips", "zones"),
+    "approx_daily_quantiles": _given(columns.estimate_daily_quantiles, "trips"),
+    "approx_column_cardinality": _given(columns.estimate_cardinalities, "files"),
+    "approx_distinct_routes": _distinct_routes,
+    "approx_heavy_routes": _given(routes.notable_routes, "trips"),
+    "fare_outlier_trimming": _given(fares.trim_fares, "trips"),
+    "fare_model": _given(fares.fit_tariffs, "silver_of_year"),
+    "daily_fare_index": _given(fares.index_fares, "trips"),
+    "route_detours": _given(detours.find_detours, "trips"),
+    "zone_flow_rank": _given(flows.rank_zones, "trips"),
+    "zone_travel_times": _given(flows.travel_times, "trips", "zones"),
     "trip_duration_model": _duration_model,
     "cash_payment_model": _cash_model,
-    "zone_demand_clusters": lambda on: demand.cluster_zones(on.trips),
+    "zone_demand_clusters": _given(demand.cluster_zones, "trips"),
     "zone_demand_forecast": _forecast,
     "trip_anomaly_scores": _anomaly_scores,
-    "clock_reset_repair": lambda on: clocks.repair_clocks(_positioned(on)),
-    "clock_repaired_revenue": lambda on: clocks.restate_revenue(_positioned(on), on.year),
+    "clock_reset_repair": _given(clocks.repair_clocks, "positioned"),
+    "clock_repaired_revenue": _given(clocks.restate_revenue, "positioned", "year"),
 }

@@ -8,6 +8,7 @@ from meterlake.landing import completeness, drift, inspection
 from meterlake.layers import bronze, gold, silver
 from meterlake.maintenance import duplicates, incremental, layout, reissues
 from meterlake.marts import breakdowns, periods, restatements, traffic
+from meterlake.models import detours
 from meterlake.plans import increments, refresh
 from meterlake.quality import distributions, lineage, plausibility, table_tests, validity, volumes
 from meterlake.serving import dashboard, export
@@ -51,10 +52,12 @@ STATEMENTS = {
     periods.revenue_trend: "marts/revenue_trend",
     restatements.reversal_netting: "marts/net_revenue",
     restatements.revenue_bridge: "marts/revenue_bridge",
+    restatements.cash_tip_estimate: "marts/cash_tips",
     traffic.zone_flow_imbalance: "marts/flow_balance",
     traffic.top_routes: "marts/top_routes",
     traffic.hourly_speed_profile: "marts/speed_profile",
     traffic.trips_in_progress: "marts/active_trips",
+    detours.route_detours: "models/detours",
     distributions.fare_distribution_shift: "quality/distribution_shifts",
     lineage.bronze_load_audit: "quality/load_audit",
     plausibility.partition_contamination: "quality/contamination",

@@ -65,6 +65,7 @@ def test_report_writes_rows(spark, run, sample_dir, tmp_path, name):
 def test_a_reissue_from_diff_to_restated_days(run, sample_dir, capsys):
     original, reissue = (f"{sample_dir}/{table}.parquet" for table in (FEBRUARY, REISSUE))
     assert run("diff", original, reissue) == 0
+    assert run("diff", original, reissue, "--by-trip") == 0
     assert run("replace-month", reissue) == 0
     assert run("upsert", original, reissue) == 0
     assert run("compare-versions", "1", "--show", "100") == 0
@@ -74,6 +75,7 @@ def test_a_reissue_from_diff_to_restated_days(run, sample_dir, capsys):
 def test_sql_reads_the_stored_layers(run, capsys):
     assert run("sql", "SELECT max(service_type) FROM bronze_trips") == 0
     assert "yellow" in capsys.readouterr().out
+    assert run("sql", "SELECT no_such_column FROM bronze_trips") == 1
 
 
 def test_from_nothing_to_an_exported_mart(spark, tmp_path):

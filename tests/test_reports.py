@@ -3,7 +3,8 @@
 from datetime import date, datetime, timedelta
 
 from meterlake.maintenance.reissues import reissue_corrections
-from meterlake.marts.restatements import revenue_bridge
+from meterlake.marts.restatements import cash_tip_estimate, revenue_bridge
+from meterlake.models.detours import route_detours
 from meterlake.quality.volumes import daily_volume_alerts, late_arrival_profile
 from tests.builders import FEBRUARY, JANUARY, REISSUE, land, trip
 
@@ -57,3 +58,19 @@ def test_a_reissue_is_explained_trip_by_trip(spark, landing):
         (3.0, "withdrawn", None, -12.0),
         (4.0, "added", None, 24.0),
     ]
+
+
+def test_cash_trips_are_credited_with_the_tips_of_like_card_trips(spark, landing):
+    cards = [trip(tip_amount=2.0), trip(tip_amount=4.0), trip(fare_amount=60.0, tip_amount=9.0)]
+    cash = [trip(payment_type=2, fare_amount=fare, tip_amount=0.0) for fare in (12.0, 30.0)]
+    land(landing, JANUARY, cards + cash)
+    assert cash_tip_estimate(spark, landing).collect() == [(date(2023, 1, 10), 5, 2, 3.0, 3.0, 3.6)]
+
+
+def test_a_detour_needs_a_well_travelled_route_between_two_zones(spark, landing):
+    miles = [2.0, 2.0, 2.0, 2.9, 8.0]
+    trips = [trip(trip_distance=length, DOLocationID=zone) for length in miles for zone in (1, 2)]
+    rare_route = [trip(trip_distance=length, DOLocationID=3) for length in miles[1:]]
+    land(landing, JANUARY, trips + rare_route)
+    [detour] = route_detours(spark, landing).collect()
+    assert detour[2:] == (1, 2, 5, 2.0, 8.0, 10.0, 7.5)
