@@ -60,7 +60,10 @@ def payment_shares(mart: DataFrame) -> DataFrame:
 
 
 def detail_table(mart: DataFrame) -> DataFrame:
-    """The whole mart with the latest day first, numbered by ``position``."""
+    """The whole mart with the latest day first, numbered by ``position``.
+
+    The numbering needs no partitions, as the mart has 366 rows at most however many trips it sums.
+    """
     position = F.row_number().over(Window.orderBy(F.desc("pickup_date")))
     return mart.select(position.alias("position"), "*").orderBy("position")
 
