@@ -12,6 +12,7 @@ from meterlake.models import detours
 from meterlake.plans import increments, refresh
 from meterlake.quality import distributions, lineage, plausibility, table_tests, validity, volumes
 from meterlake.serving import dashboard, export
+from meterlake.session import concurrently
 from meterlake.streaming import figures, rows
 from tests.comparing import assert_same_table, duckdb_result
 
@@ -93,20 +94,47 @@ STATEMENTS_WITHOUT_LINEAGE = {
 }
 
 
+@pytest.fixture(scope="module")
+def on_every_input(spark, sample_dir, awkward_dir, empty_dir):
+    """Runs a check on all kinds of input at once, each in a session and database of its own."""
+    sessions = {folder: spark.newSession() for folder in (sample_dir, awkward_dir, empty_dir)}
+    for number, session in enumerate(sessions.values()):
+        assert session.conf.get("spark.sql.session.timeZone") == "America/New_York"
+        session.sql(f"CREATE DATABASE IF NOT EXISTS input_{number}")
+        session.catalog.setCurrentDatabase(f"input_{number}")
+
+    def run(check):
+        def naming_the_input(data_dir):
+            try:
+                check(sessions[data_dir], data_dir)
+            except Exception as error:
+                raise AssertionError(f"On the tables in {data_dir}: {error}") from error
+
+        concurrently(spark, naming_the_input, sessions)
+
+    return run
+
+
 @pytest.mark.parametrize("query", STATEMENTS)
-def test_query_returns_what_its_sql_does(spark, data_dir, query):
-    expected = duckdb_result(data_dir, expected_sql(STATEMENTS[query]))
-    assert_same_table(query(spark, data_dir), expected)
+def test_query_returns_what_its_sql_does(on_every_input, query):
+    def check(spark, data_dir):
+        expected = duckdb_result(data_dir, expected_sql(STATEMENTS[query]))
+        assert_same_table(query(spark, data_dir), expected)
+
+    on_every_input(check)
 
 
 @pytest.mark.parametrize("query", STATEMENTS_WITHOUT_LINEAGE)
-def test_query_returns_what_its_sql_does_plus_lineage(spark, data_dir, query):
-    result = query(spark, data_dir)
-    per_load = ["source_file", "ingestion_timestamp", "batch_id"]
-    expected = duckdb_result(data_dir, expected_sql(STATEMENTS_WITHOUT_LINEAGE[query]))
-    assert_same_table(result.drop(*per_load), expected)
-
-    loads = result.select("month", *per_load).distinct().collect()
-    assert all(all(load) and f"2023_{load.month}" in load.source_file for load in loads)
-    assert len(loads) == len({load.month for load in loads})
-    assert len(loads) == len({load.batch_id for load in loads})
+def test_query_returns_what_its_sql_does_plus_lineage(on_every_input, query):
+    def check(spark, data_dir):
+        result = query(spark, data_dir)
+        per_load = ["source_file", "ingestion_timestamp", "batch_id"]
+        expected = duckdb_result(data_dir, expected_sql(STATEMENTS_WITHOUT_LINEAGE[query]))
+        assert_same_table(result.drop(*per_load), expected)
+
+        loads = result.select("month", *per_load).distinct().collect()
+        assert all(all(load) and f"2023_{load.month}" in load.source_file for load in loads)
+        assert len(loads) == len({load.month for load in loads})
+        assert len(loads) == len({load.batch_id for load in loads})
+
+    on_every_input(check)
