@@ -26,6 +26,8 @@ _COMPACTION_SETTINGS = {
     "spark.sql.unionOutputPartitioning": "false",
     # Keeps the writer from replacing the sort by time with one by month, of which a task has one.
     "spark.sql.maxConcurrentOutputFileWriters": "2",
+    # Lets all months share one compiled class for their scans.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 _MOVED = "concat(year, '-', month) <> pickup_month"

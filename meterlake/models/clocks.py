@@ -88,10 +88,12 @@ def repair_clocks(trips: DataFrame) -> DataFrame:
 def restate_revenue(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Per day of ``year``: trips and revenue with believable times, those recovered, and both."""
     believed = trips.where(F.coalesce(is_believable("pickup_datetime"), F.lit(True)))
+    # Pinned, or the filter below would repeat the whole repair for each rule that reads a time.
+    repaired = repair_clocks(trips).select("pickup_date", "is_valid_trip", "total_amount")
     both = union_all(
         [
             believed.withColumn("recovered", F.lit(False)),
-            repair_clocks(trips).withColumn("recovered", F.lit(True)),
+            checkpointed(repaired).withColumn("recovered", F.lit(True)),
         ]
     )
     return (

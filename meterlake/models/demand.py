@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import as_id
@@ -34,6 +34,10 @@ LEVEL_DAYS = 14
 UNUSUAL_DAY = 0.25
 TREND_DAMPING = 0.5
 
+# A zone's day counts as at most this multiple of one of its busy days, plus this many trips.
+SPIKE_MULTIPLE = 2
+SPIKE_SLACK = 5
+
 # A zone's own weekday pattern counts for half once it rests on this many trips per weekday.
 WEEKDAY_PRIOR_TRIPS = 500
 
@@ -82,7 +86,7 @@ def forecast_pickups(
         .groupBy(as_id("pickup_location_id", "location_id"), "pickup_date")
         .count()
     )
-    history = counts.where(F.col("pickup_date") < start)
+    history = _without_spikes(counts.where(F.col("pickup_date") < start))
     fleet = dict(history.groupBy("pickup_date").sum("count").collect())
     fleet_trips = max(sum(fleet.values()), 1)
 
@@ -132,6 +136,21 @@ def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     raise RuntimeError(f"k-means left a cluster empty from each of {CLUSTER_SEEDS} starts")
 
 
+def _without_spikes(history: DataFrame) -> DataFrame:
+    """Trim the zone days that an event or a flood of copies has blown up, which will not recur.
+
+    A zone's busy day is the one that a tenth of all days in the history exceed.
+    """
+    days = history.select("pickup_date").distinct().count()
+    busiest_first = (
+        Window.partitionBy("location_id")
+        .orderBy(F.desc("count"))
+        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    )
+    busy_day = F.zeroifnull(F.nth_value("count", days // 10 + 1).over(busiest_first))
+    return history.withColumn("count", F.least("count", SPIKE_MULTIPLE * busy_day + SPIKE_SLACK))
+
+
 def _fleet_outlook(daily_trips: Mapping[date, int], horizon: Sequence[date]) -> Column:
     """Generate each day ahead with the fleet's forecast and its past trips on that weekday."""
     on_weekday = Counter()

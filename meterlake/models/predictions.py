@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import trip_seconds
@@ -12,7 +12,9 @@ from meterlake.functions.numbers import as_id, clamped
 from meterlake.layers.gold import CARD, CASH
 from meterlake.layers.silver import ROUTE, delivered_trips, valid_trips
 from meterlake.operators.regression import fit_linear_predictor
+from meterlake.operators.skew import broadcast_if_small
 from meterlake.sources.deliveries import require_deliveries
+from meterlake.sources.storage import checkpointed
 from meterlake.sources.zones import read_zones
 
 # Outside these limits a record says more about its meter than about the trip.
@@ -23,6 +25,9 @@ MAX_ORDINARY_MINUTES = 180
 # What is predicted when there is nothing to learn from.
 TYPICAL_MINUTES = 15
 
+# A route's own departure from a model counts for half once it rests on about this many trips.
+ROUTE_PRIOR_TRIPS = 100
+
 SERVICE_ZONES = ("Core", "Outer", "Airport")
 
 _LOG_MILES = f"ln(least(greatest(trip_distance, 0.1), {MAX_ORDINARY_MILES})) AS log_miles"
@@ -66,8 +71,9 @@ def split_at_month(silver: DataFrame, month: int) -> tuple[DataFrame, DataFrame]
 def predict_durations(history: DataFrame, new: DataFrame) -> DataFrame:
     """The actual and the expected minutes of each ordinary trip in ``new``.
 
-    The logarithm of the duration is regressed on distance, time of day and weekend. Turned back,
-    that is close to the median of alike trips, which a few stuck meters cannot move.
+    The logarithm of the duration is regressed on distance, time of day and weekend, and corrected
+    for routes that have proved slower or faster than that. Turned back, it is close to the median
+    of alike trips, which a few stuck meters cannot move.
     """
 
     def described(silver: DataFrame) -> DataFrame:
@@ -79,8 +85,10 @@ def predict_durations(history: DataFrame, new: DataFrame) -> DataFrame:
     log_minutes = fit_linear_predictor(
         cells, DURATION_FEATURES, "gaussian", without_data=math.log(TYPICAL_MINUTES)
     )
-    predicted = clamped(F.exp(log_minutes), MIN_ORDINARY_MINUTES, MAX_ORDINARY_MINUTES)
-    return described(new).select(
+    effect = F.sum(F.ln("minutes") - log_minutes) / (F.count("*") + ROUTE_PRIOR_TRIPS)
+    minutes = F.exp(log_minutes + F.col("route_effect"))
+    predicted = clamped(minutes, MIN_ORDINARY_MINUTES, MAX_ORDINARY_MINUTES)
+    return _with_route_effect(described(new), described(history), effect).select(
         "pickup_datetime",
         *map(as_id, ROUTE),
         "trip_distance",
@@ -92,8 +100,9 @@ def predict_durations(history: DataFrame, new: DataFrame) -> DataFrame:
 def predict_cash(history: DataFrame, new: DataFrame, zones: DataFrame) -> DataFrame:
     """The probability that each valid trip in ``new`` is paid in cash, beside what is known.
 
-    A logistic regression on time, distance, party size and the kind of zone at both ends. Amounts
-    are left out on purpose: cash tips are not recorded, so they would give the answer away.
+    A logistic regression on time, distance, party size and the kind of zone at both ends, corrected
+    for the habits of each route. Amounts are left out on purpose: cash tips are not recorded, so
+    they would give the answer away.
     """
 
     def described(silver: DataFrame) -> DataFrame:
@@ -112,12 +121,16 @@ def predict_cash(history: DataFrame, new: DataFrame, zones: DataFrame) -> DataFr
     traits = ["party", "pickup_area", "dropoff_area"]
     cells = _cells(known, traits, label="int(is_cash)", steps_per_log_mile=2)
     log_odds = fit_linear_predictor(cells, CASH_FEATURES, "binomial", without_data=0.0)
-    return described(new).select(
+    chance = _probability(log_odds)
+    # One Newton step from the general model towards each route's own share of cash trips.
+    surprise = F.sum(F.col("is_cash").cast("int") - chance)
+    effect = surprise / (F.sum(chance * (1 - chance)) + ROUTE_PRIOR_TRIPS / 4)
+    return _with_route_effect(described(new), known, effect).select(
         "pickup_datetime",
         *map(as_id, ROUTE),
         "trip_distance",
         "is_cash",
-        (1 / (1 + F.exp(-log_odds))).alias("cash_probability"),
+        _probability(log_odds + F.col("route_effect")).alias("cash_probability"),
     )
 
 
@@ -143,6 +156,17 @@ def _with_time_and_length(trips: DataFrame) -> DataFrame:
     )
 
 
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
+
+
+def _with_route_effect(new: DataFrame, history: DataFrame, effect: Column) -> DataFrame:
+    """Add the aggregate ``effect`` over the ``history`` of each trip's route; 0 for a new route."""
+    routes = checkpointed(history.groupBy(*ROUTE).agg(effect.alias("route_effect")))
+    joined = new.join(broadcast_if_small(routes, routes.count()), list(ROUTE), "left")
+    return joined.fillna({"route_effect": 0.0})
+
+
 def _cells(trips: DataFrame, traits: list[str], label: str, steps_per_log_mile: int) -> DataFrame:
     """Merge trips that share hour, weekend, ``traits`` and a band of distances."""
     band = F.expr(f"rint({steps_per_log_mile} * log_miles) AS band")

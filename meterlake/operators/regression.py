@@ -14,6 +14,9 @@ from meterlake.sources.storage import checkpointed
 # Just enough ridge penalty to make the fit unique when features are constant or redundant.
 RIDGE = 1e-3
 
+# No cell weighs more than this share of all examples, so a flood of copies cannot bend the fit.
+MAX_CELL_SHARE = 0.01
+
 
 def fit_linear_predictor(
     cells: DataFrame, features: Sequence[str], family: str, without_data: float
@@ -27,9 +30,11 @@ def fit_linear_predictor(
     values = [f"double({feature})" for feature in features]
     vector = array_to_vector(F.expr(f"array({', '.join(values)})"))
     examples = checkpointed(cells.select(vector.alias("features"), "label", "weight"))
-    if examples.isEmpty():
+    total_weight = examples.agg(F.sum("weight")).first()[0]
+    if not total_weight:
         return F.lit(without_data)
+    weight = F.least("weight", F.lit(max(MAX_CELL_SHARE * total_weight, 1.0)))
     estimator = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=RIDGE)
-    model = estimator.fit(examples)
-    terms = (f"{weight:.17e} * {value}" for weight, value in zip(model.coefficients, values))
+    model = estimator.fit(examples.withColumn("weight", weight))
+    terms = (f"{factor:.17e} * {value}" for factor, value in zip(model.coefficients, values))
     return F.expr(" + ".join(terms)) + model.intercept

@@ -156,6 +156,20 @@ def test_predictions_survive_a_history_with_nothing_to_learn(spark, landing, sam
     assert 0 <= scored.first().cash_probability <= 1
 
 
+def test_predictions_learn_what_sets_a_route_apart(spark, landing, sample_dir):
+    slow_and_cash = trip(minutes=20, payment_type=2, DOLocationID=901)
+    quick_and_card = trip(minutes=5, DOLocationID=902)
+    land(landing, JANUARY, [slow_and_cash, quick_and_card] * 1500)
+    land(landing, MARCH, [slow_and_cash, quick_and_card, trip(DOLocationID=903)])
+    split = predictions.split_at_month(landed_trips(spark, landing), 3)
+
+    durations = sorted(predictions.predict_durations(*split).collect())
+    assert [row.predicted_minutes for row in durations] == pytest.approx([20, 5, 10], rel=0.05)
+    scored = sorted(predictions.predict_cash(*split, read_zones(spark, sample_dir)).collect())
+    cash, card, unseen = (row.cash_probability for row in scored)
+    assert card < 0.2 < unseen < 0.8 < cash
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "larger_dir", "awkward_dir"])
 def test_clusters_are_a_tight_fixed_point_of_k_means(spark, tables, request):
     data_dir = request.getfixturevalue(tables)
@@ -223,6 +237,17 @@ def test_the_forecast_does_not_look_ahead(spark, sample_dir):
     assert_same_rows(*forecasts)
 
 
+def test_a_flood_of_copies_on_one_day_is_not_projected(spark, landing, awkward_dir):
+    days = [datetime(2023, 2, 1, 9) + timedelta(day) for day in range(45)]
+    steady = [trip(day, PULocationID=zone) for day in days for zone in (1, 2)] * 10
+    land(landing, FEBRUARY, steady + [trip(days[20])] * 5000)
+    forecast = demand.forecast_pickups(
+        reported_trips(spark, landing), read_zones(spark, awkward_dir)
+    )
+    for row in forecast.where("location_id IN (1, 2)").collect():
+        assert row.forecast_trips == pytest.approx(10, rel=0.05)
+
+
 def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
     scored = anomalies.trip_anomaly_scores(spark, data_dir)
     usable = scored.where("anomaly_score BETWEEN 0 AND 1000 AND is_anomaly IS NOT NULL")
