@@ -90,7 +90,7 @@ def draw_sample(landed: Landed, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED
     def winning_rows(rows: DataFrame) -> DataFrame:
         winners = rows.select(lot.alias("lot"), part.alias("part")).orderBy("lot").take(size)
         lots = [winner.lot for winner in winners]
-        draw = F.array_position(F.lit(lots).cast("array<bigint>"), lot).cast("int")
+        draw = F.array_position(F.lit(lots).cast("array<bigint>"), lot)
         in_winning_part = part.isin([winner.part for winner in winners])
         return rows.where(in_winning_part & lot.isin(lots)).select(draw.alias("draw"), "*")
 
@@ -98,7 +98,7 @@ def draw_sample(landed: Landed, size: int = SAMPLE_ROWS, seed: int = SAMPLE_SEED
     return union_all(
         sample.select(F.lit(delivery.month).alias("month"), "*")
         for delivery, sample in zip(landed, samples)
-    )
+    ).withColumn("draw", F.col("draw").cast("int"))
 
 
 def landing_shape(spark: SparkSession, data_dir: str) -> DataFrame:

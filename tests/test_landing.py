@@ -23,6 +23,11 @@ def test_a_sample_is_five_repeatable_rows_of_each_file(spark, data_dir):
     assert sorted(map(repr, again)) == sorted(map(repr, sample))
 
 
+def test_a_sample_widens_trip_columns_but_not_its_numbering(spark, sample_dir):
+    types = inspection.landing_sample(spark, sample_dir).dtypes
+    assert types[:3] == [("month", "string"), ("draw", "int"), ("VendorID", "double")]
+
+
 def test_copies_and_late_rows_have_the_same_chance_and_small_files_give_all(spark, landing):
     land(landing, JANUARY, [trip(extra=-1.0)] * 1000 + [trip(extra=float(n)) for n in range(2000)])
     land(landing, FEBRUARY, [trip(), trip()])
