@@ -116,7 +116,7 @@ def zone_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A forecast of the quarter's last two weeks per zone, beside the real counts to judge it."""
+    """A forecast of the quarter's last two weeks per zone, beside the counts that came about."""
     return forecast_pickups(reported_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
