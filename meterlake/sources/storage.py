@@ -5,6 +5,8 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -56,6 +58,13 @@ def write_record(spark: SparkSession, path: str, record: dict[str, Any]) -> None
     hadoop.FileUtil.rename(file_system, draft, location, options)
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not yet taken."""
+    file_system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder that every executor can reach. It is removed when the application ends."""
     path = f"{_shared_folder(spark)}/meterlake-{uuid.uuid4().hex}"
@@ -65,6 +74,17 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new :func:`scratch_folder` that is removed as soon as the ``with`` block ends."""
+    path = scratch_folder(spark)
+    try:
+        yield path
+    finally:
+        file_system, location = _resolve(spark, path)
+        file_system.delete(location, True)
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive a lost executor."""
     _shared_folder(rows.sparkSession)
