@@ -40,7 +40,7 @@ def train_quality_model(
     ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad. Other values, null ids and
     ids with both labels are ignored. Of several texts under one id, the smallest counts. Documents
     that fail the fixed rules are left out, because the classifier never decides on their like.
-    Executors compute the features; the fit itself runs in this process, on some 25 kB per row.
+    Features are computed in parallel; the fit itself runs in one task, on some 15 kB per row.
     """
     order = F.xxhash64(F.lit(seed), "doc_id")
     sample = (
@@ -61,12 +61,11 @@ def train_quality_model(
     )
     schema = "features array<int>, values array<float>, base_failed boolean"
     vectors = with_computed(texts, [F.make_valid_utf8("text")], schema, _vectorize)
-    table = vectors.where("NOT base_failed").drop("text").toArrow()
-    examples = [
-        Example(features.values.to_numpy(), values.values.to_numpy(), is_good.as_py())
-        for features, values, is_good in zip(table["features"], table["values"], table["is_good"])
-    ]
-    return fit([examples[row] for row in np.argsort(table["order"].to_numpy())])
+    usable = vectors.where("NOT base_failed").drop("text")
+    fitted = usable.groupBy().applyInArrow(_fit, "weights binary, intercept double").collect()
+    if not fitted:
+        return fit([])
+    return QualityModel(np.frombuffer(fitted[0].weights, np.float32), fitted[0].intercept)
 
 
 def judge_quality(docs: DataFrame, model: QualityModel, min_probability: float = 0.5) -> DataFrame:
@@ -97,6 +96,15 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_probability: float =
     return with_computed(docs, [F.make_valid_utf8("text")], _RESULT, judge)
 
 
+def _fit(sample: pa.Table) -> pa.Table:
+    examples = [
+        Example(features.values.to_numpy(), values.values.to_numpy(), is_good.as_py())
+        for features, values, is_good in zip(sample["features"], sample["values"], sample["is_good"])
+    ]
+    model = fit([examples[row] for row in np.argsort(sample["order"].to_numpy())])
+    return pa.table({"weights": [model.weights.tobytes()], "intercept": [model.intercept]})
+
+
 def _vectorize(batch: pa.Array) -> dict[str, Sequence]:
     texts = as_bytes(batch)
     words = Words(texts)
