@@ -9,28 +9,30 @@ learned from the data as it is.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import MID_FILE_MONTH
-from meterlake.functions.numbers import clamped, is_finite
+from meterlake.functions.numbers import is_finite
 from meterlake.layers.gold import CARD
 from meterlake.layers.silver import ROUTE, TIMES, landed_trips, valid_trips
 
 ANOMALY_THRESHOLD = 6.0
 
-# Deviations are cut off here, which is also what NaN and infinite values get.
-MAX_DEVIATION = 100.0
+# The deviation of a NaN or infinite value, which has no distance of its own from the norm.
+NON_FINITE_DEVIATION = 100.0
 
-# A smaller peer group says too little about what is normal, and its aspect is not scored.
-MIN_PEERS = 20
+# A peer group's own norm counts for half, against that of all trips, when it has this many.
+PRIOR_TRIPS = 3
 
 # The distance between the quartiles of a normal distribution, in standard deviations.
 _QUARTILE_DISTANCE = 1.349
 
-# A histogram has this many buckets on each side of zero, and its outermost take all that is beyond.
-_MAX_STEPS = 1000
+# Histogram buckets are even for about this many steps from zero, and then widen with the value.
+_EVEN_STEPS = 1000
 
 
 @dataclass(frozen=True)
@@ -56,43 +58,55 @@ _DISTANCE_BAND = "nvl2(trip_distance, int(least(greatest(5 * asinh(trip_distance
 _PAID_BY_CARD = f"int(payment_type <=> {CARD})"
 _DAYS_OFF = f"datediff(pickup_date, {MID_FILE_MONTH})"
 
-# asinh is a logarithm that also takes zero and negative values.
+# What a meter charges for, in miles: the start, the distance, and time at five minutes to the mile.
+_SERVICE = "1 + abs(trip_distance) + abs(trip_duration_minutes) / 5"
+
+# asinh is a logarithm that also takes zero and negative values. A fault that recurs can fill a peer
+# group and become its norm, so price and speed are held against the whole fleet.
 ASPECTS = {
     "distance": Aspect("asinh(trip_distance)", _TARIFF, least_spread=0.3),
     "duration": Aspect("asinh(trip_duration_minutes)", _DISTANCE_BAND, least_spread=0.2),
     "fare": Aspect("asinh(fare_amount)", f"6 * {_DISTANCE_BAND} + {_TARIFF}", least_spread=0.15),
+    "price": Aspect(f"asinh(fare_amount / ({_SERVICE}))", "0", least_spread=0.2),
+    "speed": Aspect("asinh(5 * trip_distance) - asinh(trip_duration_minutes)", "0", least_spread=0.5),
     "tip": Aspect("tip_amount / (abs(fare_amount) + 5)", _PAID_BY_CARD, least_spread=0.1),
     "surcharges": Aspect("total_amount - fare_amount - tip_amount", _TARIFF, least_spread=4.0),
     "date": Aspect(f"asinh({_DAYS_OFF} / 15)", "0", least_spread=0.5),
 }
 
-# For each aspect and peer group, the median and the spread.
-Norms = dict[str, dict[int, tuple[float, float]]]
+# For each aspect, the median and the spread of each peer group, and under None those of all trips.
+Norms = dict[str, dict[int | None, tuple[float, float]]]
 
 
 def learn_norms(silver: DataFrame) -> Norms:
-    """The norms of every aspect among the valid trips, from one pass of histogram counts."""
+    """The norms of every aspect among the valid trips, from one pass of histogram counts.
+
+    The fewer trips a peer group has, the closer its norm lies to that of all trips.
+    """
     measurements = ", ".join(
         f"""struct({number} AS aspect, {aspect.peers} AS peers,
-                   rint(({aspect.value}) / {aspect.step}) AS step)"""
+                   rint({_EVEN_STEPS} * asinh(({aspect.value}) / {aspect.step * _EVEN_STEPS}))
+                   AS step)"""
         for number, aspect in enumerate(ASPECTS.values())
     )
-    quartiles = (
+    groups = (
         valid_trips(silver)
         .selectExpr(f"inline(array({measurements}))")
         .where(is_finite("step"))
-        .withColumn("step", clamped(F.col("step"), -_MAX_STEPS, _MAX_STEPS))
         .groupBy("aspect", "peers", "step")
         .count()
+        .withColumn("peers", F.explode(F.array("peers", F.lit(None))))
         .groupBy("aspect", "peers")
-        .agg(F.percentile("step", [0.25, 0.5, 0.75], F.col("count")), F.sum("count").alias("trips"))
-        .where(f"trips >= {MIN_PEERS}")
+        .agg(F.percentile("step", [0.25, 0.5, 0.75], F.col("count")), F.sum("count"))
+        .collect()
     )
     norms: Norms = {name: {} for name in ASPECTS}
-    for number, peers, steps, _ in quartiles.collect():
+    for number, peers, steps, trips in sorted(groups, key=lambda group: group.peers is not None):
         name, aspect = list(ASPECTS.items())[number]
-        lower, median, upper = (step * aspect.step for step in steps)
-        norms[name][peers] = median, max((upper - lower) / _QUARTILE_DISTANCE, aspect.least_spread)
+        lower, median, upper = np.sinh(np.divide(steps, _EVEN_STEPS)) * _EVEN_STEPS * aspect.step
+        own = median, max((upper - lower) / _QUARTILE_DISTANCE, aspect.least_spread)
+        both = own, norms[name].get(None, own)
+        norms[name][peers] = tuple(np.average(both, axis=0, weights=(trips, PRIOR_TRIPS)))
     return norms
 
 
@@ -100,16 +114,20 @@ def score_trips(silver: DataFrame, norms: Norms) -> DataFrame:
     """Add ``anomaly_score``, ``strangest_aspect`` and ``is_anomaly`` to every trip, valid or not.
 
     The score is the length of the vector of deviations, so one wild aspect or several odd ones
-    raise it. Missing values do not count. Scoring is a projection and also works on a stream.
+    raise it. Missing values do not count, and all three columns are null for a trip of which no
+    aspect can be judged. Scoring needs no shuffle and also works on a stream.
     """
     deviations = {f"_{name}": _deviation(aspect, norms[name]) for name, aspect in ASPECTS.items()}
     strangest = " ".join(f"WHEN _{name} THEN '{name}'" for name in ASPECTS)
+    length = reduce(lambda total, name: f"hypot({total}, nvl({name}, 0))", deviations, "0")
+    named = ", ".join(f"{sql} AS {name}" for name, sql in deviations.items())
+    # A generator keeps the optimiser from copying every deviation into each filter on the score.
     return (
-        silver.selectExpr("*", *(f"{sql} AS {name}" for name, sql in deviations.items()))
+        silver.selectExpr("*", f"inline(array(struct({named})))")
         .selectExpr("*", f"greatest({', '.join(deviations)}) AS _largest")
         .selectExpr(
             f"* EXCEPT (_largest, {', '.join(deviations)})",
-            f"sqrt({' + '.join(f'{name} * {name}' for name in deviations)}) AS anomaly_score",
+            f"nvl2(_largest, {length}, NULL) AS anomaly_score",
             f"CASE _largest WHEN 0 THEN NULL {strangest} END AS strangest_aspect",
         )
         .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_THRESHOLD)
@@ -125,10 +143,14 @@ def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("month", "VendorID", *TIMES, *ROUTE, *shown, *verdict)
 
 
-def _deviation(aspect: Aspect, norms: dict[int, tuple[float, float]]) -> str:
+def _deviation(aspect: Aspect, norms: dict[int | None, tuple[float, float]]) -> str:
+    if not norms:
+        return "double(NULL)"
+
     def of_peers(part: int) -> str:
-        groups = range(max(norms, default=0) + 1)
-        figures = (f"{norms[group][part]:.17e}" if group in norms else "NULL" for group in groups)
-        return f"get(array({', '.join(figures)}), {aspect.peers})"
+        groups = range(max(group or 0 for group in norms) + 1)
+        figures = (f"{norms.get(group, norms[None])[part]:.17e}" for group in groups)
+        return f"nvl(get(array({', '.join(figures)}), {aspect.peers}), {norms[None][part]:.17e})"
 
-    return f"least(nvl(abs({aspect.value} - {of_peers(0)}) / {of_peers(1)}, 0), {MAX_DEVIATION})"
+    deviation = f"abs({aspect.value} - {of_peers(0)}) / {of_peers(1)}"
+    return f"IF({deviation} >= double('inf'), {NON_FINITE_DEVIATION}D, {deviation})"

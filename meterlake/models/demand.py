@@ -9,7 +9,7 @@ from datetime import date, timedelta
 import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import as_id
@@ -26,17 +26,19 @@ CLUSTER_SEEDS = 50
 FORECAST_START = date(2023, 3, 18)
 FORECAST_DAYS = 14
 
-# The days a forecast looks back on, and the latest of them that set its level.
-HISTORY_DAYS = 84
+# A day's trips count for half in a zone's share once they are this old.
+HALF_LIFE_DAYS = 56
+
+# The latest days whose median is the level of the fleet, and that of a single zone.
 LEVEL_DAYS = 14
+ZONE_LEVEL_DAYS = 7
 
-# A day counts as at most this far from the usual, so that a storm or a holiday is not projected.
-UNUSUAL_DAY = 0.25
 TREND_DAMPING = 0.5
 
-# A zone's day counts as at most this multiple of one of its busy days, plus this many trips.
-SPIKE_MULTIPLE = 2
-SPIKE_SLACK = 5
+# A zone's level wavers by chance, and by this share besides. Once it lies this many such
+# deviations from the zone's long-run mean, a real change is as likely as not.
+LEVEL_WAVER = 0.1
+SHIFT_DEVIATIONS = 4
 
 # A zone's own weekday pattern counts for half once it rests on this many trips per weekday.
 WEEKDAY_PRIOR_TRIPS = 500
@@ -76,30 +78,42 @@ def forecast_pickups(
 ) -> DataFrame:
     """Forecast and actual pickups per listed zone for ``days`` days from ``start``.
 
-    Only trips before ``start`` are learned from. Most zones are too quiet for a model of their own,
-    so the fleet's daily total is forecast and then shared out. A zone's share is its share of
-    recent trips, tilted towards its own weekday pattern as far as its trips can support one.
+    All trips before ``start``, and no others, are learned from. Most zones are too quiet for a
+    model of their own, so the fleet's daily total is forecast and then shared out. A zone's share
+    is that of its past trips, the recent ones counting most, tilted towards its own weekday pattern
+    as far as its trips can support one.
+
+    A zone that has opened, closed or had one flooded day is badly described by its share. It is
+    forecast from the median of its latest days, and left out of the fleet's figures.
     """
     horizon = [start + timedelta(ahead) for ahead in range(days)]
     counts = checkpointed(
-        trips.where(F.col("pickup_date").between(start - timedelta(HISTORY_DAYS), horizon[-1]))
+        trips.where(F.col("pickup_date") <= horizon[-1])
         .groupBy(as_id("pickup_location_id", "location_id"), "pickup_date")
         .count()
     )
-    history = _without_spikes(counts.where(F.col("pickup_date") < start))
-    fleet = dict(history.groupBy("pickup_date").sum("count").collect())
-    fleet_trips = max(sum(fleet.values()), 1)
-
-    zone_history = history.groupBy("location_id").agg(
-        F.sum("count").alias("trips"), _counts_by("weekday(pickup_date)", 7).alias("by_weekday")
-    )
-    on_weekday = F.col("by_weekday")[F.weekday("pickup_date")]
+    history = counts.where(F.col("pickup_date") < start)
+    zone_history = checkpointed(_zone_history(history, start))
+    steady = history.join(zone_history, "location_id").groupBy("pickup_date")
+    fleet = dict(steady.agg(F.sum(F.col("count") * F.col("steadiness"))).collect())
+    fleet = {day: total for day, total in fleet.items() if total > 0}
+    weighted = {day: total * _recency((start - day).days) for day, total in fleet.items()}
+    fleet_trips = max(sum(weighted.values()), 1)
+
+    weekday, level, steadiness = F.weekday("pickup_date"), F.col("level"), F.col("steadiness")
     if_like_the_fleet = F.col("trips") * (F.col("fleet_on_weekday") / fleet_trips)
-    tilt = (on_weekday + WEEKDAY_PRIOR_TRIPS) / (if_like_the_fleet + WEEKDAY_PRIOR_TRIPS)
-    forecast = F.col("fleet_forecast") * F.col("trips") / fleet_trips * tilt
+    tilt = (F.col("by_weekday")[weekday] + WEEKDAY_PRIOR_TRIPS) / (
+        if_like_the_fleet + WEEKDAY_PRIOR_TRIPS
+    )
+    shared_out = F.col("fleet_forecast") * F.col("trips") / fleet_trips * tilt
+    # The level follows the fleet's weekday pattern only as far as the zone's last week did.
+    with_pattern = level * 7 * F.col("fleet_on_weekday") / fleet_trips
+    by_itself = F.sort_array(F.array(level, with_pattern, F.col("last_week")[weekday]))[1]
+    forecast = steadiness * shared_out + (1 - steadiness) * by_itself
     return (
-        zones.join(zone_history, "location_id", "left")
-        .select("location_id", "trips", "by_weekday", _fleet_outlook(fleet, horizon))
+        zones.select("location_id")
+        .join(zone_history, "location_id", "left")
+        .select("*", _fleet_outlook(fleet, weighted, horizon))
         .join(counts, ["location_id", "pickup_date"], "left")
         .select(
             "location_id",
@@ -120,9 +134,9 @@ def zone_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_pickups(reported_trips(spark, data_dir), read_zones(spark, data_dir))
 
 
-def _counts_by(slot: str, slots: int) -> Column:
-    """Aggregate the column ``count`` into an array with one total per value of ``slot``, from 0."""
-    totals = (f"sum(IF({slot} = {number}, count, 0))" for number in range(slots))
+def _counts_by(slot: str, slots: int, count: str = "count") -> Column:
+    """Aggregate ``count`` into an array with one total per value of ``slot``, from 0."""
+    totals = (f"sum(IF({slot} = {number}, {count}, 0))" for number in range(slots))
     return F.expr(f"array({', '.join(totals)})")
 
 
@@ -136,36 +150,60 @@ def _k_means(profiles: DataFrame, clusters: int) -> DataFrame:
     raise RuntimeError(f"k-means left a cluster empty from each of {CLUSTER_SEEDS} starts")
 
 
-def _without_spikes(history: DataFrame) -> DataFrame:
-    """Trim the zone days that an event or a flood of copies has blown up, which will not recur.
+def _recency(age_in_days: int | Column) -> float | Column:
+    return 0.5 ** (age_in_days / HALF_LIFE_DAYS)
+
 
-    A zone's busy day is the one that a tenth of all days in the history exceed.
+def _zone_history(history: DataFrame, start: date) -> DataFrame:
+    """Per zone: recency-weighted ``trips``, also ``by_weekday``; the counts of its ``last_week``;
+    its latest ``level``; and the ``steadiness``, from 0 to 1, with which its past explains that.
     """
-    days = history.select("pickup_date").distinct().count()
-    busiest_first = (
-        Window.partitionBy("location_id")
-        .orderBy(F.desc("count"))
-        .rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ages = sorted((start - day).days for (day,) in history.select("pickup_date").distinct().collect())
+    latest_days = (
+        F.when(F.max("age") >= age, F.sum(F.when(F.col("age") == age, F.col("count")).otherwise(0)))
+        for age in ages[:ZONE_LEVEL_DAYS] or [0]
+    )
+    latest, days = F.col("latest"), F.size("latest")
+    level = (latest[F.shiftright(days - 1, 1)] + latest[F.shiftright(days, 1)]) / 2
+    long_run = F.col("trips") / max(sum(map(_recency, ages)), 1e-300)
+    lower = F.least(level, long_run)
+    variance = np.pi / 2 * (lower + 1) / days + (LEVEL_WAVER * lower) ** 2
+    odds_of_shift = F.exp(((level - long_run) ** 2 / variance - SHIFT_DEVIATIONS**2) / 2)
+    return (
+        history.withColumn("age", F.datediff(F.lit(start), "pickup_date"))
+        .withColumn("weighted", F.col("count") * _recency(F.col("age")))
+        .groupBy("location_id")
+        .agg(
+            F.sum("weighted").alias("trips"),
+            _counts_by("weekday(pickup_date)", 7, "weighted").alias("by_weekday"),
+            _counts_by("weekday(pickup_date)", 7, "IF(age <= 7, count, 0)").alias("last_week"),
+            F.sort_array(F.array_compact(F.array(*latest_days))).alias("latest"),
+        )
+        .withColumns({"level": level, "steadiness": 1 / (1 + odds_of_shift)})
+        .drop("latest")
     )
-    busy_day = F.zeroifnull(F.nth_value("count", days // 10 + 1).over(busiest_first))
-    return history.withColumn("count", F.least("count", SPIKE_MULTIPLE * busy_day + SPIKE_SLACK))
 
 
-def _fleet_outlook(daily_trips: Mapping[date, int], horizon: Sequence[date]) -> Column:
-    """Generate each day ahead with the fleet's forecast and its past trips on that weekday."""
+def _fleet_outlook(
+    daily_trips: Mapping[date, float], weighted: Mapping[date, float], horizon: Sequence[date]
+) -> Column:
+    """Generate each day ahead with the fleet's forecast and its weighted trips on that weekday."""
     on_weekday = Counter()
-    for day, trips in daily_trips.items():
+    for day, trips in weighted.items():
         on_weekday[day.weekday()] += trips
     days = (
         f"""struct(DATE '{day}' AS pickup_date, {forecast:.17e} AS fleet_forecast,
-                   {on_weekday[day.weekday()]}L AS fleet_on_weekday)"""
+                   {on_weekday[day.weekday()]:.17e} AS fleet_on_weekday)"""
         for day, forecast in zip(horizon, _project_fleet(daily_trips, horizon))
     )
     return F.expr(f"inline(array({', '.join(days)}))")
 
 
-def _project_fleet(daily_trips: Mapping[date, int], horizon: Sequence[date]) -> np.ndarray:
-    """The usual total of each weekday, times the recent level and a damped trend."""
+def _project_fleet(daily_trips: Mapping[date, float], horizon: Sequence[date]) -> np.ndarray:
+    """The usual total of each weekday, times the recent level and a damped trend.
+
+    All three are medians, so that a storm or a holiday is not projected.
+    """
     if not daily_trips:
         return np.zeros(len(horizon))
     past = np.array([day.toordinal() for day in sorted(daily_trips)])
@@ -175,8 +213,7 @@ def _project_fleet(daily_trips: Mapping[date, int], horizon: Sequence[date]) ->
     usual = np.array([np.median(days if len(days) else totals) for days in on_weekday])
 
     busyness = totals / usual[past % 7]
-    recent = np.median(busyness[-LEVEL_DAYS:])
-    busyness = busyness.clip(recent * (1 - UNUSUAL_DAY), recent * (1 + UNUSUAL_DAY))
-    slope = np.polyfit(past - past[0], busyness, 1)[0] if len(past) > LEVEL_DAYS else 0.0
-    drift = TREND_DAMPING * slope * (ahead - past[-LEVEL_DAYS:].mean())
-    return usual[ahead % 7] * (busyness[-LEVEL_DAYS:].mean() + drift).clip(0)
+    earlier, later = np.triu_indices(len(past), 1)
+    slopes = (busyness[later] - busyness[earlier]) / (past[later] - past[earlier])
+    drift = TREND_DAMPING * np.median([0, *slopes]) * (ahead - past[-LEVEL_DAYS:].mean())
+    return usual[ahead % 7] * (np.median(busyness[-LEVEL_DAYS:]) + drift).clip(0)

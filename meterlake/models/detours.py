@@ -5,61 +5,88 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from meterlake.functions.numbers import as_id
+from meterlake.functions.numbers import as_id, is_finite
 from meterlake.layers.silver import ROUTE, reported_trips
 from meterlake.models.predictions import ordinary_trips
 from meterlake.operators.medians import middle_values
 from meterlake.operators.skew import broadcast_if_small
 from meterlake.sources.storage import checkpointed
 
-# A route with fewer trips has no usual length to hold a trip against.
-MIN_ROUTE_TRIPS = 5
+# The median of one or two trips is made by those trips, so it cannot judge them.
+MIN_ROUTE_TRIPS = 3
 
-# A detour is over this multiple of the usual length, and longer than it by over this many miles.
-DETOUR_MULTIPLE = 1.5
-DETOUR_MILES = 1
+# A detour lies this many of its route's deviations above the usual length.
+DETOUR_DEVIATIONS = 4
+
+# A route's own spread counts for half, against the fleet's, when it has this many trips.
+PRIOR_TRIPS = 20
+
+# Lengths are taken to vary by at least this share, even where all trips agree.
+LEAST_SPREAD = 0.05
+
+# Standard deviations per median absolute deviation, for a normal distribution.
+_NORMAL_SCALE = 1.4826
 
 
 def usual_lengths(trips: DataFrame) -> DataFrame:
-    """The ``route_trips`` and median ``usual_miles`` of each route between two different zones.
+    """The ``route_trips``, median ``usual_miles`` and ``spread`` of each route's ordinary trips.
 
-    Meters count hundredths of a mile. As whole numbers, their exact median takes a single scan.
+    The spread is a robust standard deviation of the logarithm of the length, and includes the
+    uncertainty of the median. It is null for a route of too few trips. Both are medians of whole
+    numbers, hundredths of a mile and thousandths of the logarithm, and so take one scan each.
     """
-    lengths = (
-        ordinary_trips(trips)
-        .where("pickup_location_id <> dropoff_location_id")
-        .withColumn("hundredths", F.rint(100 * F.col("trip_distance")))
+    hundredths = F.greatest(F.rint(100 * F.col("trip_distance")), F.lit(1.0))
+    lengths = ordinary_trips(trips).select(*ROUTE, hundredths.alias("hundredths"))
+    middle = (F.col("lower_middle") + F.col("upper_middle")) / 2
+    count = F.col("route_trips")
+    medians = checkpointed(
+        middle_values(lengths, ROUTE, "hundredths").select(
+            *ROUTE, F.col("value_count").alias("route_trips"), middle.alias("usual")
+        )
     )
-    median = (F.col("lower_middle") + F.col("upper_middle")) / 2
-    return (
-        middle_values(lengths, ROUTE, "hundredths")
-        .withColumns({"route_trips": F.col("value_count"), "usual_miles": median / 100})
-        .where(F.col("route_trips") >= MIN_ROUTE_TRIPS)
-        .select(*ROUTE, "route_trips", "usual_miles")
+    # Trips lie closer to their own median than to the true one; the last factor makes up for that.
+    gap = 1000 * F.abs(F.log(F.col("hundredths") / F.col("usual"))) * count / (count - 1)
+    gaps = (
+        lengths.join(broadcast_if_small(medians, medians.count()), list(ROUTE))
+        .where(count >= MIN_ROUTE_TRIPS)
+        .select(*ROUTE, F.lit(0).alias("fleet"), F.rint(gap).alias("gap"))
+    )
+    fleet_gap = middle_values(gaps, ["fleet"], "gap").agg(F.max(middle)).first()[0] or 0.0
+    pooled = (count * F.col("gap") ** 2 + PRIOR_TRIPS * fleet_gap**2) / (count + PRIOR_TRIPS)
+    scatter = F.greatest(_NORMAL_SCALE * F.sqrt(pooled) / 1000, F.lit(LEAST_SPREAD))
+    spread = F.when(F.isnotnull("gap"), scatter * F.sqrt(1 + F.pi() / 2 / count))
+    own_gaps = middle_values(gaps, ROUTE, "gap").select(*ROUTE, middle.alias("gap"))
+    return medians.join(own_gaps, list(ROUTE), "left").select(
+        *ROUTE, count, (F.col("usual") / 100).alias("usual_miles"), spread.alias("spread")
     )
 
 
 def find_detours(trips: DataFrame) -> DataFrame:
-    """The ordinary trips that far exceed their route's :func:`usual_lengths`.
+    """The trips that exceed their route's :func:`usual_lengths` by more than its scatter explains.
 
     The fare of such a trip fits its miles, so no check of the record by itself finds fault with it.
-    ``excess_fare`` is the part of the fare that falls on the extra miles.
+    ``excess_fare`` is the part of the fare that falls on the extra miles. Trips that cannot be
+    cleared, for want of a baseline or a finite length, are listed too, with the ``verdict``
+    'not_judged' in place of 'detour'.
     """
     routes = checkpointed(usual_lengths(trips))
     miles, usual = F.col("trip_distance"), F.col("usual_miles")
+    is_detour = F.when(
+        is_finite("trip_distance"), miles > usual * F.exp(DETOUR_DEVIATIONS * F.col("spread"))
+    )
     return (
-        ordinary_trips(trips)
-        .join(broadcast_if_small(routes, routes.count()), list(ROUTE))
-        .where(miles > F.greatest(DETOUR_MULTIPLE * usual, usual + DETOUR_MILES))
+        trips.join(broadcast_if_small(routes, routes.count()), list(ROUTE), "left")
+        .where(F.coalesce(is_detour, F.lit(True)))
         .select(
             as_id("VendorID", "vendor_id"),
             "pickup_datetime",
             *map(as_id, ROUTE),
-            "route_trips",
+            F.when(is_detour, "detour").otherwise("not_judged").alias("verdict"),
+            F.zeroifnull("route_trips").alias("route_trips"),
             "usual_miles",
             "trip_distance",
             "fare_amount",
-            (F.col("fare_amount") * (1 - usual / miles)).alias("excess_fare"),
+            F.when(is_detour, F.col("fare_amount") * (1 - usual / miles)).alias("excess_fare"),
         )
     )
 

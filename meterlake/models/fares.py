@@ -21,9 +21,9 @@ COLLINEAR_BELOW = 1e-12
 # A smaller variance is the rounding noise of a constant.
 CONSTANT_BELOW = 1e-20
 
-# A tariff change is a step of at least this many percent between two weeks of this many trips each.
+# A tariff change is a step between two weeks of at least this many percent and standard errors.
 MIN_TARIFF_STEP_PCT = 2.0
-MIN_WEEK_TRIPS = 100
+MIN_STEP_ERRORS = 3
 
 _VARIABLES = ("miles", "minutes", "fare")
 _PAIRS = tuple(combinations_with_replacement(_VARIABLES, 2))
@@ -66,6 +66,8 @@ def index_fares(trips: DataFrame) -> DataFrame:
     the day's fares as a percentage of what its miles and minutes cost under one tariff fitted to
     the whole year. ``step_pct`` compares the week that starts on a day with the week before it,
     and the day of the largest step around is a tariff change if that step is large enough.
+    ``is_tariff_change`` is null where a week lacks a day, or where ``step_error_pct``, the step's
+    standard error, is too large to tell a change from chance.
 
     Trips are read once. The year's fit is pooled from the days' moments, 366 rows at most.
     """
@@ -75,25 +77,34 @@ def index_fares(trips: DataFrame) -> DataFrame:
         .agg(*(F.expr(f"{figure} AS day_{name}") for name, figure in _MOMENTS.items()))
     )
     expected = "base_fare + per_mile * day_mean_miles + per_minute * day_mean_minutes"
+    unexplained = """day_fare_fare + per_mile * (per_mile * day_miles_miles - 2 * day_miles_fare)
+                     + per_minute * (per_minute * day_minutes_minutes - 2 * day_minutes_fare)
+                     + 2 * per_mile * per_minute * day_miles_minutes"""
     indexed = _with_tariff(_pooled_per_year(days)).selectExpr(
         "pickup_date",
         "day_trips AS trips",
         f"try_divide(100 * day_mean_fare, {expected}) AS fare_index",
+        f"try_divide(10000 * ({unexplained}), pow({expected}, 2)) AS trip_variance",
     )
     series = Window.partitionBy(F.year("pickup_date")).orderBy(F.unix_date("pickup_date"))
 
-    def level(first_day: int, last_day: int) -> Column:
-        week = series.rangeBetween(first_day, last_day)
-        weight = F.sum("trips").over(week)
-        weighted = F.sum(F.col("trips") * F.col("fare_index")).over(week)
-        complete = (F.count("*").over(week) == 7) & (weight >= MIN_WEEK_TRIPS)
-        return F.when(complete, weighted / weight)
-
-    step = 100 * F.try_divide(level(0, 6), level(-7, -1)) - 100
-    size = F.zeroifnull(F.abs("step_pct"))
-    largest_around = F.max(size).over(series.rangeBetween(-7, 7))
-    is_change = (size >= MIN_TARIFF_STEP_PCT) & (size == largest_around)
-    return indexed.withColumn("step_pct", step).withColumn("is_tariff_change", is_change)
+    def week(first_day: int, last_day: int) -> tuple[Column, Column]:
+        """The week's index, and the square of its relative standard error."""
+        window = series.rangeBetween(first_day, last_day)
+        count = F.when(F.count("*").over(window) == 7, F.sum("trips").over(window))
+        level = F.sum(F.expr("trips * fare_index")).over(window) / count
+        square = F.sum(F.expr("trips * (trip_variance + pow(fare_index, 2))")).over(window) / count
+        return level, F.abs(F.try_divide(square, level**2) - 1) / (count - 1)
+
+    (after, after_error), (before, before_error) = week(0, 6), week(-7, -1)
+    ratio = 100 * F.try_divide(after, before)
+    steps = indexed.withColumns(
+        {"step_pct": ratio - 100, "step_error_pct": ratio * F.sqrt(after_error + before_error)}
+    )
+    size, least = F.abs("step_pct"), F.lit(MIN_TARIFF_STEP_PCT)
+    can_tell = MIN_STEP_ERRORS * F.col("step_error_pct") <= F.greatest(size, least)
+    is_change = (size >= least) & (size == F.max(size).over(series.rangeBetween(-7, 7)))
+    return steps.withColumn("is_tariff_change", F.when(can_tell, is_change)).drop("trip_variance")
 
 
 def trim_fares(trips: DataFrame) -> DataFrame:

@@ -7,8 +7,6 @@ from __future__ import annotations
 
 import itertools
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +20,6 @@ TOLERANCE = 1e-12
 # How many steps of PageRank go into one plan before its lineage is cut and convergence is tested.
 STEPS_PER_CHECKPOINT = 10
 
-# The most links that a task is given a copy of: a few megabytes, and every pair of 400 nodes.
-TASK_LINK_LIMIT = 200_000
-
-# How many tasks share the origins of a graph that is small enough to be copied to each of them.
-ORIGIN_GROUPS = 8
-
 
 def page_rank(
     links: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
@@ -65,44 +57,33 @@ def page_rank(
     return scores.withColumn("score", F.col("score") / _total(scores, "score"))
 
 
-def cheapest_paths(links: DataFrame, task_link_limit: int = TASK_LINK_LIMIT) -> DataFrame:
+def cheapest_paths(links: DataFrame) -> DataFrame:
     """For every pair of different connected nodes, the least ``cost`` and the fewest ``links``.
 
     Costs are whole numbers and not negative. This is Bellman-Ford: step *k* finds the cheapest
-    chains of at most *k* links, so the last step that lowers a cost gives its fewest links.
-
-    Searches from different origins are independent. Up to ``task_link_limit`` counted links, the
-    origins are therefore shared out between tasks that each get a copy of the links. A larger
-    graph is searched with one join per step, which gives the same result.
+    chains of at most *k* links, so the last step that lowers a cost gives its fewest links. Each
+    step is one join, of the links with only those paths that the step before has improved.
     """
-    if links.count() > task_link_limit:
-        return _cheapest_paths_by_joins(links)
-
-    def search(key: tuple[pa.Scalar], graph: pa.Table) -> pa.Table:
-        ends = [graph["origin"].to_numpy(), graph["destination"].to_numpy()]
-        nodes = np.unique(ends)
-        origin, destination = np.searchsorted(nodes, ends)
-        link_cost = graph["cost"].to_numpy()
-        found = [np.empty((0, 4), np.int64)]
-        for start in np.unique(origin)[key[0].as_py() :: ORIGIN_GROUPS]:
-            cost = np.full(len(nodes), np.iinfo(np.int64).max)
-            steps = np.full(len(nodes), -1)
-            cost[start] = steps[start] = step = 0
-            while (fresh := steps[origin] == step).any():
-                step += 1
-                before = cost.copy()
-                np.minimum.at(cost, destination[fresh], before[origin[fresh]] + link_cost[fresh])
-                steps[cost < before] = step
-            paths = np.column_stack([np.full_like(nodes, nodes[start]), nodes, cost, steps])
-            found.append(paths[steps > 0])
-        return pa.table(list(np.vstack(found).T), names=["origin", "destination", "cost", "links"])
-
-    return (
-        links.withColumn("origin_group", F.expr(f"explode(sequence(0, {ORIGIN_GROUPS - 1}))"))
-        .groupBy("origin_group")
-        .applyInArrow(search, "origin BIGINT, destination BIGINT, cost BIGINT, links BIGINT")
-        .withColumn("links", F.col("links").cast("int"))
-    )
+    onward = links.selectExpr("origin AS destination", "destination AS further", "cost AS extra")
+    onward = broadcast_if_small(onward, links.count())
+    best = links.selectExpr("origin", "destination", "cost", "1 AS links")
+    for step in itertools.count(1):
+        fresh = best.where(f"links = {step}")
+        if fresh.isEmpty():
+            break
+        longer = (
+            fresh.join(onward, "destination")
+            .groupBy("origin", "further")
+            .agg(F.min(F.col("cost") + F.col("extra")), F.lit(step + 1))
+        )
+        best = checkpointed(
+            best.union(longer)
+            .where("origin <> destination")
+            .groupBy("origin", "destination")
+            .agg(F.min(F.struct("cost", "links")).alias("best"))
+            .select("origin", "destination", "best.*")
+        )
+    return best
 
 
 def _moves(links: DataFrame, nodes: DataFrame, node_count: int, damping: float) -> DataFrame:
@@ -129,25 +110,3 @@ def _total(rows: DataFrame, column: str) -> float | None:
 def _total_difference(before: DataFrame, after: DataFrame) -> float:
     changes = after.union(before.select("node", -F.col("score")))
     return _total(changes.groupBy("node").agg(F.abs(F.sum("score")).alias("moved")), "moved") or 0.0
-
-
-def _cheapest_paths_by_joins(links: DataFrame) -> DataFrame:
-    onward = links.selectExpr("origin AS destination", "destination AS further", "cost AS extra")
-    best = links.selectExpr("origin", "destination", "cost", "1 AS links")
-    for step in itertools.count(1):
-        fresh = best.where(f"links = {step}")
-        if fresh.isEmpty():
-            break
-        longer = (
-            fresh.join(onward, "destination")
-            .groupBy("origin", "further")
-            .agg(F.min(F.col("cost") + F.col("extra")), F.lit(step + 1))
-        )
-        best = checkpointed(
-            best.union(longer)
-            .where("origin <> destination")
-            .groupBy("origin", "destination")
-            .agg(F.min(F.struct("cost", "links")).alias("best"))
-            .select("origin", "destination", "best.*")
-        )
-    return best

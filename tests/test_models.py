@@ -3,6 +3,7 @@
 import random
 import statistics
 from datetime import date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.layers.silver import landed_trips, reported_trips
-from meterlake.models import anomalies, clocks, demand, fares, flows, predictions
+from meterlake.models import anomalies, clocks, demand, detours, fares, flows, predictions
 from meterlake.sources.zones import read_zones
 from tests import brute_force
 from tests.brute_force import grouped
@@ -248,18 +249,50 @@ def test_a_flood_of_copies_on_one_day_is_not_projected(spark, landing, awkward_d
         assert row.forecast_trips == pytest.approx(10, rel=0.05)
 
 
-def test_every_trip_gets_a_finite_anomaly_score(spark, data_dir):
+@pytest.mark.parametrize("opening_day", [11, 15])
+def test_a_zone_that_has_just_opened_is_forecast_at_its_level(spark, sample_dir, opening_day):
+    # A made-up zone with 200 trips a day, among the usual ones.
+    opened = spark.range(200 * (32 - opening_day)).selectExpr(
+        "9999D AS pickup_location_id",
+        f"date_add(DATE '2023-03-{opening_day}', int(id / 200)) AS pickup_date",
+    )
+    usual = reported_trips(spark, sample_dir).select(opened.columns)
+    zones = read_zones(spark, sample_dir).select("location_id").union(spark.range(9999, 10_000))
+    before, after = (
+        demand.forecast_pickups(trips, zones).toPandas() for trips in (usual, usual.union(opened))
+    )
+    is_new = after.location_id == 9999
+    # On weekdays that the zone has not seen yet, it may follow the fleet's pattern.
+    seen_weekday = after.pickup_date.map(lambda day: (day.day - 11) % 7 >= opening_day - 11)
+    assert after.forecast_trips[is_new & seen_weekday].to_numpy() == pytest.approx(200, rel=0.01)
+    assert after.forecast_trips[is_new].to_numpy() == pytest.approx(200, rel=0.3)
+    assert after.forecast_trips[~is_new].sum() == pytest.approx(before.forecast_trips.sum())
+
+
+def test_every_trip_with_anything_to_judge_gets_a_finite_anomaly_score(spark, data_dir):
     scored = anomalies.trip_anomaly_scores(spark, data_dir)
-    usable = scored.where("anomaly_score BETWEEN 0 AND 1000 AND is_anomaly IS NOT NULL")
+    judged = "anomaly_score >= 0 AND anomaly_score < double('inf') AND is_anomaly IS NOT NULL"
+    blank = "coalesce(trip_distance, fare_amount) IS NULL AND pickup_datetime IS NULL"
+    usable = scored.where(f"IF({blank}, is_anomaly IS NULL, {judged})")
     assert [(usable.count(),)] == select(data_dir, "SELECT count(*) FROM silver")
 
 
+def test_recurring_faults_are_found_although_they_fill_their_peer_groups(spark, larger_dir):
+    scored = anomalies.trip_anomaly_scores(spark, larger_dir).toPandas()
+    flagged = scored.is_anomaly.astype(float)
+    assert flagged[(scored.trip_distance == 0) & (scored.fare_amount >= 100)].mean() >= 0.9
+    assert flagged[scored.fare_amount >= 1000].mean() == 1
+    assert flagged[scored.is_valid_trip].mean() < 0.02
+
+
 def test_planted_faults_stand_out_and_ordinary_trips_do_not(spark, landing, larger_dir):
     # Made-up faults. All of them pass the validity rules.
     faults = {
         "fare": trip(fare_amount=95.0, total_amount=97.0),
         "duration": trip(minutes=400),
-        "distance": trip(trip_distance=4000.0),
+        "distance": trip(trip_distance=4000.0, minutes=600),
+        "speed": trip(trip_distance=4000.0),
+        "price": trip(trip_distance=0.0, fare_amount=150.0, total_amount=152.0, RatecodeID=5),
         "tip": trip(tip_amount=60.0, total_amount=70.0),
         "surcharges": trip(total_amount=NAN),
         "date": trip("2008-11-01 08:00"),
@@ -319,3 +352,47 @@ def test_repairs_cover_exactly_the_unbelievable_pickups(spark, data_dir):
     assert_same_rows([(row.month, row.stamped_pickup) for row in repaired], expected)
     for row in repaired:
         assert abs(row.pickup_date - date(2023, int(row.month), 15)).days <= 121
+
+
+def test_a_step_that_chance_could_explain_is_not_judged(spark, landing):
+    chance = random.Random(7)
+    trips = []
+    for day in range(30):
+        miles, minutes = chance.uniform(1, 6), chance.randint(5, 30)
+        fare = (3 + 2.5 * miles + 0.5 * minutes) * (1.3 if day % 2 else 0.7)
+        pickup = datetime(2023, 1, 1, 9) + timedelta(day)
+        trips.append(trip(pickup, minutes, trip_distance=miles, fare_amount=fare))
+    land(landing, JANUARY, trips)
+    assert {row.is_tariff_change for row in fares.daily_fare_index(spark, landing).collect()} == {None}
+
+
+def test_planted_detours_stand_out_from_symmetric_scatter(spark, landing):
+    chance = random.Random(8)
+    scatter = [
+        trip(trip_distance=round(chance.lognormvariate(1.5, spread), 2), DOLocationID=zone)
+        for zone, spread, count in [(2, 0.1, 3000), (3, 0.4, 3000), *((n, 0.2, 4) for n in range(9, 200))]
+        for _ in range(count)
+    ]
+    # Made-up detours, and a trip on a route that nobody else has driven.
+    planted = [
+        trip(VendorID=91, trip_distance=9.0),
+        trip(VendorID=92, trip_distance=150.0, minutes=240, DOLocationID=3),
+        trip(VendorID=93, DOLocationID=4),
+    ]
+    land(landing, JANUARY, scatter + planted)
+    found = detours.route_detours(spark, landing).select("vendor_id", "verdict").collect()
+    assert set(found) - {(1, "detour")} == {(91, "detour"), (92, "detour"), (93, "not_judged")}
+    assert found.count((1, "detour")) < 0.001 * len(scatter)
+
+
+def test_predictions_see_neither_the_outcomes_nor_the_amounts_of_new_trips(spark, sample_dir):
+    history, new = predictions.split_at_month(landed_trips(spark, sample_dir), 3)
+    new = predictions.ordinary_trips(new).drop("minutes")
+    amounts = {name: F.lit(77.0) for name in new.columns if name.endswith(("amount", "fee", "charge"))}
+    later = F.expr("pickup_datetime + INTERVAL 33 MINUTE")
+    outcomes = {"dropoff_datetime": later, "trip_duration_minutes": F.lit(33.0), "payment_type": F.lit(2.0)}
+    splits = [(history, new), (history.withColumns(amounts), new.withColumns(amounts | outcomes))]
+    zones = read_zones(spark, sample_dir)
+    for predict in (predictions.predict_durations, partial(predictions.predict_cash, zones=zones)):
+        true, falsified = (sorted(row[-1] for row in predict(*split).collect()) for split in splits)
+        assert falsified == pytest.approx(true)

@@ -107,13 +107,12 @@ def test_page_rank_of_a_graph_too_large_to_broadcast(spark, monkeypatch):
     assert dict(scores.collect()) == pytest.approx(brute_force.stationary_scores(links), abs=1e-11)
 
 
-@pytest.mark.parametrize("task_link_limit", [graphs.TASK_LINK_LIMIT, 0])
-def test_cheapest_paths_match_dijkstra(spark, task_link_limit):
+def test_cheapest_paths_match_dijkstra(spark):
     chance = random.Random(4)
     pairs = chance.sample(list(itertools.permutations(range(12), 2)), 40)
     links = [(*pair, chance.choice([0, 1, 1, 2, 9])) for pair in pairs] + [(20, 21, 10**12)]
     graph = frame(spark, links, "origin", "destination", "cost")
-    paths = graphs.cheapest_paths(graph, task_link_limit)
+    paths = graphs.cheapest_paths(graph)
     assert sorted(paths.collect()) == sorted(brute_force.shortest_paths(links))
 
 
