@@ -15,19 +15,20 @@ from pyspark.sql import DataFrame, SparkSession
 from meterlake.estimates import routes
 from meterlake.landing import completeness, transfers
 from meterlake.layers import bronze, gold, silver
-from meterlake.maintenance import duplicates, incremental, layout, reissues
-from meterlake.marts import breakdowns
+from meterlake.maintenance import duplicates, formats, incremental, layout, recalls, reissues
+from meterlake.marts import breakdowns, star
 from meterlake.operators.expectations import ExpectationsFailed
 from meterlake.plans import increments, refresh
 from meterlake.quality import lineage, table_tests, validity
 from meterlake.reports import REPORTS, Inputs, MissingOption
-from meterlake.serving import export, views
+from meterlake.serving import export, publishing, views
 from meterlake.session import build_session
 from meterlake.sources import deliveries
 from meterlake.sources.deliveries import Delivery
 from meterlake.sources.jdbc import Database
-from meterlake.sources.lake import Lake
+from meterlake.sources.lake import Lake, WrongLake
 from meterlake.sources.schemas import SchemaError
+from meterlake.sources.tables import DEFAULT_FORMAT
 from meterlake.streaming import arrivals, figures, rows, sinks
 
 log = logging.getLogger("meterlake")
@@ -38,9 +39,13 @@ PASSWORD_VARIABLE = "METERLAKE_EXPORT_PASSWORD"
 EXPECTED_FAILURES = (
     AnalysisException,
     ExpectationsFailed,
+    FileExistsError,
     FileNotFoundError,
     MissingOption,
     SchemaError,
+    WrongLake,
+    arrivals.UnplacedFile,
+    formats.ConversionDiffers,
     refresh.StageFailed,
 )
 
@@ -87,7 +92,7 @@ def _fetch(inputs: Inputs, args: Namespace) -> DataFrame:
     return outcomes
 
 
-@_job("bronze", {"--append": {"action": "store_true", "help": "add only files not loaded yet"}})
+@_job("bronze", {"--append": {"action": "store_true", "help": "load only new and changed files"}})
 def _bronze(inputs: Inputs, args: Namespace) -> None:
     """Load the landed monthly files into bronze, replacing it."""
     load = bronze.append_bronze if args.append else bronze.load_bronze
@@ -119,6 +124,12 @@ def _publish(inputs: Inputs, args: Namespace) -> None:
     gold.publish_daily_revenue(inputs.lake, inputs.year, args.table)
 
 
+@_job("publish-silver", {"table": {"help": "name in the catalog"}, "location": {"help": "a folder"}})
+def _publish_silver(inputs: Inputs, args: Namespace) -> None:
+    """Copy silver to a lasting location and name, for readers outside the lake."""
+    publishing.publish_silver(inputs.silver, args.table, _location(args.location), args.format)
+
+
 @_job("test-mart")
 def _test_mart(inputs: Inputs, args: Namespace) -> DataFrame:
     """Test the published mart, and fail if any test does."""
@@ -129,7 +140,8 @@ def _test_mart(inputs: Inputs, args: Namespace) -> DataFrame:
     "refresh",
     {
         "--from-url": {"help": "download missing monthly files from here first"},
-        "--incremental": {"action": "store_true", "help": "work only on files not loaded yet"},
+        "--incremental": {"action": "store_true", "help": "work only on new and changed files"},
+        "--table": {"default": gold.PUBLISHED_TABLE, "help": "the mart's name in the catalog"},
         "--run-id": {"help": "give the id of a stopped run to resume it"},
         "--retry-delay": {"type": float, "default": refresh.RETRY_DELAY_SECONDS, "help": "seconds"},
     },
@@ -137,7 +149,7 @@ def _test_mart(inputs: Inputs, args: Namespace) -> DataFrame:
 def _refresh(inputs: Inputs, args: Namespace) -> DataFrame:
     """Run the monthly job: check landing, then bronze, silver, publish and test-mart."""
     plan = increments.incremental_stages if args.incremental else refresh.monthly_stages
-    stages = plan(inputs.lake, *inputs.selection, inputs.months, args.from_url)
+    stages = plan(inputs.lake, *inputs.selection, inputs.months, args.from_url, args.table)
     attempts = refresh.run_stages(inputs.lake, stages, args.run_id, args.retry_delay)
     landed = bronze.to_bronze(inputs.spark, inputs.deliveries)
     return refresh.summarize_run(inputs.lake, landed, attempts).orderBy("position")
@@ -165,6 +177,12 @@ def _marts(inputs: Inputs, args: Namespace) -> None:
     routes.build_route_summaries(inputs.lake, inputs.trips)
 
 
+@_job("star")
+def _star(inputs: Inputs, args: Namespace) -> None:
+    """Rebuild and test the fact table of trips and its date, zone and payment dimensions."""
+    star.build_star(inputs.lake, inputs.zones, inputs.year)
+
+
 @_job("service-mart", {"--services": {"nargs": "+", "default": breakdowns.SERVICES}})
 def _service_mart(inputs: Inputs, args: Namespace) -> DataFrame:
     """Store one silver table for several services and their daily mart."""
@@ -191,6 +209,18 @@ def _replace_month(inputs: Inputs, args: Namespace) -> None:
     reissues.replace_month(inputs.lake, Delivery.at(args.reissue))
 
 
+@_job("recall", {"files": {"nargs": "+", "help": "the part files to take back"}})
+def _recall(inputs: Inputs, args: Namespace) -> None:
+    """Remove the rows of some part files from bronze and silver, and restate the mart."""
+    recalls.recall_files(inputs.lake, list(map(_location, args.files)), inputs.year)
+
+
+@_job("migrate", {"new_lake": {"help": "its root folder"}, "new_format": {"help": "such as orc"}})
+def _migrate(inputs: Inputs, args: Namespace) -> None:
+    """Copy bronze, silver and the published mart to a lake of another file format."""
+    formats.migrate_lake(inputs.lake, Lake(inputs.spark, _location(args.new_lake), args.new_format))
+
+
 @_job("upsert", {"files": {"nargs": "+", "help": "new or republished monthly files"}})
 def _upsert(inputs: Inputs, args: Namespace) -> None:
     """Merge monthly files into the incremental mart, one version each."""
@@ -227,7 +257,7 @@ def _by_pickup_month(inputs: Inputs, args: Namespace) -> DataFrame:
 
 @_job("compact", {"--rows-per-file": {"type": int, "default": layout.ROWS_PER_FILE}})
 def _compact(inputs: Inputs, args: Namespace) -> DataFrame:
-    """Rewrite silver as few files ordered by pickup time."""
+    """Rewrite the fragmented months of silver as few files ordered by pickup time."""
     return layout.compact(inputs.lake.silver, args.rows_per_file)
 
 
@@ -271,9 +301,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     spark = spark or build_session(f"meterlake {args.job}")
-    inputs = Inputs(
-        spark, args.service, args.year, args.months, args.landing, args.lake, args.listing
-    )
+    locations = args.landing, args.lake, args.listing
+    inputs = Inputs(spark, args.service, args.year, args.months, *locations, args.format)
     try:
         _deliver(args.run(inputs, args), args)
     except EXPECTED_FAILURES as failure:
@@ -298,6 +327,7 @@ def _parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("--landing", type=_location, help="folder of the monthly files")
     common.add_argument("--lake", type=_location, help="root folder of the stored tables")
+    common.add_argument("--format", default=DEFAULT_FORMAT, help="file format of the lake")
     common.add_argument("--listing", type=_location, help="a stored listing of the landing area")
     common.add_argument("--service", default=deliveries.DEFAULT_SERVICE)
     common.add_argument("--year", type=int, default=deliveries.DEFAULT_YEAR)

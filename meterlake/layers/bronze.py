@@ -5,17 +5,22 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from pathlib import PurePosixPath
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.sources import storage
 from meterlake.sources.deliveries import Delivery, find_deliveries, read_deliveries
-from meterlake.sources.lake import Lake
+from meterlake.sources.lake import Lake, WrongLake
 from meterlake.sources.schemas import aligned, union_all
 
 log = logging.getLogger(__name__)
 
+Fingerprint = dict[str, int]
+Receipt = dict[str, Any]
+
 LINEAGE_COLUMNS = (
     "source_file",
     "ingestion_timestamp",
@@ -29,7 +34,8 @@ LINEAGE_COLUMNS = (
 def bronze_batches(landed: Mapping[Delivery, DataFrame]) -> dict[Delivery, DataFrame]:
     """Give the rows of each delivery the widened columns of all, and their lineage.
 
-    The frames may be batches or streams. Each gets a batch id of its own.
+    The frames are scans of files, as batches or streams. Each gets a batch id of its own, and each
+    row the address of the very part file that it came from.
     """
     frames = aligned(list(landed.values()))
     return {delivery: _with_lineage(rows, delivery) for delivery, rows in zip(landed, frames)}
@@ -43,23 +49,44 @@ def to_bronze(spark: SparkSession, deliveries: Sequence[Delivery]) -> DataFrame:
 def load_bronze(lake: Lake, deliveries: Sequence[Delivery]) -> dict[Delivery, int]:
     """Replace bronze with ``deliveries`` and return the rows of each.
 
-    Without deliveries nothing is written, so an empty landing folder cannot wipe the table.
+    Without deliveries nothing is written, so an empty landing folder cannot wipe the table, and
+    files of another service or year are refused for the same reason. A load that fails leaves the
+    old table readable.
     """
     if not deliveries:
         log.warning("No landing files match; bronze is left as it is")
         return {}
-    return _load(lake, deliveries, lake.bronze.overwrite)
+    held = {year for (year,) in lake.bronze.current().partitions(1)} if lake.bronze.exists() else set()
+    if lost := held - {"", *(delivery.year for delivery in deliveries)}:
+        raise WrongLake(f"A reload would erase {', '.join(sorted(lost))} from {lake.root}")
+    return _load(lake, _fingerprints(lake, deliveries), lake.bronze.overwrite)
 
 
 def append_bronze(lake: Lake, deliveries: Sequence[Delivery]) -> dict[Delivery, int]:
-    """Add those of ``deliveries`` that bronze does not hold yet and return the rows of each.
+    """Load those of ``deliveries`` that are new or have changed, and return the rows of each.
 
-    A file counts as loaded once its receipt is written, after its rows. A load that stopped before
-    then is done again, into the same partition, and so doubles nothing.
+    A file counts as loaded once its receipt is written, after its rows, and for as long as its
+    parts keep their names, sizes and times. A load that stopped, or whose file has been replaced or
+    has gained parts, is done again into the same partition, and so doubles nothing.
     """
-    new = [file for file in deliveries if not storage.exists(lake.spark, _receipt_path(lake, file))]
-    log.info("%d of %d landing files are new to bronze", len(new), len(deliveries))
-    return _load(lake, new, lake.bronze.replace_partitions) if new else {}
+    loaded = {name: receipt.get("files") for name, receipt in read_receipts(lake).items()}
+    landed = _fingerprints(lake, deliveries)
+    due = {delivery: files for delivery, files in landed.items() if files != loaded.get(delivery.name)}
+    log.info("%d of %d landing files are new to bronze or changed", len(due), len(deliveries))
+    return _load(lake, due, lake.bronze.replace_partitions) if due else {}
+
+
+def read_receipts(lake: Lake) -> dict[str, Receipt]:
+    """What bronze has recorded of each delivery that it holds, by the delivery's name."""
+    if not lake.bronze.exists():
+        return {}
+    paths = storage.matching(lake.spark, _receipt_path(lake, "*"))
+    return {PurePosixPath(path).stem: storage.read_record(lake.spark, path) for path in paths}
+
+
+def write_receipt(lake: Lake, name: str, receipt: Receipt) -> None:
+    """Record that bronze holds the delivery ``name``."""
+    storage.write_record(lake.spark, _receipt_path(lake, name), receipt)
 
 
 def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,7 +99,7 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_lineage(rows: DataFrame, delivery: Delivery) -> DataFrame:
     return rows.withColumns(
         {
-            "source_file": F.lit(delivery.path),
+            "source_file": F.col("_metadata.file_path"),
             "ingestion_timestamp": F.current_timestamp(),
             "service_type": F.lit(delivery.service),
             "year": F.lit(delivery.year),
@@ -82,11 +109,17 @@ def _with_lineage(rows: DataFrame, delivery: Delivery) -> DataFrame:
     )
 
 
+def _fingerprints(lake: Lake, deliveries: Sequence[Delivery]) -> dict[Delivery, Fingerprint]:
+    """Taken before the files are read, so that a part which lands meanwhile shows as a change."""
+    return {delivery: storage.fingerprint(lake.spark, delivery.path) for delivery in deliveries}
+
+
 def _load(
-    lake: Lake, deliveries: Sequence[Delivery], write: Callable[[DataFrame], None]
+    lake: Lake, deliveries: Mapping[Delivery, Fingerprint], write: Callable[[DataFrame], object]
 ) -> dict[Delivery, int]:
     """Write all deliveries in one job without a shuffle, counting their rows on the way."""
-    batches = bronze_batches(read_deliveries(lake.spark, deliveries))
+    lake.admit(deliveries)
+    batches = bronze_batches(read_deliveries(lake.spark, list(deliveries)))
     counters = {delivery: Observation() for delivery in deliveries}
     write(
         union_all(
@@ -98,13 +131,16 @@ def _load(
     )
     loaded = {delivery: counter.get["rows"] for delivery, counter in counters.items()}
     for delivery, rows in loaded.items():
-        receipt = {"path": delivery.path, "rows": rows}
-        storage.write_record(lake.spark, _receipt_path(lake, delivery), receipt)
+        if not rows:
+            partition = {"year": delivery.year, "month": delivery.month, "delivery": delivery.name}
+            lake.bronze.current().empty_partition(**partition)
+        receipt = {"path": delivery.path, "rows": rows, "files": deliveries[delivery]}
+        write_receipt(lake, delivery.name, receipt)
         log.info("Loaded %d rows from %s", rows, delivery.name)
     log.info("Loaded %d rows in total", sum(loaded.values()))
     return loaded
 
 
-def _receipt_path(lake: Lake, delivery: Delivery) -> str:
+def _receipt_path(lake: Lake, name: str) -> str:
     # Receipts lie inside the table, so replacing the table forgets them together with the rows.
-    return f"{lake.bronze.path}/_receipts/{delivery.name}.json"
+    return f"{lake.bronze.current().path}/_receipts/{name}.json"

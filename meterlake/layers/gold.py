@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlake.functions.money import exact_sum, rounded_mean, rounded_percent, rounded_total
 from meterlake.layers.silver import landed_trips, reported_trips, valid_trips
+from meterlake.sources.catalog import register
 from meterlake.sources.deliveries import DEFAULT_YEAR
 from meterlake.sources.lake import Lake
 
@@ -91,27 +92,28 @@ def build_daily_revenue(lake: Lake) -> DataFrame:
 
 
 def publish_daily_revenue(
-    lake: Lake, year: int = DEFAULT_YEAR, table_name: str = PUBLISHED_TABLE
+    lake: Lake, year: int = DEFAULT_YEAR, table_name: str | None = None
 ) -> DataFrame:
     """Replace the mart of one pickup year and return it.
 
-    SQL users find stored silver as the temporary view ``staging_trips``, and the mart built from
-    that view in the session's catalog as ``table_name``.
+    With a ``table_name``, SQL users find stored silver as the temporary view ``staging_trips``, and
+    the mart built from that view under that name. Without one the catalog is not touched.
     """
-    lake.silver.read().createOrReplaceTempView(STAGING_VIEW)
-    mart = daily_revenue(valid_trips(lake.spark.table(STAGING_VIEW), year))
-    return publish_mart(lake, mart, table_name)
+    silver = lake.silver.read()
+    if table_name:
+        silver.createOrReplaceTempView(STAGING_VIEW)
+        silver = lake.spark.table(STAGING_VIEW)
+    return publish_mart(lake, daily_revenue(valid_trips(silver, year)), table_name)
 
 
-def publish_mart(lake: Lake, mart: DataFrame, table_name: str = PUBLISHED_TABLE) -> DataFrame:
-    """Store ``mart`` as the published mart's next version and point ``table_name`` at it."""
-    spark = lake.spark
+def publish_mart(lake: Lake, mart: DataFrame, table_name: str | None = None) -> DataFrame:
+    """Store ``mart`` as the published mart's next version and point any ``table_name`` at it."""
     version = lake.published_mart.overwrite(mart)
+    log.info("Published version %d of the mart", version)
     published = lake.published_mart.current()
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table_name})
-    table = spark.catalog.createTable(table_name, published.path, "parquet", published.schema())
-    log.info("Published version %d of the mart as %s", version, table_name)
-    return table.orderBy("pickup_date")
+    if table_name:
+        register(published, table_name)
+    return published.read().orderBy("pickup_date")
 
 
 def scratch_lake_with_silver(spark: SparkSession, landing_dir: str) -> Lake:
@@ -137,7 +139,7 @@ def gold_daily_revenue_year(
     spark: SparkSession, data_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
     """Store silver and return the mart that consumers see: the trips picked up in ``year``."""
-    return publish_daily_revenue(scratch_lake_with_silver(spark, data_dir), year)
+    return publish_daily_revenue(scratch_lake_with_silver(spark, data_dir), year, PUBLISHED_TABLE)
 
 
 def mart_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -48,6 +48,7 @@ def apply_deliveries(lake: Lake, deliveries: Sequence[Delivery]) -> int:
     A day that a replaced file used to touch stays in the ledger with zero trips. That is how the
     day is found again and deleted, also if the job stops between its two writes and is rerun.
     """
+    lake.admit(deliveries)
     ledger = lake.mart("daily_totals_by_file")
     keys = (*FILE_MONTH, *DAY)
     arrived = F.concat(*FILE_MONTH).isin([file.year + file.month for file in deliveries])

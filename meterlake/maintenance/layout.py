@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import picked_up_in
@@ -13,7 +13,7 @@ from meterlake.layers.silver import landed_trips
 from meterlake.operators.skew import gathered_for_writing
 from meterlake.session import temporary_settings
 from meterlake.sources.deliveries import DEFAULT_YEAR
-from meterlake.sources.lake import FILE_MONTH, Lake
+from meterlake.sources.lake import FILE_MONTH, Lake, in_file_months
 from meterlake.sources.schemas import union_all
 from meterlake.sources.tables import VersionedTable
 
@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 
 ROWS_PER_FILE = 1_000_000
 
+# Range bounds come from a sample. Aiming below the limit keeps them from spilling into slivers.
+FILL = 0.85
+
 _COMPACTION_SETTINGS = {
     # Keeps Spark from merging all the months that need only one file into a single task.
     "spark.sql.unionOutputPartitioning": "false",
@@ -46,6 +49,12 @@ def pickup_month(year: int) -> Column:
     )
 
 
+def pickup_day(year: int) -> Column:
+    """Like :func:`pickup_month`, with the pickup's 'YYYY-MM-DD' within ``year``."""
+    day = F.col("pickup_date").cast("string")
+    return F.when(picked_up_in(year), day).otherwise(pickup_month(year))
+
+
 def build_by_pickup_month(lake: Lake, silver: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     """Replace the lake's copy of silver that is partitioned by :func:`pickup_month`; return it.
 
@@ -72,34 +81,38 @@ def measure_pickup_months(placed: DataFrame) -> DataFrame:
 
 
 def compact(table: VersionedTable, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Rewrite each month of a silver table as few files that follow each other in pickup time.
+    """Rewrite the fragmented months of a silver table as few files in order of pickup time.
 
-    A month is cut into as many time ranges as it needs full files. A range that comes out too large
-    spills into a second file, so the month ends with less than twice that number. The result is
-    published as a new version: until it is complete, readers see the old files.
+    A month is left alone if its files follow each other in time, none is too large, and they are
+    fewer than twice as many as it needs. The others are cut into time ranges that nearly fill a
+    file. Their old files stay until all new ones are written, so a stop loses and doubles nothing.
 
     Returns the rows, valid rows and dollars of each month afterwards, and its number of files
     before and after.
     """
-    stored = table.read()
-    months = _measure_months(stored).select(*FILE_MONTH, "row_count", "files").toArrow()
-    ranges = [
-        _time_ranges(
-            stored.where((F.col("year") == month["year"]) & (F.col("month") == month["month"])),
-            math.ceil(month["row_count"] / rows_per_file),
-        )
-        for month in months.to_pylist()
-    ]
+    current = table.current()
+    current.recover()
+    stored = current.read()
+    measured = _measure_months(stored).toArrow()
+    ranges = {}
+    for month in measured.to_pylist():
+        most_files = 2 * math.ceil(month["row_count"] / rows_per_file) - 1
+        if month["files"] > most_files or month["largest"] > rows_per_file or month["overlaps"]:
+            key = month["year"], month["month"]
+            count = min(math.ceil(month["row_count"] / (FILL * rows_per_file)), most_files)
+            ranges[key] = _time_ranges(stored.where(in_file_months([key])), count)
+    log.info("Compacting %d of the %d months of %s", len(ranges), len(measured), table.path)
+
+    after = before = table.spark.createDataFrame(measured)
     if ranges:
-        ordered = union_all(ranges).sortWithinPartitions("pickup_datetime")
+        ordered = union_all(ranges.values()).sortWithinPartitions("pickup_datetime")
         with temporary_settings(table.spark, _COMPACTION_SETTINGS):
-            table.overwrite(ordered, max_rows_per_file=rows_per_file)
-    log.info("Compacted %d months of %s", len(ranges), table.path)
-
-    before = table.spark.createDataFrame(months).selectExpr(*FILE_MONTH, "files AS files_before")
+            current.replace_partitions(ordered, rows_per_file)
+        rewritten = in_file_months(ranges)
+        after = before.where(~rewritten).union(_measure_months(current.read().where(rewritten)))
     return (
-        _measure_months(table.read())
-        .join(before, list(FILE_MONTH))
+        after.drop("largest", "overlaps")
+        .join(before.selectExpr(*FILE_MONTH, "files AS files_before"), list(FILE_MONTH))
         .selectExpr("* EXCEPT (files)", "files AS files_after")
     )
 
@@ -111,15 +124,31 @@ def silver_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _time_ranges(stored: DataFrame, count: int) -> DataFrame:
-    # A row's place in its file breaks ties, so even one very frequent pickup time is split evenly.
-    placed = stored.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    # A row's file, and in Parquet its place there, break ties, to split a very frequent pickup time.
+    placed = stored.withColumn("_place", F.xxhash64("_metadata"))
     return placed.repartitionByRange(count, "pickup_datetime", "_place").drop("_place")
 
 
 def _measure_months(stored: DataFrame) -> DataFrame:
-    return stored.groupBy(*FILE_MONTH).agg(
-        F.count("*").alias("row_count"),
-        F.count_if("is_valid_trip").alias("valid_rows"),
-        F.zeroifnull(F.sum("total_amount")).alias("amount"),
-        F.count_distinct("_metadata.file_name").alias("files"),
+    """Each month's totals, its ``files``, the rows of the ``largest``, and their ``overlaps``."""
+    in_order = Window.partitionBy(*FILE_MONTH).orderBy("first", "last")
+    return (
+        stored.groupBy(*FILE_MONTH, "_metadata.file_name")
+        .agg(
+            F.count("*").alias("rows"),
+            F.count_if("is_valid_trip").alias("valid_rows"),
+            F.sum("total_amount").alias("amount"),
+            F.min("pickup_datetime").alias("first"),
+            F.max("pickup_datetime").alias("last"),
+        )
+        .withColumn("is_overlap", F.lag("last").over(in_order) > F.col("first"))
+        .groupBy(*FILE_MONTH)
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.sum("valid_rows").alias("valid_rows"),
+            F.zeroifnull(F.sum("amount")).alias("amount"),
+            F.count("*").alias("files"),
+            F.max("rows").alias("largest"),
+            F.count_if("is_overlap").alias("overlaps"),
+        )
     )

@@ -73,11 +73,12 @@ def replace_month(lake: Lake, reissue: Delivery) -> None:
     """Replace all silver rows of one file month with those of its reissue, whatever their dates.
 
     Only that partition is written, and the old rows stay until the new ones are complete. If the
-    job stops it can simply be run again.
+    job stops it can simply be run again. A file of another service is refused.
     """
     if not reissue.month:
         raise ValueError(f"The name {reissue.name} does not say which month it replaces")
     silver = lake.silver.current()
+    lake.admit([reissue])
     trips = delivered_trips(lake.spark, [reissue])
     if trips.isEmpty():
         silver.empty_partition(year=reissue.year, month=reissue.month)

@@ -2,7 +2,9 @@
 
 A full run rewrites the whole year in every layer. Here each layer is asked when it last loaded each
 file month, and takes only those months from the layer below that have changed since. The answer
-comes from the rows' own lineage, so it stays right whatever other job has touched a table.
+comes from the rows' own lineage, so it stays right whatever other job has touched a table. It is
+kept in a receipt for as long as the month's files stay the same, so a run with nothing new lists
+folders and reads no trip.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ import logging
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import picked_up_in
@@ -19,18 +21,19 @@ from meterlake.layers.bronze import append_bronze
 from meterlake.layers.gold import DAY, add_up, daily_totals, mart_figures, publish_mart
 from meterlake.layers.silver import build_silver, to_silver, valid_trips
 from meterlake.plans.refresh import Stages, monthly_stages
+from meterlake.sources import storage
 from meterlake.sources.deliveries import (
     DEFAULT_MONTHS,
     DEFAULT_SERVICE,
     DEFAULT_YEAR,
+    Delivery,
     require_deliveries,
 )
-from meterlake.sources.lake import FILE_MONTH, Lake
+from meterlake.sources.lake import FILE_MONTH, Lake, Month, in_file_months
+from meterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
-_ORIGIN = (*FILE_MONTH, "ingestion_timestamp")
-
 
 class _Load(NamedTuple):
     latest_micros: int
@@ -44,35 +47,47 @@ def extend_silver(lake: Lake) -> None:
     """
     if not lake.silver.exists():
         build_silver(lake)
-        return
-    bronze, held = lake.bronze.read(), _loads(lake.silver.read())
-    due = [month for month, load in _loads(bronze).items() if load > held.get(month, _Load(0, 0))]
-    log.info("Months to bring to silver: %s", ", ".join(sorted(due)) or "none")
+    silver = lake.silver.current()
+    landed, held = _loads(lake.bronze.current()), _loads(silver)
+    due = sorted(month for month, load in landed.items() if load > held.get(month, _Load(0, 0)))
+    log.info("Months to bring to silver: %s", ", ".join(map("-".join, due)) or "none")
     if due:
-        lake.silver.current().replace_partitions(to_silver(bronze.where(_is_in(due))))
+        silver.replace_partitions(to_silver(lake.bronze.read().where(in_file_months(due))))
+    for month in due:
+        if not landed[month].rows:
+            silver.empty_partition(**dict(zip(FILE_MONTH, month)))
 
 
-def extend_published_mart(lake: Lake, year: int = DEFAULT_YEAR) -> DataFrame:
+def extend_published_mart(
+    lake: Lake, year: int = DEFAULT_YEAR, table_name: str | None = None
+) -> DataFrame:
     """Publish the mart of ``year``, summing only the silver months that changed; return it.
 
     Every other month's share of each day comes from a ledger of exact totals, so the result equals
     a full build although late trips revise earlier days.
     """
-    silver, ledger = lake.silver.read(), lake.mart("daily_totals_by_load")
-    loaded = _loads(silver)
-    summed = _loads(ledger.read()) if ledger.exists() else {}
-    unchanged = [
-        month
-        for month in loaded.keys() & summed.keys()
-        if loaded[month].latest_micros == summed[month].latest_micros
-    ]
-    log.info("Summing %d of silver's %d months", len(loaded) - len(unchanged), len(loaded))
-    totals = daily_totals(valid_trips(silver.where(~_is_in(unchanged))), (*_ORIGIN, *DAY))
+    ledger = lake.mart("daily_totals_by_month")
+    loads = {month: str(tuple(load)) for month, load in _loads(lake.silver.current()).items()}
+    summed = ledger.read().select(*FILE_MONTH, "load").distinct().collect() if ledger.exists() else []
+    unchanged = [tuple(month) for *month, load in summed if loads.get(tuple(month)) == load]
+    log.info("Summing %d of silver's %d months", len(loads) - len(unchanged), len(loads))
+
+    changed = valid_trips(lake.silver.read().where(~in_file_months(unchanged)))
+    load_of_month = (F.when(in_file_months([month]), load) for month, load in loads.items())
+    totals = daily_totals(changed, (*FILE_MONTH, *DAY))
+    totals = totals.withColumn("load", F.coalesce(*load_of_month, F.lit("")))
     if unchanged:
-        totals = totals.unionByName(ledger.read().where(_is_in(unchanged)))
+        totals = totals.unionByName(ledger.read().where(in_file_months(unchanged)))
     ledger.overwrite(totals)
-    days = add_up(ledger.read().where(picked_up_in(year)).drop(*_ORIGIN))
-    return publish_mart(lake, mart_figures(days))
+    days = add_up(ledger.read().where(picked_up_in(year)).drop(*FILE_MONTH, "load"))
+    return publish_mart(lake, mart_figures(days), table_name)
+
+
+def extend_layers(lake: Lake, deliveries: Sequence[Delivery], year: int = DEFAULT_YEAR) -> DataFrame:
+    """Take what is new among ``deliveries`` through bronze and silver; return the mart."""
+    append_bronze(lake, deliveries)
+    extend_silver(lake)
+    return extend_published_mart(lake, year)
 
 
 def incremental_stages(
@@ -82,6 +97,7 @@ def incremental_stages(
     year: int = DEFAULT_YEAR,
     months: Sequence[int] = DEFAULT_MONTHS,
     source_url: str | None = None,
+    table_name: str | None = None,
 ) -> Stages:
     """The stages of the monthly job, with each layer extended and not replaced."""
     spark = lake.spark
@@ -91,7 +107,7 @@ def incremental_stages(
             lake, require_deliveries(spark, landing_dir, service, year)
         ),
         "silver": lambda: extend_silver(lake),
-        "gold": lambda: extend_published_mart(lake, year),
+        "gold": lambda: extend_published_mart(lake, year, table_name),
     }
 
 
@@ -100,18 +116,24 @@ def monthly_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     lake = Lake.scratch(spark)
     deliveries = require_deliveries(spark, data_dir)
     for landed in filter(None, [deliveries[:-1], deliveries]):
-        append_bronze(lake, landed)
-        extend_silver(lake)
-        extend_published_mart(lake)
+        extend_layers(lake, landed)
     return lake.published_mart.read().orderBy("pickup_date")
 
 
-def _loads(rows: DataFrame) -> dict[str, _Load]:
-    """The latest load of each file month. The one column this reads is constant within a file."""
-    latest = F.unix_micros(F.max("ingestion_timestamp"))
-    months = rows.groupBy(*FILE_MONTH).agg(latest, F.count("*")).collect()
-    return {f"{year}-{month}": _Load(*load) for year, month, *load in months}
-
-
-def _is_in(months: list[str]) -> Column:
-    return F.concat_ws("-", *FILE_MONTH).isin(months)
+def _loads(table: Table) -> dict[Month, _Load]:
+    """The latest load of each file month. Only months whose files have changed are read for it."""
+    spark, path = table.spark, f"{table.path}/_loads.json"
+    kept = storage.read_record(spark, path)["months"] if storage.exists(spark, path) else []
+    folders = table.partitions(len(FILE_MONTH))
+    files = {month: storage.fingerprint(spark, folder) for month, folder in folders.items()}
+    loads = {tuple(month): _Load(*load) for month, seen, load in kept if files.get(tuple(month)) == seen}
+
+    if changed := files.keys() - loads.keys():
+        # A month without rows has no lineage; it was loaded when its empty file was written.
+        loads |= {month: _Load(1000 * files[month]["modified_millis"], 0) for month in changed}
+        latest = F.unix_micros(F.max("ingestion_timestamp"))
+        months = table.read().where(in_file_months(changed)).groupBy(*FILE_MONTH).agg(latest, F.count("*"))
+        loads |= {(year, month): _Load(*load) for year, month, *load in months.collect()}
+        receipts = [(month, files[month], load) for month, load in loads.items()]
+        storage.write_record(spark, path, {"months": receipts})
+    return loads

@@ -82,10 +82,12 @@ def monthly_stages(
     year: int = DEFAULT_YEAR,
     months: Sequence[int] = DEFAULT_MONTHS,
     source_url: str | None = None,
+    table_name: str | None = None,
 ) -> Stages:
     """The stages of the monthly job by name, in the order they must run.
 
     With a ``source_url`` the first stage downloads what has not landed; without, it only checks.
+    With a ``table_name`` the mart is also registered in the catalog.
     """
     spark = lake.spark
 
@@ -98,7 +100,7 @@ def monthly_stages(
         "landing": landing,
         "bronze": lambda: load_bronze(lake, require_deliveries(spark, landing_dir, service, year)),
         "silver": lambda: build_silver(lake),
-        "gold": lambda: publish_daily_revenue(lake, year),
+        "gold": lambda: publish_daily_revenue(lake, year, table_name),
         "tests": lambda: check_published_mart(lake),
     }
 

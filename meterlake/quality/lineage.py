@@ -62,12 +62,12 @@ def audit_loads(bronze: DataFrame) -> DataFrame:
 
 
 def list_columns(rows: DataFrame) -> DataFrame:
-    """A frame's schema as rows of ``position``, ``column_name`` and ``dtype``."""
+    """A frame's schema as rows of ``position``, ``column_name``, ``dtype`` and ``nullable``."""
     names, dtypes = zip(*rows.dtypes)
     positions = pa.array(range(1, len(names) + 1), pa.int32())
-    return rows.sparkSession.createDataFrame(
-        pa.table({"position": positions, "column_name": names, "dtype": dtypes})
-    )
+    nullable = [field.nullable for field in rows.schema]
+    columns = {"position": positions, "column_name": names, "dtype": dtypes, "nullable": nullable}
+    return rows.sparkSession.createDataFrame(pa.table(columns))
 
 
 def compare_columns(raw: DataFrame, bronze: DataFrame, only_differences: bool = False) -> DataFrame:

@@ -25,6 +25,7 @@ from meterlake.sources.deliveries import (
     require_deliveries,
 )
 from meterlake.sources.lake import Lake
+from meterlake.sources.tables import DEFAULT_FORMAT
 from meterlake.sources.zones import read_zones
 
 
@@ -43,6 +44,7 @@ class Inputs:
     landing_dir: str | None = None
     lake_root: str | None = None
     listing_path: str | None = None
+    table_format: str = DEFAULT_FORMAT
 
     @property
     def landing(self) -> str:
@@ -56,7 +58,7 @@ class Inputs:
         """The lake."""
         if self.lake_root is None:
             raise MissingOption("This job needs --lake")
-        return Lake(self.spark, self.lake_root)
+        return Lake(self.spark, self.lake_root, self.table_format)
 
     @property
     def selection(self) -> tuple[str, str, int]:

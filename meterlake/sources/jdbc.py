@@ -14,9 +14,6 @@ SETTINGS_PREFIX = "spark.meterlake.export."
 
 MAX_CONNECTIONS = 4
 
-# Databases whose double columns reject NaN and infinity, by the scheme of their JDBC address.
-FINITE_ONLY_SCHEMES = ("db2", "derby", "mariadb", "mysql", "sqlserver")
-
 
 @dataclass(frozen=True)
 class Database:
@@ -47,11 +44,6 @@ class Database:
         )
         return cls(f"jdbc:derby:memory:meterlake_{uuid.uuid4().hex};create=true")
 
-    @property
-    def holds_only_finite_numbers(self) -> bool:
-        """Whether writing NaN or infinity to a double column would fail."""
-        return self.url.split(":")[1] in FINITE_ONLY_SCHEMES
-
     def replace_table(self, name: str, rows: DataFrame) -> None:
         """Drop the table if it exists, create it with the columns of ``rows`` and fill it."""
         writer = rows.write.option("numPartitions", MAX_CONNECTIONS)

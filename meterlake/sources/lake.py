@@ -2,36 +2,66 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
+from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from meterlake.sources import storage
-from meterlake.sources.tables import Table, VersionedTable
+from meterlake.sources.deliveries import Delivery
+from meterlake.sources.tables import DEFAULT_FORMAT, Table, VersionedTable
 
 FILE_MONTH = ("year", "month")
+Month = tuple[str, str]
 
 # How many earlier versions of a mart stay readable. Marts are small, so a year of runs is cheap.
 MART_HISTORY = 12
 
 
+def in_file_months(months: Iterable[Month]) -> Column:
+    """Whether a row came in one of ``months``. As a filter, this prunes the other partitions."""
+    return F.concat_ws("-", *FILE_MONTH).isin(["-".join(month) for month in months])
+
+
+class WrongLake(ValueError):
+    """Loading these files here would erase the trips of another service or year."""
+
+
 @dataclass(frozen=True)
 class Lake:
-    """The tables of one lakehouse. ``root`` may be on any file system that Spark can write to."""
+    """The tables of one service, in one file ``format``, on any file system that Spark writes to."""
 
     spark: SparkSession
     root: str
+    format: str = DEFAULT_FORMAT
 
     @classmethod
-    def scratch(cls, spark: SparkSession) -> Lake:
+    def scratch(cls, spark: SparkSession, table_format: str = DEFAULT_FORMAT) -> Lake:
         """An empty lake in the cluster's shared folder that lasts as long as the application."""
-        return cls(spark, storage.scratch_folder(spark))
+        return cls(spark, storage.scratch_folder(spark), table_format)
+
+    def admit(self, deliveries: Iterable[Delivery]) -> None:
+        """Raise unless ``deliveries`` are of the lake's one service, which the first load sets.
+
+        Tables are replaced month by month, so another service's January would erase this one's.
+        """
+        record = f"{self.root}/_service.json"
+        services = {delivery.service for delivery in deliveries}
+        if is_recorded := storage.exists(self.spark, record):
+            services.add(storage.read_record(self.spark, record)["service"])
+        elif self.silver.exists():
+            services.update(self.silver.read().select("service_type").first() or ())
+        if len(services) > 1:
+            raise WrongLake(f"{self.root} cannot hold {' and '.join(sorted(services))} together")
+        if services and not is_recorded:
+            storage.write_record(self.spark, record, {"service": services.pop()})
 
     @property
-    def bronze(self) -> Table:
+    def bronze(self) -> VersionedTable:
         """Trips as landed. Each file has a partition of its own, so its load can be repeated."""
-        layout = (*FILE_MONTH, "delivery")
-        return Table(self.spark, f"{self.root}/bronze/trips", layout, hidden=("delivery",))
+        return self._versioned("bronze/trips", (*FILE_MONTH, "delivery"), hidden=("delivery",))
 
     @property
     def silver(self) -> VersionedTable:
@@ -40,7 +70,7 @@ class Lake:
 
     def silver_table(self, name: str, partition_by: tuple[str, ...] = FILE_MONTH) -> VersionedTable:
         """A table of silver rows, such as the quarantine or a deduplicated copy."""
-        return VersionedTable(self.spark, f"{self.root}/silver/{name}", partition_by)
+        return self._versioned(f"silver/{name}", partition_by)
 
     @property
     def daily_revenue(self) -> VersionedTable:
@@ -57,17 +87,23 @@ class Lake:
         """The daily mart over every pickup date that is kept current file by file."""
         return self.mart("daily_revenue_incremental")
 
+    @property
+    def trip_facts(self) -> VersionedTable:
+        """The fact table of the star schema. It is as long as silver, so it keeps no history."""
+        return self._versioned("gold/trip_facts", FILE_MONTH)
+
     def mart(self, name: str) -> VersionedTable:
         """A gold table."""
-        return VersionedTable(self.spark, f"{self.root}/gold/{name}", history=MART_HISTORY)
+        return self._versioned(f"gold/{name}", history=MART_HISTORY)
 
     def streamed_rows(self, name: str, partition_by: tuple[str, ...] = FILE_MONTH) -> Table:
         """The table that the stream ``name`` appends to."""
-        return Table(self.spark, f"{self.root}/streams/{name}/rows", partition_by)
+        path = f"{self.root}/streams/{name}/rows"
+        return Table(self.spark, path, partition_by, format=self.format)
 
     def streamed_figures(self, name: str) -> VersionedTable:
         """The table of aggregates that the stream ``name`` keeps up to date."""
-        return VersionedTable(self.spark, f"{self.root}/streams/{name}/figures", history=1)
+        return self._versioned(f"streams/{name}/figures", history=1)
 
     def stream_checkpoint(self, name: str) -> str:
         """Where the stream ``name`` keeps its progress and state."""
@@ -76,3 +112,9 @@ class Lake:
     def run_folder(self, run_id: str) -> str:
         """The folder that records how far one run of the monthly job has come."""
         return f"{self.root}/runs/{run_id}"
+
+    def _versioned(
+        self, name: str, partition_by: tuple[str, ...] = (), **options: Any
+    ) -> VersionedTable:
+        path = f"{self.root}/{name}"
+        return VersionedTable(self.spark, path, partition_by, format=self.format, **options)

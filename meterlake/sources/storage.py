@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
+import zlib
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -33,6 +34,31 @@ def size_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
+    """Figures of a file, or of the data files below a folder, that change when any of them does."""
+    file_system, location = _resolve(spark, path)
+    pending, parts = [file_system.getFileStatus(location)], []
+    while pending:
+        status = pending.pop()
+        if status.isDirectory():
+            listed = file_system.listStatus(status.getPath())
+            pending += [child for child in listed if child.getPath().getName()[0] not in "._"]
+        else:
+            parts.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return {
+        "parts": len(parts),
+        "bytes": sum(size for _, size, _ in parts),
+        "modified_millis": max((modified for *_, modified in parts), default=0),
+        "listing_crc": zlib.crc32(repr(sorted(parts)).encode()),
+    }
+
+
+def as_uri(spark: SparkSession, path: str) -> str:
+    """The full, escaped address of a path, in the same form however the path was spelled."""
+    file_system, location = _resolve(spark, path)
+    return file_system.makeQualified(location).toUri().toString().replace(":///", ":/", 1)
+
+
 def read_record(spark: SparkSession, path: str) -> dict[str, Any]:
     """Read a small JSON file written by :func:`write_record`."""
     file_system, location = _resolve(spark, path)

@@ -1,4 +1,4 @@
-"""Parquet tables that readers can tell from half-written output.
+"""Tables of Parquet or ORC files that readers can tell from half-written output.
 
 Spark's own writers store and replace all data. A table adds one small file, written last, whose
 presence means that the data is complete.
@@ -6,8 +6,10 @@ presence means that the data is complete.
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from contextlib import AbstractContextManager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,11 +17,16 @@ from pyspark.sql.types import StructType
 
 from meterlake.session import temporary_settings, unless_chosen
 from meterlake.sources import storage
-from meterlake.sources.schemas import conform, merged, quoted
+from meterlake.sources.schemas import conform, merged, one_row, quoted
 
 # More than the partitions of one year, which is all that a task meets.
 OPEN_FILES_PER_TASK = 16
 
+DEFAULT_FORMAT = "parquet"
+
+# What Spark writes in a folder name for a partition value that is empty.
+_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def unsorted_writes(spark: SparkSession) -> AbstractContextManager[None]:
     """Let partitioned writes keep one file open per partition.
@@ -36,7 +43,7 @@ class TableNotFound(FileNotFoundError):
 
 @dataclass(frozen=True)
 class Table:
-    """A Parquet folder, optionally partitioned by text columns, with its schema beside the data.
+    """A folder of files, optionally partitioned by text columns, with its schema beside them.
 
     Reading with the recorded schema keeps a month partition '01' a string, makes columns that were
     added later null in older files, and opens no footers. ``hidden`` names partition columns that
@@ -47,6 +54,7 @@ class Table:
     path: str
     partition_by: tuple[str, ...] = ()
     hidden: tuple[str, ...] = ()
+    format: str = DEFAULT_FORMAT
 
     def exists(self) -> bool:
         """Whether a write has finished here."""
@@ -58,8 +66,11 @@ class Table:
             raise TableNotFound(f"No finished table at {self.path}; run the job that builds it")
         return StructType.fromJson(storage.read_record(self.spark, self._schema_path))
 
-    def read(self) -> DataFrame:
-        """The stored rows, with columns in the order they were written."""
+    def read(self, only: Collection[str] | None = None) -> DataFrame:
+        """The stored rows, with columns in the order they were written.
+
+        With ``only``, values of the first partition column, other partitions are not even listed.
+        """
         schema = self.schema()
         # A folder name cannot tell empty text from null, and partition values here are never null.
         shown = [
@@ -67,29 +78,59 @@ class Table:
             for name in schema.names
             if name not in self.hidden
         ]
-        return self.spark.read.schema(schema).parquet(self.path).selectExpr(*shown)
+        reader = self.spark.read.schema(schema).format(self.format)
+        if only is None:
+            rows = reader.load(self.path)
+        elif folders := [path for (value,), path in self.partitions(1).items() if value in only]:
+            rows = reader.option("basePath", self.path).load(folders)
+        else:
+            rows = conform(one_row(self.spark), schema).limit(0)
+        return rows.selectExpr(*shown)
+
+    def partitions(self, depth: int) -> dict[tuple[str, ...], str]:
+        """The folder of each combination of values of the first ``depth`` partition columns."""
+
+        def values(folder: str) -> tuple[str, ...]:
+            names = unquote(folder.replace(_EMPTY_VALUE, "")).split("/")[-depth:]
+            return tuple(name.partition("=")[2] for name in names)
+
+        pattern = "/".join(f"{name}=*" for name in self.partition_by[:depth])
+        return {values(path): path for path in storage.matching(self.spark, f"{self.path}/{pattern}")}
 
     def overwrite(self, rows: DataFrame, max_rows_per_file: int | None = None) -> None:
         """Replace the whole table. It does not exist for readers until the write has finished."""
-        file_size = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
-        self._write(rows, partitionOverwriteMode="static", **file_size)
+        self._write(rows, "static", max_rows_per_file)
         self._record_schema(rows)
 
-    def replace_partitions(self, rows: DataFrame) -> None:
+    def replace_partitions(self, rows: DataFrame, max_rows_per_file: int | None = None) -> None:
         """Replace or add the partitions that ``rows`` fall into, and accept their new columns.
 
-        Other partitions are not touched, and doing it twice is the same as doing it once.
+        Other partitions are not touched, and doing it twice is the same as doing it once. The old
+        files stay until all new ones are written, so ``rows`` may be read from the table itself;
+        such a job calls :meth:`recover` before it reads.
         """
         if self.exists():
-            self._write(self._admit_columns(rows), partitionOverwriteMode="dynamic")
+            self._write(self._admit_columns(rows), "dynamic", max_rows_per_file)
         else:
-            self.overwrite(rows)
+            self.overwrite(rows, max_rows_per_file)
+
+    def recover(self) -> None:
+        """Put a partition in place that a stopped replacement had written but not yet moved there.
+
+        Spark removes the old folder just before it renames the new one; a crash can fall between.
+        """
+        for marker in storage.matching(self.spark, f"{self.path}/.spark-staging-*/_SUCCESS"):
+            staged = replace(self, path=marker.removesuffix("/_SUCCESS"))
+            for folder in staged.partitions(len(self.partition_by)).values():
+                home = self.path + folder.removeprefix(staged.path)
+                if not storage.exists(self.spark, home):
+                    storage.rename(self.spark, folder, home)
 
     def empty_partition(self, **partition: str) -> None:
         """Replace one partition with no rows, which :meth:`replace_partitions` cannot express."""
-        folder = "/".join(f"{name}={partition[name]}" for name in self.partition_by)
-        nothing = self.read().drop(*self.partition_by).limit(0)
-        nothing.write.mode("overwrite").parquet(f"{self.path}/{folder}")
+        folder = "/".join(f"{name}={partition[name] or _EMPTY_VALUE}" for name in self.partition_by)
+        nothing = conform(one_row(self.spark), self.schema()).drop(*self.partition_by).limit(0)
+        nothing.write.mode("overwrite").save(f"{self.path}/{folder}", self.format)
 
     def append_stream(self, rows: DataFrame) -> DataStreamWriter:
         """A writer that appends a stream here exactly once, and accepts its new columns.
@@ -97,7 +138,7 @@ class Table:
         Spark's file sink keeps its own list of committed files, which :meth:`read` follows. A table
         that is fed this way must not be written to in any other.
         """
-        writer = self._admit_columns(rows).writeStream.format("parquet").option("path", self.path)
+        writer = self._admit_columns(rows).writeStream.format(self.format).option("path", self.path)
         return writer.partitionBy(*self.partition_by)
 
     def _admit_columns(self, rows: DataFrame) -> DataFrame:
@@ -107,10 +148,11 @@ class Table:
         self._record_schema(rows)
         return rows
 
-    def _write(self, rows: DataFrame, **options: str | int) -> None:
-        writer = rows.write.mode("overwrite").options(**options)
+    def _write(self, rows: DataFrame, scope: str, max_rows_per_file: int | None) -> None:
+        file_size = {"maxRecordsPerFile": max_rows_per_file} if max_rows_per_file else {}
+        writer = rows.write.mode("overwrite").options(partitionOverwriteMode=scope, **file_size)
         with unsorted_writes(rows.sparkSession):
-            writer.partitionBy(*self.partition_by).parquet(self.path)
+            writer.partitionBy(*self.partition_by).save(self.path, self.format)
 
     def _record_schema(self, rows: DataFrame) -> None:
         storage.write_record(self.spark, self._schema_path, rows.schema.jsonValue())
@@ -133,6 +175,8 @@ class VersionedTable:
     path: str
     partition_by: tuple[str, ...] = ()
     history: int = 0
+    hidden: tuple[str, ...] = ()
+    format: str = DEFAULT_FORMAT
 
     def versions(self) -> list[int]:
         """The readable versions, oldest first. They are numbered from 1."""
@@ -171,9 +215,16 @@ class VersionedTable:
         storage.write_record(self.spark, f"{copy.path}/_version-{version}", {"version": version})
         return version
 
+    def replace_partitions(self, rows: DataFrame) -> None:
+        """Replace partitions of the latest version, or publish ``rows`` as the first."""
+        if self.exists():
+            self.current().replace_partitions(rows)
+        else:
+            self.overwrite(rows)
+
     def _next_version(self) -> int:
         return max(self.versions(), default=0) + 1
 
     def _copy(self, version: int) -> Table:
         folder = f"{self.path}/copy-{version % (self.history + 2)}"
-        return Table(self.spark, folder, self.partition_by)
+        return Table(self.spark, folder, self.partition_by, self.hidden, self.format)

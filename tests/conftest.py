@@ -47,13 +47,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """The smallest set of realistic tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return _tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_dir():
     """Realistic tables with enough trips to judge a model by."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -90,3 +90,9 @@ def landing(tmp_path):
 def lake(spark, tmp_path):
     """An empty lake."""
     return Lake(spark, str(tmp_path / "lake"))
+
+
+def _tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds {size}", pytest.ExitCode.USAGE_ERROR)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))

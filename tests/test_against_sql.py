@@ -6,12 +6,12 @@ from meterlake.crosscheck import expected_sql
 from meterlake.estimates import routes
 from meterlake.landing import completeness, drift, inspection
 from meterlake.layers import bronze, gold, silver
-from meterlake.maintenance import duplicates, incremental, layout, reissues
-from meterlake.marts import breakdowns, periods, restatements, traffic
+from meterlake.maintenance import duplicates, formats, incremental, layout, reissues
+from meterlake.marts import breakdowns, periods, restatements, star, traffic
 from meterlake.models import detours
 from meterlake.plans import increments, refresh
 from meterlake.quality import distributions, lineage, plausibility, table_tests, validity, volumes
-from meterlake.serving import dashboard, export
+from meterlake.serving import dashboard, export, publishing
 from meterlake.session import concurrently
 from meterlake.streaming import figures, rows
 from tests.comparing import assert_same_table, duckdb_result
@@ -31,7 +31,9 @@ STATEMENTS = {
     inspection.landing_shape: "landing/shapes",
     inspection.non_null_profile: "landing/filled_values",
     inspection.dtype_matrix: "landing/type_matrix",
-    export.mart_export: "layers/published_daily_revenue",
+    export.mart_export: "serving/exported_mart",
+    publishing.silver_publish: "serving/published_silver",
+    formats.lake_format_migration: "maintenance/layer_months",
     figures.stream_daily_revenue: "layers/published_daily_revenue",
     gold.gold_daily_revenue: "layers/daily_revenue",
     gold.gold_daily_revenue_year: "layers/published_daily_revenue",
@@ -138,3 +140,12 @@ def test_query_returns_what_its_sql_does_plus_lineage(on_every_input, query):
         assert len(loads) == len({load.batch_id for load in loads})
 
     on_every_input(check)
+
+
+def test_the_star_schema_holds_every_reported_trip_once(on_every_input):
+    def check(spark, data_dir):
+        trips = star.trip_star_schema(spark, data_dir)
+        expected = duckdb_result(data_dir, expected_sql("marts/described_trips"))
+        assert_same_table(trips.drop("trip_key"), expected)
+
+    on_every_input(check)

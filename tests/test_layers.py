@@ -81,7 +81,7 @@ def test_the_mart_of_all_years_previews_its_first_days(loaded, caplog):
 def test_publishing_replaces_the_named_table(spark, loaded):
     silver.build_silver(loaded)
     for year, days in [(2023, 2), (2001, 1)]:
-        gold.publish_daily_revenue(loaded, year)
+        gold.publish_daily_revenue(loaded, year, gold.PUBLISHED_TABLE)
         assert spark.sql("SELECT count(*) FROM gold_daily_revenue").first() == (days,)
     assert spark.table(gold.STAGING_VIEW).dtypes == loaded.silver.read().dtypes
     assert spark.table(gold.STAGING_VIEW).count() == 4
@@ -147,3 +147,4 @@ def test_the_bronze_schema_lists_landed_columns_first_and_lineage_last(spark, sa
     names = [*TRIP_TABLES[JANUARY], "cbd_fee", *bronze.LINEAGE_COLUMNS]
     assert [column[:2] for column in columns] == list(enumerate(names, start=1))
     assert {row.dtype for row in columns} == {"double", "string", "timestamp", "timestamp_ntz"}
+    assert {row.column_name for row in columns if not row.nullable} == {"year", "month"}

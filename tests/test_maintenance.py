@@ -7,13 +7,29 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from meterlake.layers.bronze import append_bronze, load_bronze
 from meterlake.layers.silver import landed_trips
-from meterlake.maintenance import duplicates, incremental, layout, reissues
+from meterlake.maintenance import duplicates, formats, incremental, layout, recalls, reissues
+from meterlake.marts.star import trip_facts
+from meterlake.plans.increments import extend_layers
 from meterlake.sources import storage
 from meterlake.sources.deliveries import Delivery, find_deliveries
-from tests.builders import FEBRUARY, JANUARY, MARCH, REISSUE, land, trip
+from meterlake.sources.lake import Lake, WrongLake
+from meterlake.sources.tables import VersionedTable
+from tests.builders import (
+    FEBRUARY,
+    GREEN,
+    JANUARY,
+    JANUARY_TYPES,
+    MARCH,
+    REISSUE,
+    land,
+    trip,
+    write_trips,
+)
 
 
 def data_files(table, month):
@@ -30,11 +46,11 @@ def stop(*_, **__):
 
 def test_append_leaves_stored_months_untouched_and_evolves_the_schema(spark, landing, lake):
     load_bronze(lake, [deliver(landing, JANUARY, [trip(airport_fee=1.0)])])
-    january = data_files(lake.bronze, "01")
+    january = data_files(lake.bronze.current(), "01")
     land(landing, MARCH, [trip(airport_fee=2.0, cbd_fee=3)])
     assert list(append_bronze(lake, find_deliveries(spark, landing)).values()) == [1]
     assert append_bronze(lake, find_deliveries(spark, landing)) == {}
-    assert data_files(lake.bronze, "01") == january
+    assert data_files(lake.bronze.current(), "01") == january
     fees = lake.bronze.read().select("month", "airport_fee", "cbd_fee")
     assert sorted(fees.collect()) == [("01", 1.0, None), ("03", 2.0, 3.0)]
 
@@ -118,7 +134,7 @@ def fragmented(spark, landing, lake):
 
 
 def test_compaction_leaves_few_bounded_files_in_pickup_order(fragmented):
-    before = fragmented.read()
+    before = storage.checkpointed(fragmented.read())
     report = {row.month: row for row in layout.compact(fragmented, rows_per_file=100).collect()}
     assert fragmented.read().exceptAll(before).isEmpty()
     for month, rows in {"01": 600, "02": 100, "03": 101}.items():
@@ -144,3 +160,107 @@ def test_a_compaction_that_stops_changes_nothing(fragmented, monkeypatch):
     assert fragmented.read().count() == 801
     layout.compact(fragmented)
     assert fragmented.read().count() == 801
+
+
+def test_compaction_rewrites_only_fragmented_months_and_leaves_no_slivers(fragmented):
+    layout.compact(fragmented, rows_per_file=100)
+    current = fragmented.current()
+    compacted = {month: data_files(current, month) for month in ("01", "02", "03")}
+    assert min(pq.read_metadata(path).num_rows for path in compacted["01"]) > 25
+
+    current.replace_partitions(current.read().where("month = '02'").repartition(5))
+    for files_before in (5, 1):
+        report = {row.month: row for row in layout.compact(fragmented, rows_per_file=100).collect()}
+        assert (report["02"].files_before, report["02"].files_after) == (files_before, 1)
+        assert (data_files(current, "02") == compacted["02"]) == (files_before == 1)
+        compacted["02"] = data_files(current, "02")
+        assert all(data_files(current, month) == files for month, files in compacted.items())
+
+
+def test_a_month_that_a_crash_caught_between_its_folders_is_recovered(fragmented):
+    # What Spark leaves if it dies after removing a partition and before moving the new one in.
+    root = Path(fragmented.current().path)
+    staging = root / ".spark-staging-stopped"
+    (staging / "year=2023").mkdir(parents=True)
+    (staging / "_SUCCESS").touch()
+    (root / "year=2023/month=02").rename(staging / "year=2023/month=02")
+    layout.compact(fragmented)
+    assert fragmented.read().count() == 801
+
+
+def test_files_of_another_service_or_year_erase_nothing(spark, landing, lake):
+    yellow, green = deliver(landing, JANUARY, [trip()]), deliver(landing, GREEN, [trip()] * 2)
+    lake.silver.overwrite(landed_trips(spark, landing))
+    with pytest.raises(WrongLake, match="green and yellow"):
+        reissues.replace_month(lake, green)
+    load_bronze(lake, [yellow])
+    for load in (load_bronze, append_bronze, incremental.apply_deliveries):
+        with pytest.raises(WrongLake, match="green and yellow"):
+            load(lake, [green])
+    next_year = Path(landing, "yellow_tripdata_2024-01.parquet")
+    write_trips(next_year, [trip()] * 2, JANUARY_TYPES)
+    with pytest.raises(WrongLake, match="erase 2023"):
+        load_bronze(lake, [Delivery.at(str(next_year))])
+    assert (lake.bronze.read().count(), lake.silver.read().count()) == (1, 1)
+
+
+def test_a_failed_reload_leaves_bronze_readable(landing, lake):
+    january = deliver(landing, JANUARY, [trip()])
+    load_bronze(lake, [january])
+    # Made-up damage that spares the footer, so that the load fails only while it writes.
+    content = Path(january.path).read_bytes()
+    Path(january.path).write_bytes(content[:4] + b"\xff" * 200 + content[204:])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        load_bronze(lake, [january])
+    assert lake.bronze.read().count() == 1
+
+
+def test_a_recall_removes_exactly_the_rows_of_its_part_files(spark, landing, lake):
+    folder = Path(landing, "odd depot é", "yellow_tripdata_2023-01.parquet")
+    for name, total in [("good", 1.0), ("faulty", 20.0)]:
+        write_trips(folder / f"{name}.parquet", [trip(total_amount=total)], JANUARY_TYPES)
+    february = deliver(landing, FEBRUARY, [trip(total_amount=300.0)])
+    deliveries = [Delivery.at(str(folder)), february]
+    extend_layers(lake, deliveries)
+    untouched = data_files(lake.silver.current(), "02")
+
+    assert recalls.recall_files(lake, [str(folder / "faulty.parquet")]).first().total_revenue == 301
+    files = set(lake.silver.read().inputFiles())
+    assert recalls.recall_files(lake, [str(folder / "faulty.parquet")]).first().total_revenue == 301
+    assert set(lake.silver.read().inputFiles()) == files
+    assert data_files(lake.silver.current(), "02") == untouched
+
+    assert recalls.recall_files(lake, [february.path]).first().total_revenue == 1
+    assert extend_layers(lake, deliveries).first().total_revenue == 1
+    assert [Path(row.source_file).name for row in lake.bronze.read().collect()] == ["good.parquet"]
+
+
+def test_a_migrated_lake_is_checked_and_carries_on_in_its_format(landing, lake, monkeypatch):
+    deliveries = [deliver(landing, table, [trip(), trip()]) for table in (JANUARY, MARCH)]
+    extend_layers(lake, deliveries[:1])
+    orc, overwrite = Lake(lake.spark, f"{lake.root}-orc", "orc"), VersionedTable.overwrite
+    with monkeypatch.context() as patched, pytest.raises(formats.ConversionDiffers):
+        patched.setattr(
+            VersionedTable, "overwrite", lambda table, rows: overwrite(table, rows.replace(2.0, 2.5))
+        )
+        formats.migrate_lake(lake, orc)
+
+    formats.migrate_lake(lake, orc)
+    assert list(append_bronze(orc, deliveries)) == deliveries[1:]
+    assert extend_layers(orc, deliveries).first().total_trips == 4
+    assert {row.files_after for row in layout.compact(orc.silver, rows_per_file=1).collect()} == {2}
+    assert {path.suffix for path in Path(orc.root).rglob("part-*")} == {".orc"}
+    assert lake.published_mart.read().first().total_trips == 2
+
+
+def test_trip_keys_are_unique_among_copies_and_outlast_further_loads(spark, landing):
+    def keys():
+        return [row.trip_key for row in trip_facts(landed_trips(spark, landing)).collect()]
+
+    trips = [trip(), trip(), trip(tip_amount=None), trip(extra=1.0)]
+    land(landing, JANUARY, trips)
+    first = keys()
+    land(landing, JANUARY, trips[::-1])
+    land(landing, MARCH, [trip(cbd_fee=1)])
+    assert len(set(first)) == 4
+    assert set(first) < set(keys())

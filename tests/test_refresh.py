@@ -1,5 +1,6 @@
 """The monthly job: order, retries, resuming and repeating."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -139,3 +140,27 @@ def test_a_month_that_reached_silver_only_in_part_is_brought_again(lake, quarter
     lake.silver.overwrite(to_silver(lake.bronze.read()).where("is_valid_trip OR month <> '02'"))
     increments.extend_silver(lake)
     assert lake.silver.read().count() == 6
+
+
+def test_an_incremental_run_takes_in_added_parts_and_replaced_files(lake, landing):
+    january = Path(landing, "yellow_tripdata_2023-01.parquet")
+    write_trips(january / "part-0.parquet", [trip(total_amount=1.0)], JANUARY_TYPES)
+    land(landing, FEBRUARY, [trip("2023-02-11 08:00", total_amount=20.0)])
+    land(landing, MARCH, [trip("2023-03-12 08:00", total_amount=300.0)])
+    assert incremental_revenue(lake, landing) == {10: 1.0, 11: 20.0, 12: 300.0}
+
+    write_trips(january / "part-1.parquet", [trip(total_amount=1.0)] * 9, JANUARY_TYPES)
+    land(landing, FEBRUARY, [trip("2023-02-11 08:00", total_amount=40.0)])
+    land(landing, MARCH, [])
+    assert incremental_revenue(lake, landing) == {10: 10.0, 11: 40.0}
+
+
+def test_an_incremental_run_with_nothing_new_reads_no_trip(lake, quarter):
+    expected = incremental_revenue(lake, quarter)
+    # Made-up damage to every file of trips, which keeps its size and time: no read would survive.
+    for folder in (quarter, lake.bronze.path, lake.silver.path):
+        for path in filter(Path.is_file, Path(folder).rglob("*.parquet")):
+            status = path.stat()
+            path.write_bytes(bytes(status.st_size))
+            os.utime(path, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert incremental_revenue(lake, quarter) == expected

@@ -3,12 +3,15 @@
 import pytest
 
 from meterlake.layers.gold import daily_revenue, scratch_lake_with_silver
-from meterlake.layers.silver import reported_trips
+from meterlake.layers.silver import landed_trips, reported_trips
+from meterlake.plans.increments import monthly_refresh_incremental
+from meterlake.quality.table_tests import layer_reconciliation
 from meterlake.serving import dashboard, views
 from meterlake.serving.export import export_mart
+from meterlake.serving.publishing import publish_silver
 from meterlake.sources.jdbc import Database
 from meterlake.sources.tables import TableNotFound
-from tests.builders import JANUARY, land, trip
+from tests.builders import FEBRUARY, JANUARY, NAN, land, trip
 from tests.comparing import assert_same_rows, select
 
 
@@ -47,7 +50,6 @@ def test_a_database_does_not_print_its_secrets():
     # A made-up address and login.
     database = Database("jdbc:postgresql://db.invalid/marts?password=made-up", "analyst", "made-up")
     assert "made-up" not in repr(database)
-    assert not database.holds_only_finite_numbers
 
 
 def test_sql_over_the_views_rebuilds_the_mart(spark, sample_dir):
@@ -59,3 +61,35 @@ def test_sql_over_the_views_rebuilds_the_mart(spark, sample_dir):
     published = "SELECT pickup_date, total_trips, total_revenue FROM published_mart"
     assert_same_rows(days.collect(), select(sample_dir, published))
     assert not spark.catalog.tableExists("staging_trips")
+
+
+def test_a_nan_is_exported_as_null_and_its_column_stays_a_number(spark, lake, mart):
+    database = Database.in_memory(spark)
+    lake.published_mart.overwrite(mart.replace(7.8, NAN, "total_revenue"))
+    export_mart(lake, database, "daily")
+    exported = database.read_table(spark, "daily")
+    assert exported.dtypes == mart.dtypes
+    assert {row.total_revenue for row in exported.collect()} == {1234560.0, None}
+
+
+@pytest.mark.parametrize("query", [layer_reconciliation, monthly_refresh_incremental])
+def test_a_run_in_a_scratch_lake_leaves_the_users_table_alone(spark, sample_dir, query):
+    session = spark.newSession()
+    session.sql(f"CREATE DATABASE {query.__name__}")
+    session.catalog.setCurrentDatabase(query.__name__)
+    session.range(3).write.saveAsTable("gold_daily_revenue")
+    query(session, sample_dir)
+    assert sorted(session.table("gold_daily_revenue").collect()) == [(0,), (1,), (2,)]
+
+
+def test_published_silver_drops_withdrawn_months_and_spares_other_folders(spark, landing, tmp_path):
+    for table in (JANUARY, FEBRUARY):
+        land(landing, table, [trip()])
+    silver, location = landed_trips(spark, landing), str(tmp_path / "it's silver")
+    for rows, months in [(silver, ["01", "02"]), (silver.where("month = '02'"), ["02"])]:
+        publish_silver(rows, "shared_trips", location, "orc")
+        outsider = spark.newSession()
+        assert sorted(row.month for row in outsider.table("shared_trips").collect()) == months
+        assert outsider.read.orc(location).count() == len(months)
+    with pytest.raises(FileExistsError):
+        publish_silver(silver, "shared_trips", landing)
