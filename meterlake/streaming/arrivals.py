@@ -27,6 +27,10 @@ class NothingLanded(FileNotFoundError):
     """The landing folder has no monthly file yet, so there is no schema to start a stream with."""
 
 
+class UnplacedFile(ValueError):
+    """A landed file is not the one file of a month, so no source of the stream would read it."""
+
+
 def arriving_bronze(
     spark: SparkSession,
     landing_dir: str,
@@ -37,12 +41,15 @@ def arriving_bronze(
     """A stream of bronze rows from the files that are named exactly for a month of ``year``.
 
     A month may be a folder whose parts arrive over time. ``files_per_batch`` limits how many parts
-    of each month go into one micro-batch; by default a batch takes all that are new.
+    of each month go into one micro-batch; by default a batch takes all that are new. Any other
+    file that a batch load would take is an error, and not passed over in silence.
     """
     names = [monthly_file_name(service, year, month).replace("-", "_") for month in range(1, 13)]
     found = find_deliveries(spark, landing_dir, service, year)
     by_name = {delivery.name.replace("-", "_"): delivery for delivery in found}
     months = [by_name.get(name) for name in names]
+    if unplaced := [delivery.name for delivery in found if delivery not in months]:
+        raise UnplacedFile(f"Make these parts of their month's folder: {', '.join(unplaced)}")
     if not any(months):
         raise NothingLanded(f"No monthly {service} file of {year} in {landing_dir}")
 

@@ -18,15 +18,19 @@ from meterlake.layers.gold import DAY, daily_revenue
 from meterlake.layers.silver import valid_trips
 from meterlake.sources.deliveries import DEFAULT_YEAR
 from meterlake.sources.lake import Lake
+from meterlake.sources.schemas import union_all
+from meterlake.sources.tables import Table
 from meterlake.streaming.arrivals import arriving_trips
-from meterlake.streaming.sinks import catch_up, upsert_stream
+from meterlake.streaming.sinks import catch_up, evaluated_once, upsert_stream
 
 # An hour needs attention with this many invalid rows, if they are over this percentage of its rows.
 ALERT_MIN_INVALID_ROWS = 3
 ALERT_PERCENT = 10
 
-DEMAND_WINDOW = "60 minutes"
-DEMAND_STEP = "15 minutes"
+QUARTER_MINUTES = 15
+WINDOW_QUARTERS = 4
+_WINDOW_KEYS = ("window_start", "pickup_location_id")
+_WINDOW_FIGURES = ("trips", "revenue")
 
 # For how many days back a monthly file may still deliver trips.
 GRACE_DAYS = 3
@@ -56,19 +60,55 @@ def feed_hourly_quality(lake: Lake, trips: DataFrame) -> DataFrame:
 
 
 def feed_zone_demand(lake: Lake, trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
-    """Bring pickups and revenue per zone and sliding one-hour window up to date."""
-    keys = ["window_start", "pickup_location_id"]
-    windows = (
+    """Bring pickups and revenue per zone and sliding one-hour window up to date.
+
+    Each trip is counted once, in its quarter hour. Only those totals are copied to their windows.
+    """
+    table = lake.streamed_rows("zone_demand", partition_by=("day",))
+    quarters = (
         valid_trips(trips, year)
         .select(
-            F.window("pickup_datetime", DEMAND_WINDOW, DEMAND_STEP)["start"].alias("window_start"),
+            F.window("pickup_datetime", f"{QUARTER_MINUTES} minutes")["start"].alias("quarter"),
             as_id("pickup_location_id"),
             "total_amount",
         )
-        .groupBy(*keys)
+        .groupBy("quarter", "pickup_location_id")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
     )
-    return _maintain(lake, "zone_demand", windows, keys, ZONE_WINDOW_PARTITIONS)
+    writer = quarters.writeStream.outputMode("update").foreachBatch(
+        lambda changes, _: revise_windows(table, changes)
+    )
+    catch_up(lake, {"zone_demand": writer}, ZONE_WINDOW_PARTITIONS)
+    return table.read().select(*_WINDOW_KEYS, *_WINDOW_FIGURES)
+
+
+def revise_windows(table: Table, quarters: DataFrame) -> None:
+    """Put the new totals of some ``quarters`` into their windows, rewriting only those days.
+
+    A stored window keeps the totals of each of its quarters, so a replayed batch changes nothing.
+    """
+    slots = range(WINDOW_QUARTERS)
+    latest = [
+        F.expr(f"coalesce(max(IF(slot = {slot}, {name}, NULL)), max({name}_{slot}), 0)").alias(
+            f"{name}_{slot}"
+        )
+        for name in _WINDOW_FIGURES
+        for slot in slots
+    ]
+    totals = {name: sum(F.col(f"{name}_{slot}") for slot in slots) for name in _WINDOW_FIGURES}
+    with evaluated_once(quarters) as changed:
+        rows = (
+            changed.withColumn("slot", F.explode(F.lit(list(slots))))
+            .withColumn("window_start", F.expr(f"quarter - slot * INTERVAL {QUARTER_MINUTES} MINUTE"))
+            .withColumn("day", F.to_date("window_start").cast("string"))
+            .withColumns({f"{name}_{slot}": F.lit(None) for name in _WINDOW_FIGURES for slot in slots})
+        )
+        if table.exists():
+            table.recover()
+            days = {day for (day,) in rows.select("day").distinct().collect()}
+            rows = union_all([rows, table.read(only=days)])
+        windows = rows.groupBy("day", *_WINDOW_KEYS).agg(*latest).withColumns(totals)
+        table.replace_partitions(windows.repartition("day"))
 
 
 def feed_closed_books(lake: Lake, trips: DataFrame, grace_days: int = GRACE_DAYS) -> DataFrame:
@@ -115,13 +155,7 @@ def stream_late_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_closed_books(Lake.scratch(spark), arriving_trips(spark, data_dir))
 
 
-def _maintain(
-    lake: Lake,
-    name: str,
-    figures: DataFrame,
-    keys: Sequence[str],
-    state_partitions: int = CALENDAR_PARTITIONS,
-) -> DataFrame:
+def _maintain(lake: Lake, name: str, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     table = lake.streamed_figures(name)
-    catch_up(lake, {name: upsert_stream(table, figures, keys)}, state_partitions)
+    catch_up(lake, {name: upsert_stream(table, figures, keys)}, CALENDAR_PARTITIONS)
     return table.read()

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from meterlake.layers.silver import ROUTE, TIMES
 from meterlake.maintenance.duplicates import SAME_TRIP, first_copies
-from meterlake.maintenance.layout import pickup_month
+from meterlake.maintenance.layout import pickup_day
+from meterlake.operators.skew import BROADCAST_ROW_LIMIT
 from meterlake.quality.validity import quarantined
 from meterlake.sources.deliveries import DEFAULT_YEAR
 from meterlake.sources.lake import Lake
 from meterlake.sources.tables import Table
 from meterlake.streaming.arrivals import arriving_bronze, arriving_trips
-from meterlake.streaming.sinks import catch_up
+from meterlake.streaming.sinks import catch_up, evaluated_once
 
 
 def feed_bronze(lake: Lake, bronze: DataFrame) -> DataFrame:
@@ -44,7 +45,7 @@ def feed_distinct_trips(lake: Lake, trips: DataFrame, year: int = DEFAULT_YEAR)
     copies of a trip to one task. Here the stored table is the memory, and copies within a batch are
     merged before they are shuffled.
     """
-    table = lake.streamed_rows("distinct_trips", partition_by=("pickup_month", "micro_batch"))
+    table = lake.streamed_rows("distinct_trips", partition_by=("pickup_day", "micro_batch"))
     writer = trips.writeStream.foreachBatch(
         lambda batch, number: append_unseen(table, batch, number, year)
     )
@@ -55,17 +56,28 @@ def feed_distinct_trips(lake: Lake, trips: DataFrame, year: int = DEFAULT_YEAR)
 def append_unseen(table: Table, batch: DataFrame, number: int, year: int) -> None:
     """Store the trips of micro-batch ``number`` that no earlier batch has stored.
 
-    A repeat has the pickup time of its original, so only the pickup months of this batch are looked
-    at: fourteen at most. A replayed batch ignores its own earlier output and overwrites it.
+    A repeat has the pickup time of its original, so only the pickup days of this batch are looked
+    at. A replayed batch ignores its own earlier output and overwrites it.
     """
-    unseen = first_copies(batch).drop("copies").withColumn("pickup_month", pickup_month(year))
-    if number > 0:
-        months = [month for (month,) in batch.select(pickup_month(year)).distinct().collect()]
-        seen = table.read().where(F.col("pickup_month").isin(months))
-        seen = seen.where(f"bigint(micro_batch) < {number}")
+
+    def append(unseen: DataFrame) -> None:
+        by_day = unseen.hint("rebalance", "pickup_day")
+        table.replace_partitions(by_day.withColumn("micro_batch", F.lit(str(number))))
+
+    distinct = first_copies(batch).drop("copies").withColumn("pickup_day", pickup_day(year))
+    if number == 0:
+        append(distinct)
+        return
+    with evaluated_once(distinct) as new:
+        days = dict(new.groupBy("pickup_day").count().collect())
+        seen = table.read(only=days).where(f"bigint(micro_batch) < {number}")
+        if sum(days.values()) <= BROADCAST_ROW_LIMIT:
+            # A few late trips touch many days, of which next to nothing needs to be shuffled.
+            trip_hash = F.xxhash64(*TIMES)
+            wanted = F.broadcast(new.select(trip_hash.alias("wanted")))
+            seen = seen.join(wanted, trip_hash == F.col("wanted"), "left_semi")
         same_trip = F.expr(" AND ".join(f"new.{name} <=> seen.{name}" for name in SAME_TRIP))
-        unseen = unseen.alias("new").join(seen.alias("seen"), same_trip, "left_anti")
-    table.replace_partitions(unseen.withColumn("micro_batch", F.lit(str(number))))
+        append(new.alias("new").join(seen.alias("seen"), same_trip, "left_anti"))
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

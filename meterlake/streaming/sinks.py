@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from time import sleep
 
 from pyspark.sql import DataFrame
@@ -12,6 +13,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from meterlake.operators.upsert import merge_into
 from meterlake.session import temporary_settings
 from meterlake.sources.lake import Lake
+from meterlake.sources.storage import temporary_folder
 from meterlake.sources.tables import VersionedTable, unsorted_writes
 from meterlake.streaming.arrivals import NothingLanded
 
@@ -20,6 +22,14 @@ log = logging.getLogger(__name__)
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
+@contextmanager
+def evaluated_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """A micro-batch as a short-lived table, for a sink that has to look at it more than once."""
+    with temporary_folder(batch.sparkSession) as folder:
+        batch.write.parquet(f"{folder}/batch")
+        yield batch.sparkSession.read.schema(batch.schema).parquet(f"{folder}/batch")
+
+
 def upsert_stream(
     table: VersionedTable, figures: DataFrame, keys: Sequence[str]
 ) -> DataStreamWriter:

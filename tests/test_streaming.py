@@ -9,8 +9,8 @@ import pytest
 
 from meterlake.crosscheck import expected_sql
 from meterlake.streaming import figures, rows, sinks
-from meterlake.streaming.arrivals import NothingLanded, arriving_bronze, arriving_trips
-from tests.builders import FEBRUARY, JANUARY, MARCH, land, trip
+from meterlake.streaming.arrivals import NothingLanded, UnplacedFile, arriving_bronze, arriving_trips
+from tests.builders import FEBRUARY, JANUARY, JANUARY_TYPES, MARCH, land, trip, write_trips
 from tests.comparing import assert_same_table, duckdb_result, select
 
 FEEDS = {
@@ -94,3 +94,32 @@ def test_a_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark,
     partitions = Path(lake.stream_checkpoint("daily_revenue")).glob("state/0/[0-9]*")
     assert len(list(partitions)) == figures.CALENDAR_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+@pytest.mark.parametrize(
+    ("feed", "count"), [(rows.feed_distinct_trips, 5), (figures.feed_zone_demand, 20)]
+)
+def test_later_batches_neither_read_nor_rewrite_other_days(spark, landing, lake, feed, count):
+    parts = Path(landing, "yellow_tripdata_2023-01.parquet")
+    repeated = trip("2023-01-20 08:00")
+    write_trips(parts / "part-0.parquet", [trip("2023-01-05 08:00"), repeated], JANUARY_TYPES)
+    feed(lake, arriving_trips(spark, landing))
+
+    # Made-up damage: a batch that read this day would fail, and one that wrote it would mend it.
+    (other_day,) = Path(lake.root).glob("streams/*/rows/*=2023-01-05/**/part-*.parquet")
+    content = other_day.read_bytes()
+    other_day.write_bytes(bytes(len(content)))
+    for day in (21, 22, 23):
+        trips = [trip(f"2023-01-{day} 08:00"), repeated]
+        write_trips(parts / f"part-{day}.parquet", trips, JANUARY_TYPES)
+    stored = feed(lake, arriving_trips(spark, landing, files_per_batch=1))
+    assert other_day.read_bytes() == bytes(len(content))
+    other_day.write_bytes(content)
+    assert stored.count() == count
+
+
+def test_a_second_file_for_a_month_is_not_passed_over(spark, landing):
+    land(landing, JANUARY, [trip()])
+    write_trips(Path(landing, "yellow_tripdata_2023-01 (1).parquet"), [trip()], JANUARY_TYPES)
+    with pytest.raises(UnplacedFile, match=r"\(1\)"):
+        arriving_bronze(spark, landing)
