@@ -15,6 +15,7 @@ The filters never reject a true match, and matches are verified on the words the
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -22,20 +23,24 @@ from pyspark.sql import functions as F
 
 from meterlake.llm.columns import exact_share, let, once, share_rounded_up, spare_name, words_of
 from meterlake.llm.staging import Store, stored, workspace
+from meterlake.session import temporary_settings
 
-# Words are counted in this many hashed counters of one byte. Words that share a counter only look
-# more frequent than they are, which costs some candidates and never a match.
-RARITY_COUNTERS = 1 << 20
+# Words are counted by this many bits of their hash, in a table of one byte per counter. Words that
+# share a counter only look more frequent than they are, which costs candidates and never a match.
+COUNTER_BITS = 20
 
 # Long lines share rare words by chance, so they must share one more for every so many words.
 WORDS_PER_EXTRA_MATCH = 64
 
-_BITMAPS = ("even_bits", "odd_bits")
+_PARITIES = ("parity", "negative_parity")
+
+# Hashes neither compress nor repeat enough for a dictionary.
+_PLAIN_PARQUET = {"spark.sql.parquet.compression.codec": "none", "parquet.enable.dictionary": "false"}
 _LAST_ID = 2**63 - 1
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, rarity_counters: int = RARITY_COUNTERS
+    docs: DataFrame, threshold: float = 0.8, counter_bits: int = COUNTER_BITS
 ) -> DataFrame:
     """Remove each line whose words have a Jaccard similarity of ``threshold`` with an earlier line.
 
@@ -51,7 +56,7 @@ def remove_similar_lines(
     """
     share = exact_share(threshold)
     with workspace(docs.sparkSession) as store:
-        distinct, copies = _distinct_lines(docs, share, rarity_counters, store)
+        distinct, copies = _distinct_lines(docs, share, counter_bits, store)
         removals = stored(
             copies.unionByName(_near_copies(docs, distinct, share, store))
             .groupBy("place.document")
@@ -78,27 +83,28 @@ def _document() -> Column:
 
 
 def _distinct_lines(
-    docs: DataFrame, share: Fraction, counters: int, store: Store
+    docs: DataFrame, share: Fraction, counter_bits: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The ``key``, first ``place`` and ``sketch`` of each line, and the places of its copies."""
     lines = docs.select(_document().alias("document"), "text").select(
         "document", F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
     # Tokens are 32 bits of a word's hash. Words that collide there stay two entries of the set.
-    word_hashes = F.array_distinct(F.transform(words_of("content"), lambda word: F.xxhash64(word)))
-    tokens = F.transform(word_hashes, lambda value: F.shiftright(value, 32).cast("int"))
+    word_hashes = F.transform(_split_at_blanks(F.col("content")), lambda word: F.xxhash64(word))
+    word_set = F.array_remove(F.array_distinct(word_hashes), F.xxhash64(F.lit("")))
+    tokenized = lines.select(
+        F.struct("document", "line").alias("place"),
+        F.xxhash64("content").alias("key"),
+        F.transform(word_set, lambda value: F.hash(value)).alias("tokens"),
+    )
 
     with workspace(docs.sparkSession) as store_briefly:
-        tokenized = store_briefly(
-            lines.where(F.col("content").rlike(r"\S")).select(
-                F.struct("document", "line").alias("place"),
-                F.xxhash64("content").alias("key"),
-                tokens.alias("tokens"),
-            )
-        )
-        sketch = _sketch(F.col("tokens"), _frequency_levels(tokenized, counters), share)
+        with temporary_settings(docs.sparkSession, _PLAIN_PARQUET):
+            tokenized = store_briefly(tokenized)
+        with_words = tokenized.where(F.size("tokens") > 0)
+        sketch = _sketch(F.col("tokens"), _rarity(tokenized, counter_bits), share)
         distinct = store(
-            tokenized.select("key", "place", once(sketch).alias("sketch"))
+            with_words.select("key", "place", once(sketch).alias("sketch"))
             .groupBy("key")
             .agg(
                 F.min("place").alias("place"),
@@ -111,46 +117,55 @@ def _distinct_lines(
         return distinct, store(copies)
 
 
-def _frequency_levels(tokenized: DataFrame, counters: int) -> bytes:
-    """For each counter, the logarithm of the number of lines that hold one of its words."""
+def _split_at_blanks(line: Column) -> Column:
+    """The words of a line, and empty strings; splitting at one character needs no regex."""
+    for blank in "\t\v\f\r":
+        line = F.replace(line, F.lit(blank), F.lit(" "))
+    return F.split(line, " ")
+
+
+def _rarity(tokenized: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
+    """A lookup of the logarithm of the number of lines that hold a token, over all lines."""
+
+    def counter_of(token: Column) -> Column:
+        return F.shiftrightunsigned(token, 32 - counter_bits)
+
     levels = (
         tokenized.select(F.explode("tokens").alias("token"))
-        .groupBy(F.pmod("token", F.lit(counters)).alias("counter"))
+        .groupBy(counter_of(F.col("token")).alias("counter"))
         .count()
-        .groupBy(F.least(F.floor(3 * F.log2("count")), F.lit(127)).alias("level"))
+        .groupBy(F.least(F.floor(3 * F.log2("count")), F.lit(127)), F.col("counter") % 16)
         .agg(F.collect_list("counter"))
     )
-    table = bytearray(counters)
-    for level, members in levels.collect():
+    table = bytearray(1 << counter_bits)
+    for level, _, members in levels.collect():
         for counter in members:
             table[counter] = level
-    return bytes(table)
-
+    # Positions count from 1, and position 0 reads the first byte too.
+    levels_from_1 = F.lit(bytes(table[1:]))
+    return lambda token: F.ascii(F.substring(levels_from_1, counter_of(token), 1).cast("string"))
 
-def _sketch(tokens: Column, levels: bytes, share: Fraction) -> Column:
-    """What the filters need of a set: its size, its prefix and 128 bits of parity."""
 
-    def rarity_key(token: Column) -> Column:
-        level = F.substring(F.lit(levels), F.pmod(token, F.lit(len(levels))) + 1, 1)
-        return F.shiftleft(F.ascii(level.cast("string")).cast("long"), 32) + token
+def _sketch(tokens: Column, level_of: Callable[[Column], Column], share: Fraction) -> Column:
+    """What the filters need of a set: its size, its prefix, and the parity of its tokens.
 
-    def token_of(key: Column) -> Column:
-        return F.shiftright(F.shiftleft(key, 32), 32).cast("int")
+    Each token flips one of 64 bits of ``parity``, and a negative one that of ``negative_parity`` too.
+    """
 
-    def parity(half: int) -> Column:
+    def parity(bit_of: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
-            in_half = token.bitwiseXOR(half).bitwiseAND(1).cast("long")
-            return bits.bitwiseXOR(F.call_function("shiftleft", in_half, F.shiftright(token, 1)))
+            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token).cast("long"), token))
 
         return F.aggregate(tokens, F.lit(0).cast("long"), flip)
 
     size = F.size(tokens)
     prefix_size = size - share_rounded_up(share, size) + 1 + _extra_matches(size)
-    prefix = F.slice(F.sort_array(F.transform(tokens, rarity_key)), 1, prefix_size)
+    by_rarity = F.sort_array(F.transform(tokens, lambda token: level_of(token) * (1 << 32) + token))
     return F.struct(
         size.alias("size"),
-        F.transform(prefix, token_of).alias("prefix"),
-        *(parity(half).alias(name) for half, name in enumerate(_BITMAPS)),
+        F.transform(F.slice(by_rarity, 1, prefix_size), lambda key: F.hash(key)).alias("prefix"),
+        parity(lambda token: F.lit(1)).alias("parity"),
+        parity(lambda token: F.shiftrightunsigned(token, 31)).alias("negative_parity"),
     )
 
 
@@ -162,7 +177,7 @@ def _near_copies(docs: DataFrame, distinct: DataFrame, share: Fraction, store: S
     """The ``place`` of each distinct line that is similar to an earlier one."""
     postings = distinct.select(
         "key",
-        *(f"sketch.{name}" for name in ("size", *_BITMAPS)),
+        *(f"sketch.{name}" for name in ("size", *_PARITIES)),
         F.posexplode("sketch.prefix").alias("rank", "token"),
     )
     other_line = _may_match(share) & (F.col("a.key") != F.col("b.key"))
@@ -186,9 +201,8 @@ def _may_match(share: Fraction) -> Column:
     reachable = F.least(size_a - F.col("a.rank"), size_b - F.col("b.rank"))
     positions_agree = (reachable + _extra_matches(smaller)) * (top + bottom) >= total * top
     # Each parity bit that differs takes a word that only one of the lines has.
-    differences = sum(
-        F.bit_count(F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}"))) for name in _BITMAPS
-    )
+    both, negative = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _PARITIES)
+    differences = F.bit_count(negative) + F.bit_count(both.bitwiseXOR(negative))
     parities_agree = differences * (top + bottom) <= total * (bottom - top)
     return (F.col("a.token") == F.col("b.token")) & parities_agree & lengths_agree & positions_agree
 
@@ -216,15 +230,13 @@ def _matched(probes: DataFrame, index: DataFrame, lines: DataFrame, share: Fract
         probes.alias("a")
         .join(index.alias("b"), _may_match(share) & (F.col("b.place") < F.col("a.place")))
         .groupBy("a.key", F.col("b.key").alias("earlier_key"), needed.alias("needed"))
-        .count()
+        .agg(F.count("*").alias("count"), F.max(F.col("a.size") + F.col("b.size")).alias("sizes"))
         .where("count >= needed")
     )
     earlier = lines.select(F.col("key").alias("earlier_key"), F.col("content").alias("earlier"))
-    words, earlier_words = words_of("content"), words_of("earlier")
-    shared = F.size(F.array_intersect(words, earlier_words)).cast("long")
-    together = F.size(F.array_union(words, earlier_words)).cast("long")
-    similar = shared * share.denominator >= together * share.numerator
-    partners = candidates.join(earlier, "earlier_key").select(F.col("key").alias("of"), "earlier")
+    shared = F.size(F.array_intersect(words_of("content"), words_of("earlier")))
+    similar = shared >= share_rounded_up(share / (1 + share), F.col("sizes"))
+    partners = candidates.join(earlier, "earlier_key").selectExpr("key AS of", "earlier", "sizes")
     matched = lines.join(partners, (F.col("key") == F.col("of")) & similar, "left_semi")
     return matched.select("key", "place")
 

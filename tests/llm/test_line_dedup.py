@@ -22,9 +22,9 @@ def brute_force(rows, threshold):
         yield doc_id, None if text is None else "\n".join(kept), len(lines), removed
 
 
-@pytest.mark.parametrize(("threshold", "counters"), [(0.8, 1 << 16), (0.5, 7)])
-def test_matches_brute_force(spark, threshold, counters):
-    rng = random.Random(counters)
+@pytest.mark.parametrize(("threshold", "counter_bits"), [(0.8, 16), (0.5, 3)])
+def test_matches_brute_force(spark, threshold, counter_bits):
+    rng = random.Random(counter_bits)
     lines = [prose(rng, rng.randrange(1, 9), vocabulary=12) for _ in range(150)]
     for length in (4, 5, 9, 10, 20, 63, 64, 70, 130, 400):
         original = prose(rng, length, vocabulary=2000)
@@ -34,7 +34,7 @@ def test_matches_brute_force(spark, threshold, counters):
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6))]
     rows = list(zip(rng.sample(range(-20, 1000), len(texts)), texts))
-    result = remove_similar_lines(documents(spark, rows), threshold, counters)
+    result = remove_similar_lines(documents(spark, rows), threshold, counter_bits)
     assert bag(result.collect()) == bag(brute_force(rows, threshold))
 
 
