@@ -35,7 +35,10 @@ WORDS_PER_EXTRA_MATCH = 64
 _PARITIES = ("parity", "negative_parity")
 
 # Hashes neither compress nor repeat enough for a dictionary.
-_PLAIN_PARQUET = {"spark.sql.parquet.compression.codec": "none", "parquet.enable.dictionary": "false"}
+_PLAIN_PARQUET = {
+    "spark.sql.parquet.compression.codec": "none",
+    "parquet.enable.dictionary": "false",
+}
 _LAST_ID = 2**63 - 1
 
 
@@ -101,10 +104,14 @@ def _distinct_lines(
     with workspace(docs.sparkSession) as store_briefly:
         with temporary_settings(docs.sparkSession, _PLAIN_PARQUET):
             tokenized = store_briefly(tokenized)
-        with_words = tokenized.where(F.size("tokens") > 0)
-        sketch = _sketch(F.col("tokens"), _rarity(tokenized, counter_bits), share)
+        levels = store_briefly(_frequency_levels(tokenized, counter_bits))
+        sketch = _sketch(F.col("tokens"), F.col("levels"), counter_bits, share)
+        # The sketch names the levels once, so Spark inlines the subquery and no row carries them.
         distinct = store(
-            with_words.select("key", "place", once(sketch).alias("sketch"))
+            tokenized.where(F.size("tokens") > 0)
+            .withColumn("levels", levels.scalar())
+            .select("key", "place", sketch.alias("sketch"))
+            .withColumn("sketch", once(F.col("sketch")))
             .groupBy("key")
             .agg(
                 F.min("place").alias("place"),
@@ -124,34 +131,40 @@ def _split_at_blanks(line: Column) -> Column:
     return F.split(line, " ")
 
 
-def _rarity(tokenized: DataFrame, counter_bits: int) -> Callable[[Column], Column]:
-    """A lookup of the logarithm of the number of lines that hold a token, over all lines."""
+def _counter(token: Column, counter_bits: int) -> Column:
+    return F.shiftrightunsigned(token, 32 - counter_bits)
 
-    def counter_of(token: Column) -> Column:
-        return F.shiftrightunsigned(token, 32 - counter_bits)
 
-    levels = (
-        tokenized.select(F.explode("tokens").alias("token"))
-        .groupBy(counter_of(F.col("token")).alias("counter"))
+def _frequency_levels(tokenized: DataFrame, counter_bits: int) -> DataFrame:
+    """One value with a byte per counter: the logarithm of the lines that hold one of its words."""
+
+    def in_order(place: str, text: Column) -> Column:
+        parts = F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))
+        return F.array_join(parts["text"], "")
+
+    counted = tokenized.select(F.explode("tokens")).select(_counter(F.col("col"), counter_bits))
+    every_counter = tokenized.sparkSession.range(1 << counter_bits).selectExpr("int(id) AS counter")
+    level = F.char(F.least(F.floor(3 * F.log2("count")), F.lit(127)))
+    return (
+        every_counter.union(counted)
+        .groupBy("counter")
         .count()
-        .groupBy(F.least(F.floor(3 * F.log2("count")), F.lit(127)), F.col("counter") % 16)
-        .agg(F.collect_list("counter"))
+        .groupBy(F.shiftright("counter", 10).alias("block"))
+        .agg(in_order("counter", level).alias("levels"))
+        .agg(in_order("block", F.col("levels")).cast("binary").alias("levels"))
     )
-    table = bytearray(1 << counter_bits)
-    for level, _, members in levels.collect():
-        for counter in members:
-            table[counter] = level
-    # Positions count from 1, and position 0 reads the first byte too.
-    levels_from_1 = F.lit(bytes(table[1:]))
-    return lambda token: F.ascii(F.substring(levels_from_1, counter_of(token), 1).cast("string"))
 
 
-def _sketch(tokens: Column, level_of: Callable[[Column], Column], share: Fraction) -> Column:
+def _sketch(tokens: Column, levels: Column, counter_bits: int, share: Fraction) -> Column:
     """What the filters need of a set: its size, its prefix, and the parity of its tokens.
 
-    Each token flips one of 64 bits of ``parity``, and a negative one that of ``negative_parity`` too.
+    Each token flips one of the 64 bits of ``parity``, and if negative that of ``negative_parity``.
     """
 
+    def rarity_key(token: Column) -> Column:
+        level = F.ascii(F.substring(levels, _counter(token, counter_bits) + 1, 1).cast("string"))
+        return level * (1 << 32) + token
+
     def parity(bit_of: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
             return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token).cast("long"), token))
@@ -160,7 +173,7 @@ def _sketch(tokens: Column, level_of: Callable[[Column], Column], share: Fractio
 
     size = F.size(tokens)
     prefix_size = size - share_rounded_up(share, size) + 1 + _extra_matches(size)
-    by_rarity = F.sort_array(F.transform(tokens, lambda token: level_of(token) * (1 << 32) + token))
+    by_rarity = F.sort_array(F.transform(tokens, rarity_key))
     return F.struct(
         size.alias("size"),
         F.transform(F.slice(by_rarity, 1, prefix_size), lambda key: F.hash(key)).alias("prefix"),
