@@ -75,8 +75,9 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _shielded(docs: DataFrame) -> DataFrame:
     """``docs`` with its further columns under names that no operator's results can replace."""
-    names = enumerate(docs.columns)
-    return docs.toDF(*(name if name in _USED_COLUMNS else f"extra_{place}" for place, name in names))
+    columns = enumerate(docs.columns)
+    names = [name if name in _USED_COLUMNS else f"extra_{place}" for place, name in columns]
+    return docs.toDF(*names)
 
 
 def _with_columns_of(docs: DataFrame, result: DataFrame) -> DataFrame:

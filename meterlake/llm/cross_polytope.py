@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import numpy as np
 
-ROTATION_ROUNDS = 3
+HADAMARD_PASSES = 3
 
 
 class CrossPolytopeHasher:
@@ -25,7 +25,7 @@ class CrossPolytopeHasher:
         # Whole polytopes give as many bits as they can, and one of fewer axes gives the rest.
         whole, rest = divmod(bits, self._width.bit_length())
         self._axes = [self._width] * whole + ([1 << (rest - 1)] if rest else [])
-        shape = (tables, len(self._axes), ROTATION_ROUNDS, self._width, 1)
+        shape = (tables, len(self._axes), HADAMARD_PASSES, self._width, 1)
         self._signs = np.random.default_rng(seed).choice(np.float32([-1, 1]), shape)
 
     def probes(self, vectors: np.ndarray, count: int) -> np.ndarray:
@@ -61,9 +61,9 @@ class CrossPolytopeHasher:
 
     def _closeness(self, points: np.ndarray, table: int) -> Iterator[np.ndarray]:
         """For each polytope of a table, the inner products of the points with its vertices."""
-        for axes, rounds in zip(self._axes, self._signs[table]):
+        for axes, passes in zip(self._axes, self._signs[table]):
             rotated = points
-            for signs in rounds:
+            for signs in passes:
                 rotated = hadamard(rotated * signs)
             yield np.vstack([rotated[:axes], -rotated[:axes]]).T
 

@@ -95,7 +95,7 @@ class Page:
         self._depths: dict[str, list[int]] = defaultdict(list)
         self._block_depths = [0]
         self._styles: dict[str, dict[str, str]] = defaultdict(dict)
-        self._read(html.removeprefix("﻿").replace("\0", "").replace("\r\n", "\n"))
+        self._read(html.removeprefix("\ufeff").replace("\0", "").replace("\r\n", "\n"))
 
     def _read(self, html: str) -> None:
         position = 0

@@ -30,7 +30,7 @@ from meterlake.llm.signature_tree import SignatureTree
 from meterlake.llm.staging import Store, stored, workspace
 from meterlake.llm.words import Words, keys_within_texts
 
-# The shingles in one piece of a block. A set weighs at least _MIN_WEIGHT, which bounds their number.
+# The shingles in one piece of a block. A set counts as _MIN_WEIGHT at least, to bound the sets too.
 PIECE_SHINGLES = 400_000
 _MIN_WEIGHT = 200
 
@@ -117,7 +117,9 @@ def similar_pairs(
         sets = store(_candidate_sets(docs, members, shingle_words, share))
         blocks = _blocks(sets, share, piece_shingles, store)
         tiles = _crossed(blocks, F.lit(True), F.col("pieces")).join(sets, "set_id")
-        links = tiles.groupBy("block", "tile").applyInArrow(pairs_in, "a long, b long, jaccard double")
+        links = tiles.groupBy("block", "tile").applyInArrow(
+            pairs_in, "a long, b long, jaccard double"
+        )
         names = store(members.groupBy("set_id").agg(F.min("doc_id").alias("name")))
         between = (
             links.distinct()
@@ -191,16 +193,19 @@ def _blocks(sets: DataFrame, share: Fraction, piece_shingles: int, store: Store)
         F.explode("shingles").alias("shingle"),
     )
     holders = store(
-        postings.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("set_id").alias("block"))
+        postings.groupBy("shingle").agg(
+            F.count("*").alias("holders"), F.min("set_id").alias("block")
+        )
     )
     whole_set = Window.partitionBy("set_id")
+    weight = F.greatest(F.count("*").over(whole_set), F.lit(_MIN_WEIGHT))
     memberships = store(
         postings.join(holders, "shingle")
         .withColumns(
             {
                 "rank": F.row_number().over(whole_set.orderBy("holders", "block", "shingle")),
                 "typicality": F.sum("holders").over(whole_set) / F.col("size"),
-                "load": F.greatest(F.count("*").over(whole_set), F.lit(_MIN_WEIGHT)) / piece_shingles,
+                "load": weight / piece_shingles,
             }
         )
         .where("rank <= prefix AND holders > 1")
@@ -252,7 +257,8 @@ def _merge_blocks(sets: DataFrame, blocks: DataFrame, share: Fraction, store: St
     if unfinished.isEmpty():
         return roots
     is_stray = F.col("root") != F.col("main")
-    merges = components(_crossed(divided.join(unfinished, "block"), is_stray, F.col("stray_pieces")))
+    tiles = _crossed(divided.join(unfinished, "block"), is_stray, F.col("stray_pieces"))
+    merges = components(tiles)
     moved = roots.join(merges.toDF("root", "new_root"), "root", "left")
     return moved.select("set_id", F.coalesce("new_root", "root").alias("root")).union(merges)
 

@@ -24,7 +24,9 @@ class Rule(NamedTuple):
     confidence: float
 
 
-def _rules(priority: int, confidence: float, *signatures: tuple[str | None, str, str]) -> list[Rule]:
+def _rules(
+    priority: int, confidence: float, *signatures: tuple[str | None, str, str]
+) -> list[Rule]:
     return [Rule(*signature, priority, confidence) for signature in signatures]
 
 
@@ -62,13 +64,13 @@ _SPDX_TAGS = _rules(
 _WORDING = _rules(
     40,
     0.95,
-    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining a copy"),
-    ("mit", "substantial", r"shall be included in all copies or substantial portions of the software"),
+    ("mit", "hereby", r"permission is hereby granted free of charge to any person obtaining"),
+    ("mit", "substantial", r"included in all copies or substantial portions of the software"),
     ("isc", "fee", r"and (or )?distribute this software for any purpose with or without fee"),
     ("hpnd", "fee", r"this software and its documentation for any purpose and without fee"),
     ("bsd", "redistribution", r"redistribution and use in source and binary forms with or without"),
-    ("bsd-3-clause", "endorse", r"be used to endorse or promote products derived from this software"),
-    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use of this"),
+    ("bsd-3-clause", "endorse", r"to endorse or promote products derived from this software"),
+    ("bsd-4-clause", "advertising", r"all advertising materials mentioning features or use"),
     ("apache-2.0", "asf", r"licensed to the apache software foundation asf under one or more"),
     ("apache-2.0", "reproduction", r"terms and conditions for use reproduction and distribution"),
     ("gpl-3.0", "copyleft", r"gnu general public license is a free copyleft license for software"),
@@ -79,13 +81,13 @@ _WORDING = _rules(
     ("epl", "eclipse", r"accompanying program is provided under the terms of this eclipse public"),
     ("bsl-1.0", "hereby", r"hereby granted free of charge to any person or organization obtaining"),
     ("zlib", "misrepresented", r"the origin of this software must not be misrepresented"),
-    ("unlicense", "unencumbered", r"free and unencumbered software released into the public domain"),
+    ("unlicense", "unencumbered", r"unencumbered software released into the public domain"),
     ("cc0-1.0", "waived", r"has waived all copyright and related or neighbou?ring rights"),
     ("ofl-1.1", "font", r"permission is hereby granted( \w+){9} of the font software"),
     ("beerware", "beer", r"you think this stuff is worth it you can buy me a beer"),
     ("json", "evil", r"the software shall be used for good not evil"),
     ("blessing", "blessing", r"in place of a legal notice here is a blessing"),
-    ("fsfap", "royalty", r"with or without modification are permitted in any medium without royalty"),
+    ("fsfap", "royalty", r"without modification are permitted in any medium without royalty"),
     ("postgresql", "fee", r"for any purpose without fee and without a written agreement"),
     ("artistic", "perl", r"under the same terms as perl itself"),
     ("unicode", "unicode", r"obtaining a copy of the unicode data files"),

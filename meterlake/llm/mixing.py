@@ -100,9 +100,8 @@ def cycling_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """Weights that repeat ``cycle`` over the sources in code point order, with null last."""
     sources = docs.select("source").distinct()
     order = F.struct(F.isnull("source").alias("unnamed"), "source")
-    ranked = running_totals(
-        sources.select("source", order.alias("order"), F.lit(1).alias("rank")), [], "order", ["rank"]
-    )
+    ones = sources.select("source", order.alias("order"), F.lit(1).alias("rank"))
+    ranked = running_totals(ones, [], "order", ["rank"])
     turn = F.pmod(F.col("rank_so_far") - 1, F.lit(len(cycle))).cast("int")
     return ranked.select("source", F.lit([float(weight) for weight in cycle])[turn].alias("weight"))
 
@@ -146,8 +145,9 @@ def _with_targets(sources: DataFrame, total_epochs: float, max_epochs: float) ->
     rate, share = 0.0, F.lit(0.0)
     while True:
         full = limit <= share
+        filled_size = F.sum(F.when(full & (weight > 0), size).otherwise(0))
         words, open_weight = sources.agg(
-            total_epochs * F.sum(size) - max_epochs * F.sum(size * (full & (weight > 0)).cast("int")),
+            total_epochs * F.sum(size) - max_epochs * filled_size,
             F.sum(F.when(~full, weight)),
         ).first()
         if not open_weight or words / open_weight <= rate:

@@ -125,7 +125,7 @@ def _sample(rows: DataFrame, size: int, seed: int) -> DataFrame:
 def _tune_probes(
     hasher: CrossPolytopeHasher, trial: DataFrame, truth: DataFrame, pool: DataFrame, recall: float
 ) -> int:
-    """The probes per table with which the ``trial`` queries find enough of their true neighbours."""
+    """The probes per table with which the ``trial`` queries find enough true neighbours."""
     wanted = truth.join(trial.toDF("query_id", "query"), "query_id")
     pairs = pool.join(F.broadcast(wanted), "vec_id").toArrow()
     if not pairs.num_rows:

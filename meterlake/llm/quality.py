@@ -97,9 +97,10 @@ def judge_quality(docs: DataFrame, model: QualityModel, min_probability: float =
 
 
 def _fit(sample: pa.Table) -> pa.Table:
+    rows = zip(sample["features"], sample["values"], sample["is_good"])
     examples = [
         Example(features.values.to_numpy(), values.values.to_numpy(), is_good.as_py())
-        for features, values, is_good in zip(sample["features"], sample["values"], sample["is_good"])
+        for features, values, is_good in rows
     ]
     model = fit([examples[row] for row in np.argsort(sample["order"].to_numpy())])
     return pa.table({"weights": [model.weights.tobytes()], "intercept": [model.intercept]})

@@ -51,7 +51,9 @@ class QualityModel:
         return _sigmoid(margins)
 
 
-def feature_vectors(texts: Sequence[bytes], words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+def feature_vectors(
+    texts: Sequence[bytes], words: Words
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The distinct features of each text and their values."""
     kinds = list(_hashed_ngrams(texts, words))
     for row in range(len(texts)):

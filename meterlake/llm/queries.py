@@ -56,7 +56,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, where the base phrases stand, and the licences that the rules find."""
     docs = scan_licenses(read_table(spark, data_dir, "documents"))
-    base_rules = [number for number, rule in enumerate(RULES) if rule.pattern in BASE_LICENSE_PHRASES]
+    patterns = [rule.pattern for rule in RULES]
+    base_rules = [patterns.index(phrase) for phrase in BASE_LICENSE_PHRASES]
     base = F.filter("detections", lambda match: match["rule"].isin(base_rules))
     return docs.select(
         "doc_id",
@@ -89,7 +90,8 @@ def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per web page, its title and its visible text."""
-    return extract_text(read_table(spark, data_dir, "pages")).select("page_id", "url", "title", "text")
+    pages = extract_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "title", "text")
 
 
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,7 +49,8 @@ class SignatureTree:
             bitmap = int.from_bytes(np.packbits(bits).tobytes(), "big")
             leaves.append(_Node(bitmap, size, size, bitmap.bit_count(), member))
 
-        self._most_typical = leaves[np.argmax(np.add.reduceat(frequencies[numbers], starts) / sizes)]
+        typicality = np.add.reduceat(frequencies[numbers], starts) / sizes
+        self._most_typical = leaves[np.argmax(typicality)]
         # Bits are in hash order, so this sorts by MinHash and brings similar sets together.
         self._root = _combined(sorted(leaves, key=lambda leaf: leaf.bitmap))
 
@@ -93,7 +94,8 @@ class SignatureTree:
     def _possible_overlap(self, first: _Node, second: _Node) -> int:
         """The most that two sets below can share, or 0 if that cannot reach the threshold."""
         top, bottom = self._top, self._bottom
-        if min(first.max_size, second.max_size) * bottom < max(first.min_size, second.min_size) * top:
+        smaller, larger = min(first.max_size, second.max_size), max(first.min_size, second.min_size)
+        if smaller * bottom < larger * top:
             return 0
         common = (first.bitmap & second.bitmap).bit_count()
         overlap = min(common, first.max_tokens, second.max_tokens)

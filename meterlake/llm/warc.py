@@ -107,10 +107,10 @@ def read_archives(
     """A row for each record of the ``.warc.gz`` files at or below ``path``.
 
     The columns are ``path`` and ``offset`` of the gzip member, ``record_type``, ``record_id``,
-    ``target_uri``, ``headers`` and ``http_headers`` (names in lower case), ``payload``, the declared
-    ``payload_digest`` in hex, and ``error``. That is null unless the member is corrupt or truncated,
-    exceeds ``max_record_bytes``, is not framed by its length or disagrees with a digest. Damage
-    never fails the job, and the records after it are still read.
+    ``target_uri``, ``headers`` and ``http_headers`` (names in lower case), ``payload``, the
+    declared ``payload_digest`` in hex, and ``error``. That is null unless the member is corrupt or
+    truncated, exceeds ``max_record_bytes``, is not framed by its length or disagrees with a digest.
+    Damage never fails the job, and the records after it are still read.
 
     Archives over ``stream_above_bytes`` are opened by the task itself through ``pyarrow.fs``, which
     must then be able to reach their store.

@@ -37,7 +37,8 @@ def odd_corpus(tmp_path_factory, sample_dir):
     samples = pq.read_table(f"{sample_dir}/documents.parquet")["text"].to_pylist()
     usual = [word for text in samples for word in words(text) if word.strip(".,").isalpha()]
     long_text = "\n".join(" ".join(rng.choices(usual, k=size)) for size in (30_000, *[40] * 500))
-    texts = [*ODD_TEXTS * 2, long_text, edited(rng, long_text, 30), "MIT license; Apache-License " * 9]
+    notices = "MIT license; Apache-License " * 9
+    texts = [*ODD_TEXTS * 2, long_text, edited(rng, long_text, 30), notices]
     large_page = f"<p>{prose(rng, 300)}"
     pages = [*ODD_TEXTS * 2, *[large_page] * 3, long_text]
     rows = {

@@ -11,9 +11,11 @@ from meterlake.llm.html_text import extract_text
 from meterlake.llm.html_tree import Page
 
 LAYOUTS = {
-    "<h1>Head</h1><p>one\n  two<p>three<div>four</div>five": "Head\n\none two\n\nthree\n\nfour\nfive",
+    "<h1>H</h1><p>one\n  two<p>three<div>four</div>five": "H\n\none two\n\nthree\n\nfour\nfive",
     "a <b> b</b><i>c </i> d<br>e<br><br>f</br>g": "a bc d\ne\n\nf\ng",
-    "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>f": "* a\n  9. b\n  10. c\n      d\n* e\n\nf",
+    "<ul><li>a<ol start=9><li>b<li>c<br>d</ol><li>e</ul>f": (
+        "* a\n  9. b\n  10. c\n      d\n* e\n\nf"
+    ),
     "<ol reversed><li>a<li>b<li value=7>c</ol>": "3. a\n2. b\n7. c",
     "<dl><dt>term<dd>meaning<dt>next</dl>": "term\n  meaning\nnext",
     "x<pre>\n  a\n\n   <b>b</b></pre><blockquote>q</blockquote>": "x\n\n  a\n\n   b\n\n  q",
@@ -39,7 +41,8 @@ HIDDEN = (
 )
 
 TAGS = "p div b a li ul ol table tr td th caption pre h1 h2 dd br option".split()
-tag_soup = st.lists(st.sampled_from([*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), None]))
+MARKUP = [f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")]
+tag_soup = st.lists(st.sampled_from([*MARKUP, None]))
 
 
 def text_of(html):

@@ -63,7 +63,8 @@ def test_pairs_lose_no_link_between_different_sets(spark, rows):
         if (own := shingles(text)) and names.setdefault(own, doc_id) != doc_id:
             copies.append((names[own], doc_id, 1.0))
     expected = [*copies, *links({name: own for own, name in names.items()})]
-    assert bag(similar_pairs(documents(spark, rows), piece_shingles=3000).collect()) == bag(expected)
+    pairs = similar_pairs(documents(spark, rows), piece_shingles=3000)
+    assert bag(pairs.collect()) == bag(expected)
 
 
 def test_one_row_of_each_group_stays(spark):

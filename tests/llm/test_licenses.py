@@ -69,7 +69,7 @@ def test_every_rule_fires_and_the_keyword_gate_loses_nothing(spark):
     mixtures = [" - ".join(rng.sample(examples, 12)).title() for _ in range(60)]
     rows = scanned(spark, [*examples, *mixtures, *ODD_TEXTS])
     for row in rows:
-        found = [(hit.first_word, hit.last_word, hit.rule, hit.suppressed) for hit in row.detections]
+        found = [(*hit[:3], hit.suppressed) for hit in row.detections]
         assert found == brute_force(row.text), row.text
         assert 0 <= row.license_score <= 1
     assert {hit.rule for row in rows for hit in row.detections} == set(range(len(RULES)))

@@ -32,7 +32,7 @@ def test_matches_brute_force(spark, threshold, counter_bits):
         lines += [edited(rng, original, rng.randrange(most_edits)) for _ in range(25)]
     lines += ["", " ", *rng.sample(lines, 40)]
     rng.shuffle(lines)
-    texts = [*ODD_TEXTS, *("\n".join(lines[start : start + 6]) for start in range(0, len(lines), 6))]
+    texts = [*ODD_TEXTS, *("\n".join(lines[top : top + 6]) for top in range(0, len(lines), 6))]
     rows = list(zip(rng.sample(range(-20, 1000), len(texts)), texts))
     result = remove_similar_lines(documents(spark, rows), threshold, counter_bits)
     assert bag(result.collect()) == bag(brute_force(rows, threshold))
@@ -45,9 +45,8 @@ def test_the_threshold_itself_counts_and_odd_ids_have_their_place(spark):
         (2, "d c b a e\nx y z q"),
         (None, "x y z\nmine alone"),
     ]
-    assert bag(remove_similar_lines(documents(spark, rows)).select("doc_id", "text").collect()) == bag(
-        [rows[0], rows[1], (2, "x y z q"), (None, "mine alone")]
-    )
+    result = remove_similar_lines(documents(spark, rows)).select("doc_id", "text")
+    assert bag(result.collect()) == bag([rows[0], rows[1], (2, "x y z q"), (None, "mine alone")])
 
 
 def test_a_threshold_out_of_range_is_refused(spark):

@@ -2,7 +2,6 @@
 
 import numpy as np
 import pyarrow as pa
-import pytest
 
 from meterlake.llm.cross_polytope import CrossPolytopeHasher, hadamard
 from meterlake.llm.neighbours import nearest_neighbours

@@ -18,7 +18,8 @@ def test_held_out_documents_are_judged_well_and_with_honest_probabilities(spark,
     assert held_out.kept[held_out.quality == 0].mean() < 0.1
     decided = held_out[~held_out.base_failed]
     assert decided.kept[decided.quality == 1].mean() > 0.98
-    assert ((decided.quality_probability - decided.quality) ** 2).mean() < 0.3 * decided.quality.var()
+    squared_error = ((decided.quality_probability - decided.quality) ** 2).mean()
+    assert squared_error < 0.3 * decided.quality.var()
     assert decided.quality_probability.mean() == pytest.approx(decided.quality.mean(), abs=0.03)
 
 

@@ -32,7 +32,8 @@ def brute_force(rows, size):
 
 
 def outcome(result):
-    return bag((row.doc_id, row.n_words, row.n_removed, words(row.text)) for row in result.collect())
+    rows = result.collect()
+    return bag((row.doc_id, row.n_words, row.n_removed, words(row.text)) for row in rows)
 
 
 @given(st.lists(few_words, max_size=3), few_words, st.integers(1, 5))

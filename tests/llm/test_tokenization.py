@@ -86,6 +86,7 @@ def test_documents_survive_a_round_trip(spark, model):
     long_word = "".join(random.Random(4).choices("aeinrst", k=20_000))
     rows = [*enumerate([*ODD_TEXTS, long_word]), (None, "again"), (None, "again")]
     encoded = encode_documents(documents(spark, rows), model, verify=True)
-    assert all(row.round_trip and row.n_tokens == len(row.token_ids or []) for row in encoded.collect())
+    for row in encoded.collect():
+        assert row.round_trip and row.n_tokens == len(row.token_ids or [])
     decoded = decode_documents(encoded.drop("text"), model)
     assert bag(decoded.select("doc_id", "text").collect()) == bag(rows)
