@@ -124,7 +124,7 @@ def _publish(inputs: Inputs, args: Namespace) -> None:
     gold.publish_daily_revenue(inputs.lake, inputs.year, args.table)
 
 
-@_job("publish-silver", {"table": {"help": "name in the catalog"}, "location": {"help": "a folder"}})
+@_job("publish-silver", {"table": {"help": "catalog name"}, "location": {"help": "a folder"}})
 def _publish_silver(inputs: Inputs, args: Namespace) -> None:
     """Copy silver to a lasting location and name, for readers outside the lake."""
     publishing.publish_silver(inputs.silver, args.table, _location(args.location), args.format)

@@ -55,9 +55,9 @@ def file_month_start() -> Column:
     return F.expr("try_cast(concat(year, '-', month, '-01') AS DATE)")
 
 
-def is_believable(time: str) -> Column:
-    """Whether the column ``time`` is near enough to its file's month for a working clock."""
-    return F.expr(f"abs(datediff(CAST({time} AS DATE), {MID_FILE_MONTH})) <= {BELIEVABLE_DAYS}")
+def is_believable(time: str, days: int = BELIEVABLE_DAYS) -> Column:
+    """Whether the column ``time`` is within ``days`` of the middle of its file's month."""
+    return F.expr(f"abs(datediff(CAST({time} AS DATE), {MID_FILE_MONTH})) <= {days}")
 
 
 def month_label(date: str) -> Column:

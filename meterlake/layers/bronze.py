@@ -56,8 +56,8 @@ def load_bronze(lake: Lake, deliveries: Sequence[Delivery]) -> dict[Delivery, in
     if not deliveries:
         log.warning("No landing files match; bronze is left as it is")
         return {}
-    held = {year for (year,) in lake.bronze.current().partitions(1)} if lake.bronze.exists() else set()
-    if lost := held - {"", *(delivery.year for delivery in deliveries)}:
+    held = lake.bronze.current().partitions(1) if lake.bronze.exists() else {}
+    if lost := {year for (year,) in held} - {"", *(delivery.year for delivery in deliveries)}:
         raise WrongLake(f"A reload would erase {', '.join(sorted(lost))} from {lake.root}")
     return _load(lake, _fingerprints(lake, deliveries), lake.bronze.overwrite)
 
@@ -71,7 +71,7 @@ def append_bronze(lake: Lake, deliveries: Sequence[Delivery]) -> dict[Delivery,
     """
     loaded = {name: receipt.get("files") for name, receipt in read_receipts(lake).items()}
     landed = _fingerprints(lake, deliveries)
-    due = {delivery: files for delivery, files in landed.items() if files != loaded.get(delivery.name)}
+    due = {file: parts for file, parts in landed.items() if parts != loaded.get(file.name)}
     log.info("%d of %d landing files are new to bronze or changed", len(due), len(deliveries))
     return _load(lake, due, lake.bronze.replace_partitions) if due else {}
 

@@ -124,7 +124,7 @@ def silver_by_pickup_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _time_ranges(stored: DataFrame, count: int) -> DataFrame:
-    # A row's file, and in Parquet its place there, break ties, to split a very frequent pickup time.
+    # A row's file, and in Parquet its place there, split a very frequent pickup time.
     placed = stored.withColumn("_place", F.xxhash64("_metadata"))
     return placed.repartitionByRange(count, "pickup_datetime", "_place").drop("_place")
 

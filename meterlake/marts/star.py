@@ -45,7 +45,8 @@ def trip_facts(trips: DataFrame) -> DataFrame:
     The key is the file month, a digest of the row, and a number among equal rows. It depends on
     neither the order of the rows nor the other months. Copies are counted and not sorted.
     """
-    payment = F.when(F.col("payment_type").isin(*PAYMENT_METHODS), F.col("payment_type").cast("int"))
+    code = F.col("payment_type")
+    payment = F.when(code.isin(*PAYMENT_METHODS), code.cast("int"))
     facts = trips.select(
         *FILE_MONTH,
         as_id("VendorID", "vendor_id"),

@@ -9,7 +9,6 @@ learned from the data as it is.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -60,6 +59,7 @@ _DAYS_OFF = f"datediff(pickup_date, {MID_FILE_MONTH})"
 
 # What a meter charges for, in miles: the start, the distance, and time at five minutes to the mile.
 _SERVICE = "1 + abs(trip_distance) + abs(trip_duration_minutes) / 5"
+_PACE = "asinh(5 * trip_distance) - asinh(trip_duration_minutes)"
 
 # asinh is a logarithm that also takes zero and negative values. A fault that recurs can fill a peer
 # group and become its norm, so price and speed are held against the whole fleet.
@@ -68,7 +68,7 @@ ASPECTS = {
     "duration": Aspect("asinh(trip_duration_minutes)", _DISTANCE_BAND, least_spread=0.2),
     "fare": Aspect("asinh(fare_amount)", f"6 * {_DISTANCE_BAND} + {_TARIFF}", least_spread=0.15),
     "price": Aspect(f"asinh(fare_amount / ({_SERVICE}))", "0", least_spread=0.2),
-    "speed": Aspect("asinh(5 * trip_distance) - asinh(trip_duration_minutes)", "0", least_spread=0.5),
+    "speed": Aspect(_PACE, "0", least_spread=0.5),
     "tip": Aspect("tip_amount / (abs(fare_amount) + 5)", _PAID_BY_CARD, least_spread=0.1),
     "surcharges": Aspect("total_amount - fare_amount - tip_amount", _TARIFF, least_spread=4.0),
     "date": Aspect(f"asinh({_DAYS_OFF} / 15)", "0", least_spread=0.5),
@@ -119,15 +119,21 @@ def score_trips(silver: DataFrame, norms: Norms) -> DataFrame:
     """
     deviations = {f"_{name}": _deviation(aspect, norms[name]) for name, aspect in ASPECTS.items()}
     strangest = " ".join(f"WHEN _{name} THEN '{name}'" for name in ASPECTS)
-    length = reduce(lambda total, name: f"hypot({total}, nvl({name}, 0))", deviations, "0")
+    # Dividing by the largest first keeps the squares from overflowing.
+    squares = " + ".join(f"nvl(pow({name} / _largest, 2), 0)" for name in deviations)
+    finite = {
+        name: F.expr(f"IF({name} >= double('inf'), {NON_FINITE_DEVIATION}D, {name})")
+        for name in deviations
+    }
     named = ", ".join(f"{sql} AS {name}" for name, sql in deviations.items())
     # A generator keeps the optimiser from copying every deviation into each filter on the score.
     return (
         silver.selectExpr("*", f"inline(array(struct({named})))")
+        .withColumns(finite)
         .selectExpr("*", f"greatest({', '.join(deviations)}) AS _largest")
         .selectExpr(
             f"* EXCEPT (_largest, {', '.join(deviations)})",
-            f"nvl2(_largest, {length}, NULL) AS anomaly_score",
+            f"IF(_largest = 0, 0, _largest * sqrt({squares})) AS anomaly_score",
             f"CASE _largest WHEN 0 THEN NULL {strangest} END AS strangest_aspect",
         )
         .withColumn("is_anomaly", F.col("anomaly_score") > ANOMALY_THRESHOLD)
@@ -152,5 +158,4 @@ def _deviation(aspect: Aspect, norms: dict[int | None, tuple[float, float]]) ->
         figures = (f"{norms.get(group, norms[None])[part]:.17e}" for group in groups)
         return f"nvl(get(array({', '.join(figures)}), {aspect.peers}), {norms[None][part]:.17e})"
 
-    deviation = f"abs({aspect.value} - {of_peers(0)}) / {of_peers(1)}"
-    return f"IF({deviation} >= double('inf'), {NON_FINITE_DEVIATION}D, {deviation})"
+    return f"abs({aspect.value} - {of_peers(0)}) / {of_peers(1)}"

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.clock import (
+    BELIEVABLE_DAYS,
     MID_FILE_MONTH,
     epoch_seconds,
     from_epoch_seconds,
@@ -46,9 +47,10 @@ def positioned_trips(spark: SparkSession, deliveries: Sequence[Delivery]) -> Dat
     return to_silver(union_all(rows.selectExpr("*", *position) for rows in batches))
 
 
-def repair_clocks(trips: DataFrame) -> DataFrame:
+def repair_clocks(trips: DataFrame, believable_days: int = BELIEVABLE_DAYS) -> DataFrame:
     """The :func:`positioned_trips` whose pickup cannot be right, with their times put right.
 
+    A pickup cannot be right if it lies over ``believable_days`` from the middle of its file month.
     The meter's own times move to ``stamped_pickup`` and ``stamped_dropoff``, and validity is judged
     anew. ``evidence`` says what the estimate rests on:
 
@@ -56,7 +58,7 @@ def repair_clocks(trips: DataFrame) -> DataFrame:
     - 'neighbours': both times move by the whole days that bring them nearest the records around;
     - 'file_month': no record around has a believable time, so they move to the middle of the month.
     """
-    faulty = checkpointed(trips.where(~is_believable("pickup_datetime")))
+    faulty = checkpointed(trips.where(~is_believable("pickup_datetime", believable_days)))
     days_off = F.coalesce(
         F.rint((F.col("arrival") - epoch_seconds("pickup_datetime")) / 86400).cast("int"),
         F.expr(f"datediff({MID_FILE_MONTH}, pickup_date)"),
@@ -65,10 +67,10 @@ def repair_clocks(trips: DataFrame) -> DataFrame:
     pace = F.coalesce("pace", F.lit(TYPICAL_SECONDS_PER_MILE))
     duration = clamped(F.rint(F.col("trip_distance") * pace), SHORTEST_ESTIMATE, LONGEST_ESTIMATE)
     before_dropoff = from_epoch_seconds(epoch_seconds("dropoff_datetime") - duration.cast("bigint"))
-    recovered = is_believable("dropoff_datetime")
+    recovered = is_believable("dropoff_datetime", believable_days)
     pickup, dropoff = map(F.col, TIMES)
     return (
-        faulty.join(_surroundings(trips, faulty), _POSITION, "left")
+        faulty.join(_surroundings(trips, faulty, believable_days), _POSITION, "left")
         .withColumns(
             {
                 "stamped_pickup": pickup,
@@ -85,11 +87,15 @@ def repair_clocks(trips: DataFrame) -> DataFrame:
     )
 
 
-def restate_revenue(trips: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
+def restate_revenue(
+    trips: DataFrame, year: int = DEFAULT_YEAR, believable_days: int = BELIEVABLE_DAYS
+) -> DataFrame:
     """Per day of ``year``: trips and revenue with believable times, those recovered, and both."""
-    believed = trips.where(F.coalesce(is_believable("pickup_datetime"), F.lit(True)))
+    is_right = is_believable("pickup_datetime", believable_days)
+    believed = trips.where(F.coalesce(is_right, F.lit(True)))
     # Pinned, or the filter below would repeat the whole repair for each rule that reads a time.
-    repaired = repair_clocks(trips).select("pickup_date", "is_valid_trip", "total_amount")
+    repaired = repair_clocks(trips, believable_days)
+    repaired = repaired.select("pickup_date", "is_valid_trip", "total_amount")
     both = union_all(
         [
             believed.withColumn("recovered", F.lit(False)),
@@ -128,7 +134,7 @@ def clock_repaired_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return restate_revenue(positioned_trips(spark, require_deliveries(spark, data_dir)))
 
 
-def _surroundings(trips: DataFrame, faulty: DataFrame) -> DataFrame:
+def _surroundings(trips: DataFrame, faulty: DataFrame, believable_days: int) -> DataFrame:
     """For each faulty record, the median pickup (``arrival``) and ``pace`` of the records around.
 
     Records are matched by position, which is unique, so the join has no hot key.
@@ -138,7 +144,7 @@ def _surroundings(trips: DataFrame, faulty: DataFrame) -> DataFrame:
         "row_in_part AS faulty_row",
         f"explode(sequence(row_in_part - {NEIGHBOURS}, row_in_part + {NEIGHBOURS})) AS row_in_part",
     )
-    witnesses = trips.where(is_believable("pickup_datetime")).select(
+    witnesses = trips.where(is_believable("pickup_datetime", believable_days)).select(
         *_POSITION,
         epoch_seconds("pickup_datetime").alias("arrival"),
         F.when(F.col("is_valid_trip"), F.try_divide(trip_seconds(), "trip_distance")).alias("pace"),

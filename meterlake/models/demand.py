@@ -158,7 +158,8 @@ def _zone_history(history: DataFrame, start: date) -> DataFrame:
     """Per zone: recency-weighted ``trips``, also ``by_weekday``; the counts of its ``last_week``;
     its latest ``level``; and the ``steadiness``, from 0 to 1, with which its past explains that.
     """
-    ages = sorted((start - day).days for (day,) in history.select("pickup_date").distinct().collect())
+    calendar = history.select("pickup_date").distinct().collect()
+    ages = sorted((start - day).days for (day,) in calendar)
     latest_days = (
         F.when(F.max("age") >= age, F.sum(F.when(F.col("age") == age, F.col("count")).otherwise(0)))
         for age in ages[:ZONE_LEVEL_DAYS] or [0]

@@ -68,8 +68,10 @@ def extend_published_mart(
     """
     ledger = lake.mart("daily_totals_by_month")
     loads = {month: str(tuple(load)) for month, load in _loads(lake.silver.current()).items()}
-    summed = ledger.read().select(*FILE_MONTH, "load").distinct().collect() if ledger.exists() else []
-    unchanged = [tuple(month) for *month, load in summed if loads.get(tuple(month)) == load]
+    unchanged = []
+    if ledger.exists():
+        summed = ledger.read().select(*FILE_MONTH, "load").distinct().collect()
+        unchanged = [tuple(month) for *month, load in summed if loads.get(tuple(month)) == load]
     log.info("Summing %d of silver's %d months", len(loads) - len(unchanged), len(loads))
 
     changed = valid_trips(lake.silver.read().where(~in_file_months(unchanged)))
@@ -83,7 +85,9 @@ def extend_published_mart(
     return publish_mart(lake, mart_figures(days), table_name)
 
 
-def extend_layers(lake: Lake, deliveries: Sequence[Delivery], year: int = DEFAULT_YEAR) -> DataFrame:
+def extend_layers(
+    lake: Lake, deliveries: Sequence[Delivery], year: int = DEFAULT_YEAR
+) -> DataFrame:
     """Take what is new among ``deliveries`` through bronze and silver; return the mart."""
     append_bronze(lake, deliveries)
     extend_silver(lake)
@@ -126,13 +130,16 @@ def _loads(table: Table) -> dict[Month, _Load]:
     kept = storage.read_record(spark, path)["months"] if storage.exists(spark, path) else []
     folders = table.partitions(len(FILE_MONTH))
     files = {month: storage.fingerprint(spark, folder) for month, folder in folders.items()}
-    loads = {tuple(month): _Load(*load) for month, seen, load in kept if files.get(tuple(month)) == seen}
+    loads = {
+        tuple(month): _Load(*load) for month, seen, load in kept if files.get(tuple(month)) == seen
+    }
 
     if changed := files.keys() - loads.keys():
         # A month without rows has no lineage; it was loaded when its empty file was written.
         loads |= {month: _Load(1000 * files[month]["modified_millis"], 0) for month in changed}
         latest = F.unix_micros(F.max("ingestion_timestamp"))
-        months = table.read().where(in_file_months(changed)).groupBy(*FILE_MONTH).agg(latest, F.count("*"))
+        rows = table.read().where(in_file_months(changed))
+        months = rows.groupBy(*FILE_MONTH).agg(latest, F.count("*"))
         loads |= {(year, month): _Load(*load) for year, month, *load in months.collect()}
         receipts = [(month, files[month], load) for month, load in loads.items()]
         storage.write_record(spark, path, {"months": receipts})

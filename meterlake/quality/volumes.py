@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from meterlake.functions.clock import file_month_start, is_believable
+from meterlake.functions.clock import BELIEVABLE_DAYS, file_month_start, is_believable
 from meterlake.layers.silver import landed_trips, reported_trips, valid_trips
 from meterlake.sources.deliveries import reporting_period
 
@@ -20,19 +20,19 @@ ALERT_SHARE = 0.3
 ALERT_DEVIATIONS = 4
 
 
-def profile_lateness(silver: DataFrame) -> DataFrame:
+def profile_lateness(silver: DataFrame, believable_days: int = BELIEVABLE_DAYS) -> DataFrame:
     """Per file month, its valid trips from earlier months by how many days early they began.
 
     ``covered_pct`` is the share of the file's late trips that a grace period of ``days_late`` would
-    take in, which is what to look at when deciding how soon a month's books may close. Dates from
-    reset clocks are not late deliveries and stay out, so a month has about a hundred rows at most.
+    take in, which is what to look at when deciding how soon a month's books may close. Dates over
+    ``believable_days`` from the month's middle are reset clocks, not late deliveries, and stay out.
     """
     file = Window.partitionBy("year", "month")
     covered = F.sum("trips").over(file.orderBy("days_late"))
     return (
         valid_trips(silver)
         .withColumn("days_late", F.datediff(file_month_start(), "pickup_date"))
-        .where((F.col("days_late") > 0) & is_believable("pickup_datetime"))
+        .where((F.col("days_late") > 0) & is_believable("pickup_datetime", believable_days))
         .groupBy("year", "month", "days_late")
         .agg(F.count("*").alias("trips"), F.sum("total_amount").alias("revenue"))
         .withColumn("covered_pct", 100 * covered / F.sum("trips").over(file))

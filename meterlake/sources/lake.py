@@ -31,7 +31,7 @@ class WrongLake(ValueError):
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables of one service, in one file ``format``, on any file system that Spark writes to."""
+    """The tables of one service, in one file ``format``, anywhere that Spark can write."""
 
     spark: SparkSession
     root: str

@@ -44,7 +44,8 @@ def fingerprint(spark: SparkSession, path: str) -> dict[str, int]:
             listed = file_system.listStatus(status.getPath())
             pending += [child for child in listed if child.getPath().getName()[0] not in "._"]
         else:
-            parts.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+            name = status.getPath().getName()
+            parts.append((name, status.getLen(), status.getModificationTime()))
     return {
         "parts": len(parts),
         "bytes": sum(size for _, size, _ in parts),

@@ -95,7 +95,8 @@ class Table:
             return tuple(name.partition("=")[2] for name in names)
 
         pattern = "/".join(f"{name}=*" for name in self.partition_by[:depth])
-        return {values(path): path for path in storage.matching(self.spark, f"{self.path}/{pattern}")}
+        folders = storage.matching(self.spark, f"{self.path}/{pattern}")
+        return {values(folder): folder for folder in folders}
 
     def overwrite(self, rows: DataFrame, max_rows_per_file: int | None = None) -> None:
         """Replace the whole table. It does not exist for readers until the write has finished."""

@@ -96,12 +96,14 @@ def revise_windows(table: Table, quarters: DataFrame) -> None:
         for slot in slots
     ]
     totals = {name: sum(F.col(f"{name}_{slot}") for slot in slots) for name in _WINDOW_FIGURES}
+    unknown = {f"{name}_{slot}": F.lit(None) for name in _WINDOW_FIGURES for slot in slots}
+    window_start = F.expr(f"quarter - slot * INTERVAL {QUARTER_MINUTES} MINUTE")
     with evaluated_once(quarters) as changed:
         rows = (
             changed.withColumn("slot", F.explode(F.lit(list(slots))))
-            .withColumn("window_start", F.expr(f"quarter - slot * INTERVAL {QUARTER_MINUTES} MINUTE"))
+            .withColumn("window_start", window_start)
             .withColumn("day", F.to_date("window_start").cast("string"))
-            .withColumns({f"{name}_{slot}": F.lit(None) for name in _WINDOW_FIGURES for slot in slots})
+            .withColumns(unknown)
         )
         if table.exists():
             table.recover()

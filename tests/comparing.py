@@ -18,7 +18,8 @@ from tests.builders import TRIP_TABLES
 def duckdb_result(data_dir: str, statement: str) -> pa.Table:
     """Run a complete statement over the input tables of ``data_dir``."""
     with duckdb.connect() as connection:
-        for name in (*TRIP_TABLES, "landing_files", "taxi_zones"):
+        others = [name for name in ("documents", "pages") if f"FROM {name}" in statement]
+        for name in (*TRIP_TABLES, "landing_files", "taxi_zones", *others):
             table = ds.dataset(Path(data_dir, f"{name}.parquet")).to_table()
             connection.from_arrow(table).create(name)
         return connection.sql(statement).to_arrow_table()

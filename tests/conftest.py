@@ -94,5 +94,5 @@ def lake(spark, tmp_path):
 
 def _tables(size: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
-        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds {size}", pytest.ExitCode.USAGE_ERROR)
+        pytest.exit(f"Set TEST_DATA_DIR to the folder that holds {size}")
     return str(Path(os.environ["TEST_DATA_DIR"], size))

@@ -239,10 +239,12 @@ def test_a_migrated_lake_is_checked_and_carries_on_in_its_format(landing, lake,
     deliveries = [deliver(landing, table, [trip(), trip()]) for table in (JANUARY, MARCH)]
     extend_layers(lake, deliveries[:1])
     orc, overwrite = Lake(lake.spark, f"{lake.root}-orc", "orc"), VersionedTable.overwrite
+
+    def overwrite_wrongly(table, rows):
+        overwrite(table, rows.replace(2.0, 2.5))
+
     with monkeypatch.context() as patched, pytest.raises(formats.ConversionDiffers):
-        patched.setattr(
-            VersionedTable, "overwrite", lambda table, rows: overwrite(table, rows.replace(2.0, 2.5))
-        )
+        patched.setattr(VersionedTable, "overwrite", overwrite_wrongly)
         formats.migrate_lake(lake, orc)
 
     formats.migrate_lake(lake, orc)

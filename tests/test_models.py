@@ -363,14 +363,16 @@ def test_a_step_that_chance_could_explain_is_not_judged(spark, landing):
         pickup = datetime(2023, 1, 1, 9) + timedelta(day)
         trips.append(trip(pickup, minutes, trip_distance=miles, fare_amount=fare))
     land(landing, JANUARY, trips)
-    assert {row.is_tariff_change for row in fares.daily_fare_index(spark, landing).collect()} == {None}
+    days = fares.daily_fare_index(spark, landing).collect()
+    assert {row.is_tariff_change for row in days} == {None}
 
 
 def test_planted_detours_stand_out_from_symmetric_scatter(spark, landing):
     chance = random.Random(8)
+    routes = [(2, 0.1, 3000), (3, 0.4, 3000), *((zone, 0.2, 4) for zone in range(9, 200))]
     scatter = [
         trip(trip_distance=round(chance.lognormvariate(1.5, spread), 2), DOLocationID=zone)
-        for zone, spread, count in [(2, 0.1, 3000), (3, 0.4, 3000), *((n, 0.2, 4) for n in range(9, 200))]
+        for zone, spread, count in routes
         for _ in range(count)
     ]
     # Made-up detours, and a trip on a route that nobody else has driven.
@@ -388,9 +390,13 @@ def test_planted_detours_stand_out_from_symmetric_scatter(spark, landing):
 def test_predictions_see_neither_the_outcomes_nor_the_amounts_of_new_trips(spark, sample_dir):
     history, new = predictions.split_at_month(landed_trips(spark, sample_dir), 3)
     new = predictions.ordinary_trips(new).drop("minutes")
-    amounts = {name: F.lit(77.0) for name in new.columns if name.endswith(("amount", "fee", "charge"))}
-    later = F.expr("pickup_datetime + INTERVAL 33 MINUTE")
-    outcomes = {"dropoff_datetime": later, "trip_duration_minutes": F.lit(33.0), "payment_type": F.lit(2.0)}
+    money = [name for name in new.columns if name.endswith(("amount", "fee", "charge"))]
+    amounts = dict.fromkeys(money, F.lit(77.0))
+    outcomes = {
+        "dropoff_datetime": F.expr("pickup_datetime + INTERVAL 33 MINUTE"),
+        "trip_duration_minutes": F.lit(33.0),
+        "payment_type": F.lit(2.0),
+    }
     splits = [(history, new), (history.withColumns(amounts), new.withColumns(amounts | outcomes))]
     zones = read_zones(spark, sample_dir)
     for predict in (predictions.predict_durations, partial(predictions.predict_cash, zones=zones)):

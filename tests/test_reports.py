@@ -67,10 +67,12 @@ def test_cash_trips_are_credited_with_the_tips_of_like_card_trips(spark, landing
     assert cash_tip_estimate(spark, landing).collect() == [(date(2023, 1, 10), 5, 2, 3.0, 3.0, 3.6)]
 
 
-def test_a_detour_needs_a_well_travelled_route_between_two_zones(spark, landing):
-    miles = [2.0, 2.0, 2.0, 2.9, 8.0]
-    trips = [trip(trip_distance=length, DOLocationID=zone) for length in miles for zone in (1, 2)]
-    rare_route = [trip(trip_distance=length, DOLocationID=3) for length in miles[1:]]
+def test_a_detour_is_priced_by_its_extra_miles_and_a_rare_route_is_not_judged(spark, landing):
+    trips = [trip(trip_distance=length) for length in (1.9, 2.0, 2.0, 2.1, 8.0)]
+    rare_route = [trip(trip_distance=length, DOLocationID=3) for length in (2.0, 8.0)]
     land(landing, JANUARY, trips + rare_route)
-    [detour] = route_detours(spark, landing).collect()
-    assert detour[2:] == (1, 2, 5, 2.0, 8.0, 10.0, 7.5)
+    assert sorted(row[2:] for row in route_detours(spark, landing).collect()) == [
+        (1, 2, "detour", 5, 2.0, 8.0, 10.0, 7.5),
+        (1, 3, "not_judged", 2, 5.0, 2.0, 10.0, None),
+        (1, 3, "not_judged", 2, 5.0, 8.0, 10.0, None),
+    ]

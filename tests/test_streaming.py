@@ -9,7 +9,12 @@ import pytest
 
 from meterlake.crosscheck import expected_sql
 from meterlake.streaming import figures, rows, sinks
-from meterlake.streaming.arrivals import NothingLanded, UnplacedFile, arriving_bronze, arriving_trips
+from meterlake.streaming.arrivals import (
+    NothingLanded,
+    UnplacedFile,
+    arriving_bronze,
+    arriving_trips,
+)
 from tests.builders import FEBRUARY, JANUARY, JANUARY_TYPES, MARCH, land, trip, write_trips
 from tests.comparing import assert_same_table, duckdb_result, select
 
