@@ -50,8 +50,9 @@ def page_rank(
     while True:
         for _ in range(STEPS_PER_CHECKPOINT):
             scores = step(scores)
-        scores = checkpointed(scores)
-        if _total_difference(scores, step(scores)) < tolerance:
+        before = checkpointed(scores)
+        scores = checkpointed(step(before))
+        if _total_difference(before, scores) < tolerance:
             break
     scores = scores.where("node IS NOT NULL")
     return scores.withColumn("score", F.col("score") / _total(scores, "score"))

@@ -7,7 +7,7 @@ import pytest
 
 from meterlake import cli
 from meterlake.reports import REPORTS
-from tests.builders import FEBRUARY, JANUARY_TYPES, REISSUE, trip, write_trips
+from tests.builders import FEBRUARY, JANUARY, JANUARY_TYPES, REISSUE, trip, write_trips
 
 
 @pytest.fixture(autouse=True)
@@ -99,3 +99,15 @@ def test_failures_are_explained_and_end_with_status_one(spark, tmp_path, caplog)
     assert cli.main(["silver"], spark) == 1
     assert "needs --lake" in caplog.text
     assert not list(Path(tmp_path).iterdir())
+
+
+def test_a_migrated_lake_serves_star_recall_and_publication(run, spark, sample_dir, tmp_path):
+    assert run("migrate", str(tmp_path / "orc"), "orc") == 0
+    in_orc = ["--landing", sample_dir, "--lake", str(tmp_path / "orc"), "--format", "orc"]
+    for job in (
+        ["star"],
+        ["recall", f"{sample_dir}/{JANUARY}.parquet"],
+        ["publish-silver", "outside_trips", str(tmp_path / "outside")],
+    ):
+        assert cli.main([*job, *in_orc], spark) == 0
+    assert {row.month for row in spark.table("outside_trips").collect()} == {"02", "03"}
