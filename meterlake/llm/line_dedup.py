@@ -11,6 +11,9 @@ Near Duplicate Detection", 2008). Everything here is built from Spark's own func
 4. the lines still standing are compared with all their earlier candidates.
 
 The filters never reject a true match, and matches are verified on the words themselves.
+
+Spark interprets an array lambda together with everything that feeds it. So the steps that run for
+every word put their lambda first, and leave sorting and deduplication to compiled code after it.
 """
 
 from __future__ import annotations
@@ -21,11 +24,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlake.llm.columns import exact_share, let, once, share_rounded_up, spare_name, words_of
+from meterlake.llm.columns import exact_share, let, once, share_rounded_up, spare_name
 from meterlake.llm.staging import Store, stored, workspace
 from meterlake.session import temporary_settings
 
-# Words are counted by this many bits of their hash, in a table of one byte per counter. Words that
+# Words are counted by this many bits of their hash, in a table of one int per counter. Words that
 # share a counter only look more frequent than they are, which costs candidates and never a match.
 COUNTER_BITS = 20
 
@@ -34,10 +37,16 @@ WORDS_PER_EXTRA_MATCH = 64
 
 _PARITIES = ("parity", "negative_parity")
 
-# Hashes neither compress nor repeat enough for a dictionary.
-_PLAIN_PARQUET = {
+_TOKEN_SETTINGS = {
+    # Hashes neither compress nor repeat enough for a dictionary.
     "spark.sql.parquet.compression.codec": "none",
     "parquet.enable.dictionary": "false",
+    "parquet.column.statistics.enabled": "false",
+    "parquet.size.statistics.enabled": "false",
+    # A cast from long to int is to keep the low 32 bits.
+    "spark.sql.ansi.enabled": "false",
+    # A task meets far more counters than the default first-level hash map holds.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
 }
 _LAST_ID = 2**63 - 1
 
@@ -89,27 +98,15 @@ def _distinct_lines(
     docs: DataFrame, share: Fraction, counter_bits: int, store: Store
 ) -> tuple[DataFrame, DataFrame]:
     """The ``key``, first ``place`` and ``sketch`` of each line, and the places of its copies."""
-    lines = docs.select(_document().alias("document"), "text").select(
-        "document", F.posexplode(F.split("text", "\n")).alias("line", "content")
-    )
-    # Tokens are 32 bits of a word's hash. Words that collide there stay two entries of the set.
-    word_hashes = F.transform(_split_at_blanks(F.col("content")), lambda word: F.xxhash64(word))
-    word_set = F.array_remove(F.array_distinct(word_hashes), F.xxhash64(F.lit("")))
-    tokenized = lines.select(
-        F.struct("document", "line").alias("place"),
-        F.xxhash64("content").alias("key"),
-        F.transform(word_set, lambda value: F.hash(value)).alias("tokens"),
-    )
-
-    with workspace(docs.sparkSession) as store_briefly:
-        with temporary_settings(docs.sparkSession, _PLAIN_PARQUET):
-            tokenized = store_briefly(tokenized)
-        levels = store_briefly(_frequency_levels(tokenized, counter_bits))
-        sketch = _sketch(F.col("tokens"), F.col("levels"), counter_bits, share)
-        # The sketch names the levels once, so Spark inlines the subquery and no row carries them.
+    spark = docs.sparkSession
+    with workspace(spark) as store_briefly, temporary_settings(spark, _TOKEN_SETTINGS):
+        tokenized = store_briefly(_tokenized(docs))
+        masks = store_briefly(_rarity_masks(tokenized, counter_bits))
+        sketch = _sketch(F.col("tokens"), F.col("masks"), counter_bits, share)
+        # The sketch names the masks once, so Spark inlines the subquery and no row carries them.
         distinct = store(
             tokenized.where(F.size("tokens") > 0)
-            .withColumn("levels", levels.scalar())
+            .withColumn("masks", masks.scalar())
             .select("key", "place", sketch.alias("sketch"))
             .withColumn("sketch", once(F.col("sketch")))
             .groupBy("key")
@@ -124,6 +121,23 @@ def _distinct_lines(
         return distinct, store(copies)
 
 
+def _tokenized(docs: DataFrame) -> DataFrame:
+    """The ``place``, ``key`` and ``tokens`` of each line.
+
+    Tokens are 32 bits of a word's hash. Words that collide there stay two entries of the set.
+    """
+    lines = docs.select(_document().alias("document"), "text").select(
+        "document", F.posexplode(F.split("text", "\n")).alias("line", "content")
+    )
+    word_hashes = F.transform(_split_at_blanks(F.col("content")), lambda word: F.xxhash64(word))
+    word_set = F.array_remove(F.array_distinct(word_hashes), F.xxhash64(F.lit("")))
+    return lines.select(
+        F.struct("document", "line").alias("place"),
+        F.xxhash64("content").alias("key"),
+        word_set.cast("array<int>").alias("tokens"),
+    )
+
+
 def _split_at_blanks(line: Column) -> Column:
     """The words of a line, and empty strings; splitting at one character needs no regex."""
     for blank in "\t\v\f\r":
@@ -135,35 +149,41 @@ def _counter(token: Column, counter_bits: int) -> Column:
     return F.shiftrightunsigned(token, 32 - counter_bits)
 
 
-def _frequency_levels(tokenized: DataFrame, counter_bits: int) -> DataFrame:
-    """One value with a byte per counter: the logarithm of the lines that hold one of its words."""
+def _rarity_masks(tokenized: DataFrame, counter_bits: int) -> DataFrame:
+    """One array with an int per counter, whose exclusive or with a token orders it by rarity.
+
+    Counters are ranked by the lines that hold one of their words. The mask turns a token's leading
+    bits from its counter into that rank, so different tokens stay different.
+    """
+    counters = 1 << counter_bits
+    counter = _counter(F.col("col"), counter_bits).alias("counter")
+    counted = tokenized.select(F.explode("tokens")).groupBy(counter).count()
+    every_counter = tokenized.sparkSession.range(counters).selectExpr("int(id) AS counter")
+    totals = every_counter.join(counted, "counter", "left").fillna(0)
+
+    by_count = F.sort_array(F.collect_list(F.col("count") * counters + F.col("counter")))
+    ranks = F.transform("by_count", lambda entry, rank: entry % counters * counters + rank)
 
-    def in_order(place: str, text: Column) -> Column:
-        parts = F.sort_array(F.collect_list(F.struct(place, text.alias("text"))))
-        return F.array_join(parts["text"], "")
+    def mask(entry: Column, counter: Column) -> Column:
+        return F.shiftleft((entry % counters).cast("int").bitwiseXOR(counter), 32 - counter_bits)
 
-    counted = tokenized.select(F.explode("tokens")).select(_counter(F.col("col"), counter_bits))
-    every_counter = tokenized.sparkSession.range(1 << counter_bits).selectExpr("int(id) AS counter")
-    level = F.char(F.least(F.floor(3 * F.log2("count")), F.lit(127)))
     return (
-        every_counter.union(counted)
-        .groupBy("counter")
-        .count()
-        .groupBy(F.shiftright("counter", 10).alias("block"))
-        .agg(in_order("counter", level).alias("levels"))
-        .agg(in_order("block", F.col("levels")).cast("binary").alias("levels"))
+        totals.agg(by_count.alias("by_count"))
+        .select(once(F.sort_array(ranks)).alias("by_counter"))
+        .select(F.transform("by_counter", mask).alias("masks"))
     )
 
 
-def _sketch(tokens: Column, levels: Column, counter_bits: int, share: Fraction) -> Column:
+def _sketch(tokens: Column, masks: Column, counter_bits: int, share: Fraction) -> Column:
     """What the filters need of a set: its size, its prefix, and the parity of its tokens.
 
     Each token flips one of the 64 bits of ``parity``, and if negative that of ``negative_parity``.
     """
 
     def rarity_key(token: Column) -> Column:
-        level = F.ascii(F.substring(levels, _counter(token, counter_bits) + 1, 1).cast("string"))
-        return level * (1 << 32) + token
+        key = F.get(masks, _counter(token, counter_bits)).bitwiseXOR(token)
+        # Keys that cannot be null are sorted as plain numbers.
+        return F.coalesce(key, F.lit(0))
 
     def parity(bit_of: Callable[[Column], Column]) -> Column:
         def flip(bits: Column, token: Column) -> Column:
@@ -176,7 +196,7 @@ def _sketch(tokens: Column, levels: Column, counter_bits: int, share: Fraction)
     by_rarity = F.sort_array(F.transform(tokens, rarity_key))
     return F.struct(
         size.alias("size"),
-        F.transform(F.slice(by_rarity, 1, prefix_size), lambda key: F.hash(key)).alias("prefix"),
+        F.slice(by_rarity, 1, prefix_size).alias("prefix"),
         parity(lambda token: F.lit(1)).alias("parity"),
         parity(lambda token: F.shiftrightunsigned(token, 31)).alias("negative_parity"),
     )
@@ -193,6 +213,8 @@ def _near_copies(docs: DataFrame, distinct: DataFrame, share: Fraction, store: S
         *(f"sketch.{name}" for name in ("size", *_PARITIES)),
         F.posexplode("sketch.prefix").alias("rank", "token"),
     )
+    # No value is null. Saying so spares the join a test of every field of every pair.
+    postings = postings.withColumns({name: F.coalesce(name, F.lit(0)) for name in postings.columns})
     other_line = _may_match(share) & (F.col("a.key") != F.col("b.key"))
     promising = store(postings.alias("a").join(postings.alias("b"), other_line, "left_semi"))
 
@@ -247,7 +269,8 @@ def _matched(probes: DataFrame, index: DataFrame, lines: DataFrame, share: Fract
         .where("count >= needed")
     )
     earlier = lines.select(F.col("key").alias("earlier_key"), F.col("content").alias("earlier"))
-    shared = F.size(F.array_intersect(words_of("content"), words_of("earlier")))
+    words, earlier_words = (_split_at_blanks(F.col(name)) for name in ("content", "earlier"))
+    shared = F.size(F.array_remove(F.array_intersect(words, earlier_words), ""))
     similar = shared >= share_rounded_up(share / (1 + share), F.col("sizes"))
     partners = candidates.join(earlier, "earlier_key").selectExpr("key AS of", "earlier", "sizes")
     matched = lines.join(partners, (F.col("key") == F.col("of")) & similar, "left_semi")

@@ -4,6 +4,7 @@ import random
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from meterlake.llm.line_dedup import remove_similar_lines
 from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose, words
@@ -49,6 +50,20 @@ def test_the_threshold_itself_counts_and_odd_ids_have_their_place(spark):
     assert bag(result.collect()) == bag([rows[0], rows[1], (2, "x y z q"), (None, "mine alone")])
 
 
+def test_words_with_the_same_token_stay_different_words(spark):
+    twins = (
+        spark.range(400_000)
+        .selectExpr("concat('w', id) AS word")
+        .groupBy(F.xxhash64("word").bitwiseAND(2**32 - 1))
+        .agg(F.collect_list("word").alias("words"))
+        .where("size(words) = 2")
+    )
+    one, other = twins.first().words
+    lines = [f"{one} {other} a b", f"{one} {other} a b c", f"{one} x y", f"{other} x y"]
+    result = remove_similar_lines(documents(spark, [(1, "\n".join(lines))]), counter_bits=8)
+    assert result.first().removed_lines == [1]
+
+
 def test_a_threshold_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, []), 0)
