@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.layers.silver import NATURAL_KEY, ROUTE, TIMES, landed_trips
+from meterlake.operators.bitmaps import BITMAP_WORDS, may_be_among
 from meterlake.sources.lake import FILE_MONTH, Lake
 from meterlake.sources.schemas import quoted
 
@@ -33,10 +34,24 @@ def first_copies(silver: DataFrame) -> DataFrame:
     )
 
 
+def distinct_trips(silver: DataFrame, bitmap_words: int = BITMAP_WORDS) -> DataFrame:
+    """The rows of :func:`first_copies`, without sorting or shuffling the trips that came once.
+
+    Only a hash of each trip is counted. The hashes that repeat fill a bitmap, and a trip that is
+    not in it passes straight through. All others are compared exactly, so ``bitmap_words`` does not
+    affect the result; one word for every four repeated trips is plenty.
+    """
+    trip = F.xxhash64(*SAME_TRIP)
+    repeated = silver.groupBy(trip.alias("trip")).count().where("count > 1").select("trip")
+    may_repeat = may_be_among(trip, repeated, bitmap_words)
+    singles = silver.where(~may_repeat).selectExpr("*", "1L AS copies")
+    return singles.union(first_copies(silver.where(may_repeat)))
+
+
 def build_deduplicated(lake: Lake, silver: DataFrame) -> DataFrame:
     """Replace the lake's deduplicated copy of silver and return it."""
     table = lake.silver_table("deduplicated")
-    table.overwrite(first_copies(silver))
+    table.overwrite(distinct_trips(silver))
     return table.read()
 
 

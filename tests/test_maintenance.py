@@ -30,6 +30,7 @@ from tests.builders import (
     trip,
     write_trips,
 )
+from tests.comparing import assert_same_table
 
 
 def data_files(table, month):
@@ -122,6 +123,19 @@ def test_deduplication_keeps_a_whole_row_of_the_earliest_file(spark, landing, la
     assert (kept.tip_amount, kept.extra) in [(9.0, 1.0), (8.0, 2.0)]
 
 
+@pytest.mark.parametrize("bitmap_words", [1, 1000])
+def test_passing_single_trips_through_changes_no_row(spark, awkward_dir, bitmap_words):
+    trips = storage.checkpointed(landed_trips(spark, awkward_dir))
+    expected = duplicates.first_copies(trips).toArrow()
+    assert_same_table(duplicates.distinct_trips(trips, bitmap_words), expected)
+
+
+def test_zero_and_negative_zero_are_the_same_total(spark, landing):
+    land(landing, JANUARY, [trip(total_amount=0.0), trip(total_amount=-0.0), trip()])
+    kept = duplicates.distinct_trips(landed_trips(spark, landing), 1000)
+    assert sorted(row.copies for row in kept.collect()) == [1, 2]
+
+
 @pytest.fixture
 def fragmented(spark, landing, lake):
     """Silver in many files; a third of January has one pickup time and a sixth has none."""

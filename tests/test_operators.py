@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlake.operators import expectations, graphs, skew
+from meterlake.operators.bitmaps import may_be_among
 from meterlake.operators.medians import middle_values
 from meterlake.operators.running import running_totals
 from meterlake.operators.trimming import trim_outliers
@@ -151,3 +152,12 @@ def test_only_a_counted_small_side_is_broadcast(spark):
     rows = spark.range(3)
     assert skew.broadcast_if_small(rows, skew.BROADCAST_ROW_LIMIT + 1) is rows
     assert skew.broadcast_if_small(rows, 3) is not rows
+
+
+@pytest.mark.parametrize(("members", "words", "most"), [(0, 8, 0), (500, 999, 700), (500, 1, 9000)])
+def test_a_bitmap_passes_every_member_and_few_others(spark, members, words, most):
+    hashed = F.xxhash64("id")
+    condition = may_be_among(hashed, spark.range(members).select(hashed), words)
+    passed = {row.id for row in spark.range(9000).where(condition).collect()}
+    assert passed >= set(range(members))
+    assert len(passed) <= most
