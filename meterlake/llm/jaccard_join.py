@@ -53,25 +53,14 @@ def near_duplicate_groups(
     task and does not affect the result.
     """
     share = exact_share(threshold)
-    members = stored(_shingle_sets(docs, shingle_words))
     with workspace(docs.sparkSession) as store:
+        members = store(_shingle_sets(docs, shingle_words))
         sets = store(_candidate_sets(docs, members, shingle_words, share))
         roots = _merge_blocks(sets, _blocks(sets, share, piece_shingles, store), share, store)
-        grouped = stored(
+        grouped = store(
             members.join(roots, "set_id", "left").withColumn("root", F.coalesce("root", "set_id"))
         )
-
-    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
-    has_words = F.col("n_shingles") > 0
-    firsts = stored(grouped.where(has_words).groupBy("root").agg(F.min(rank).alias("first")))
-    ranked = grouped.where(has_words).join(firsts, "root")
-    return ranked.unionByName(grouped.where(~has_words).withColumn("first", rank)).select(
-        "doc_id",
-        "text_hash",
-        "n_shingles",
-        F.col("first.doc_id").alias("component_id"),
-        (rank == F.col("first")).alias("is_first"),
-    )
+        return stored(_named_after_first(grouped, store))
 
 
 def drop_near_duplicates(
@@ -132,6 +121,21 @@ def similar_pairs(
         return stored(pairs.where("doc_id != other_id"))
 
 
+def _named_after_first(grouped: DataFrame, store: Store) -> DataFrame:
+    """Replace the ``root`` of each group by the id of its first document, and mark that one."""
+    rank = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "text_hash")
+    has_words = F.col("n_shingles") > 0
+    firsts = store(grouped.where(has_words).groupBy("root").agg(F.min(rank).alias("first")))
+    ranked = grouped.where(has_words).join(firsts, "root")
+    return ranked.unionByName(grouped.where(~has_words).withColumn("first", rank)).select(
+        "doc_id",
+        "text_hash",
+        "n_shingles",
+        F.col("first.doc_id").alias("component_id"),
+        (rank == F.col("first")).alias("is_first"),
+    )
+
+
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct shingles of each text, the row of each, and each text's set fingerprint."""
     words = Words([text.lower() for text in as_bytes(texts)])

@@ -1,7 +1,8 @@
 """Intermediate tables in the cluster's shared folder.
 
 A job of many steps writes what later steps read more than once. That cuts the lineage, so a lost
-executor costs one step at most, and it gives the planner real sizes to choose joins by.
+executor costs one step at most, and it gives the planner real sizes to choose joins by. A join in
+such a step has its hot keys split over many tasks, whatever the session's own settings are.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlake.session import temporary_settings
@@ -17,8 +19,14 @@ from meterlake.sources.storage import scratch_folder, temporary_folder
 
 Store = Callable[[DataFrame], DataFrame]
 
-# Once a table is written, nothing reads the shuffle files behind it again.
-_FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Otherwise Spark leaves a hot key in one task wherever splitting it costs another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Once a table is written, nothing reads the shuffle files behind it again.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+}
 
 
 def stored(rows: DataFrame) -> DataFrame:
@@ -33,8 +41,22 @@ def workspace(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows: _written(rows, folder)
 
 
+@contextmanager
+def cached_on_disk(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors' disks until the block ends.
+
+    Arrays are kept as they lie in memory, which is far cheaper than encoding them for Parquet. The
+    lineage stays, so the rows of a lost executor are computed again.
+    """
+    rows.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield rows
+    finally:
+        rows.unpersist(blocking=True)
+
+
 def _written(rows: DataFrame, folder: str) -> DataFrame:
     spark, path = rows.sparkSession, f"{folder}/{uuid.uuid4().hex}"
-    with temporary_settings(spark, _FREE_SHUFFLE_FILES):
+    with temporary_settings(spark, _STEP_SETTINGS):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
