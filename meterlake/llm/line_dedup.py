@@ -5,10 +5,11 @@ share a word among their first few (the prefix filter; Xiao et al., "Efficient S
 Near Duplicate Detection", 2008). Everything here is built from Spark's own functions:
 
 1. identical lines are reduced to the first of them;
-2. a semi join on prefix words keeps the few that pass the filters with some other line;
-3. their lines are compared with the earliest line of each prefix word, which settles a crowd of
-   near copies without pairing its members;
-4. the lines still standing are compared with all their earlier candidates.
+2. a semi join on prefix words keeps the few that pass the filters with some other line. A word in
+   too many prefixes for one task skips that join, and its lines are dealt into pieces;
+3. each kept line is compared with the first and the previous line of its prefix words' pieces,
+   which settles a crowd of near copies without pairing its members;
+4. the lines still standing are compared with all their earlier candidates, piece by piece.
 
 The filters never reject a true match, and matches are verified on the words themselves.
 
@@ -21,7 +22,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.columns import exact_share, let, once, share_rounded_up, spare_name
@@ -35,6 +36,10 @@ COUNTER_BITS = 20
 # Long lines share rare words by chance, so they must share one more for every so many words.
 WORDS_PER_EXTRA_MATCH = 64
 
+# About as many lines of one prefix word meet in a task.
+PIECE_LINES = 50_000
+_DRAWS_PER_PIECE = 100
+
 _PARITIES = ("parity", "negative_parity")
 
 _TOKEN_SETTINGS = {
@@ -52,7 +57,10 @@ _LAST_ID = 2**63 - 1
 
 
 def remove_similar_lines(
-    docs: DataFrame, threshold: float = 0.8, counter_bits: int = COUNTER_BITS
+    docs: DataFrame,
+    threshold: float = 0.8,
+    counter_bits: int = COUNTER_BITS,
+    piece_lines: int = PIECE_LINES,
 ) -> DataFrame:
     """Remove each line whose words have a Jaccard similarity of ``threshold`` with an earlier line.
 
@@ -65,12 +73,13 @@ def remove_similar_lines(
 
     A null text has no lines and stays null. Rows without ``doc_id`` come last. Different texts
     under one id are ordered by a hash of the text, and repeated rows all get the same result.
+    ``counter_bits`` and ``piece_lines`` shape the work and do not affect the result.
     """
     share = exact_share(threshold)
     with workspace(docs.sparkSession) as store:
         distinct, copies = _distinct_lines(docs, share, counter_bits, store)
         removals = stored(
-            copies.unionByName(_near_copies(docs, distinct, share, store))
+            copies.unionByName(_near_copies(docs, distinct, share, piece_lines, store))
             .groupBy("place.document")
             .agg(F.sort_array(F.collect_set("place.line")).alias("lines"))
         )
@@ -153,7 +162,8 @@ def _rarity_masks(tokenized: DataFrame, counter_bits: int) -> DataFrame:
     """One array with an int per counter, whose exclusive or with a token orders it by rarity.
 
     Counters are ranked by the lines that hold one of their words. The mask turns a token's leading
-    bits from its counter into that rank, so different tokens stay different.
+    bits from its counter into that rank, so different tokens stay different. Ints sort with their
+    sign, so the ranks start at the most negative value.
     """
     counters = 1 << counter_bits
     counter = _counter(F.col("col"), counter_bits).alias("counter")
@@ -165,7 +175,8 @@ def _rarity_masks(tokenized: DataFrame, counter_bits: int) -> DataFrame:
     ranks = F.transform("by_count", lambda entry, rank: entry % counters * counters + rank)
 
     def mask(entry: Column, counter: Column) -> Column:
-        return F.shiftleft((entry % counters).cast("int").bitwiseXOR(counter), 32 - counter_bits)
+        signed_rank = (entry % counters - counters // 2).cast("int")
+        return F.shiftleft(signed_rank.bitwiseXOR(counter), 32 - counter_bits)
 
     return (
         totals.agg(by_count.alias("by_count"))
@@ -206,24 +217,77 @@ def _extra_matches(size: Column) -> Column:
     return F.call_function("div", size, F.lit(WORDS_PER_EXTRA_MATCH)).cast("int")
 
 
-def _near_copies(docs: DataFrame, distinct: DataFrame, share: Fraction, store: Store) -> DataFrame:
+def _near_copies(
+    docs: DataFrame, distinct: DataFrame, share: Fraction, piece_lines: int, store: Store
+) -> DataFrame:
     """The ``place`` of each distinct line that is similar to an earlier one."""
-    postings = distinct.select(
-        "key",
-        *(f"sketch.{name}" for name in ("size", *_PARITIES)),
-        F.posexplode("sketch.prefix").alias("rank", "token"),
+    crowded = store(_crowded_tokens(distinct, piece_lines))
+    promising = store(_promising(_postings(distinct), crowded, share))
+    lines = store(_with_content(docs, distinct.join(promising, "key", "left_semi")))
+    placed = promising.join(lines.select("key", "place"), "key")
+    index = store(placed.withColumn("piece", F.pmod("key", "pieces")))
+
+    settled = store(_matched(_neighbour_pairs(index), lines, share))
+    unsettled = index.join(settled, "key", "left_anti")
+    others = _matched(_probe_pairs(unsettled, index), lines, share)
+    return settled.unionByName(others).select("place")
+
+
+def _postings(distinct: DataFrame) -> DataFrame:
+    """Each ``token`` of each prefix, with its ``rank`` there and its line's key and sketch."""
+    postings = distinct.select("key", "sketch.*").select(
+        "*", F.posexplode("prefix").alias("rank", "token")
     )
     # No value is null. Saying so spares the join a test of every field of every pair.
-    postings = postings.withColumns({name: F.coalesce(name, F.lit(0)) for name in postings.columns})
-    other_line = _may_match(share) & (F.col("a.key") != F.col("b.key"))
-    promising = store(postings.alias("a").join(postings.alias("b"), other_line, "left_semi"))
+    names = ("token", "key", "size", *_PARITIES)
+    return postings.select(*(F.coalesce(name, F.lit(0)).alias(name) for name in names), "rank")
 
-    lines = store(_with_content(docs, distinct.join(promising, "key", "left_semi")))
-    promising = store(promising.join(lines.select("key", "place"), "key"))
-    earliest = promising.groupBy("token").agg(F.min_by(F.struct("*"), "place").alias("posting"))
-    settled = store(_matched(promising, store(earliest.select("posting.*")), lines, share))
-    unsettled = promising.join(settled, "key", "left_anti")
-    return settled.unionByName(_matched(unsettled, promising, lines, share)).select("place")
+
+def _crowded_tokens(distinct: DataFrame, piece_lines: int) -> DataFrame:
+    """Each ``token`` that is in too many prefixes for one task, and the ``pieces`` it needs.
+
+    The numbers only size tasks, so an estimate will do. They are powers of two, so that the tokens
+    of one crowd deal its lines alike.
+    """
+    fraction = min(1.0, _DRAWS_PER_PIECE / piece_lines)
+    pieces = F.pow(2, F.ceil(F.log2(F.count("*") / (fraction * piece_lines))))
+    return (
+        _postings(distinct.sample(fraction, seed=0))
+        .groupBy("token")
+        .agg(pieces.cast("long").alias("pieces"))
+        .where("pieces > 1")
+    )
+
+
+def _promising(postings: DataFrame, crowded: DataFrame, share: Fraction) -> DataFrame:
+    """The postings that may lead to a match, with the ``pieces`` of their token."""
+    sparse = postings.join(crowded, "token", "left_anti")
+    other_line = _same("token") & _may_match(share) & ~_same("key")
+    paired = sparse.alias("a").join(sparse.alias("b"), other_line, "left_semi")
+    return paired.withColumn("pieces", F.lit(1)).unionByName(postings.join(crowded, "token"))
+
+
+def _neighbour_pairs(index: DataFrame) -> DataFrame:
+    """Each posting ``a`` with the first and the previous posting ``b`` of its piece."""
+    in_order = Window.partitionBy("token", "piece").orderBy("place")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    neighbours = F.array(F.nth_value("a", 1).over(so_far), F.lag("a").over(in_order))
+    return (
+        index.withColumn("a", F.struct("key", "place", "size", "rank", *_PARITIES))
+        .withColumn("neighbours", neighbours)
+        .select("a", F.explode("neighbours").alias("b"))
+    )
+
+
+def _probe_pairs(probes: DataFrame, index: DataFrame) -> DataFrame:
+    """Each of ``probes`` as ``a``, with the postings ``b`` in every piece of its token."""
+    every_piece = F.explode(F.sequence(F.lit(0).cast("long"), F.col("pieces") - 1))
+    spread = probes.withColumn("piece", every_piece)
+    return spread.alias("a").join(index.alias("b"), _same("token") & _same("piece"))
+
+
+def _same(name: str) -> Column:
+    return F.col(f"a.{name}") == F.col(f"b.{name}")
 
 
 def _may_match(share: Fraction) -> Column:
@@ -239,7 +303,7 @@ def _may_match(share: Fraction) -> Column:
     both, negative = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _PARITIES)
     differences = F.bit_count(negative) + F.bit_count(both.bitwiseXOR(negative))
     parities_agree = differences * (top + bottom) <= total * (bottom - top)
-    return (F.col("a.token") == F.col("b.token")) & parities_agree & lengths_agree & positions_agree
+    return parities_agree & lengths_agree & positions_agree
 
 
 def _with_content(docs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -257,15 +321,16 @@ def _with_content(docs: DataFrame, lines: DataFrame) -> DataFrame:
     return texts.join(wanted, "document").select(F.inline(found)).dropDuplicates(["key"])
 
 
-def _matched(probes: DataFrame, index: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
-    """The ``key`` and ``place`` of the probing lines that match an earlier line of ``index``."""
+def _matched(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
+    """The ``key`` and ``place`` of each line ``a`` of ``pairs`` that matches an earlier ``b``."""
     smaller = F.least("a.size", "b.size")
     needed = F.least(_extra_matches(smaller) + 1, share_rounded_up(share, smaller))
     candidates = (
-        probes.alias("a")
-        .join(index.alias("b"), _may_match(share) & (F.col("b.place") < F.col("a.place")))
-        .groupBy("a.key", F.col("b.key").alias("earlier_key"), needed.alias("needed"))
-        .agg(F.count("*").alias("count"), F.max(F.col("a.size") + F.col("b.size")).alias("sizes"))
+        pairs.where(_may_match(share) & (F.col("b.place") < F.col("a.place")))
+        .select("a.key", "b.key", needed, F.col("a.size") + F.col("b.size"))
+        .toDF("key", "earlier_key", "needed", "sizes")
+        .groupBy("key", "earlier_key", "needed", "sizes")
+        .count()
         .where("count >= needed")
     )
     earlier = lines.select(F.col("key").alias("earlier_key"), F.col("content").alias("earlier"))

@@ -6,7 +6,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from meterlake.llm import line_dedup
 from meterlake.llm.line_dedup import remove_similar_lines
+from meterlake.llm.staging import stored
+from meterlake.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose, words
 
 
@@ -23,8 +26,10 @@ def brute_force(rows, threshold):
         yield doc_id, None if text is None else "\n".join(kept), len(lines), removed
 
 
-@pytest.mark.parametrize(("threshold", "counter_bits"), [(0.8, 16), (0.5, 3)])
-def test_matches_brute_force(spark, threshold, counter_bits):
+@pytest.mark.parametrize(
+    ("threshold", "counter_bits", "piece_lines"), [(0.8, 16, 50_000), (0.5, 3, 50_000), (0.8, 9, 4)]
+)
+def test_matches_brute_force(spark, threshold, counter_bits, piece_lines):
     rng = random.Random(counter_bits)
     lines = [prose(rng, rng.randrange(1, 9), vocabulary=12) for _ in range(150)]
     for length in (4, 5, 9, 10, 20, 63, 64, 70, 130, 400):
@@ -32,10 +37,11 @@ def test_matches_brute_force(spark, threshold, counter_bits):
         most_edits = int(3 * length * (1 - threshold)) + 2
         lines += [edited(rng, original, rng.randrange(most_edits)) for _ in range(25)]
     lines += ["", " ", *rng.sample(lines, 40)]
+    lines += [rng.choice(lines).replace(" ", blank) for blank in "\t\v\f\r" * 3]
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[top : top + 6]) for top in range(0, len(lines), 6))]
     rows = list(zip(rng.sample(range(-20, 1000), len(texts)), texts))
-    result = remove_similar_lines(documents(spark, rows), threshold, counter_bits)
+    result = remove_similar_lines(documents(spark, rows), threshold, counter_bits, piece_lines)
     assert bag(result.collect()) == bag(brute_force(rows, threshold))
 
 
@@ -64,6 +70,39 @@ def test_words_with_the_same_token_stay_different_words(spark):
     assert result.first().removed_lines == [1]
 
 
+def test_a_crowd_is_not_paired_up_when_unrelated_lines_hold_its_words_first(spark, monkeypatch):
+    shared = [f"w{number}" for number in range(20)]
+    lines = [line for word in shared for line in (word, f"{word} {word}")]
+    lines += [" ".join([*shared, f"own{number}"]) for number in range(1000)]
+    compared, matched = [], line_dedup._matched
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return matched(pairs, *arguments)
+
+    monkeypatch.setattr(line_dedup, "_matched", counting)
+    result = remove_similar_lines(documents(spark, enumerate(lines)), 0.8, 16, piece_lines=100)
+    kept = sorted(row.doc_id for row in result.where("size(removed_lines) = 0").collect())
+    assert kept == list(range(0, 41, 2))
+    assert sum(compared) < 100 * len(lines)
+
+
+def test_prefixes_hold_the_rarest_words_and_are_shuffled_once(spark, capsys):
+    share = Fraction(4, 5)
+    rows = [(number, f"a b c rare{number} scarce{number}") for number in range(500)]
+    rows.append((500, "b a c rare0 scarce0"))
+    distinct, _ = line_dedup._distinct_lines(documents(spark, rows), share, 10, stored)
+    postings = line_dedup._postings(distinct)
+    assert postings.groupBy("token").count().agg(F.max("count")).first()[0] < 10
+
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1k"}):
+        crowded = stored(line_dedup._crowded_tokens(distinct, 50_000))
+        promising = line_dedup._promising(postings, crowded, share)
+        promising.collect()
+    promising.explain()
+    assert "ReusedExchange [token" in capsys.readouterr().out
+
+
 def test_a_threshold_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, []), 0)
