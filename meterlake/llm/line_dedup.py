@@ -21,12 +21,15 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.columns import exact_share, let, once, share_rounded_up, spare_name
-from meterlake.llm.staging import Store, stored, workspace
+from meterlake.llm.staging import Store, cached_on_disk, stored, workspace
+from meterlake.operators.bitmaps import may_be_among
 from meterlake.session import temporary_settings
 
 # Words are counted by this many bits of their hash, in a table of one int per counter. Words that
@@ -40,14 +43,10 @@ WORDS_PER_EXTRA_MATCH = 64
 PIECE_LINES = 50_000
 _DRAWS_PER_PIECE = 100
 
+_OTHER_BLANKS = "\t\v\f\r"
 _PARITIES = ("parity", "negative_parity")
 
 _TOKEN_SETTINGS = {
-    # Hashes neither compress nor repeat enough for a dictionary.
-    "spark.sql.parquet.compression.codec": "none",
-    "parquet.enable.dictionary": "false",
-    "parquet.column.statistics.enabled": "false",
-    "parquet.size.statistics.enabled": "false",
     # A cast from long to int is to keep the low 32 bits.
     "spark.sql.ansi.enabled": "false",
     # A task meets far more counters than the default first-level hash map holds.
@@ -108,9 +107,8 @@ def _distinct_lines(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``key``, first ``place`` and ``sketch`` of each line, and the places of its copies."""
     spark = docs.sparkSession
-    with workspace(spark) as store_briefly, temporary_settings(spark, _TOKEN_SETTINGS):
-        tokenized = store_briefly(_tokenized(docs))
-        masks = store_briefly(_rarity_masks(tokenized, counter_bits))
+    with temporary_settings(spark, _TOKEN_SETTINGS), cached_on_disk(_tokenized(docs)) as tokenized:
+        masks = store(_rarity_masks(tokenized, counter_bits))
         sketch = _sketch(F.col("tokens"), F.col("masks"), counter_bits, share)
         # The sketch names the masks once, so Spark inlines the subquery and no row carries them.
         distinct = store(
@@ -149,9 +147,9 @@ def _tokenized(docs: DataFrame) -> DataFrame:
 
 def _split_at_blanks(line: Column) -> Column:
     """The words of a line, and empty strings; splitting at one character needs no regex."""
-    for blank in "\t\v\f\r":
-        line = F.replace(line, F.lit(blank), F.lit(" "))
-    return F.split(line, " ")
+    has_others = reduce(or_, map(line.contains, _OTHER_BLANKS))
+    spaced = F.regexp_replace(line, f"[{_OTHER_BLANKS}]", " ")
+    return F.split(F.when(has_others, spaced).otherwise(line), " ")
 
 
 def _counter(token: Column, counter_bits: int) -> Column:
@@ -223,9 +221,9 @@ def _near_copies(
     """The ``place`` of each distinct line that is similar to an earlier one."""
     crowded = store(_crowded_tokens(distinct, piece_lines))
     promising = store(_promising(_postings(distinct), crowded, share))
-    lines = store(_with_content(docs, distinct.join(promising, "key", "left_semi")))
-    placed = promising.join(lines.select("key", "place"), "key")
-    index = store(placed.withColumn("piece", F.pmod("key", "pieces")))
+    places = store(distinct.select("key", "place").join(promising.select("key").distinct(), "key"))
+    lines = store(_with_content(docs, places))
+    index = store(promising.join(places, "key").withColumn("piece", F.pmod("key", "pieces")))
 
     settled = store(_matched(_neighbour_pairs(index), lines, share))
     unsettled = index.join(settled, "key", "left_anti")
@@ -307,7 +305,10 @@ def _may_match(share: Fraction) -> Column:
 
 
 def _with_content(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Look up the ``content`` at the ``place`` of each of ``lines``."""
+    """Look up the ``content`` at the ``place`` of each of ``lines``.
+
+    Most documents hold none of them, and a bitmap keeps those out of the shuffle.
+    """
     wanted = lines.groupBy("place.document").agg(
         F.collect_list(F.struct("key", "place")).alias("wanted")
     )
@@ -317,7 +318,9 @@ def _with_content(docs: DataFrame, lines: DataFrame) -> DataFrame:
             "wanted", lambda line: line.withField("content", contents[line["place"]["line"]])
         ),
     )
-    texts = docs.select(_document().alias("document"), "text")
+    holders = lines.select(F.xxhash64("place.document.position"))
+    may_hold_one = may_be_among(F.xxhash64(_document()["position"]), holders)
+    texts = docs.where(may_hold_one).select(_document().alias("document"), "text")
     return texts.join(wanted, "document").select(F.inline(found)).dropDuplicates(["key"])
 
 
