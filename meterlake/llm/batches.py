@@ -42,6 +42,7 @@ def with_computed(
     inputs: list[Column],
     schema: str,
     compute: Callable[..., Mapping[str, typing.Any]],
+    slice_size: int = SLICE_SIZE,
 ) -> DataFrame:
     """Add the columns of ``schema``, replacing any of the same name.
 
@@ -55,7 +56,7 @@ def with_computed(
     def compute_slices(batches: typing.Iterator[pa.Array]) -> typing.Iterator[pa.Array]:
         for batch in batches:
             arrays = batch.flatten()
-            for start, end in slice_bounds(arrays[0]):
+            for start, end in slice_bounds(arrays[0], slice_size):
                 values = compute(*(array[start:end] for array in arrays))
                 columns = [pa.array(values[field.name], field.type) for field in fields]
                 yield pa.StructArray.from_arrays(columns, fields=fields)

@@ -2,7 +2,7 @@
 
 A line is the set of its words. With all sets in one order, rarest word first, two similar sets must
 share a word among their first few (the prefix filter; Xiao et al., "Efficient Similarity Joins for
-Near Duplicate Detection", 2008). Everything here is built from Spark's own functions:
+Near Duplicate Detection", 2008). The join runs on sketches of the lines:
 
 1. identical lines are reduced to the first of them;
 2. a semi join on prefix words keeps the few that pass the filters with some other line. A word in
@@ -12,54 +12,36 @@ Near Duplicate Detection", 2008). Everything here is built from Spark's own func
 4. the lines still standing are compared with all their earlier candidates, piece by piece.
 
 The filters never reject a true match, and matches are verified on the words themselves.
-
-Spark interprets an array lambda together with everything that feeds it. So the steps that run for
-every word put their lambda first, and leave sorting and deduplication to compiled code after it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlake.llm.columns import exact_share, let, once, share_rounded_up, spare_name
-from meterlake.llm.staging import Store, cached_on_disk, stored, workspace
+from meterlake.llm.line_sketches_jvm import sketched_in_jvm
+from meterlake.llm.lines import PARITIES, Sketcher, document_key, extra_matches, split_at_blanks
+from meterlake.llm.staging import Store, stored, workspace
 from meterlake.operators.bitmaps import may_be_among
-from meterlake.session import temporary_settings
 
 # Words are counted by this many bits of their hash, in a table of one int per counter. Words that
 # share a counter only look more frequent than they are, which costs candidates and never a match.
 COUNTER_BITS = 20
 
-# Long lines share rare words by chance, so they must share one more for every so many words.
-WORDS_PER_EXTRA_MATCH = 64
-
 # About as many lines of one prefix word meet in a task.
 PIECE_LINES = 50_000
 _DRAWS_PER_PIECE = 100
 
-_OTHER_BLANKS = "\t\v\f\r"
-_PARITIES = ("parity", "negative_parity")
-
-_TOKEN_SETTINGS = {
-    # A cast from long to int is to keep the low 32 bits.
-    "spark.sql.ansi.enabled": "false",
-    # A task meets far more counters than the default first-level hash map holds.
-    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
-}
-_LAST_ID = 2**63 - 1
-
 
 def remove_similar_lines(
     docs: DataFrame,
     threshold: float = 0.8,
     counter_bits: int = COUNTER_BITS,
     piece_lines: int = PIECE_LINES,
+    sketched: Sketcher = sketched_in_jvm,
 ) -> DataFrame:
     """Remove each line whose words have a Jaccard similarity of ``threshold`` with an earlier line.
 
@@ -72,11 +54,14 @@ def remove_similar_lines(
 
     A null text has no lines and stays null. Rows without ``doc_id`` come last. Different texts
     under one id are ordered by a hash of the text, and repeated rows all get the same result.
-    ``counter_bits`` and ``piece_lines`` shape the work and do not affect the result.
+
+    The last three arguments shape the work and do not affect the result. By default no Python runs
+    on executors; ``line_sketches.sketched_in_numpy`` does the per-word steps in less CPU time.
     """
     share = exact_share(threshold)
     with workspace(docs.sparkSession) as store:
-        distinct, copies = _distinct_lines(docs, share, counter_bits, store)
+        with sketched(docs, share, counter_bits) as lines:
+            distinct, copies = _distinct_lines(lines, store)
         removals = stored(
             copies.unionByName(_near_copies(docs, distinct, share, piece_lines, store))
             .groupBy("place.document")
@@ -84,7 +69,7 @@ def remove_similar_lines(
         )
 
     key, removed = spare_name(docs, "document"), spare_name(docs, "removed")
-    joined = docs.join(removals.toDF(key, removed), _document() == F.col(key), "left")
+    joined = docs.join(removals.toDF(key, removed), document_key() == F.col(key), "left")
     breaks = F.octet_length("text") - F.octet_length(F.replace("text", F.lit("\n")))
     shortened = _without_lines(F.col("text"), F.col(removed))
     return joined.withColumns(
@@ -96,123 +81,20 @@ def remove_similar_lines(
     ).drop(key, removed)
 
 
-def _document() -> Column:
-    """A key that is never null and orders the documents."""
-    position = F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
-    return F.struct(position.alias("position"), F.xxhash64("text").alias("variant"))
-
-
-def _distinct_lines(
-    docs: DataFrame, share: Fraction, counter_bits: int, store: Store
-) -> tuple[DataFrame, DataFrame]:
+def _distinct_lines(lines: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The ``key``, first ``place`` and ``sketch`` of each line, and the places of its copies."""
-    spark = docs.sparkSession
-    with temporary_settings(spark, _TOKEN_SETTINGS), cached_on_disk(_tokenized(docs)) as tokenized:
-        masks = store(_rarity_masks(tokenized, counter_bits))
-        sketch = _sketch(F.col("tokens"), F.col("masks"), counter_bits, share)
-        # The sketch names the masks once, so Spark inlines the subquery and no row carries them.
-        distinct = store(
-            tokenized.where(F.size("tokens") > 0)
-            .withColumn("masks", masks.scalar())
-            .select("key", "place", sketch.alias("sketch"))
-            .withColumn("sketch", once(F.col("sketch")))
-            .groupBy("key")
-            .agg(
-                F.min("place").alias("place"),
-                F.count("*").alias("copies"),
-                F.any_value("sketch").alias("sketch"),
-            )
+    distinct = store(
+        lines.withColumn("sketch", once(F.col("sketch")))
+        .groupBy("key")
+        .agg(
+            F.min("place").alias("place"),
+            F.count("*").alias("copies"),
+            F.any_value("sketch").alias("sketch"),
         )
-        originals = distinct.where("copies > 1").select("key", F.col("place").alias("first"))
-        copies = tokenized.join(originals, "key").where("place != first").select("place")
-        return distinct, store(copies)
-
-
-def _tokenized(docs: DataFrame) -> DataFrame:
-    """The ``place``, ``key`` and ``tokens`` of each line.
-
-    Tokens are 32 bits of a word's hash. Words that collide there stay two entries of the set.
-    """
-    lines = docs.select(_document().alias("document"), "text").select(
-        "document", F.posexplode(F.split("text", "\n")).alias("line", "content")
     )
-    word_hashes = F.transform(_split_at_blanks(F.col("content")), lambda word: F.xxhash64(word))
-    word_set = F.array_remove(F.array_distinct(word_hashes), F.xxhash64(F.lit("")))
-    return lines.select(
-        F.struct("document", "line").alias("place"),
-        F.xxhash64("content").alias("key"),
-        word_set.cast("array<int>").alias("tokens"),
-    )
-
-
-def _split_at_blanks(line: Column) -> Column:
-    """The words of a line, and empty strings; splitting at one character needs no regex."""
-    has_others = reduce(or_, map(line.contains, _OTHER_BLANKS))
-    spaced = F.regexp_replace(line, f"[{_OTHER_BLANKS}]", " ")
-    return F.split(F.when(has_others, spaced).otherwise(line), " ")
-
-
-def _counter(token: Column, counter_bits: int) -> Column:
-    return F.shiftrightunsigned(token, 32 - counter_bits)
-
-
-def _rarity_masks(tokenized: DataFrame, counter_bits: int) -> DataFrame:
-    """One array with an int per counter, whose exclusive or with a token orders it by rarity.
-
-    Counters are ranked by the lines that hold one of their words. The mask turns a token's leading
-    bits from its counter into that rank, so different tokens stay different. Ints sort with their
-    sign, so the ranks start at the most negative value.
-    """
-    counters = 1 << counter_bits
-    counter = _counter(F.col("col"), counter_bits).alias("counter")
-    counted = tokenized.select(F.explode("tokens")).groupBy(counter).count()
-    every_counter = tokenized.sparkSession.range(counters).selectExpr("int(id) AS counter")
-    totals = every_counter.join(counted, "counter", "left").fillna(0)
-
-    by_count = F.sort_array(F.collect_list(F.col("count") * counters + F.col("counter")))
-    ranks = F.transform("by_count", lambda entry, rank: entry % counters * counters + rank)
-
-    def mask(entry: Column, counter: Column) -> Column:
-        signed_rank = (entry % counters - counters // 2).cast("int")
-        return F.shiftleft(signed_rank.bitwiseXOR(counter), 32 - counter_bits)
-
-    return (
-        totals.agg(by_count.alias("by_count"))
-        .select(once(F.sort_array(ranks)).alias("by_counter"))
-        .select(F.transform("by_counter", mask).alias("masks"))
-    )
-
-
-def _sketch(tokens: Column, masks: Column, counter_bits: int, share: Fraction) -> Column:
-    """What the filters need of a set: its size, its prefix, and the parity of its tokens.
-
-    Each token flips one of the 64 bits of ``parity``, and if negative that of ``negative_parity``.
-    """
-
-    def rarity_key(token: Column) -> Column:
-        key = F.get(masks, _counter(token, counter_bits)).bitwiseXOR(token)
-        # Keys that cannot be null are sorted as plain numbers.
-        return F.coalesce(key, F.lit(0))
-
-    def parity(bit_of: Callable[[Column], Column]) -> Column:
-        def flip(bits: Column, token: Column) -> Column:
-            return bits.bitwiseXOR(F.call_function("shiftleft", bit_of(token).cast("long"), token))
-
-        return F.aggregate(tokens, F.lit(0).cast("long"), flip)
-
-    size = F.size(tokens)
-    prefix_size = size - share_rounded_up(share, size) + 1 + _extra_matches(size)
-    by_rarity = F.sort_array(F.transform(tokens, rarity_key))
-    return F.struct(
-        size.alias("size"),
-        F.slice(by_rarity, 1, prefix_size).alias("prefix"),
-        parity(lambda token: F.lit(1)).alias("parity"),
-        parity(lambda token: F.shiftrightunsigned(token, 31)).alias("negative_parity"),
-    )
-
-
-def _extra_matches(size: Column) -> Column:
-    return F.call_function("div", size, F.lit(WORDS_PER_EXTRA_MATCH)).cast("int")
+    originals = distinct.where("copies > 1").select("key", F.col("place").alias("first"))
+    copies = lines.join(originals, "key").where("place != first").select("place")
+    return distinct, store(copies)
 
 
 def _near_copies(
@@ -237,7 +119,7 @@ def _postings(distinct: DataFrame) -> DataFrame:
         "*", F.posexplode("prefix").alias("rank", "token")
     )
     # No value is null. Saying so spares the join a test of every field of every pair.
-    names = ("token", "key", "size", *_PARITIES)
+    names = ("token", "key", "size", *PARITIES)
     return postings.select(*(F.coalesce(name, F.lit(0)).alias(name) for name in names), "rank")
 
 
@@ -271,7 +153,7 @@ def _neighbour_pairs(index: DataFrame) -> DataFrame:
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     neighbours = F.array(F.nth_value("a", 1).over(so_far), F.lag("a").over(in_order))
     return (
-        index.withColumn("a", F.struct("key", "place", "size", "rank", *_PARITIES))
+        index.withColumn("a", F.struct("key", "place", "size", "rank", *PARITIES))
         .withColumn("neighbours", neighbours)
         .select("a", F.explode("neighbours").alias("b"))
     )
@@ -296,10 +178,10 @@ def _may_match(share: Fraction) -> Column:
 
     lengths_agree = smaller * bottom >= F.greatest(size_a, size_b) * top
     reachable = F.least(size_a - F.col("a.rank"), size_b - F.col("b.rank"))
-    positions_agree = (reachable + _extra_matches(smaller)) * (top + bottom) >= total * top
+    positions_agree = (reachable + extra_matches(smaller)) * (top + bottom) >= total * top
     # Each parity bit that differs takes a word that only one of the lines has.
-    both, negative = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _PARITIES)
-    differences = F.bit_count(negative) + F.bit_count(both.bitwiseXOR(negative))
+    both, half = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in PARITIES)
+    differences = F.bit_count(half) + F.bit_count(both.bitwiseXOR(half))
     parities_agree = differences * (top + bottom) <= total * (bottom - top)
     return parities_agree & lengths_agree & positions_agree
 
@@ -319,15 +201,15 @@ def _with_content(docs: DataFrame, lines: DataFrame) -> DataFrame:
         ),
     )
     holders = lines.select(F.xxhash64("place.document.position"))
-    may_hold_one = may_be_among(F.xxhash64(_document()["position"]), holders)
-    texts = docs.where(may_hold_one).select(_document().alias("document"), "text")
+    may_hold_one = may_be_among(F.xxhash64(document_key()["position"]), holders)
+    texts = docs.where(may_hold_one).select(document_key().alias("document"), "text")
     return texts.join(wanted, "document").select(F.inline(found)).dropDuplicates(["key"])
 
 
 def _matched(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
     """The ``key`` and ``place`` of each line ``a`` of ``pairs`` that matches an earlier ``b``."""
     smaller = F.least("a.size", "b.size")
-    needed = F.least(_extra_matches(smaller) + 1, share_rounded_up(share, smaller))
+    needed = F.least(extra_matches(smaller) + 1, share_rounded_up(share, smaller))
     candidates = (
         pairs.where(_may_match(share) & (F.col("b.place") < F.col("a.place")))
         .select("a.key", "b.key", needed, F.col("a.size") + F.col("b.size"))
@@ -337,7 +219,7 @@ def _matched(pairs: DataFrame, lines: DataFrame, share: Fraction) -> DataFrame:
         .where("count >= needed")
     )
     earlier = lines.select(F.col("key").alias("earlier_key"), F.col("content").alias("earlier"))
-    words, earlier_words = (_split_at_blanks(F.col(name)) for name in ("content", "earlier"))
+    words, earlier_words = (split_at_blanks(F.col(name)) for name in ("content", "earlier"))
     shared = F.size(F.array_remove(F.array_intersect(words, earlier_words), ""))
     similar = shared >= share_rounded_up(share / (1 + share), F.col("sizes"))
     partners = candidates.join(earlier, "earlier_key").selectExpr("key AS of", "earlier", "sizes")

@@ -13,6 +13,7 @@ from meterlake.llm.jaccard_join import near_duplicate_groups
 from meterlake.llm.license_rules import RULES
 from meterlake.llm.licenses import scan_licenses
 from meterlake.llm.line_dedup import remove_similar_lines
+from meterlake.llm.line_sketches import sketched_in_numpy
 from meterlake.llm.mixing import cycling_weights, mix_sources
 from meterlake.llm.neighbours import nearest_neighbours
 from meterlake.llm.quality import judge_quality, train_quality_model
@@ -96,7 +97,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the lines that nearly repeat an earlier one, and its text without them."""
-    docs = remove_similar_lines(read_table(spark, data_dir, "documents"))
+    corpus = read_table(spark, data_dir, "documents")
+    docs = remove_similar_lines(corpus, sketched=sketched_in_numpy)
     removed = F.size("removed_lines").cast("long")
     return docs.select("doc_id", "n_lines", removed.alias("n_removed"), "removed_lines", "text")
 

@@ -14,6 +14,9 @@ _MIX_2 = np.uint64(0x94D049BB133111EB)
 
 _LANE_BYTES = 8
 
+# By the bytes that are left of a word: the bits of a lane that lie beyond its end.
+_EXCESS_BITS = 8 * (_LANE_BYTES - np.arange(_LANE_BYTES + 1, dtype=np.uint64))
+
 
 class Ngrams(NamedTuple):
     """Occurrences of n-grams, in the order of the texts and of the words within them."""
@@ -37,7 +40,7 @@ class Words:
         self.offsets = np.searchsorted(starts, text_starts)
         self.counts = np.diff(self.offsets)
         self.rows = np.repeat(np.arange(len(texts)), self.counts)
-        self._hashes = _hash_ranges(joined, starts, ends - starts)
+        self.hashes = _hash_ranges(joined, starts, ends - starts)
 
     def ngrams(self, n: int, *, whole_if_short: bool = False) -> Ngrams:
         """Every run of ``n`` words of one text, with a 64-bit fingerprint.
@@ -54,7 +57,7 @@ class Words:
         slots = numbers + self.rows * (n - 1)
         size = len(numbers) + len(self.counts) * (n - 1)
         padded = np.zeros(size + n - 1, np.uint64)
-        padded[slots] = self._hashes
+        padded[slots] = self.hashes
         combined = padded[:size].copy()
         for step in range(1, n):
             combined *= _GOLDEN
@@ -89,11 +92,17 @@ def is_repeated(keys: np.ndarray) -> np.ndarray:
 def _hash_ranges(data: bytes, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hash byte ranges eight bytes at a time; ``data`` must go on for eight bytes after them."""
     lane_at = np.ndarray(len(data) - _LANE_BYTES + 1, "<u8", data, strides=(1,))
-    lane_counts = (lengths + _LANE_BYTES - 1) // _LANE_BYTES
-    first_lanes = np.cumsum(lane_counts) - lane_counts
-    owners = np.repeat(np.arange(len(starts)), lane_counts)
-    passed = (np.arange(len(owners)) - first_lanes[owners]) * _LANE_BYTES
-    remaining = (lengths[owners] - passed).view(np.uint64)
-    excess_bits = 8 * (_LANE_BYTES - np.minimum(remaining, _LANE_BYTES))
-    lanes = lane_at[starts[owners] + passed] << excess_bits
-    return np.add.reduceat(scramble(lanes ^ (remaining * _GOLDEN)), first_lanes)
+
+    def hash_lanes(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        excess_bits = _EXCESS_BITS.take(remaining, mode="clip")
+        return scramble((lane_at[places] << excess_bits) ^ (remaining.view(np.uint64) * _GOLDEN))
+
+    # Most words end within their first lane, so only the longer ones need the bookkeeping below.
+    hashes = hash_lanes(starts, lengths)
+    longer = np.flatnonzero(lengths > _LANE_BYTES)
+    lane_counts = (lengths[longer] - 1) // _LANE_BYTES
+    owners = np.repeat(longer, lane_counts)
+    first_lanes = np.repeat(np.cumsum(lane_counts) - lane_counts, lane_counts)
+    passed = (np.arange(len(owners)) - first_lanes + 1) * _LANE_BYTES
+    np.add.at(hashes, owners, hash_lanes(starts[owners] + passed, lengths[owners] - passed))
+    return hashes

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from meterlake.llm import line_dedup
 from meterlake.llm.line_dedup import remove_similar_lines
+from meterlake.llm.line_sketches import sketched_in_numpy
+from meterlake.llm.line_sketches_jvm import sketched_in_jvm
 from meterlake.llm.staging import stored
 from meterlake.session import temporary_settings
 from tests.llm.corpora import ODD_TEXTS, bag, documents, edited, prose, words
 
+each_sketcher = pytest.mark.parametrize("sketched", [sketched_in_numpy, sketched_in_jvm])
+
 
 def brute_force(rows, threshold):
     share, earlier = Fraction(str(threshold)), []
@@ -26,10 +30,11 @@ def brute_force(rows, threshold):
         yield doc_id, None if text is None else "\n".join(kept), len(lines), removed
 
 
+@each_sketcher
 @pytest.mark.parametrize(
     ("threshold", "counter_bits", "piece_lines"), [(0.8, 16, 50_000), (0.5, 3, 50_000), (0.8, 9, 4)]
 )
-def test_matches_brute_force(spark, threshold, counter_bits, piece_lines):
+def test_matches_brute_force(spark, threshold, counter_bits, piece_lines, sketched):
     rng = random.Random(counter_bits)
     lines = [prose(rng, rng.randrange(1, 9), vocabulary=12) for _ in range(150)]
     for length in (4, 5, 9, 10, 20, 63, 64, 70, 130, 400):
@@ -41,7 +46,8 @@ def test_matches_brute_force(spark, threshold, counter_bits, piece_lines):
     rng.shuffle(lines)
     texts = [*ODD_TEXTS, *("\n".join(lines[top : top + 6]) for top in range(0, len(lines), 6))]
     rows = list(zip(rng.sample(range(-20, 1000), len(texts)), texts))
-    result = remove_similar_lines(documents(spark, rows), threshold, counter_bits, piece_lines)
+    docs = documents(spark, rows)
+    result = remove_similar_lines(docs, threshold, counter_bits, piece_lines, sketched)
     assert bag(result.collect()) == bag(brute_force(rows, threshold))
 
 
@@ -56,17 +62,16 @@ def test_the_threshold_itself_counts_and_odd_ids_have_their_place(spark):
     assert bag(result.collect()) == bag([rows[0], rows[1], (2, "x y z q"), (None, "mine alone")])
 
 
-def test_words_with_the_same_token_stay_different_words(spark):
-    twins = (
-        spark.range(400_000)
-        .selectExpr("concat('w', id) AS word")
-        .groupBy(F.xxhash64("word").bitwiseAND(2**32 - 1))
-        .agg(F.collect_list("word").alias("words"))
-        .where("size(words) = 2")
-    )
-    one, other = twins.first().words
+@each_sketcher
+def test_words_with_the_same_token_stay_different_words(spark, sketched):
+    vocabulary = spark.range(400_000).selectExpr("id AS doc_id", "concat('w', id) AS text")
+    with sketched(vocabulary, Fraction(4, 5), 8) as single_words:
+        ids = F.collect_list("place.document.position").alias("ids")
+        twins = single_words.groupBy("sketch.prefix").agg(ids).where("size(ids) = 2").first()
+    one, other = (f"w{number}" for number in twins.ids)
     lines = [f"{one} {other} a b", f"{one} {other} a b c", f"{one} x y", f"{other} x y"]
-    result = remove_similar_lines(documents(spark, [(1, "\n".join(lines))]), counter_bits=8)
+    docs = documents(spark, [(1, "\n".join(lines))])
+    result = remove_similar_lines(docs, counter_bits=8, sketched=sketched)
     assert result.first().removed_lines == [1]
 
 
@@ -87,11 +92,13 @@ def test_a_crowd_is_not_paired_up_when_unrelated_lines_hold_its_words_first(spar
     assert sum(compared) < 100 * len(lines)
 
 
-def test_prefixes_hold_the_rarest_words_and_are_shuffled_once(spark, capsys):
+@each_sketcher
+def test_prefixes_hold_the_rarest_words_and_are_shuffled_once(spark, capsys, sketched):
     share = Fraction(4, 5)
     rows = [(number, f"a b c rare{number} scarce{number}") for number in range(500)]
     rows.append((500, "b a c rare0 scarce0"))
-    distinct, _ = line_dedup._distinct_lines(documents(spark, rows), share, 10, stored)
+    with sketched(documents(spark, rows), share, 10) as lines:
+        distinct = stored(lines)
     postings = line_dedup._postings(distinct)
     assert postings.groupBy("token").count().agg(F.max("count")).first()[0] < 10
 
