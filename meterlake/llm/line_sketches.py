@@ -22,7 +22,7 @@ _COUNTERS_PER_ROW = 16
 # The arrays for so many bytes of text stay in the processor's cache.
 _SLICE_SIZE = 1 << 18
 
-_SKETCH = "size int, prefix array<int>, parity long, half_parity long"
+_SKETCH = "size int, prefix array<int>, low_parity long, high_parity long"
 
 
 @contextmanager
@@ -101,6 +101,6 @@ def _sketches(
     return {
         "size": sizes,
         "prefix": pa.ListArray.from_arrays(offsets, tokens[places]),
-        "parity": parity(flips),
-        "half_parity": parity(flips * (tokens >> 6 & 1)),
+        "low_parity": parity(flips * (~tokens >> 6 & 1)),
+        "high_parity": parity(flips * (tokens >> 6 & 1)),
     }

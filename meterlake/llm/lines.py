@@ -2,8 +2,8 @@
 
 A line's tokens are 32 bits of the hash of each of its different words; words that collide there
 stay two entries. Its ``sketch`` holds their number as ``size``, the rarest as ``prefix``, and two
-parities: each token flips one of the 64 bits of ``parity``, and a fixed half of all tokens flip
-that bit of ``half_parity`` too.
+parities: a fixed half of all tokens each flip one of the 64 bits of ``low_parity``, and the others
+one of ``high_parity``.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 # of each line that has a word, kept ready until the block ends.
 Sketcher = Callable[[DataFrame, Fraction, int], AbstractContextManager[DataFrame]]
 
-PARITIES = ("parity", "half_parity")
+PARITIES = ("low_parity", "high_parity")
 
 # Long lines share rare words by chance, so they must share one more for every so many words.
 WORDS_PER_EXTRA_MATCH = 64

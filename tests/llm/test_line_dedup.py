@@ -1,12 +1,13 @@
 """Line removal against a comparison of all pairs of lines."""
 
 import random
+from collections import Counter
 from fractions import Fraction
 
 import pytest
 from pyspark.sql import functions as F
 
-from meterlake.llm import line_dedup
+from meterlake.llm import line_dedup, line_sketches_jvm, queries, staging
 from meterlake.llm.line_dedup import remove_similar_lines
 from meterlake.llm.line_sketches import sketched_in_numpy
 from meterlake.llm.line_sketches_jvm import sketched_in_jvm
@@ -110,6 +111,44 @@ def test_prefixes_hold_the_rarest_words_and_are_shuffled_once(spark, capsys, ske
     assert "ReusedExchange [token" in capsys.readouterr().out
 
 
+def test_the_query_runs_no_python_on_executors(spark, tmp_path, monkeypatch, capsys):
+    rows = [(1, "a b c d\nx y z"), (2, "mine alone\nd c b a e\nx y z")]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    written = staging._written
+
+    def explaining(step, folder):
+        step.explain()
+        return written(step, folder)
+
+    monkeypatch.setattr(staging, "_written", explaining)
+    result = queries.similar_lines(spark, str(tmp_path))
+    result.explain()
+    plans = capsys.readouterr().out.replace(tmp_path.name, "")
+    assert plans.count("Physical Plan") > 1
+    assert [name for name in ("Python", "Arrow", "Pandas") if name in plans] == []
+    assert sorted(result.select("doc_id", "text").collect()) == [rows[0], (2, "mine alone")]
+
+
+@pytest.mark.parametrize("counter_bits", [1, 3, 7])
+def test_counters_that_share_a_row_keep_their_own_counts(spark, counter_bits):
+    rng = random.Random(counter_bits)
+    tokens = [-(2**31), 0, 2**31 - 1, *(rng.randrange(-(2**31), 2**31) for _ in range(60))] * 3
+    tokenized = spark.createDataFrame([(tokens[:50],), (tokens[50:],)], "tokens array<int>")
+    expected = Counter(token % 2**32 >> (32 - counter_bits) for token in tokens)
+    counts = line_sketches_jvm._counts(tokenized, counter_bits).collect()
+    assert sorted(counts) == [(counter, expected[counter]) for counter in range(2**counter_bits)]
+
+
+def test_a_parity_takes_each_token_of_its_range_once(spark):
+    tokens = random.Random(0).sample(range(-500, 500), 100)
+    rows = [(tokens, start, length) for start in (0, 7) for length in (0, 1, 31, 32, 33, 93)]
+    ranges = spark.createDataFrame(rows, "tokens array<int>, start int, length int")
+    parity = line_sketches_jvm._parity(*map(F.col, ranges.columns))
+    for start, length, found in ranges.select("start", "length", parity).collect():
+        flips = Counter(token % 64 for token in tokens[start : start + length])
+        assert found % 2**64 == sum(times % 2 << bit for bit, times in flips.items())
+
+
 def test_a_threshold_out_of_range_is_refused(spark):
     with pytest.raises(ValueError, match="threshold"):
         remove_similar_lines(documents(spark, []), 0)
