@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import as_id
@@ -10,6 +12,7 @@ from meterlake.layers.gold import CARD, CASH, scratch_lake_with_silver
 from meterlake.layers.silver import ROUTE, TIMES, valid_trips
 from meterlake.operators.expectations import NotNull, Relationship, Unique, enforce, evaluate
 from meterlake.operators.skew import broadcast_if_small
+from meterlake.sources import storage
 from meterlake.sources.deliveries import DEFAULT_YEAR
 from meterlake.sources.lake import FILE_MONTH, Lake
 from meterlake.sources.schemas import one_row, union_all
@@ -69,26 +72,40 @@ def trip_facts(trips: DataFrame) -> DataFrame:
     )
 
 
-def build_star(lake: Lake, zones: DataFrame, year: int = DEFAULT_YEAR) -> None:
-    """Replace the facts and dimensions from stored silver; raise if a key or a link is unsound."""
+def build_star(lake: Lake, zones: DataFrame, year: int = DEFAULT_YEAR) -> dict[str, int]:
+    """Replace the facts and dimensions from stored silver; raise if a key or a link is unsound.
+
+    Returns the rows of each dimension, counted while writing.
+    """
     lake.trip_facts.overwrite(trip_facts(valid_trips(lake.silver.read(), year)))
     facts = lake.trip_facts.read()
-    _dimension(lake, "dates").overwrite(_dates(lake.spark, year))
-    _dimension(lake, "zones").overwrite(_zones(zones, facts))
-    _dimension(lake, "payments").overwrite(_payments(lake.spark))
+    references = storage.checkpointed(_references(facts))
+    sizes = {
+        "dates": _store_dimension(lake, "dates", _dates(lake.spark, year)),
+        "zones": _store_dimension(lake, "zones", _zones(zones, references)),
+        "payments": _store_dimension(lake, "payments", _payments(lake.spark)),
+    }
 
     links = [
         Relationship(column, _dimension(lake, name).read(), key)
         for column, (name, key) in LINKS.items()
     ]
-    results = [evaluate(facts, [Unique("trip_key"), NotNull("trip_key"), *links])]
+    results = [
+        evaluate(facts, [Unique("trip_key"), NotNull("trip_key")]),
+        evaluate(references, links, weight=F.col("trips")),
+    ]
     for name, key in dict(LINKS.values()).items():
         results.append(evaluate(_dimension(lake, name).read(), [Unique(key), NotNull(key)]))
     enforce(union_all(results))
+    return sizes
+
 
+def described_trips(lake: Lake, sizes: Mapping[str, int] | None = None) -> DataFrame:
+    """The stored facts with their ``weekday``, both boroughs and their payment ``method``.
 
-def described_trips(lake: Lake) -> DataFrame:
-    """The stored facts with their ``weekday``, both boroughs and their payment ``method``."""
+    The dimensions are counted first, unless :func:`build_star` has just given their ``sizes``.
+    """
+    sizes = sizes or {name: _dimension(lake, name).read().count() for name in dict(LINKS.values())}
     attributes: dict[str, Column] = {
         "pickup_date": F.col("weekday"),
         "pickup_location_id": F.col("borough").alias("pickup_borough"),
@@ -98,16 +115,16 @@ def described_trips(lake: Lake) -> DataFrame:
     trips = lake.trip_facts.read()
     for column, (name, key) in LINKS.items():
         lookup = _dimension(lake, name).read().select(F.col(key).alias(column), attributes[column])
-        trips = trips.join(broadcast_if_small(lookup, lookup.count()), column, "left")
+        trips = trips.join(broadcast_if_small(lookup, sizes[name]), column, "left")
     return trips
 
 
 def trip_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store silver and the star schema, and return each trip with what its dimensions say."""
     lake = scratch_lake_with_silver(spark, data_dir)
-    build_star(lake, read_zones(spark, data_dir))
+    sizes = build_star(lake, read_zones(spark, data_dir))
     ends = ("pickup_location_id", "pickup_borough", "dropoff_location_id", "dropoff_borough")
-    return described_trips(lake).select(
+    return described_trips(lake, sizes).select(
         "trip_key", "month", "pickup_datetime", "weekday", *ends, "method", "total_amount"
     )
 
@@ -116,15 +133,30 @@ def _dimension(lake: Lake, name: str) -> VersionedTable:
     return lake.mart(f"dimension_{name}")
 
 
+def _store_dimension(lake: Lake, name: str, members: DataFrame) -> int:
+    counter = Observation()
+    _dimension(lake, name).overwrite(members.observe(counter, F.count("*").alias("rows")))
+    return counter.get["rows"]
+
+
+def _references(facts: DataFrame) -> DataFrame:
+    """The ``trips`` per value of each foreign key; the other keys are null in that value's row.
+
+    Counting each key by itself keeps this about as short as the dimensions. Their combinations
+    would grow with the trips.
+    """
+    return facts.groupingSets([[key] for key in LINKS], *LINKS).agg(F.count("*").alias("trips"))
+
+
 def _dates(spark: SparkSession, year: int) -> DataFrame:
     days = f"explode(sequence(DATE '{year:04d}-01-01', DATE '{year:04d}-12-31')) AS date"
     parts = ("weekday(date) + 1 AS weekday", "month(date) AS month", "quarter(date) AS quarter")
     return one_row(spark).selectExpr(days).selectExpr("date", *parts)
 
 
-def _zones(zones: DataFrame, facts: DataFrame) -> DataFrame:
+def _zones(zones: DataFrame, references: DataFrame) -> DataFrame:
     """The listed zones, and a member for each id that only trips know."""
-    used = facts.select(F.explode(F.array(*ROUTE)).alias("location_id")).dropna().distinct()
+    used = references.select(F.explode(F.array(*ROUTE)).alias("location_id")).dropna().distinct()
     members = union_all([zones, used.join(zones, "location_id", "left_anti")])
     return members.fillna({"borough": UNKNOWN_BOROUGH})
 

@@ -62,15 +62,25 @@ class Unique:
 Expectation = NotNull | AcceptedValues | Relationship | Unique
 
 
-def evaluate(rows: DataFrame, expectations: Sequence[Expectation]) -> DataFrame:
+def evaluate(
+    rows: DataFrame, expectations: Sequence[Expectation], weight: Column | int = 1
+) -> DataFrame:
     """One row per expectation: ``test_name, column_name, rows_tested, failures, passed``.
 
-    All tests share one scan, except that each :class:`Unique` reads its own column once more.
+    Each :class:`Unique` reads its own column, which also answers a :class:`NotNull` of that column.
+    All other tests share one scan. If ``rows`` are counts already, ``weight`` says how many rows
+    each of them stands for.
     """
-    results = [_repeated_values(rows, test) for test in expectations if isinstance(test, Unique)]
-    row_tests = [test for test in expectations if not isinstance(test, Unique)]
+    key_tests = {test.column: [] for test in expectations if isinstance(test, Unique)}
+    row_tests = []
+    for test in expectations:
+        if isinstance(test, Unique | NotNull) and test.column in key_tests:
+            key_tests[test.column].append(test)
+        else:
+            row_tests.append(test)
+    results = [_repeated_values(rows, tests, F.lit(weight)) for tests in key_tests.values()]
     if row_tests:
-        results.append(_failing_rows(rows, row_tests))
+        results.append(_failing_rows(rows, row_tests, F.lit(weight)))
     return union_all(results).withColumn("passed", F.expr("failures = 0"))
 
 
@@ -85,31 +95,37 @@ def enforce(results: DataFrame) -> None:
         raise ExpectationsFailed("; ".join(failures))
 
 
-def _repeated_values(rows: DataFrame, test: Unique) -> DataFrame:
-    tally = rows.groupBy(F.col(test.column).alias("value")).count()
-    return tally.select(
-        F.lit(test.name).alias("test_name"),
-        F.lit(test.column).alias("column_name"),
-        F.zeroifnull(F.sum("count")).alias("rows_tested"),
-        F.expr("count_if(value IS NOT NULL AND count > 1) AS failures"),
-    )
+def _repeated_values(rows: DataFrame, tests: Sequence[Expectation], weight: Column) -> DataFrame:
+    """Answer the unique and not-null tests of one column from one count of its values."""
+    tally = rows.groupBy(F.col(tests[0].column).alias("value")).agg(F.sum(weight).alias("rows"))
+    failures = {
+        Unique.name: "IF(value IS NOT NULL AND rows > 1, 1, 0)",
+        NotNull.name: "IF(value IS NULL, rows, 0)",
+    }
+    columns = {f"failures_{i}": F.expr(failures[test.name]) for i, test in enumerate(tests)}
+    return _outcomes(tally.withColumns(columns), tests)
 
 
-def _failing_rows(rows: DataFrame, tests: Sequence[Expectation]) -> DataFrame:
+def _failing_rows(rows: DataFrame, tests: Sequence[Expectation], weight: Column) -> DataFrame:
     """Count per combination of foreign keys first, so lookups meet a hot key only once."""
     lookups = {i: test for i, test in enumerate(tests) if isinstance(test, Relationship)}
     foreign_keys = [F.col(test.column).alias(f"key_{i}") for i, test in lookups.items()]
     violations = [
-        F.count_if(test.violation()).alias(f"failures_{i}")
+        F.sum(F.when(test.violation(), weight)).alias(f"failures_{i}")
         for i, test in enumerate(tests)
         if i not in lookups
     ]
-    tally = rows.groupBy(*foreign_keys).agg(F.count("*").alias("rows"), *violations)
+    tally = rows.groupBy(*foreign_keys).agg(F.sum(weight).alias("rows"), *violations)
     for i, test in lookups.items():
         known = test.parent.select(F.col(test.parent_column).alias(f"known_{i}")).distinct()
         tally = tally.join(known, F.expr(f"key_{i} = known_{i}"), "left").withColumn(
             f"failures_{i}", F.expr(f"IF(key_{i} IS NOT NULL AND known_{i} IS NULL, rows, 0)")
         )
+    return _outcomes(tally, tests)
+
+
+def _outcomes(tally: DataFrame, tests: Sequence[Expectation]) -> DataFrame:
+    """Add up ``rows`` and each test's ``failures_<position>`` to one row per test."""
     outcomes = (
         F.struct(
             F.lit(test.name).alias("test_name"),
