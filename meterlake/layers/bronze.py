@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from pathlib import PurePosixPath
 from typing import Any
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from meterlake.sources import storage
 from meterlake.sources.deliveries import Delivery, find_deliveries, read_deliveries
 from meterlake.sources.lake import Lake, WrongLake
+from meterlake.sources.loads import Load, record_loads
 from meterlake.sources.schemas import aligned, union_all
 
 log = logging.getLogger(__name__)
@@ -121,15 +123,17 @@ def _load(
     lake.admit(deliveries)
     batches = bronze_batches(read_deliveries(lake.spark, list(deliveries)))
     counters = {delivery: Observation() for delivery in deliveries}
+    latest = F.unix_micros(F.max("ingestion_timestamp")).alias("latest_micros")
     write(
         union_all(
-            rows.observe(counters[delivery], F.count("*").alias("rows")).withColumn(
+            rows.observe(counters[delivery], latest, F.count("*").alias("rows")).withColumn(
                 "delivery", F.lit(delivery.name)
             )
             for delivery, rows in batches.items()
         )
     )
-    loaded = {delivery: counter.get["rows"] for delivery, counter in counters.items()}
+    loads = {delivery: Load(**counter.get) for delivery, counter in counters.items()}
+    loaded = {delivery: load.rows for delivery, load in loads.items()}
     for delivery, rows in loaded.items():
         if not rows:
             partition = {"year": delivery.year, "month": delivery.month, "delivery": delivery.name}
@@ -137,10 +141,19 @@ def _load(
         receipt = {"path": delivery.path, "rows": rows, "files": deliveries[delivery]}
         write_receipt(lake, delivery.name, receipt)
         log.info("Loaded %d rows from %s", rows, delivery.name)
+    _record_months(lake, loads)
     log.info("Loaded %d rows in total", sum(loaded.values()))
     return loaded
 
 
+def _record_months(lake: Lake, loads: Mapping[Delivery, Load]) -> None:
+    """Record each delivery's load as that of its month, unless it shares the month with another."""
+    bronze = lake.bronze.current()
+    held = Counter((year, month) for year, month, _ in bronze.partitions(len(bronze.partition_by)))
+    months = {(delivery.year, delivery.month): load for delivery, load in loads.items()}
+    record_loads(bronze, {month: load for month, load in months.items() if held[month] == 1})
+
+
 def _receipt_path(lake: Lake, name: str) -> str:
     # Receipts lie inside the table, so replacing the table forgets them together with the rows.
     return f"{lake.bronze.current().path}/_receipts/{name}.json"

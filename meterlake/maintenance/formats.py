@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from meterlake.layers.bronze import read_receipts, write_receipt
 from meterlake.plans.increments import extend_layers
 from meterlake.sources.deliveries import require_deliveries
 from meterlake.sources.lake import Lake, WrongLake
+from meterlake.sources.loads import month_files, record_loads, recorded_loads
 from meterlake.sources.schemas import quoted, union_all
-from meterlake.sources.storage import as_uri
+from meterlake.sources.storage import as_uri, exists, read_record, write_record
 from meterlake.sources.tables import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -26,19 +27,21 @@ class ConversionDiffers(RuntimeError):
 def migrate_lake(source: Lake, target: Lake) -> None:
     """Copy bronze, silver and the published mart to ``target``, in its format, and check each copy.
 
-    Landing is not read, and ``source`` stays as it is. Bronze's receipts move too, so incremental
-    loads carry on in ``target`` where they left off. Neither copying nor checking shuffles rows.
+    Landing is not read, and ``source`` stays as it is. The lake's receipts and records and the
+    mart's ledger move too, so incremental loads carry on in ``target`` where they left off.
+    Each table and each copy is read once, and neither copying nor checking shuffles rows.
     """
     if as_uri(source.spark, source.root) == as_uri(target.spark, target.root):
         raise WrongLake("A lake is migrated to a new root, so that the old one stays readable")
     for old, new in zip(_layers(source), _layers(target)):
-        rows = old.read()
-        new.overwrite(rows)
-        if _checksum(new.read()) != _checksum(rows):
-            raise ConversionDiffers(f"{new.path} differs from {old.path}")
-        log.info("Converted %s to %s", old.path, target.format)
+        _convert(old, new)
+    if source.mart_ledger.exists():
+        _convert(source.mart_ledger, target.mart_ledger)
     for name, receipt in read_receipts(source).items():
         write_receipt(target, name, receipt)
+    if exists(source.spark, source.service_record):
+        service = read_record(source.spark, source.service_record)
+        write_record(target.spark, target.service_record, service)
 
 
 def measure_layers(lake: Lake) -> DataFrame:
@@ -78,8 +81,25 @@ def _layers(lake: Lake) -> list[VersionedTable]:
     return [replace(lake.bronze, hidden=()), lake.silver, lake.published_mart]
 
 
+def _convert(old: VersionedTable, new: VersionedTable) -> None:
+    """Copy a table, taking its checksum on the way, and hold the stored copy against that."""
+    table = old.current()
+    loads = recorded_loads(table, month_files(table)) if table.partition_by else {}
+    rows, copied = table.read(), Observation()
+    new.overwrite(rows.observe(copied, *_checksum_figures(rows)))
+    if _checksum(new.read()) != (rows.dtypes, copied.get):
+        raise ConversionDiffers(f"{new.path} differs from {old.path}")
+    if loads:
+        record_loads(new.current(), loads)
+    log.info("Converted %s to %s", old.path, new.format)
+
+
 def _checksum(rows: DataFrame) -> tuple:
     """The columns, the number of rows and the sum of their hashes, which no order changes."""
+    return rows.dtypes, rows.agg(*_checksum_figures(rows)).first().asDict()
+
+
+def _checksum_figures(rows: DataFrame) -> list[Column]:
     columns = [F.col(quoted(name)) for name in rows.columns]
     row_hash = F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(20, 0)")
-    return rows.dtypes, *rows.agg(F.count("*"), F.sum(row_hash)).first()
+    return [F.count("*").alias("rows"), F.sum(row_hash).alias("hashes")]

@@ -3,15 +3,14 @@
 A full run rewrites the whole year in every layer. Here each layer is asked when it last loaded each
 file month, and takes only those months from the layer below that have changed since. The answer
 comes from the rows' own lineage, so it stays right whatever other job has touched a table. It is
-kept in a receipt for as long as the month's files stay the same, so a run with nothing new lists
-folders and reads no trip.
+recorded when a month is written and kept for as long as the month's files stay the same, so a run
+with nothing new lists folders and reads no trip.
 """
 
 from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from meterlake.layers.bronze import append_bronze
 from meterlake.layers.gold import DAY, add_up, daily_totals, mart_figures, publish_mart
 from meterlake.layers.silver import build_silver, to_silver, valid_trips
 from meterlake.plans.refresh import Stages, monthly_stages
-from meterlake.sources import storage
 from meterlake.sources.deliveries import (
     DEFAULT_MONTHS,
     DEFAULT_SERVICE,
@@ -30,32 +28,33 @@ from meterlake.sources.deliveries import (
     require_deliveries,
 )
 from meterlake.sources.lake import FILE_MONTH, Lake, Month, in_file_months
+from meterlake.sources.loads import NO_LOAD, Load, month_files, record_loads, recorded_loads
 from meterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 
-class _Load(NamedTuple):
-    latest_micros: int
-    rows: int
-
-
 def extend_silver(lake: Lake) -> None:
     """Give silver the months that bronze has loaded since, or that it holds only a part of.
 
     A month that was replaced by its reissue is younger than bronze's, and so is left alone.
     """
+    # Silver takes over each bronze row with its lineage, and so the loads of the months it takes.
+    landed = _loads(lake.bronze.current())
     if not lake.silver.exists():
         build_silver(lake)
+        record_loads(lake.silver.current(), landed)
     silver = lake.silver.current()
-    landed, held = _loads(lake.bronze.current()), _loads(silver)
-    due = sorted(month for month, load in landed.items() if load > held.get(month, _Load(0, 0)))
+    held = _loads(silver)
+    due = sorted(month for month, load in landed.items() if load > held.get(month, NO_LOAD))
     log.info("Months to bring to silver: %s", ", ".join(map("-".join, due)) or "none")
-    if due:
-        silver.replace_partitions(to_silver(lake.bronze.read().where(in_file_months(due))))
+    if not due:
+        return
+    silver.replace_partitions(to_silver(lake.bronze.read().where(in_file_months(due))))
     for month in due:
         if not landed[month].rows:
             silver.empty_partition(**dict(zip(FILE_MONTH, month)))
+    record_loads(silver, {month: landed[month] for month in due})
 
 
 def extend_published_mart(
@@ -66,7 +65,7 @@ def extend_published_mart(
     Every other month's share of each day comes from a ledger of exact totals, so the result equals
     a full build although late trips revise earlier days.
     """
-    ledger = lake.mart("daily_totals_by_month")
+    ledger = lake.mart_ledger
     loads = {month: str(tuple(load)) for month, load in _loads(lake.silver.current()).items()}
     unchanged = []
     if ledger.exists():
@@ -124,23 +123,14 @@ def monthly_refresh_incremental(spark: SparkSession, data_dir: str) -> DataFrame
     return lake.published_mart.read().orderBy("pickup_date")
 
 
-def _loads(table: Table) -> dict[Month, _Load]:
-    """The latest load of each file month. Only months whose files have changed are read for it."""
-    spark, path = table.spark, f"{table.path}/_loads.json"
-    kept = storage.read_record(spark, path)["months"] if storage.exists(spark, path) else []
-    folders = table.partitions(len(FILE_MONTH))
-    files = {month: storage.fingerprint(spark, folder) for month, folder in folders.items()}
-    loads = {
-        tuple(month): _Load(*load) for month, seen, load in kept if files.get(tuple(month)) == seen
-    }
-
+def _loads(table: Table) -> dict[Month, Load]:
+    """The latest load of each file month. Only months that have none on record are read for it."""
+    files = month_files(table)
+    loads = recorded_loads(table, files)
     if changed := files.keys() - loads.keys():
-        # A month without rows has no lineage; it was loaded when its empty file was written.
-        loads |= {month: _Load(1000 * files[month]["modified_millis"], 0) for month in changed}
         latest = F.unix_micros(F.max("ingestion_timestamp"))
         rows = table.read().where(in_file_months(changed))
         months = rows.groupBy(*FILE_MONTH).agg(latest, F.count("*"))
-        loads |= {(year, month): _Load(*load) for year, month, *load in months.collect()}
-        receipts = [(month, files[month], load) for month, load in loads.items()]
-        storage.write_record(spark, path, {"months": receipts})
+        found = {(year, month): Load(*load) for year, month, *load in months.collect()}
+        loads = record_loads(table, dict.fromkeys(changed, NO_LOAD) | found, files)
     return loads

@@ -47,7 +47,7 @@ class Lake:
 
         Tables are replaced month by month, so another service's January would erase this one's.
         """
-        record = f"{self.root}/_service.json"
+        record = self.service_record
         services = {delivery.service for delivery in deliveries}
         if is_recorded := storage.exists(self.spark, record):
             services.add(storage.read_record(self.spark, record)["service"])
@@ -58,6 +58,11 @@ class Lake:
         if services and not is_recorded:
             storage.write_record(self.spark, record, {"service": services.pop()})
 
+    @property
+    def service_record(self) -> str:
+        """The file in which :meth:`admit` notes the lake's service."""
+        return f"{self.root}/_service.json"
+
     @property
     def bronze(self) -> VersionedTable:
         """Trips as landed. Each file has a partition of its own, so its load can be repeated."""
@@ -82,6 +87,11 @@ class Lake:
         """The daily mart of the reporting year, which the dashboard and the export read."""
         return self.mart("daily_revenue")
 
+    @property
+    def mart_ledger(self) -> VersionedTable:
+        """Each file month's exact totals per day, from which the published mart is extended."""
+        return self.mart("daily_totals_by_month")
+
     @property
     def incremental_mart(self) -> VersionedTable:
         """The daily mart over every pickup date that is kept current file by file."""
