Count rows by part file once for a recall

Symptom: part_file_recall counted all of bronze and silver three times: to pick the delivery, to find its partitions and to report, although a recall rewrites only its own month.
Evidence: On 3.7 million trips it read 41,313,456 rows in 23 file scans and 47 stages; 22.2 million of those rows were for the three counts.
Fix: Count each layer once per part file and reuse that to pick the delivery and find its partitions. Afterwards only months whose files have changed are counted again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1478 -> 1145 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.30 GB, longest task 30 -> 23 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 6644 -> 4944 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 19.81 -> 19.76 GB, longest task 56 -> 45 s, peak JVM execution memory of a task 705 -> 705 MB; with hot keys, at 1 GB of input CPU 1431 -> 1340 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 3.29 GB, longest task 33 -> 32 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -6,33 +6,50 @@ import logging
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from meterlake.functions.numbers import as_id
 from meterlake.plans.increments import extend_published_mart
 from meterlake.sources import storage
 from meterlake.sources.deliveries import DEFAULT_YEAR
-from meterlake.sources.lake import Lake
-from meterlake.sources.tables import Table, VersionedTable
+from meterlake.sources.lake import Lake, Month, in_file_months
+from meterlake.sources.loads import month_files
+from meterlake.sources.schemas import union_all
+from meterlake.sources.tables import Table
 
 log = logging.getLogger(__name__)
 
 _SUPPLY = ("month", "vendor_id")
 
 
-def recall_files(lake: Lake, paths: Sequence[str], year: int = DEFAULT_YEAR) -> DataFrame:
+def recall_files(
+    lake: Lake, paths: Sequence[str], year: int = DEFAULT_YEAR, counts: DataFrame | None = None
+) -> DataFrame:
     """Remove the rows that came from ``paths``, restate the mart of ``year`` and return it.
 
     A path is a part file's, or its ``source_file`` as stored. Only months that hold such rows are
     rewritten, so a second recall changes nothing and a stopped one can be run again. Landing is
     left alone: take the files out of it too, or a reload of their month brings them back.
+
+    A caller that has just counted both layers' rows by file passes the ``counts`` to spare a scan.
     """
     addresses = {*paths, *(storage.as_uri(lake.spark, path) for path in paths)}
     source = F.replace("source_file", F.lit(":///"), F.lit(":/"))
     is_recalled = source.isin([address.replace(":///", ":/") for address in addresses])
-    for layer in (lake.bronze, lake.silver):
-        _remove_rows(replace(layer.current(), hidden=()), is_recalled)
+    layers = _layers(lake)
+    for table in layers.values():
+        table.recover()
+    touched = (
+        (_rows_by_file(lake) if counts is None else counts)
+        .withColumn("removed", F.when(is_recalled, F.col("rows")))
+        .groupBy("layer", F.concat_ws("/", *lake.bronze.partition_by))
+        .agg(F.sum("removed").alias("removed"), F.sum("rows"))
+        .where("removed > 0")
+        .collect()
+    )
+    for layer, table in layers.items():
+        _remove_rows(table, is_recalled, [row for row in touched if row.layer == layer])
     return extend_published_mart(lake, year)
 
 
@@ -42,12 +59,12 @@ def recall_worst_supply(lake: Lake) -> DataFrame:
     No part file may mix providers. Returns, per month and provider, whether it was ``recalled``,
     its rows before, its rows in bronze and silver afterwards, and the trips left in the whole mart.
     """
-    files = storage.checkpointed(
-        lake.silver.read()
-        .groupBy("source_file", "month", as_id("VendorID", "vendor_id"))
-        .agg(F.count_if(~F.col("is_valid_trip")).alias("invalid_rows"))
-        .join(_rows_by_file(lake.bronze, "rows_loaded"), "source_file")
+    folders = _month_folders(lake)
+    rows_loaded = _rows_in("bronze").over(Window.partitionBy("source_file"))
+    before = storage.checkpointed(
+        _rows_by_file(lake, as_id("VendorID", "vendor_id")).withColumn("rows_loaded", rows_loaded)
     )
+    files = before.where("layer = 'silver'").dropna(subset=["source_file", "rows_loaded"])
     invalid_share = F.sum("invalid_rows") / F.sum("rows_loaded")
     worst = (
         files.groupBy(*_SUPPLY)
@@ -56,11 +73,19 @@ def recall_worst_supply(lake: Lake) -> DataFrame:
         .first()
     )
     paths = worst.paths if worst else []
-    mart_trips = recall_files(lake, paths).agg(F.zeroifnull(F.sum("total_trips"))).first()[0]
+    mart = recall_files(lake, paths, counts=before)
+    mart_trips = mart.agg(F.zeroifnull(F.sum("total_trips"))).first()[0]
+
+    # A month that has kept all its files has kept its counts. The others are counted again.
+    rewritten = in_file_months({month for _, month, _ in folders ^ _month_folders(lake)})
+    after = (
+        union_all([before.where(~rewritten), _rows_by_file(lake).where(rewritten)])
+        .groupBy("source_file")
+        .agg(_rows_in("bronze").alias("bronze_rows"), _rows_in("silver").alias("silver_rows"))
+    )
     counts = ("rows_loaded", "bronze_rows", "silver_rows")
     return (
-        files.join(_rows_by_file(lake.bronze, "bronze_rows"), "source_file", "left")
-        .join(_rows_by_file(lake.silver, "silver_rows"), "source_file", "left")
+        files.join(after, "source_file", "left")
         .groupBy(*_SUPPLY)
         .agg(
             F.bool_or(F.col("source_file").isin(paths)).alias("recalled"),
@@ -70,18 +95,45 @@ def recall_worst_supply(lake: Lake) -> DataFrame:
     )
 
 
-def _remove_rows(table: Table, is_removed: Column) -> None:
-    table.recover()
+def _layers(lake: Lake) -> dict[str, Table]:
+    return {"bronze": replace(lake.bronze.current(), hidden=()), "silver": lake.silver.current()}
+
+
+def _month_folders(lake: Lake) -> set[tuple[str, Month, tuple[int, ...]]]:
+    """Each layer's months, with the fingerprint of their files."""
+    return {
+        (layer, month, tuple(files.values()))
+        for layer, table in _layers(lake).items()
+        for month, files in month_files(table).items()
+    }
+
+
+def _remove_rows(table: Table, is_removed: Column, touched: Sequence[Row]) -> None:
+    """Rewrite the ``touched`` partitions, given as layer, name, rows to remove and rows in all."""
     rows, partition = table.read(), F.concat_ws("/", *table.partition_by)
-    counts = rows.groupBy(partition).agg(F.count_if(is_removed).alias("removed"), F.count("*"))
-    touched = counts.where("removed > 0").collect()
-    if thinned := [name for name, removed, total in touched if removed < total]:
+    if thinned := [name for _, name, removed, total in touched if removed < total]:
         table.replace_partitions(rows.where(partition.isin(thinned) & ~is_removed))
-    for name, removed, total in touched:
+    for _, name, removed, total in touched:
         if removed == total:
             table.empty_partition(**dict(zip(table.partition_by, name.split("/"))))
         log.info("Recalled %d of the %d rows of %s in %s", removed, total, name, table.path)
 
 
-def _rows_by_file(table: VersionedTable, name: str) -> DataFrame:
-    return table.read().groupBy("source_file").agg(F.count("*").alias(name))
+def _rows_by_file(lake: Lake, *silver_keys: Column) -> DataFrame:
+    """The ``rows`` per ``layer``, partition and part file, and in silver the ``invalid_rows``."""
+    bronze, silver = _layers(lake).values()
+    in_bronze = bronze.read().groupBy(*bronze.partition_by, "source_file")
+    in_silver = silver.read().groupBy(*silver.partition_by, "source_file", *silver_keys)
+    rows = F.count("*").alias("rows")
+    invalid_rows = F.count_if(~F.col("is_valid_trip")).alias("invalid_rows")
+    return union_all(
+        [
+            in_bronze.agg(rows).withColumn("layer", F.lit("bronze")),
+            in_silver.agg(rows, invalid_rows).withColumn("layer", F.lit("silver")),
+        ]
+    )
+
+
+def _rows_in(layer: str) -> Column:
+    """Aggregate one layer's rows of :func:`_rows_by_file`; null if it has none."""
+    return F.sum(F.when(F.col("layer") == layer, F.col("rows")))
